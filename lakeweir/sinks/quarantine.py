@@ -1,0 +1,14 @@
+"""Setting rejected objects aside, so that they can be looked into after their keys were overwritten."""
+
+from pyspark.sql import DataFrame
+
+from lakeweir.operators.keyed import lookup
+from lakeweir.schemas import OBJECT_VERSION
+from lakeweir.sinks.committed import AppendTable
+from lakeweir.sources.objects import with_content
+
+
+def quarantine_objects(objects: DataFrame, rejected: DataFrame, quarantine: AppendTable) -> None:
+    """Store each rejected version once, with the columns of ``rejected``, such as its reason, and its bytes."""
+    with_bytes = with_content(lookup(objects, rejected, OBJECT_VERSION))
+    quarantine.append_missing(with_bytes.select(*rejected.columns, "content"), OBJECT_VERSION)
