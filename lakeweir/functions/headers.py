@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.times import MINUTE_PARTS
 
+# The column of silver and table files that holds the ``version_id`` of each row's upload.
+UPLOAD_ID = "_lakeweir_upload"
+
 _SPACE = r"\p{IsWhite_Space}"
 
 
@@ -37,13 +40,14 @@ def column_names(header: Column) -> Column:
     return F.aggregate(F.transform(header, named), nothing, add_distinct, lambda names: names["name"])
 
 
-def is_partition_name(name: Column) -> Column:
-    return F.lower(name).isin(MINUTE_PARTS)
+def is_added_name(name: Column) -> Column:
+    """Whether ingestion adds a column of this name."""
+    return F.lower(name).isin(*MINUTE_PARTS, UPLOAD_ID)
 
 
 def stored_name(name: Column) -> Column:
-    """A name that leaves the partition columns theirs: ``year`` becomes ``year_``, ``year_`` becomes ``year__``."""
-    return F.when(is_partition_name(F.rtrim(name, F.lit("_"))), F.concat(name, F.lit("_"))).otherwise(name)
+    """A name that leaves the added columns theirs: ``year`` becomes ``year_``, and ``year_`` becomes ``year__``."""
+    return F.when(is_added_name(F.rtrim(name, F.lit("_"))), F.concat(name, F.lit("_"))).otherwise(name)
 
 
 def columns_ddl(columns: Column) -> Column:

@@ -1,22 +1,22 @@
 """Checking an ingestion against what is really stored, instead of trusting its ledger."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakeweir import storage
+from lakeweir.functions.headers import UPLOAD_ID
+from lakeweir.functions.keys import version_id
 from lakeweir.functions.times import MINUTE_PARTS
 from lakeweir.jobs.ingest import UploadIngestion
 from lakeweir.operators.profiling import column_profiles
 from lakeweir.scratch import materialize
 from lakeweir.session import no_rows
 from lakeweir.sinks.catalog import Catalog, quote
-from lakeweir.sinks.partitioned import batched_listing, read_partitioned
-from lakeweir.sinks.upload_files import silver_file_name
+from lakeweir.sinks.partitioned import batched_listing
 
 _TABLES_PER_JOB = 200
 
@@ -24,15 +24,13 @@ _TABLES_PER_JOB = 200
 def with_silver_rows(entries: DataFrame, ingestion: UploadIngestion) -> DataFrame:
     """Add to ledger entries ``silver_rows``, the rows of their version that are found in silver."""
     root = ingestion.silver_root
-    years = [entry.base_name for entry in storage.entries(root) if entry.base_name.startswith("year=")]
-    silver = read_partitioned(ingestion.lake.spark, root, StructType(), MINUTE_PARTS, years, with_files=True)
-    return _with_counts(entries, silver.groupBy(F.col("file.name").alias("file")).count(), "silver_rows")
+    years = [f"{root}/{entry.base_name}" for entry in storage.entries(root) if entry.base_name.startswith("year=")]
+    return _with_rows_under(entries, years, "silver_rows")
 
 
 def with_table_rows(entries: DataFrame, ingestion: UploadIngestion) -> DataFrame:
-    """Add to ledger entries ``table_rows``, the rows of their version that are found in its catalog table."""
-    found = count_across_tables(ingestion.lake.catalog, _aliases(ingestion), _file_of_each_row, "file string")
-    return _with_counts(entries, found.drop("alias"), "table_rows")
+    """Add to ledger entries ``table_rows``, the rows of their version that are found in the files of any table."""
+    return _with_rows_under(entries, list(_each("table_location", ingestion)), "table_rows")
 
 
 def column_census(ingestion: UploadIngestion) -> DataFrame:
@@ -43,13 +41,13 @@ def column_census(ingestion: UploadIngestion) -> DataFrame:
         return table.selectExpr(f"posexplode(array({tests})) AS (index, is_filled)")
 
     counts = (
-        count_across_tables(ingestion.lake.catalog, _aliases(ingestion), filled_columns, "index int, is_filled boolean")
+        count_across_tables(ingestion.lake.catalog, _each("alias", ingestion), filled_columns, "index int, is_filled boolean")
         .groupBy("alias", "index")
         .agg(F.sum(F.expr("if(is_filled, count, 0)")).alias("non_null"), F.sum("count").alias("table_rows"))
     )
     defined = ingestion.tables().select("table_name", "alias", F.posexplode("table_columns").alias("index", "column"))
     history = (
-        column_profiles(ingestion.ledger.read())
+        column_profiles(ingestion.ledger())
         .groupBy("table_name", F.lower("name").alias("column_name"))
         .agg(F.count("*").alias("versions"), F.min("last_modified").alias("first_modified"))
     )
@@ -84,14 +82,17 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return frames[0]
 
 
-def _aliases(ingestion: UploadIngestion) -> Iterable[str]:
-    return (row["alias"] for row in ingestion.tables().select("alias").toLocalIterator())
+def _each(column: str, ingestion: UploadIngestion) -> Iterable[str]:
+    return (row[column] for row in ingestion.tables().select(column).toLocalIterator())
 
 
-def _file_of_each_row(rows: DataFrame) -> DataFrame:
-    return rows.select(rows.metadataColumn("_metadata")["file_name"].alias("file"))
-
-
-def _with_counts(entries: DataFrame, counts: DataFrame, name: str) -> DataFrame:
-    found = entries.withColumn("file", silver_file_name()).join(counts, "file", "left")
-    return found.withColumn(name, F.zeroifnull("count")).drop("file", "count")
+def _with_rows_under(entries: DataFrame, folders: Sequence[str], name: str) -> DataFrame:
+    spark = entries.sparkSession
+    with batched_listing(spark):
+        rows = spark.read.schema(f"{UPLOAD_ID} string").parquet(*folders, recursiveFileLookup=True)
+    return (
+        entries.withColumn(UPLOAD_ID, version_id(F.col("object_key"), F.col("last_modified")))
+        .join(rows.groupBy(UPLOAD_ID).agg(F.count("*").alias(name)), UPLOAD_ID, "left")
+        .fillna(0, name)
+        .drop(UPLOAD_ID)
+    )

@@ -1,8 +1,6 @@
-"""The ingestion job: every upload becomes a silver file and is appended to the table named after it."""
+"""The ingestion job: every upload is written to silver and appended to the table named after it."""
 
-from collections.abc import Iterator
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions import keys
@@ -13,26 +11,31 @@ from lakeweir.models.build import build_project
 from lakeweir.models.project import Project
 from lakeweir.operators import alignment
 from lakeweir.operators.alignment import Alignment
+from lakeweir.operators.discovery import objects_under
 from lakeweir.operators.keyed import lookup
-from lakeweir.operators.profiling import PROFILE_COLUMNS, readable
+from lakeweir.operators.profiling import readable
 from lakeweir.schemas import OBJECT_VERSION
 from lakeweir.scratch import materialize, scratch_scope
 from lakeweir.sinks.catalog import ExternalTable
+from lakeweir.sinks.moves import MoveJournal, Run, moves_of, under
 from lakeweir.sinks.quarantine import quarantine_objects
-from lakeweir.sinks.upload_files import copy_aligned, silver_file_name, write_silver_files
+from lakeweir.sinks.upload_files import RECEIPT, copy_aligned, stage_uploads
 from lakeweir.sources.objects import list_folder
 from lakeweir.sources.uploads import decode_uploads, rejections
 
 QUARANTINED = "quarantined"
 
-_DIFFERENCES = ["misplaced_columns", "missing_columns", "extra_columns"]
+_LEDGER = (
+    f"{RECEIPT}, outcome string, misplaced_columns bigint, missing_columns bigint, extra_columns bigint, generation int"
+)
 
 
 class UploadIngestion:
     """Ingests each version once, in a number of Spark jobs that does not grow with the files or their schemas.
 
-    A run writes silver files, stores table definitions, appends, and only then enters its versions in the
-    ``ledger``. Each of these steps can be repeated, so a run that stops anywhere is finished by the next.
+    A run stages its silver files and publishes them through a journal. It then defines tables, appends to them
+    and enters its versions in the ledger, in steps that can all be repeated. So a run that stops before it
+    publishes has had no effect, and one that stops later is finished by the next.
     """
 
     def __init__(self, lake: Lake, align: Alignment = Alignment.POSITION, project: Project | None = None):
@@ -40,90 +43,98 @@ class UploadIngestion:
         self.align = Alignment(align)
         self.project = project
         self.silver_root = lake.path(keys.SILVER_PREFIX)
-        self.ledger = lake.keyed_table("uploads", OBJECT_VERSION, area="state")
-        self.definitions = lake.keyed_table("table_definitions", ["table_name"], area="state")
         self.quarantine = lake.quarantine("uploads")
-
+        self._ledger = lake.keyed_table("ingestion/ledger", OBJECT_VERSION, area="state")
+        self._definitions = lake.keyed_table("ingestion/tables", ["table_name"], area="state")
+        self._journal = MoveJournal(lake.spark, lake.path("state", "ingestion"), self._append_and_record)
+        self._evolves = self.align is Alignment.EVOLVE
+        if self._definitions.commit().note not in (None, self._evolves):
+            raise ValueError("the tables of a lake either all evolve or all keep their first columns")
+
+    @scratch_scope()
     def run_folder(self, prefix: str = keys.DROP_PREFIX) -> None:
         """Ingest what is new under a prefix of the lake, or the one file with that key."""
-        with scratch_scope():
-            self.run(list_folder(self.lake.spark, self.lake.root, prefix))
+        self.run(list_folder(self.lake.spark, self.lake.root, prefix))
 
     def run(self, objects: DataFrame) -> None:
-        """Ingest the versions that the ledger lacks, then build the project's models, if there is a project."""
-        with scratch_scope():
-            profiles = self.write_silver(objects)
-            self.define_tables(profiles)
-            self.ledger.replace(self._append_to_tables(profiles))
-        if self.project is not None:
+        """Ingest the versions that the ledger lacks. If there were any, build the project's models afterwards."""
+        before = self._ledger.commit().number
+        if published := self.write_silver(objects):
+            self._journal.close(published)
+        if self.project is not None and self._ledger.commit().number > before:
             build_project(self.project, self.lake)
 
-    def write_silver(self, objects: DataFrame) -> DataFrame:
-        """Write the versions that the ledger lacks to silver or to the quarantine, and return their profiles."""
-        handled = self.ledger.read(if_absent=objects.schema).select(*OBJECT_VERSION)
-        pending = lookup(objects, handled, OBJECT_VERSION, "left_anti")
-        profiles = write_silver_files(decode_uploads(pending), self.silver_root, self.lake.zone)
-        quarantine_objects(objects, rejections(profiles), self.quarantine)
-        return profiles
-
-    def define_tables(self, profiles: DataFrame) -> None:
-        """Store the definitions that these versions call for, before any row depends on them."""
-        known = self.definitions.read(if_absent=alignment.DEFINITION)
-        self.definitions.replace(alignment.changed_definitions(readable(profiles), known, self.align))
+    def write_silver(self, objects: DataFrame) -> Run | None:
+        """The first half of a run: put the versions that the ledger lacks, if any, in silver or the quarantine."""
+        run = self._journal.begin()
+        pending = lookup(objects_under(objects, ""), self.ledger().select(*OBJECT_VERSION), OBJECT_VERSION, "left_anti")
+        if pending.isEmpty():
+            return None
+        stage = f"{run.folder}/staged"
+        stage_uploads(decode_uploads(pending), stage, f"{run.folder}/receipts", self.lake.zone)
+        receipts = self._receipts(run)
+        quarantine_objects(objects, rejections(receipts), self.quarantine)
+        files = readable(receipts).select("file", F.concat_ws("/", "folder", "file").alias("path")).distinct()
+        self._journal.publish(run, [moves_of(files, under(stage, "file"), under(self.silver_root, "path"))])
+        return run
+
+    def ledger(self) -> DataFrame:
+        """One row per handled version: its profile, its silver ``folder`` and ``file``, and its ``outcome``."""
+        return self._ledger.read(if_absent=_LEDGER)
 
     def tables(self) -> DataFrame:
-        """Every table's definition, with its ``alias`` in the catalog, its location and its file columns as DDL."""
-        alias = keys.table_alias(F.col("table_name"))
-        generation = F.when(F.col("generation") > 1, F.concat(F.lit("v"), F.col("generation").cast("string")))
-        return self.definitions.read(if_absent=alignment.DEFINITION).withColumns(
-            {
-                "alias": alias,
-                "table_location": F.concat(F.lit(f"{self.lake.catalog.location}/"), F.concat_ws(".", alias, generation)),
-                "columns_ddl": columns_ddl(alignment.stored_columns(self.align)),
-            }
+        """Every table's definition, with its ``alias`` in the catalog, its location and its own columns as DDL."""
+        generation = F.when(F.col("generation") > 1, F.format_string("v%d", "generation"))
+        return (
+            self._definitions.read(if_absent=alignment.DEFINITION)
+            .withColumn("alias", keys.table_alias(F.col("table_name")))
+            .withColumn("table_location", under(self.lake.catalog.location, F.concat_ws(".", "alias", generation)))
+            .withColumn("columns_ddl", columns_ddl(alignment.stored_columns(self.align)))
         )
 
-    def register_tables(self, entries: DataFrame | None = None) -> None:
-        """Bring the catalog up to date for the tables and folders of some ledger entries, or create all it lacks."""
-        tables = self.tables().withColumn("folder", F.lit(None).cast("string")) if entries is None else entries
-        touched = tables.groupBy("alias", "table_location", "columns_ddl").agg(F.collect_set("folder"))
-        self.lake.catalog.register(_external_tables(touched), redefine=self.align is Alignment.EVOLVE)
-
-    def _append_to_tables(self, profiles: DataFrame) -> DataFrame:
-        """Copy the silver files that fit into their tables, and return the ledger entries of all versions."""
+    def define_tables(self, profiles: DataFrame) -> None:
+        """Store the definitions that these versions call for, before any row depends on them."""
+        known = self._definitions.read(if_absent=alignment.DEFINITION)
+        changed = alignment.changed_definitions(readable(profiles), known, self.align)
+        self._definitions.replace(changed, note=self._evolves)
+
+    def register_tables(self) -> None:
+        """Create every defined table that the catalog lacks, as a catalog without a metastore does after a restart."""
+        self._register(self.tables().withColumn("folder", F.lit(None).cast("string")))
+
+    @scratch_scope()
+    def _append_and_record(self, run: Run) -> None:
+        """The second half of a run: copy the silver files that fit into their tables, and enter all in the ledger."""
+        receipts = self._receipts(run)
+        self.define_tables(receipts)
         tables = self.tables()
-        if self.align is Alignment.EVOLVE and self.ledger.commit().number:
-            profiles = profiles.unionByName(self._in_outdated_generations(tables))
+        if self._evolves:
+            receipts = receipts.union(self._in_outdated_generations(tables).select(receipts.columns))
         is_accepted = F.col("verdict").isin(alignment.CREATED, alignment.APPENDED)
         entries = materialize(
-            alignment.judge(profiles, tables, self.align)
-            .withColumn("stored_columns", F.when(is_accepted, alignment.stored_columns(self.align, with_sources=True)))
-            .drop("table_columns")
+            alignment.judge(receipts, tables, self.align)
+            .withColumn("table_columns", F.when(is_accepted, alignment.stored_columns(self.align, with_sources=True)))
+            .withColumn("outcome", F.coalesce("verdict", F.lit(QUARANTINED)))
         )
-        accepted = entries.where(is_accepted)
-        file = F.concat_ws("/", "folder", silver_file_name())
         copy_aligned(
-            accepted.select(
-                _inside(F.lit(self.silver_root), file).alias("source"),
-                _inside(F.col("table_location"), file).alias("target"),
-                F.col("stored_columns").alias("columns"),
+            entries.where(is_accepted).select(
+                F.concat_ws("/", F.lit(self.silver_root), "folder", "file").alias("source"),
+                F.concat_ws("/", "table_location", "folder", "file").alias("target"),
+                F.col("table_columns").alias("columns"),
             )
         )
-        self.register_tables(accepted)
-        outcome = F.coalesce("verdict", F.lit(QUARANTINED)).alias("outcome")
-        return entries.select(*PROFILE_COLUMNS, "folder", outcome, *_DIFFERENCES, "generation")
+        self._register(entries.where(is_accepted))
+        self._ledger.replace(entries.select(self.ledger().columns))
 
     def _in_outdated_generations(self, tables: DataFrame) -> DataFrame:
         """The earlier versions of tables that widened a type. They are copied again from their silver files."""
         current = tables.select("table_name", F.col("generation").alias("current"))
-        outdated = lookup(self.ledger.read(), current, ["table_name"]).where(F.col("generation") < F.col("current"))
-        return readable(outdated).select(*PROFILE_COLUMNS, "folder")
-
-
-def _external_tables(touched: DataFrame) -> Iterator[ExternalTable]:
-    for alias, location, ddl, folders in touched.toLocalIterator():
-        yield ExternalTable(alias, location, ddl, MINUTE_PARTS, folders)
+        return lookup(readable(self.ledger()), current, ["table_name"]).where(F.col("generation") < F.col("current"))
 
+    def _register(self, entries: DataFrame) -> None:
+        touched = entries.groupBy("alias", "table_location", "columns_ddl").agg(F.collect_set("folder"))
+        tables = (ExternalTable(*table, MINUTE_PARTS, folders) for *table, folders in touched.toLocalIterator())
+        self.lake.catalog.register(tables, redefine=self._evolves)
 
-def _inside(folder: Column, path: Column) -> Column:
-    return F.concat(folder, F.lit("/"), path)
+    def _receipts(self, run: Run) -> DataFrame:
+        return self.lake.spark.read.schema(RECEIPT).parquet(f"{run.folder}/receipts")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.cells import type_of
-from lakeweir.functions.headers import is_partition_name, stored_name
+from lakeweir.functions.headers import is_added_name, stored_name
 from lakeweir.operators.keyed import having_keys, lacking_keys, lookup
 from lakeweir.operators.ordered import OrderedGroups, previous
 from lakeweir.operators.profiling import column_profiles
@@ -84,7 +84,7 @@ def stored_columns(alignment: Alignment, with_sources: bool = False) -> Column:
         source = [_source_index(column, index, alignment).alias("source")] if with_sources else []
         return F.struct(name.alias("name"), column["type"].alias("type"), *source)
 
-    return F.filter(F.transform("table_columns", stored), lambda column: ~is_partition_name(column["name"]))
+    return F.filter(F.transform("table_columns", stored), lambda column: ~is_added_name(column["name"]))
 
 
 def schema_drift(profiles: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ from lakeweir.functions.headers import column_names
 from lakeweir.schemas import OBJECT_VERSION
 
 PROFILE_COLUMNS = [*OBJECT_VERSION, "byte_count", "reason", "table_name", "row_count", "columns"]
+PROFILE = (
+    "object_key string, last_modified timestamp_ntz, byte_count bigint, reason string, table_name string, "
+    "row_count bigint, columns array<struct<name: string, type: string, kinds: int, non_null: bigint>>"
+)
 
 
 def profile_versions(blocks: DataFrame) -> DataFrame:
@@ -24,18 +28,12 @@ def profile_versions(blocks: DataFrame) -> DataFrame:
     return _describe(versions).select(*PROFILE_COLUMNS)
 
 
-def with_profiles(blocks: DataFrame, tasks: int) -> DataFrame:
-    """Bring each version's blocks together and in order, each with the version's profile beside its ``texts``."""
+def with_profiles(blocks: DataFrame) -> DataFrame:
+    """The ``texts`` of each block beside the profile of its whole version. A version's blocks end up in one task."""
     version = Window.partitionBy(*OBJECT_VERSION)
-    gathered = (
-        _summarize(blocks)
-        .withColumn("texts", F.col("rows.texts"))
-        .drop("rows")
-        .repartition(tasks, *OBJECT_VERSION)
-        .withColumns({"row_count": F.sum("row_count").over(version), "summaries": F.collect_list("summary").over(version)})
-        .sortWithinPartitions(*OBJECT_VERSION, "first_row")
-    )
-    return _describe(gathered).select(*PROFILE_COLUMNS, "texts")
+    totals = {"row_count": F.sum("row_count").over(version), "summaries": F.collect_list("summary").over(version)}
+    gathered = _summarize(blocks).withColumn("texts", F.col("rows.texts")).drop("rows").withColumns(totals)
+    return _describe(gathered).select(*PROFILE_COLUMNS, "first_row", "texts")
 
 
 def readable(profiles: DataFrame) -> DataFrame:

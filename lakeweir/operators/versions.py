@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions import keys
 from lakeweir.functions.times import utc_literal
-from lakeweir.operators.keyed import greatest_per_key, lookup
+from lakeweir.operators.keyed import greatest_per_key, lookup, one_per_key
 from lakeweir.operators.ordered import OrderedGroups, following, previous
 from lakeweir.schemas import SOURCE_ROW, SOURCE_VERSION
 
@@ -24,7 +24,7 @@ _SKETCH_BITS = 14
 
 def delivered_once(rows: DataFrame) -> DataFrame:
     """The rows without redeliveries."""
-    return rows.dropDuplicates(SOURCE_ROW)
+    return one_per_key(rows, SOURCE_ROW)
 
 
 def newest_versions(rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ MONTHLY_REVENUE = """
 def ingest_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ingestion job: what became of each version, and its rows found in silver and in its table."""
     ingestion = _ingested(spark, data_dir, Alignment.POSITION)
-    entries = ingestion.ledger.read().select(*OBJECT_VERSION, "table_name", "outcome", "folder")
+    entries = ingestion.ledger().select(*OBJECT_VERSION, "table_name", "outcome", "folder")
     return audit.with_table_rows(audit.with_silver_rows(entries, ingestion), ingestion)
 
 
@@ -37,11 +37,11 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, objects = Lake.fresh(spark), _objects(spark, data_dir)
     first_run = UploadIngestion(lake)
     first_run.run(two_loads(objects, "last_modified")[0])
-    handled_first = first_run.ledger.read().select(*OBJECT_VERSION, F.lit(True).alias("in_first_run"))
+    handled_first = first_run.ledger().select(*OBJECT_VERSION, F.lit(True).alias("in_first_run"))
     UploadIngestion(lake).write_silver(objects)
     restarted = UploadIngestion(lake)
     restarted.run(objects)
-    entries = restarted.ledger.read().join(handled_first, OBJECT_VERSION, "left").fillna(False, "in_first_run")
+    entries = restarted.ledger().join(handled_first, OBJECT_VERSION, "left").fillna(False, "in_first_run")
     return audit.with_silver_rows(entries, restarted).select(
         *OBJECT_VERSION, "in_first_run", F.col("reason").isNotNull().alias("quarantined"), "silver_rows"
     )
@@ -108,7 +108,7 @@ def _ingested(spark: SparkSession, data_dir: str, align: Alignment) -> UploadIng
 
 
 def _verdicts(ingestion: UploadIngestion, *differences: str) -> DataFrame:
-    return audit.with_table_rows(readable(ingestion.ledger.read()), ingestion).select(
+    return audit.with_table_rows(readable(ingestion.ledger()), ingestion).select(
         *OBJECT_VERSION,
         "table_name",
         F.col("outcome").alias("verdict"),

@@ -22,7 +22,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, objects = Lake.fresh(spark), stream_table(spark, data_dir, "ingest_objects")
     ingestion = UploadIngestion(lake)
     jobs.ingest_uploads(objects, ingestion, _checkpoint(lake), DRAIN).awaitTermination()
-    return with_silver_rows(ingestion.ledger.read().select(*OBJECT_VERSION, "table_name", "reason", "folder"), ingestion)
+    return with_silver_rows(ingestion.ledger().select(*OBJECT_VERSION, "table_name", "reason", "folder"), ingestion)
 
 
 def stream_new_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +13,7 @@ from lakeweir import storage
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -39,8 +41,7 @@ def qualify(spark: SparkSession, location: str) -> str:
     """Spell a path as a URI on the session's default file system, so that all machines mean the same place."""
     if storage.has_scheme(location):
         return location.rstrip("/")
-    default = spark.sql("SET fs.defaultFS").collect()[0]["value"]
-    return default.removesuffix("/") + os.path.abspath(location)
+    return _default_file_system(spark).removesuffix("/") + os.path.abspath(location)
 
 
 @contextmanager
@@ -57,3 +58,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@lru_cache(maxsize=1)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").collect()[0]["value"]

@@ -15,6 +15,7 @@ from lakeweir.session import qualify, session_settings
 
 _CONCURRENT_STATEMENTS = 8
 _PARTITIONS_PER_STATEMENT = 1000
+_DIGEST_PROPERTY = "lakeweir.definition"
 _DDL_SETTINGS = {
     # Column names come from uploaded files and must never be expanded as ``${variables}``.
     "spark.sql.variable.substitute": "false",
@@ -46,6 +47,22 @@ class ExternalTable:
     partitioned_by: Sequence[str] = ()
     new_folders: Sequence[str] = ()
 
+    @property
+    def catalog_partitions(self) -> Sequence[str]:
+        """The catalog refuses a table of partition columns alone; Spark then reads them from the folder names."""
+        return self.partitioned_by if self.columns_ddl else ()
+
+    @property
+    def definition(self) -> str:
+        columns = filter(None, [self.columns_ddl, *[f"{quote(part)} bigint" for part in self.partitioned_by]])
+        parts = ", ".join(map(quote, self.catalog_partitions))
+        partitioning = f"PARTITIONED BY ({parts})" if parts else ""
+        return f"({', '.join(columns)}) USING parquet {partitioning} LOCATION {literal(self.location)}"
+
+    @property
+    def digest(self) -> str:
+        return hashlib.sha256(self.definition.encode()).hexdigest()
+
 
 class Catalog:
     """Creating what exists changes nothing, and dropping an external table touches none of its files."""
@@ -100,39 +117,32 @@ class Catalog:
 
     def _register(self, table: ExternalTable, redefine: bool) -> None:
         name = self.full_name(table.name)
-        exists = self.spark.catalog.tableExists(name)
-        if exists and redefine and self._definition_of(name) != _definition(table):
+        if not self.spark.catalog.tableExists(name):
+            self._create(name, table)
+        elif redefine and self._digest_of(name) != table.digest:
             self.spark.sql(f"DROP TABLE {name}")
-            exists = False
-        if not exists:
-            self._create(table)
-            return
-        for folders in batched(table.new_folders, _PARTITIONS_PER_STATEMENT):
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, folders))}")
-        self.spark.catalog.refreshTable(name)
-
-    def _create(self, table: ExternalTable) -> None:
-        name = self.full_name(table.name)
-        columns = ", ".join(filter(None, [table.columns_ddl, *[f"{quote(part)} bigint" for part in table.partitioned_by]]))
-        partitioning = f"PARTITIONED BY ({', '.join(map(quote, table.partitioned_by))})" if table.partitioned_by else ""
+            self._create(name, table)
+        else:
+            for folders in batched(table.new_folders if table.catalog_partitions else (), _PARTITIONS_PER_STATEMENT):
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, folders))}")
+            self.spark.catalog.refreshTable(name)
+
+    def _create(self, name: str, table: ExternalTable) -> None:
+        properties = f"TBLPROPERTIES ('{_DIGEST_PROPERTY}' = '{table.digest}')"
         try:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} "
-                f"LOCATION {literal(table.location)} TBLPROPERTIES ('lakeweir.definition' = '{_definition(table)}')"
-            )
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {table.definition} {properties}")
         except AnalysisException as error:
             # Spark checks and creates in two steps, so a concurrent run can still get in between.
             if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
                 raise
-        if table.partitioned_by and storage.entries(table.location):
+        if table.catalog_partitions and storage.entries(table.location):
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
-    def _definition_of(self, full_name: str) -> str:
-        return self.spark.sql(f"SHOW TBLPROPERTIES {full_name} ('lakeweir.definition')").collect()[0]["value"]
-
-
-def _definition(table: ExternalTable) -> str:
-    return hashlib.sha256(f"{table.location}\n{table.columns_ddl}".encode()).hexdigest()
+    def _digest_of(self, name: str) -> str:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if _DIGEST_PROPERTY not in properties:
+            raise ValueError(f"{name} was made by someone else, and dropping it might delete its files")
+        return properties[_DIGEST_PROPERTY]
 
 
 def _partition(folder: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir import storage
-from lakeweir.operators.keyed import lookup
+from lakeweir.operators.keyed import lookup, one_per_key
 from lakeweir.session import no_rows, qualify
 from lakeweir.sinks.catalog import quote
 
@@ -115,7 +115,7 @@ class AppendTable(CommittedTable):
     def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> None:
         """Append the rows whose identity is not stored yet, once each, so that a repeated load adds nothing."""
         stored = self.read(if_absent=rows.schema).select(*identity)
-        self.append(rows.dropDuplicates(list(identity)).join(stored, list(identity), "left_anti").select(rows.columns))
+        self.append(one_per_key(rows, identity).join(stored, list(identity), "left_anti").select(rows.columns))
 
 
 class KeyedTable(CommittedTable):

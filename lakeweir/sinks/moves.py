@@ -47,29 +47,38 @@ class MoveJournal:
         self.after = after
 
     def begin(self) -> Run:
-        """Finish any stopped run, then name a new one. Until it is committed, it has no effect."""
+        """Finish any stopped run, then name a new one. Until that is published, it has no effect."""
         for run in self.open_runs():
-            self._finish(run)
+            self._move(run)
+            self.close(run)
         return self._run(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
 
     def commit(self, run: Run, steps: Sequence[DataFrame]) -> None:
-        """Carry out steps of moves in order. The moves within a step run in parallel."""
+        self.publish(run, steps)
+        self.close(run)
+
+    def publish(self, run: Run, steps: Sequence[DataFrame]) -> None:
+        """Store steps of moves, then carry them out in order. The moves within a step run in parallel."""
         plan = reduce(DataFrame.union, [step.withColumn("step", F.lit(index)) for index, step in enumerate(steps)])
         plan.write.parquet(f"{run.folder}/plan")
-        storage.write_bytes(f"{self.root}/open/{run.name}", json.dumps({"steps": len(steps)}).encode())
-        self._finish(run)
+        storage.write_bytes(self._marker(run), json.dumps({"steps": len(steps)}).encode())
+        self._move(run)
+
+    def close(self, run: Run) -> None:
+        self.after(run)
+        storage.move(self._marker(run), f"{run.folder}/closed")
 
     def open_runs(self) -> list[Run]:
         names = sorted(entry.base_name for entry in storage.entries(f"{self.root}/open"))
         return [self._run(name) for name in names if not name.startswith(".")]
 
-    def _finish(self, run: Run) -> None:
-        marker = f"{self.root}/open/{run.name}"
+    def _move(self, run: Run) -> None:
         plan = self.spark.read.schema(_PLAN).parquet(f"{run.folder}/plan")
-        for step in range(json.loads(storage.read_bytes(marker))["steps"]):
+        for step in range(json.loads(storage.read_bytes(self._marker(run)))["steps"]):
             tasks.for_each(plan.where(F.col("step") == step).drop("step"), carry_out)
-        self.after(run)
-        storage.move(marker, f"{run.folder}/finished")
+
+    def _marker(self, run: Run) -> str:
+        return f"{self.root}/open/{run.name}"
 
     def _run(self, name: str) -> Run:
         return Run(name, f"{self.root}/runs/{name}")

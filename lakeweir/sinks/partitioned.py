@@ -11,6 +11,9 @@ from lakeweir import storage
 from lakeweir.functions.times import MINUTE_PARTS, padded
 from lakeweir.session import no_rows, session_settings, task_count
 
+# Opening a file costs more than filling a small one, so few bytes are no reason to write with few tasks.
+MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class RowCountError(RuntimeError):
     """A rewrite did not hold as many rows as its input, so it was not published."""
@@ -25,8 +28,7 @@ def write_partitioned(rows: DataFrame, root: str, partition_by: Sequence[str]) -
     folder = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), name) for name in partition_by])
     written = Observation()
     gathered = labelled.hint("rebalance", *partition_by).observe(written, F.collect_set(folder).alias("folders"))
-    # Opening a file costs more than filling a small one, so few bytes are no reason to use few tasks.
-    with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with session_settings(rows.sparkSession, MANY_WRITERS):
         gathered.write.parquet(root, mode="append", partitionBy=list(partition_by), compression="snappy")
     return sorted(written.get["folders"])
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from lakeweir.functions.times import DAY_PARTS, HOUR_PARTS, MINUTE_PARTS, minute_parts, partition_folder
 from lakeweir.lake import Lake
+from lakeweir.operators.keyed import one_per_key
 from lakeweir.sinks.catalog import ExternalTable, schema_ddl
 from lakeweir.sinks.moves import MoveJournal, Run, moves_of
 from lakeweir.sinks.partitioned import read_partitioned, write_partitioned
@@ -58,7 +59,7 @@ class SilverTable:
         folders = [row[0] for row in self._with_parts(rows).select(*MINUTE_PARTS).distinct().select(folder).collect()]
         hours = sorted({"/".join(folder.split("/")[: len(HOUR_PARTS)]) for folder in folders})
         stored = read_partitioned(self.lake.spark, self.root, self.schema, MINUTE_PARTS, hours)
-        missing = rows.dropDuplicates(list(identity)).join(stored.select(*identity), list(identity), "left_anti")
+        missing = one_per_key(rows, identity).join(stored.select(*identity), list(identity), "left_anti")
         write_partitioned(self._with_parts(missing), self.root, MINUTE_PARTS)
         self.register(folders)
 

@@ -1,10 +1,12 @@
 """Typed Parquet files for uploads that each have a schema of their own.
 
 Spark's writer takes one schema per job, and a batch of uploads can hold any number. So Spark works out the
-names, types and destination of every file, and its tasks write them with Arrow, all in one job. A version
-always gets the same file name and its file appears whole, so writing it again changes nothing.
+names and types of every upload and brings like uploads together, and its tasks write them with Arrow, all in
+one job. Uploads of the same table, minute and schema share a file, and no upload is split between files.
 """
 
+import uuid
+from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 
@@ -12,16 +14,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir import storage, tasks
-from lakeweir.functions import keys
-from lakeweir.functions.headers import stored_name
+from lakeweir.functions.headers import UPLOAD_ID, stored_name
+from lakeweir.functions.keys import version_id
 from lakeweir.functions.times import minute_parts, partition_folder
-from lakeweir.operators.profiling import PROFILE_COLUMNS, with_profiles
-from lakeweir.scratch import materialize
-from lakeweir.session import session_settings, task_count
+from lakeweir.operators.profiling import PROFILE, PROFILE_COLUMNS, with_profiles
+from lakeweir.schemas import ARRIVAL
+from lakeweir.session import session_settings
+from lakeweir.sinks.partitioned import MANY_WRITERS
+
+RECEIPT = f"{PROFILE}, folder string, file string"
 
 _ARROW_TYPES = {
     "boolean": pa.bool_(),
@@ -31,75 +36,98 @@ _ARROW_TYPES = {
     "string": pa.string(),
 }
 
+# A block is a large row, so a window may keep only a few of them outside Spark's spillable memory.
+_SMALL_WINDOW_BUFFER = {"spark.sql.windowExec.buffer.in.memory.threshold": 8}
 
-def silver_file_name() -> Column:
-    """The name of a version's file, in silver and in its table."""
-    version = keys.version_id(F.col("object_key"), F.col("last_modified"))
-    return F.concat(keys.table_alias(F.col("table_name")), F.lit("_"), version, F.lit(".parquet"))
 
+def stage_uploads(blocks: DataFrame, stage: str, receipts: str, zone: str) -> None:
+    """Write the readable versions to new files in a stage, and a table of receipts for all versions.
 
-def write_silver_files(blocks: DataFrame, root: str, zone: str) -> DataFrame:
-    """Write each readable version to the folder of its local minute. Returns all profiles, with that ``folder``."""
-    spark = blocks.sparkSession
+    A receipt is a version's profile with the ``folder`` of its local minute and the name of its ``file``.
+    Only tasks that succeed hand in receipts, so the files of a lost or doubled attempt are never published.
+    """
+    shape = F.transform("columns", lambda column: column.dropFields("kinds").withField("non_null", column.non_null > 0))
     folder = F.when(F.col("reason").isNull(), partition_folder(minute_parts(F.col("last_modified"), zone)))
-    files = (
-        with_profiles(blocks, task_count(spark))
-        .withColumns({"folder": folder, "names": F.transform("columns.name", stored_name)})
-        .withColumn("location", F.concat(F.lit(f"{root}/"), "folder", F.lit("/"), silver_file_name()))
+    grouped = (
+        with_profiles(blocks)
+        .withColumn("folder", folder)
+        .withColumn("file_group", F.sha2(F.to_json(F.struct("table_name", "folder", shape.alias("shape"))), 256))
+        .hint("rebalance", "file_group")
+        .sortWithinPartitions("file_group", *ARRIVAL, "first_row")
+        .withColumn("names", F.transform("columns.name", stored_name))
+        .withColumn(UPLOAD_ID, version_id(F.col("object_key"), F.col("last_modified")))
     )
-    receipt = files.select(*PROFILE_COLUMNS, "folder").schema
-    written = files.mapInArrow(lambda batches: _write_versions(batches, receipt.names), receipt)
-    # A block is a large row, so the window may keep only a few outside Spark's spillable memory.
-    with session_settings(spark, {"spark.sql.windowExec.buffer.in.memory.threshold": 8}):
-        return materialize(written)
+    with session_settings(blocks.sparkSession, MANY_WRITERS | _SMALL_WINDOW_BUFFER):
+        grouped.mapInArrow(lambda batches: _write_groups(batches, stage), RECEIPT).write.parquet(receipts)
 
 
 def copy_aligned(copies: DataFrame) -> None:
-    """Copy each ``source`` file to ``target`` with the ``columns`` (name, type, source index) of its table."""
-    tasks.for_each(copies.select("source", "target", "columns"), _copy_aligned)
+    """Copy each ``source`` file to ``target`` with its table's ``columns``: a name, type and source index each.
+
+    A copy appears whole, and one that exists is not made again.
+    """
+    tasks.for_each(copies.select("source", "target", "columns").distinct(), _copy_aligned)
+
+
+def _write_groups(batches: Iterable[pa.RecordBatch], stage: str) -> Iterator[pa.RecordBatch]:
+    for _, pieces in groupby(_cut_between_groups(batches), lambda piece: piece["file_group"][0]):
+        yield _write_group(next(pieces), pieces, stage)
+
 
+def _cut_between_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["file_group"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in zip([0, *ends], ends))
 
-def _write_versions(batches: Iterable[pa.RecordBatch], receipt_columns: list[str]) -> Iterator[pa.RecordBatch]:
-    blocks = (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
-    for _, of_version in groupby(blocks, lambda block: (block["object_key"][0], block["last_modified"][0])):
-        first = next(of_version)
-        if location := first["location"][0].as_py():
-            types = [_ARROW_TYPES[column["type"]] for column in first["columns"][0].as_py()]
-            schema = pa.schema(zip(first["names"][0].as_py(), types))
-            _write(location, schema, (_typed(block["texts"][0].values, schema) for block in chain([first], of_version)))
-        yield first.select(receipt_columns)
 
+def _write_group(first: pa.RecordBatch, others: Iterable[pa.RecordBatch], stage: str) -> pa.RecordBatch:
+    """Write the blocks of like versions to one file, unless they are unreadable, and return their receipts."""
+    file, receipts = first["folder"][0].as_py() and f"part-{uuid.uuid4().hex}.snappy.parquet", []
 
-def _typed(rows: pa.ListArray, schema: pa.Schema) -> pa.RecordBatch:
+    def noted(piece: pa.RecordBatch) -> pa.RecordBatch:
+        receipts.append(piece.select([*PROFILE_COLUMNS, "folder"]).filter(pc.equal(piece["first_row"], 1)))
+        return piece
+
+    pieces = map(noted, chain([first], others))
+    if file:
+        types = [_ARROW_TYPES[column["type"]] for column in first["columns"][0].as_py()]
+        schema = pa.schema([*zip(first["names"][0].as_py(), types), (UPLOAD_ID, pa.string())])
+        _write(f"{stage}/{file}", schema, (_typed(piece, schema) for piece in pieces))
+    else:
+        deque(pieces, maxlen=0)
+    versions = pa.concat_batches(receipts)
+    return versions.append_column("file", pa.repeat(pa.scalar(file, pa.string()), len(versions)))
+
+
+def _typed(blocks: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
     """Turn rows of texts, some of them short, into columns of the types that Spark found to fit."""
-    offsets = rows.offsets.to_numpy()
+    rows = blocks["texts"].flatten()
+    offsets = rows.offsets.to_numpy() if len(rows) else np.zeros(1, int)
     starts, lengths = offsets[:-1], np.diff(offsets)
     columns = []
-    for index, column in enumerate(schema):
+    for index, wanted in enumerate(schema.types[:-1]):
         texts = rows.values.take(pa.array(starts + index, mask=lengths <= index))
-        if column.type in (pa.int64(), pa.float64()):
+        if wanted in (pa.int64(), pa.float64()):
             texts = pc.ascii_ltrim(pc.ascii_trim_whitespace(texts), "+")
-        columns.append(texts.cast(column.type))
-    return pa.record_batch(columns, schema=schema)
+        columns.append(texts.cast(wanted))
+    return pa.record_batch([*columns, blocks[UPLOAD_ID].take(blocks["texts"].value_parent_indices())], schema=schema)
 
 
 def _copy_aligned(source: str, target: str, columns: list[dict]) -> None:
-    if not columns:
-        # Parquet cannot count rows without columns, and a table ignores the columns that it does not name.
-        columns = [{"name": "_", "type": "string", "source": -1}]
-    schema = pa.schema((column["name"], _ARROW_TYPES[column["type"]]) for column in columns)
+    if storage.exists(target):
+        return
+    schema = pa.schema([*[(column["name"], _ARROW_TYPES[column["type"]]) for column in columns], (UPLOAD_ID, pa.string())])
 
     def aligned(batch: pa.RecordBatch) -> pa.RecordBatch:
         picked = [batch[column["source"]] if column["source"] >= 0 else pa.nulls(len(batch)) for column in columns]
-        return pa.record_batch([values.cast(to, safe=False) for values, to in zip(picked, schema.types)], schema=schema)
+        converted = [values.cast(wanted, safe=False) for values, wanted in zip(picked, schema.types)]
+        return pa.record_batch([*converted, batch[UPLOAD_ID]], schema=schema)
 
     with storage.open_file(source) as file:
         _write(target, schema, map(aligned, pq.ParquetFile(file).iter_batches(tasks.BATCH_ROWS, use_threads=False)))
 
 
 def _write(location: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
-    if storage.exists(location):
-        return
     with storage.create_file(location) as stream, pq.ParquetWriter(stream, schema, compression="snappy") as writer:
         for row_group in tasks.in_large_batches(batches):
             writer.write_batch(row_group)

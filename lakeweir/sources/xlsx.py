@@ -27,6 +27,7 @@ from lakeweir.sources.workbooks import (
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 _MAX_COLUMNS = 16_384
+_SMALL_PART_BYTES = 256 * 1024
 
 
 def decode_xlsx(files: DataFrame, sheet: str | None = None, block_rows: int = blocks.BLOCK_ROWS) -> DataFrame:
@@ -50,6 +51,7 @@ class _Workbook:
         self._sheets = root.findall("{*}sheets/{*}sheet")
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in root.iterfind("{*}workbookPr"))
         self._namespace = root.tag.removesuffix("workbook")
+        self._value, self._inline, self._text, self._run = (self._namespace + tag for tag in ("v", "is", "t", "r"))
         self._date_styles = self._read_date_styles() if "styles" in self._parts else set()
         shared = self._stream(self._parts["sharedStrings"], "si") if "sharedStrings" in self._parts else ()
         self._shared_texts = [self._rich_text(item) for item in shared]
@@ -68,9 +70,9 @@ class _Workbook:
             yield stored
 
     def _cell(self, element: ElementTree.Element) -> StoredCell | None:
-        stored_as, value = element.get("t", "n"), element.findtext(f"{self._namespace}v")
+        stored_as, value = element.get("t", "n"), element.findtext(self._value)
         if stored_as == "inlineStr":
-            inline = element.find(f"{self._namespace}is")
+            inline = element.find(self._inline)
             return None if inline is None else (self._rich_text(inline), TEXT)
         if stored_as == "str":
             return None if value is None else (_unescape(value), TEXT)
@@ -87,8 +89,7 @@ class _Workbook:
 
     def _rich_text(self, element: ElementTree.Element) -> str:
         """All runs of a text, without the phonetic guides that East Asian workbooks add."""
-        runs = (run for run in element if not run.tag.endswith("rPh"))
-        return _unescape("".join(text.text or "" for run in runs for text in run.iter(f"{self._namespace}t")))
+        return _unescape("".join([run.findtext(self._text, "") for run in (element, *element.findall(self._run))]))
 
     def _read_date_styles(self) -> set[str]:
         styles = self._parse(self._parts["styles"])
@@ -109,7 +110,11 @@ class _Workbook:
         return ElementTree.fromstring(self._package.read(part))
 
     def _stream(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+        """The elements of a name. A small part is parsed at once, which is faster; a large one piece by piece."""
         tag = self._namespace + name
+        if self._package.getinfo(part).file_size <= _SMALL_PART_BYTES:
+            yield from self._parse(part).iter(tag)
+            return
         with self._package.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
                 if element.tag == tag:
