@@ -1,9 +1,10 @@
 """The values in a sheet or CSV file: their kinds, and the column types that follow from them.
 
-A decoded row is a struct of ``texts``, one per cell and null where a value is missing, and ``kinds``,
-the kinds that a workbook stored them as. CSV rows have no ``kinds``: all their fields are text.
+A decoded column is a struct of ``texts``, one per cell and null where a value is missing, and ``kinds``, the
+kinds that a workbook stored them as. The ``kinds`` of a CSV column are empty: all its fields are text.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -38,58 +39,60 @@ MISSING_MARKS = (
     "-1.#QNAN",
 )
 
-_BOOLEAN_TEXTS = ("True", "TRUE", "true", "False", "FALSE", "false")
+_BOOLEAN_TEXT = r"\A(?:True|TRUE|true|False|FALSE|false)\z"
 _INTEGER_TEXT = r"\A\s*+[+-]?[0-9]++\s*+\z"
 _DECIMAL_TEXT = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
 
 @dataclass(frozen=True)
 class Cell:
-    """One value: its text and the kind that the file stored it as."""
+    """One value: its text and the kind that a workbook stored it as, which is null for a CSV field."""
 
     text: Column
-    stored_kind: Column
-
-    @classmethod
-    def at(cls, row: Column, index: Column) -> "Cell":
-        """The cell of a decoded row at an index from 0. Outside the row it has no value."""
-        return cls(F.get(row["texts"], index), F.coalesce(F.get(row["kinds"], index), F.lit(TEXT)))
-
-    def kind(self) -> Column:
-        """The first kind that fits the value, or 0 without a value."""
-        return (
-            F.when(self.text.isNull(), 0)
-            .when(self.stored_kind != TEXT, self.stored_kind)
-            .when(self._as_bigint().isNotNull(), INTEGER)
-            .when(self.text.rlike(_DECIMAL_TEXT), DECIMAL)
-            .when(self.text.isin(*_BOOLEAN_TEXTS), BOOLEAN)
-            .otherwise(TEXT)
-        )
+    workbook_kind: Column
+
+    @property
+    def stored_kind(self) -> Column:
+        return F.coalesce(self.workbook_kind, F.lit(TEXT))
 
     def to(self, data_type: DataType) -> Column:
         """The value in a declared type; null if it is of a kind that the type does not take."""
         match data_type.simpleString():
             case "bigint":
-                return self._as_bigint()
+                return _as_bigint(self.text)
             case "double":
-                is_number = (self.stored_kind == DECIMAL) | self.text.rlike(_DECIMAL_TEXT)
+                is_number = (self.workbook_kind == DECIMAL) | self.text.rlike(_DECIMAL_TEXT)
                 return F.when(is_number, self.text.try_cast("double"))
             case "boolean":
-                return F.when(self.text.isin(*_BOOLEAN_TEXTS), self.text.try_cast("boolean"))
+                return F.when(self.text.rlike(_BOOLEAN_TEXT), self.text.try_cast("boolean"))
             case "timestamp_ntz":
                 stored = self.text.try_cast("timestamp_ntz")
-                return F.when(self.stored_kind == DATE, stored).otherwise(parse_clock_time(self.text))
+                return F.when(self.workbook_kind == DATE, stored).otherwise(parse_clock_time(self.text))
             case "string":
                 return F.when(self.stored_kind == TEXT, self.text)
             case other:
                 raise ValueError(f"cells cannot be read as {other}")
 
-    def _as_bigint(self) -> Column:
-        return F.when(self.text.rlike(_INTEGER_TEXT), self.text.try_cast("bigint"))
 
+def common_kind(values: Column, workbook_kinds: Column) -> Column:
+    """The first kind that fits every one of a column's non-null texts, or 0 if it has none.
+
+    Only a date needs its cell to tell: the text of any other stored value shows its kind. Each test ends at the
+    first value that fails it, so a column of words costs next to nothing.
+    """
 
-def null_if_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_MARKS), text)
+    def all_are(test: Callable[[Column], Column]) -> Column:
+        return F.forall(values, test)
+
+    dates = F.size(workbook_kinds) - F.size(F.array_remove(workbook_kinds, F.lit(DATE).cast("tinyint")))
+    return (
+        F.when(F.size(values) == 0, 0)
+        .when(F.size(values) == dates, DATE)
+        .when(all_are(lambda text: _as_bigint(text).isNotNull()), INTEGER)
+        .when(all_are(lambda text: text.rlike(_DECIMAL_TEXT)), DECIMAL)
+        .when(all_are(lambda text: text.rlike(_BOOLEAN_TEXT)), BOOLEAN)
+        .otherwise(TEXT)
+    )
 
 
 def type_of(kinds: Column) -> Column:
@@ -101,3 +104,7 @@ def type_of(kinds: Column) -> Column:
         .when(kinds.isin(DECIMAL, INTEGER | DECIMAL), "double")
         .otherwise("string")
     )
+
+
+def _as_bigint(text: Column) -> Column:
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))

@@ -37,7 +37,14 @@ def column_names(header: Column) -> Column:
         return F.array_append(earlier, F.struct(free.alias("name"), F.lower(free).alias("lowered")))
 
     nothing = F.array().cast("array<struct<name: string, lowered: string>>")
-    return F.aggregate(F.transform(header, named), nothing, add_distinct, lambda names: names["name"])
+    names = F.transform(header, named)
+    made_distinct = F.aggregate(names, nothing, add_distinct, lambda distinct: distinct["name"])
+    return F.when(F.size(F.array_distinct(lowered(names))) == F.size(header), names).otherwise(made_distinct)
+
+
+def lowered(names: Column) -> Column:
+    """An array of names in lower case, which is how names are compared."""
+    return F.transform(names, lambda name: F.lower(name))
 
 
 def is_added_name(name: Column) -> Column:

@@ -1,24 +1,17 @@
 """Checking an ingestion against what is really stored, instead of trusting its ledger."""
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from itertools import batched
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir import storage
 from lakeweir.functions.headers import UPLOAD_ID
 from lakeweir.functions.keys import version_id
-from lakeweir.functions.times import MINUTE_PARTS
 from lakeweir.jobs.ingest import UploadIngestion
 from lakeweir.operators.profiling import column_profiles
-from lakeweir.scratch import materialize
-from lakeweir.session import no_rows
-from lakeweir.sinks.catalog import Catalog, quote
-from lakeweir.sinks.partitioned import batched_listing
-
-_TABLES_PER_JOB = 200
+from lakeweir.sinks.moves import under
+from lakeweir.sinks.partitioned import parallel_listing
+from lakeweir.sources.objects import list_folder
+from lakeweir.sources.parquet import parquet_objects, value_counts
 
 
 def with_silver_rows(entries: DataFrame, ingestion: UploadIngestion) -> DataFrame:
@@ -30,65 +23,37 @@ def with_silver_rows(entries: DataFrame, ingestion: UploadIngestion) -> DataFram
 
 def with_table_rows(entries: DataFrame, ingestion: UploadIngestion) -> DataFrame:
     """Add to ledger entries ``table_rows``, the rows of their version that are found in the files of any table."""
-    return _with_rows_under(entries, list(_each("table_location", ingestion)), "table_rows")
+    locations = [location for (location,) in ingestion.tables().select("table_location").toLocalIterator()]
+    return _with_rows_under(entries, locations, "table_rows")
 
 
 def column_census(ingestion: UploadIngestion) -> DataFrame:
-    """Per column of each evolving table: its type, the versions that have it, and its values in the catalog table."""
-
-    def filled_columns(table: DataFrame) -> DataFrame:
-        tests = ", ".join(f"{quote(name)} IS NOT NULL" for name in table.columns[: -len(MINUTE_PARTS)])
-        return table.selectExpr(f"posexplode(array({tests})) AS (index, is_filled)")
-
-    counts = (
-        count_across_tables(ingestion.lake.catalog, _each("alias", ingestion), filled_columns, "index int, is_filled boolean")
-        .groupBy("alias", "index")
-        .agg(F.sum(F.expr("if(is_filled, count, 0)")).alias("non_null"), F.sum("count").alias("table_rows"))
+    """Per column of each evolving table: its type, the versions that have it, and its values in the table's files."""
+    warehouse = ingestion.lake.catalog.location
+    stored = (
+        value_counts(parquet_objects(list_folder(ingestion.lake.spark, warehouse)))
+        .groupBy(under(warehouse, F.substring_index("object_key", "/", 1)).alias("table_location"), "index")
+        .agg(F.sum("non_null").alias("non_null"), F.sum("row_count").alias("table_rows"))
     )
-    defined = ingestion.tables().select("table_name", "alias", F.posexplode("table_columns").alias("index", "column"))
     history = (
         column_profiles(ingestion.ledger())
         .groupBy("table_name", F.lower("name").alias("column_name"))
         .agg(F.count("*").alias("versions"), F.min("last_modified").alias("first_modified"))
     )
     return (
-        defined.withColumns({"column_name": F.col("column.name"), "data_type": F.col("column.type")})
+        ingestion.tables()
+        .select("table_name", "table_location", F.posexplode("table_columns").alias("index", "column"))
+        .withColumns({"column_name": F.col("column.name"), "data_type": F.col("column.type")})
         .join(history, ["table_name", "column_name"])
-        .join(counts, ["alias", "index"], "left")
+        .join(stored, ["table_location", "index"], "left")
         .fillna(0, ["non_null", "table_rows"])
         .select("table_name", "column_name", "data_type", "versions", "first_modified", "non_null", "table_rows")
     )
 
 
-def count_across_tables(
-    catalog: Catalog, names: Iterable[str], project: Callable[[DataFrame], DataFrame], schema: str
-) -> DataFrame:
-    """Project many catalog tables to one schema, and ``count`` the rows per table ``alias`` and value.
-
-    Tables are counted some hundreds to a job, which keeps both the plans and the number of jobs small.
-    """
-    counts = no_rows(catalog.spark, f"{schema}, alias string, count bigint")
-    with batched_listing(catalog.spark):
-        for some in batched(names, _TABLES_PER_JOB):
-            rows = _union([project(catalog.table(name)).withColumn("alias", F.lit(name)) for name in some])
-            counts = counts.union(materialize(rows.groupBy(rows.columns).count()))
-    return counts
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    """A balanced union, as analysing a long chain of unions takes quadratic time."""
-    while len(frames) > 1:
-        frames = [reduce(DataFrame.union, pair) for pair in batched(frames, 2)]
-    return frames[0]
-
-
-def _each(column: str, ingestion: UploadIngestion) -> Iterable[str]:
-    return (row[column] for row in ingestion.tables().select(column).toLocalIterator())
-
-
-def _with_rows_under(entries: DataFrame, folders: Sequence[str], name: str) -> DataFrame:
+def _with_rows_under(entries: DataFrame, folders: list[str], name: str) -> DataFrame:
     spark = entries.sparkSession
-    with batched_listing(spark):
+    with parallel_listing(spark):
         rows = spark.read.schema(f"{UPLOAD_ID} string").parquet(*folders, recursiveFileLookup=True)
     return (
         entries.withColumn(UPLOAD_ID, version_id(F.col("object_key"), F.col("last_modified")))

@@ -1,20 +1,21 @@
 """Loading many uploads into one silver table with a declared schema, instead of one table per file name."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from lakeweir import schemas
 from lakeweir.functions import keys
 from lakeweir.lake import Lake
-from lakeweir.operators.keyed import lookup
-from lakeweir.schemas import OBJECT_VERSION
-from lakeweir.scratch import materialize, scratch_scope
-from lakeweir.sinks.quarantine import quarantine_objects
+from lakeweir.schemas import OBJECT_VERSION, combined, schema_of
+from lakeweir.scratch import materialize_and_measure, scratch_scope
 from lakeweir.sinks.silver import SilverTable
-from lakeweir.sources.uploads import decode_uploads, read_declared, rejections
+from lakeweir.sources.uploads import READERS, Readers, data_rows, decode_uploads, read_declared, rejections
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -34,11 +35,11 @@ class Feed:
     def matches(self, key: Column) -> Column:
         return F.lit(True) if self.name_pattern is None else keys.table_name(key).rlike(self._whole_name())
 
-    def name_parts(self, key: Column) -> dict[str, Column]:
-        return {
-            name: F.regexp_extract(keys.table_name(key), self._whole_name(), group)
+    def name_parts(self, key: Column) -> list[Column]:
+        return [
+            F.regexp_extract(keys.table_name(key), self._whole_name(), group).alias(name)
             for group, name in enumerate(self.name_columns, 1)
-        }
+        ]
 
     def _whole_name(self) -> str:
         return rf"\A(?:{self.name_pattern})\z"
@@ -46,25 +47,28 @@ class Feed:
 
 TRANSACTION_FEED = Feed("transaction_files", schemas.TRANSACTION, required_column=schemas.TRANSACTION_ID)
 BATCH_FEED = Feed("batch_files", schemas.BATCH, name_pattern="lote_([0-9]+)", name_columns=("batch_no",))
+FEEDS = {feed.table: feed for feed in (TRANSACTION_FEED, BATCH_FEED)}
+
+
+def feed_table(lake: Lake, feed: Feed) -> SilverTable:
+    """The feed's table: each row's version and number, the parts of its file's name, and the declared columns."""
+    origin = schema_of(object_key=StringType(), last_modified=TimestampNTZType(), row_no=LongType())
+    name_parts = schema_of(**dict.fromkeys(feed.name_columns, StringType()))
+    return SilverTable(lake, feed.table, combined(origin, name_parts, feed.schema), upload_time="last_modified")
 
 
-def load_feed(lake: Lake, feed: Feed, objects: DataFrame) -> SilverTable:
+@scratch_scope()
+def load_feed(lake: Lake, feed: Feed, objects: DataFrame, readers: Readers = READERS) -> SilverTable:
     """Append the rows of the feed's new versions to its table, and quarantine the unreadable ones.
 
     Versions are recorded last and only missing rows are added, so a stopped load can simply be run again.
     """
-    key, ledger = F.col("object_key"), lake.state(f"feeds/{feed.table}")
-    with scratch_scope():
-        handled = ledger.read(if_absent=objects.schema).select(*OBJECT_VERSION)
-        pending = lookup(objects.where(feed.matches(key)), handled, OBJECT_VERSION, "left_anti")
-        decoded = materialize(read_declared(decode_uploads(pending), feed.schema, feed.required_column))
-        rows = (
-            decoded.where(F.col("row_no").isNotNull())
-            .withColumns(feed.name_parts(key))
-            .select(*OBJECT_VERSION, "row_no", *feed.name_columns, *feed.schema.names)
-        )
-        table = SilverTable(lake, feed.table, rows.schema, upload_time="last_modified")
-        table.append_missing(rows, [*OBJECT_VERSION, "row_no"])
-        quarantine_objects(objects, rejections(decoded), lake.quarantine(feed.table))
-        ledger.append(decoded.select(*OBJECT_VERSION).distinct())
+    key, table, ledger = F.col("object_key"), feed_table(lake, feed), lake.state(f"feeds/{feed.table}")
+    pending = ledger.unseen(objects.where(feed.matches(key)), OBJECT_VERSION)
+    declared = read_declared(decode_uploads(pending, readers), feed.schema, feed.required_column)
+    decoded, (rows, rejected) = materialize_and_measure(declared, F.struct(F.count("row_no"), F.count("reason")))
+    logger.info("feed %s read %d new rows and rejected %d uploads", feed.table, rows, rejected)
+    table.append_missing(data_rows(decoded, *feed.name_parts(key)), [*OBJECT_VERSION, "row_no"], are_distinct=True)
+    lake.quarantine(feed.table).append_missing(rejections(decoded), OBJECT_VERSION)
+    ledger.append(decoded.select(*OBJECT_VERSION).distinct())
     return table

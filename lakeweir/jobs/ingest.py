@@ -1,33 +1,34 @@
 """The ingestion job: every upload is written to silver and appended to the table named after it."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions import keys
 from lakeweir.functions.headers import columns_ddl
-from lakeweir.functions.times import MINUTE_PARTS
+from lakeweir.functions.times import MINUTE_PARTS, minute_parts, partition_folder
 from lakeweir.lake import Lake
-from lakeweir.models.build import build_project
+from lakeweir.models.build import build_after_load
 from lakeweir.models.project import Project
 from lakeweir.operators import alignment
-from lakeweir.operators.alignment import Alignment
-from lakeweir.operators.discovery import objects_under
-from lakeweir.operators.keyed import lookup
-from lakeweir.operators.profiling import readable
+from lakeweir.operators.alignment import APPENDED, CREATED, Alignment
+from lakeweir.operators.keyed import having_keys, lacking_keys
+from lakeweir.operators.profiling import PROFILE, profile_versions, readable, summarize
 from lakeweir.schemas import OBJECT_VERSION
-from lakeweir.scratch import materialize, scratch_scope
+from lakeweir.scratch import materialize_and_measure, scratch_scope
 from lakeweir.sinks.catalog import ExternalTable
 from lakeweir.sinks.moves import MoveJournal, Run, moves_of, under
-from lakeweir.sinks.quarantine import quarantine_objects
 from lakeweir.sinks.upload_files import RECEIPT, copy_aligned, stage_uploads
 from lakeweir.sources.objects import list_folder
-from lakeweir.sources.uploads import decode_uploads, rejections
+from lakeweir.sources.uploads import READERS, Readers, decode_uploads, rejections
 
 QUARANTINED = "quarantined"
 
-_LEDGER = (
-    f"{RECEIPT}, outcome string, misplaced_columns bigint, missing_columns bigint, extra_columns bigint, generation int"
-)
+_VERSION = f"{PROFILE}, folder string"
+_LEDGER = f"{_VERSION}, outcome string, misplaced_columns bigint, missing_columns bigint, extra_columns bigint"
+
+logger = logging.getLogger(__name__)
 
 
 class UploadIngestion:
@@ -38,48 +39,67 @@ class UploadIngestion:
     publishes has had no effect, and one that stops later is finished by the next.
     """
 
-    def __init__(self, lake: Lake, align: Alignment = Alignment.POSITION, project: Project | None = None):
+    def __init__(
+        self,
+        lake: Lake,
+        align: Alignment = Alignment.POSITION,
+        project: Project | None = None,
+        readers: Readers = READERS,
+    ):
         self.lake = lake
         self.align = Alignment(align)
         self.project = project
+        self.readers = readers
         self.silver_root = lake.path(keys.SILVER_PREFIX)
         self.quarantine = lake.quarantine("uploads")
-        self._ledger = lake.keyed_table("ingestion/ledger", OBJECT_VERSION, area="state")
+        self._ledger = lake.state("ingestion/ledger")
+        self._copied_files = lake.state("ingestion/files")
         self._definitions = lake.keyed_table("ingestion/tables", ["table_name"], area="state")
         self._journal = MoveJournal(lake.spark, lake.path("state", "ingestion"), self._append_and_record)
         self._evolves = self.align is Alignment.EVOLVE
-        if self._definitions.commit().note not in (None, self._evolves):
+        if (earlier := self.last_alignment(lake)) and (earlier is Alignment.EVOLVE) != self._evolves:
             raise ValueError("the tables of a lake either all evolve or all keep their first columns")
 
+    @staticmethod
+    def last_alignment(lake: Lake) -> Alignment | None:
+        """How the latest run in a lake aligned columns; none before the first."""
+        note = lake.state("ingestion/tables").commit().note
+        return Alignment(note) if note else None
+
     @scratch_scope()
     def run_folder(self, prefix: str = keys.DROP_PREFIX) -> None:
         """Ingest what is new under a prefix of the lake, or the one file with that key."""
         self.run(list_folder(self.lake.spark, self.lake.root, prefix))
 
     def run(self, objects: DataFrame) -> None:
-        """Ingest the versions that the ledger lacks. If there were any, build the project's models afterwards."""
-        before = self._ledger.commit().number
+        """Ingest the versions that the ledger lacks, then build the project's models unless they are up to date."""
         if published := self.write_silver(objects):
             self._journal.close(published)
-        if self.project is not None and self._ledger.commit().number > before:
-            build_project(self.project, self.lake)
+        if self.project is not None and (loads := self._ledger.commit().number):
+            build_after_load(self.project, self.lake, f"ingestion {loads}")
 
+    @scratch_scope()
     def write_silver(self, objects: DataFrame) -> Run | None:
         """The first half of a run: put the versions that the ledger lacks, if any, in silver or the quarantine."""
         run = self._journal.begin()
-        pending = lookup(objects_under(objects, ""), self.ledger().select(*OBJECT_VERSION), OBJECT_VERSION, "left_anti")
-        if pending.isEmpty():
+        decoded = summarize(decode_uploads(self._ledger.unseen(objects, OBJECT_VERSION), self.readers))
+        totals = F.struct(F.count_if(F.col("first_row") == 1), F.count("reason"), F.sum("row_count"))
+        blocks, (versions, rejected, rows) = materialize_and_measure(decoded, totals)
+        if not versions:
             return None
-        stage = f"{run.folder}/staged"
-        stage_uploads(decode_uploads(pending), stage, f"{run.folder}/receipts", self.lake.zone)
-        receipts = self._receipts(run)
-        quarantine_objects(objects, rejections(receipts), self.quarantine)
-        files = readable(receipts).select("file", F.concat_ws("/", "folder", "file").alias("path")).distinct()
-        self._journal.publish(run, [moves_of(files, under(stage, "file"), under(self.silver_root, "path"))])
+        logger.info("run %s read %d rows from %d new uploads and rejected %d", run.name, rows, versions, rejected)
+        if rejected:
+            self.quarantine.append_missing(rejections(blocks), OBJECT_VERSION)
+        minute = partition_folder(minute_parts(F.col("last_modified"), self.lake.zone))
+        folder = F.when(F.col("reason").isNull(), minute)
+        profiles = run.store("versions", profile_versions(blocks).withColumn("folder", folder))
+        stage_uploads(blocks, readable(profiles), run.stage, run.location("receipts"))
+        target = under(self.silver_root, "folder", "file")
+        self._journal.publish(run, [moves_of(run.stored("receipts", RECEIPT), under(run.stage, "file"), target)])
         return run
 
     def ledger(self) -> DataFrame:
-        """One row per handled version: its profile, its silver ``folder`` and ``file``, and its ``outcome``."""
+        """One row per handled version: its profile, its silver ``folder`` and its ``outcome``."""
         return self._ledger.read(if_absent=_LEDGER)
 
     def tables(self) -> DataFrame:
@@ -92,49 +112,63 @@ class UploadIngestion:
             .withColumn("columns_ddl", columns_ddl(alignment.stored_columns(self.align)))
         )
 
+    def table_totals(self) -> DataFrame:
+        """Per table: its name in the catalog, the rows that it holds, and the uploads that it took and refused."""
+        is_taken = F.col("outcome").isin(CREATED, APPENDED)
+        return (
+            readable(self.ledger())
+            .groupBy("table_name")
+            .agg(
+                keys.table_alias(F.col("table_name")).alias("alias"),
+                F.sum(F.when(is_taken, F.col("row_count"))).alias("row_count"),
+                F.count_if(is_taken).alias("uploads_taken"),
+                F.count_if(~is_taken).alias("uploads_refused"),
+            )
+        )
+
     def define_tables(self, profiles: DataFrame) -> None:
         """Store the definitions that these versions call for, before any row depends on them."""
         known = self._definitions.read(if_absent=alignment.DEFINITION)
-        changed = alignment.changed_definitions(readable(profiles), known, self.align)
-        self._definitions.replace(changed, note=self._evolves)
+        self._definitions.replace(alignment.changed_definitions(readable(profiles), known, self.align), note=self.align)
 
     def register_tables(self) -> None:
         """Create every defined table that the catalog lacks, as a catalog without a metastore does after a restart."""
         self._register(self.tables().withColumn("folder", F.lit(None).cast("string")))
 
-    @scratch_scope()
     def _append_and_record(self, run: Run) -> None:
         """The second half of a run: copy the silver files that fit into their tables, and enter all in the ledger."""
-        receipts = self._receipts(run)
-        self.define_tables(receipts)
+        profiles = run.stored("versions", _VERSION)
+        self.define_tables(profiles)
         tables = self.tables()
-        if self._evolves:
-            receipts = receipts.union(self._in_outdated_generations(tables).select(receipts.columns))
-        is_accepted = F.col("verdict").isin(alignment.CREATED, alignment.APPENDED)
-        entries = materialize(
-            alignment.judge(receipts, tables, self.align)
-            .withColumn("table_columns", F.when(is_accepted, alignment.stored_columns(self.align, with_sources=True)))
-            .withColumn("outcome", F.coalesce("verdict", F.lit(QUARANTINED)))
-        )
+        self._append_files(run, tables)
+        judged = alignment.judge_versions(profiles, tables, self.align)
+        entries = judged.withColumn("outcome", F.coalesce("verdict", F.lit(QUARANTINED)))
+        self._ledger.append_once(entries.select(self.ledger().columns), run.name)
+
+    def _append_files(self, run: Run, tables: DataFrame) -> None:
+        receipts = run.stored("receipts", RECEIPT)
+        files = receipts.union(self._files_of_widened(tables)) if self._evolves else receipts
+        fitting = alignment.fitting_files(files, tables, self.align)
         copy_aligned(
-            entries.where(is_accepted).select(
-                F.concat_ws("/", F.lit(self.silver_root), "folder", "file").alias("source"),
+            fitting.select(
+                under(self.silver_root, "folder", "file").alias("source"),
                 F.concat_ws("/", "table_location", "folder", "file").alias("target"),
-                F.col("table_columns").alias("columns"),
+                alignment.stored_columns(self.align, with_sources=True).alias("columns"),
             )
         )
-        self._register(entries.where(is_accepted))
-        self._ledger.replace(entries.select(self.ledger().columns))
-
-    def _in_outdated_generations(self, tables: DataFrame) -> DataFrame:
-        """The earlier versions of tables that widened a type. They are copied again from their silver files."""
-        current = tables.select("table_name", F.col("generation").alias("current"))
-        return lookup(readable(self.ledger()), current, ["table_name"]).where(F.col("generation") < F.col("current"))
-
-    def _register(self, entries: DataFrame) -> None:
-        touched = entries.groupBy("alias", "table_location", "columns_ddl").agg(F.collect_set("folder"))
+        self._register(fitting)
+        if self._evolves:
+            copied = receipts.join(tables, "table_name").select(*receipts.columns, "generation")
+            self._copied_files.append_once(copied, run.name)
+
+    def _files_of_widened(self, tables: DataFrame) -> DataFrame:
+        """The earlier silver files of the tables that have just widened a type, and so start again in a new folder."""
+        copied = self._copied_files.read(if_absent=f"{RECEIPT}, generation int")
+        widened = lacking_keys(tables, copied, ["table_name", "generation"])
+        return having_keys(copied, widened, ["table_name"]).drop("generation")
+
+    def _register(self, files: DataFrame) -> None:
+        """A catalog takes one table at a time. Only its definition and the minutes that it gains pass through here."""
+        touched = files.groupBy("alias", "table_location", "columns_ddl").agg(F.collect_set("folder"))
         tables = (ExternalTable(*table, MINUTE_PARTS, folders) for *table, folders in touched.toLocalIterator())
         self.lake.catalog.register(tables, redefine=self._evolves)
-
-    def _receipts(self, run: Run) -> DataFrame:
-        return self.lake.spark.read.schema(RECEIPT).parquet(f"{run.folder}/receipts")

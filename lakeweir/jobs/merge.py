@@ -1,6 +1,6 @@
 """Merging loads of sheet rows into keyed tables.
 
-Each merge is one commit that writes only the keys it changes, and repeating it changes nothing.
+Each merge is one commit that writes only the keys it changes, and repeating it changes no row.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeweir.lake import Lake
 from lakeweir.models.incremental import IncrementalModel
 from lakeweir.operators.keyed import greatest_per_key, having_keys, lookup
-from lakeweir.operators.versions import current_rows, newest_versions
+from lakeweir.operators.versions import current_rows, delivered_once, newest_versions
 from lakeweir.schemas import RECENCY, SOURCE_ROW, SOURCE_VERSION
 from lakeweir.scratch import materialize, scratch_scope
 from lakeweir.sinks.committed import AppendTable, KeyedTable
@@ -21,19 +21,19 @@ def replace_sources(table: KeyedTable, rows: DataFrame) -> None:
 
     An older version is ignored, and further rows of the stored version are added to it, so loads commute.
     """
-    arriving = current_rows(rows)
     if not table.commit().number:
-        table.replace(arriving)
+        table.replace(current_rows(rows))
         return
-    stored = table.read()
+    stored = table.read_matching(rows, ["source_key"])
     stored_versions = newest_versions(stored).withColumnRenamed("source_modified", "stored_modified")
-    news = materialize(
-        lookup(arriving, stored_versions, ["source_key"], "left")
+    winning = materialize(
+        newest_versions(rows)
+        .join(stored_versions, "source_key", "left")
         .where(F.col("stored_modified").isNull() | (F.col("source_modified") >= F.col("stored_modified")))
-        .join(stored, SOURCE_ROW, "left_anti")
-        .select(rows.columns)
+        .select(*SOURCE_VERSION)
     )
-    table.replace(news.unionByName(having_keys(stored, news, SOURCE_VERSION)))
+    both = rows.unionByName(stored, allowMissingColumns=True)
+    table.replace(delivered_once(lookup(both, winning, SOURCE_VERSION, "left_semi")))
 
 
 @scratch_scope()
@@ -42,11 +42,15 @@ def grow_sources(table: KeyedTable, rows: DataFrame) -> None:
 
     A column that one side lacks is null in its rows, and a source with nothing stored starts empty.
     """
-    stored = table.read(if_absent=rows.schema)
+    if not table.commit().number:
+        table.replace(rows)
+        return
+    stored = table.read_matching(rows, ["source_key"])
     news = materialize(rows.join(stored, ["source_key", "row_no"], "left_anti").select(rows.columns))
     table.replace(having_keys(stored, news, ["source_key"]).unionByName(news, allowMissingColumns=True))
 
 
+@scratch_scope()
 def upsert_newest(table: KeyedTable, rows: DataFrame, quarantine: AppendTable | None = None) -> None:
     """Keep the newest row of each key, whole, beside ``first_seen``. Rows without a key go to the quarantine.
 
@@ -62,7 +66,9 @@ def upsert_newest(table: KeyedTable, rows: DataFrame, quarantine: AppendTable |
         .agg(F.max(ranked).alias("newest"), F.min("source_modified").alias("first_seen"))
     )
     if table.commit().number:
-        stored = table.read().select(key, ranked.alias("stored"), F.col("first_seen").alias("stored_first_seen"))
+        stored = table.read_matching(rows, [key]).select(
+            key, ranked.alias("stored"), F.col("first_seen").alias("stored_first_seen")
+        )
         is_news = (F.col("newest") > F.col("stored")) | (F.col("first_seen") < F.col("stored_first_seen"))
         merged = (
             merged.join(stored, key, "left")

@@ -1,5 +1,6 @@
 """The hourly job: fold loose Parquet files into their UTC hours, and keep the hours compact."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,38 +9,49 @@ from pyspark.sql.types import StructType
 
 from lakeweir.functions import keys
 from lakeweir.functions.times import HOUR_PARTS
-from lakeweir.operators.backlog import FILES_PER_RUN, mark_next_run
+from lakeweir.operators.backlog import FILES_PER_RUN, next_run
 from lakeweir.operators.keyed import having_keys, lookup, with_group_totals
 from lakeweir.operators.usage import TARGET_FILE_BYTES
 from lakeweir.schemas import OBJECT_VERSION
-from lakeweir.scratch import materialize, scratch_scope
+from lakeweir.scratch import materialize_and_measure, scratch_scope
 from lakeweir.session import task_count
 from lakeweir.sinks import hourly
 from lakeweir.sinks.hourly import HourlyDataset
-from lakeweir.sinks.moves import Run, moves_of, under
-from lakeweir.sinks.partitioned import RowCountError, read_partitioned
+from lakeweir.sinks.moves import Run, under
+from lakeweir.sinks.objects import export_objects
+from lakeweir.sinks.partitioned import read_partitioned
 from lakeweir.sinks.silver import SilverTable
-from lakeweir.sources.objects import export_objects, list_folder
+from lakeweir.sources.objects import list_folder
 from lakeweir.sources.parquet import inspect_files, merged_schema, parquet_objects, read_files
 
+MAX_FILE_BYTES = 2 * 1024**3
+
+logger = logging.getLogger(__name__)
+
+
+class RowCountError(RuntimeError):
+    """A rewrite did not hold as many rows as its input, so it was not published."""
+
 
 @dataclass(frozen=True)
 class Organizer:
     """Rewrites all the hours of a run in one Spark job, counts their rows, and only then swaps them in.
 
-    An hour gets one file per ``target_file_bytes``, but ``files_per_partition`` at most. Each file is written
-    by one task, so where an hour can outgrow a task, lift that limit with ``None``.
+    An hour gets one file per ``target_file_bytes`` of its input, but ``files_per_partition`` at most, or any
+    number if that is ``None``. One task writes each file, so an hour that would put more than ``max_file_bytes``
+    into a file gets as many as it needs whatever the limit.
     """
 
     dataset: HourlyDataset
     files_per_partition: int | None = 1
     target_file_bytes: int = TARGET_FILE_BYTES
+    max_file_bytes: int = MAX_FILE_BYTES
 
+    @scratch_scope()
     def run_folder(self, prefix: str = keys.LANDING_PREFIX, max_files: int | None = FILES_PER_RUN) -> None:
         """Absorb the loose files under a prefix of the lake: the first ``max_files`` by key, or all."""
         lake = self.dataset.lake
-        with scratch_scope():
-            self.absorb(list_folder(lake.spark, lake.root, prefix), max_files)
+        self.absorb(list_folder(lake.spark, lake.root, prefix), max_files)
 
     @scratch_scope()
     def absorb(self, objects: DataFrame, max_files: int | None = None) -> None:
@@ -49,10 +61,9 @@ class Organizer:
         A version that the ledger knows is not absorbed again.
         """
         run = self.dataset.journal.begin()
-        handled = self.dataset.ledger.read(if_absent=hourly.LEDGER).select(*OBJECT_VERSION)
-        loose = parquet_objects(objects).dropDuplicates(OBJECT_VERSION).join(handled, OBJECT_VERSION, "left_anti")
+        loose = self.dataset.ledger.unseen(parquet_objects(objects), OBJECT_VERSION)
         if max_files is not None:
-            loose = mark_next_run(loose, max_files).where("in_next_run").drop("in_next_run")
+            loose = next_run(loose, max_files)
         loose = loose.withColumns({"folder": hourly.hour_folder(F.col("last_modified")), "is_loose": F.lit(True)})
         resident = having_keys(self._resident_files(), loose, ["folder"])
         self._rewrite(run, loose.unionByName(resident, allowMissingColumns=True), touches=F.col("is_loose"))
@@ -69,33 +80,41 @@ class Organizer:
         run = self.dataset.journal.begin()
         minutes = silver.read(with_files=True).withColumn("folder", hourly.hour_folder(F.col(silver.upload_time)))
         sources = minutes.groupBy("folder", "file.path", F.col("file.size").alias("size_bytes"))
-        hours = materialize(self._hours(sources.agg(F.count("*").alias("row_count"))))
-        rows = minutes.select("folder", F.struct(*silver.schema.names).alias("data"))
-        self._stage(run, rows.withColumn("salt", F.xxhash64("data")), hours)
+        hours, byte_total = self._size_hours(sources.agg(F.count("*").alias("row_count")))
+        if byte_total is None:
+            return
+        rows = lookup(minutes.select("folder", F.struct(*silver.schema.names).alias("data")), hours, ["folder"])
+        self._stage(run, rows.withColumn("salt", F.xxhash64("data")), hours, byte_total)
         outdated = having_keys(self._resident_files(), hours, ["folder"])
         self.dataset.plan(run, outdated.withColumn("fate", F.lit(hourly.REWRITTEN)))
-        self.dataset.journal.commit(run, [self.dataset.swaps(run, hours, under(self.dataset.stage(run), "folder"))])
+        self.dataset.journal.commit(run, [self.dataset.swaps(run, hours, under(run.stage, "folder"))])
 
     def _rewrite(self, run: Run, files: DataFrame, touches: Column) -> None:
         """Rewrite the hours in which a readable one of the files ``touches`` its hour."""
-        dataset, fate = self.dataset, F.col("fate")
-        plan = dataset.plan(run, self._with_fates(run, materialize(inspect_files(files)), touches))
+        totals = F.struct(F.count("*"), F.count("reason"))
+        inspected, (found, damaged) = materialize_and_measure(inspect_files(files), totals)
+        logger.info("run %s opened %d files, of which %d are unreadable", run.name, found, damaged)
+        if not found:
+            return
+        fate, plan = F.col("fate"), self.dataset.plan(run, self._with_fates(run, inspected, touches))
         inputs, unreadable = plan.where(fate != hourly.QUARANTINED), plan.where(fate == hourly.QUARANTINED)
-        hours = self._hours(inputs)
-        if schema := merged_schema(inputs, reserved=HOUR_PARTS):
-            rows = read_files(having_keys(files, hours, ["folder"]), schema, ["folder", "object_key"])
-            self._stage(run, rows.withColumn("salt", F.xxhash64("object_key", "row_no")), hours)
-        if "content" in files.columns:
-            unstored = files.where(F.col("content").isNotNull()).join(unreadable, OBJECT_VERSION, "left_semi")
-            export_objects(unstored, self._quarantine(), _quarantine_name())
-
-        def retire(entries: DataFrame) -> DataFrame:
-            return moves_of(entries.where(F.col("location").isNotNull()), F.col("location"), F.col("final_location"))
-
-        swaps = dataset.swaps(run, hours, under(dataset.stage(run), "folder"))
-        dataset.journal.commit(run, [retire(unreadable), swaps, retire(plan.where(fate == hourly.ABSORBED))])
+        hours, byte_total = self._size_hours(inputs)
+        if byte_total is not None:
+            sized = _with_content_of(lookup(inputs, hours, ["folder"]), files).withColumn("seed", F.hash("object_key"))
+            rows = read_files(sized, merged_schema(inputs, reserved=HOUR_PARTS), ["folder", "file_count", "seed"])
+            self._stage(run, rows.withColumn("salt", F.xxhash64("seed", "row_no")), hours, byte_total)
+        if damaged and "content" in files.columns:
+            never_stored = _with_content_of(unreadable.where(F.col("location").isNull()), files)
+            export_objects(never_stored, self.dataset.quarantine, _quarantine_name())
+        steps = [
+            self.dataset.departures(run, unreadable),
+            self.dataset.swaps(run, hours, under(run.stage, "folder")),
+            self.dataset.departures(run, plan.where(fate == hourly.ABSORBED)),
+        ]
+        self.dataset.journal.commit(run, steps)
 
     def _with_fates(self, run: Run, inspected: DataFrame, touches: Column) -> DataFrame:
+        """The files that the run acts on, each with its ``fate`` and its ``final_location``."""
         is_readable, is_loose = F.col("reason").isNull(), F.col("is_loose")
         of_hour = [F.bool_or(touches & is_readable).alias("is_touched"), F.sum("row_count").alias("hour_rows")]
         fate = (
@@ -104,8 +123,8 @@ class Organizer:
             .when(F.col("is_touched") & (F.col("hour_rows") > 0), hourly.REWRITTEN)
         )
         final_location = (
-            F.when(~is_readable, under(self._quarantine(), _quarantine_name()))
-            .when(is_loose, under(self.dataset.archive(run, "loose"), "object_key"))
+            F.when(~is_readable, under(self.dataset.quarantine, _quarantine_name()))
+            .when(is_loose, under(self.dataset.archive(run, "loose"), keys.portable_path(F.col("object_key"))))
             .otherwise(under(self.dataset.archive(run, "replaced"), "object_key"))
         )
         return (
@@ -114,35 +133,43 @@ class Organizer:
             .where(F.col("fate").isNotNull())
         )
 
-    def _hours(self, files: DataFrame) -> DataFrame:
-        """The hours that these files hold rows of, with their number of rows and the files they are to get."""
-        by_size = F.greatest(F.ceil(F.sum("size_bytes") / self.target_file_bytes), F.lit(1))
+    def _size_hours(self, files: DataFrame) -> tuple[DataFrame, int | None]:
+        """The hours that get rows, with ``expected_rows`` and ``file_count``, and their bytes if there are any."""
+        size = F.sum("size_bytes")
         limit = None if self.files_per_partition is None else max(1, self.files_per_partition)
-        totals = [F.sum("row_count").alias("expected_rows"), F.least(by_size, F.lit(limit)).alias("file_count")]
-        return files.groupBy("folder").agg(*totals).where(F.col("expected_rows") > 0)
+        wanted = F.least(F.ceil(size / self.target_file_bytes), F.lit(limit))
+        file_count = F.greatest(wanted, F.ceil(size / self.max_file_bytes), F.lit(1))
+        hours = files.groupBy("folder").agg(
+            F.sum("row_count").alias("expected_rows"), file_count.alias("file_count"), size.alias("hour_bytes")
+        )
+        return materialize_and_measure(hours.where(F.col("expected_rows") > 0), F.sum("hour_bytes"))
 
-    def _stage(self, run: Run, rows: DataFrame, hours: DataFrame) -> None:
-        """Write rows of ``folder``, ``salt`` and ``data`` to the run's stage, and check every hour's row count."""
-        spark, stage = rows.sparkSession, self.dataset.stage(run)
+    def _stage(self, run: Run, rows: DataFrame, hours: DataFrame, byte_total: int) -> None:
+        """Write each row's ``data`` to the file of its hour that its ``salt`` picks, and check every hour's count."""
+        spark = rows.sparkSession
         labels = [label.alias(name) for name, label in hourly.folder_labels(F.col("folder")).items()]
+        writers = max(task_count(spark), byte_total // MAX_FILE_BYTES)
         (
-            lookup(rows, hours, ["folder"])
-            .repartition(task_count(spark), "folder", F.pmod("salt", "file_count"))
+            rows.repartition(writers, "folder", F.pmod("salt", "file_count"))
             .select("data.*", *labels)
             .write.option("maxRecordsPerFile", 0)
-            .parquet(stage, partitionBy=HOUR_PARTS, compression="snappy")
+            .parquet(run.stage, partitionBy=HOUR_PARTS, compression="snappy")
         )
-        found = read_partitioned(spark, stage, StructType(), HOUR_PARTS).groupBy(*HOUR_PARTS).count()
+        found = read_partitioned(spark, run.stage, StructType(), HOUR_PARTS).groupBy(*HOUR_PARTS).count()
         expected = hours.select("expected_rows", *hourly.folder_parts(F.col("folder")))
-        wrong = expected.join(found, HOUR_PARTS, "full").where(~F.col("count").eqNullSafe(F.col("expected_rows")))
+        wrong = expected.join(found, HOUR_PARTS, "left").where(~F.col("count").eqNullSafe(F.col("expected_rows")))
         if mismatch := wrong.first():
-            raise RowCountError(f"no hour was replaced, because a staged hour has other rows than its input: {mismatch}")
+            raise RowCountError(f"no hour was replaced, as a staged hour has other rows than its input: {mismatch}")
 
     def _resident_files(self) -> DataFrame:
         return self.dataset.parquet_files().drop("is_staged").withColumn("is_loose", F.lit(False))
 
-    def _quarantine(self) -> str:
-        return self.dataset.lake.path("quarantine", self.dataset.name)
+
+def _with_content_of(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """Give entries back the bytes of those files that came with them instead of with a location."""
+    if "content" not in files.columns:
+        return entries
+    return lookup(files.select(*OBJECT_VERSION, "content"), entries, OBJECT_VERSION)
 
 
 def _quarantine_name() -> Column:

@@ -9,9 +9,12 @@ from lakeweir.schemas import OBJECT_VERSION
 from lakeweir.scratch import scratch_scope
 from lakeweir.sinks import hourly
 from lakeweir.sinks.hourly import HourlyDataset
-from lakeweir.sinks.moves import moves_of, under
+from lakeweir.sinks.moves import under
 from lakeweir.sources.parquet import parquet_objects
 
+# With an id after it, a stem of this many characters still fits any file system's limit on names.
+_KEPT_STEM_LENGTH = 48
+
 
 @scratch_scope()
 def relocate(dataset: HourlyDataset, listing: DataFrame) -> None:
@@ -22,18 +25,16 @@ def relocate(dataset: HourlyDataset, listing: DataFrame) -> None:
     """
     run = dataset.journal.begin()
     key, place = F.col("object_key"), ["folder", "file_name"]
-    handled = dataset.ledger.read(if_absent=hourly.LEDGER).select(*OBJECT_VERSION)
-    loose = (
-        parquet_objects(listing)
-        .join(handled, OBJECT_VERSION, "left_anti")
-        .withColumns({"folder": hourly.hour_folder(F.col("last_modified")), "file_name": keys.file_name(key)})
+    loose = dataset.ledger.unseen(parquet_objects(listing), OBJECT_VERSION).withColumns(
+        {"folder": hourly.hour_folder(F.col("last_modified")), "file_name": keys.file_name(F.col("location"))}
     )
     resident = dataset.parquet_files().select("folder", keys.file_name(key).alias("file_name"))
     claims = loose.select(*place).union(resident).groupBy(*place).agg(F.count("*").alias("claims"))
-    unique_name = F.format_string("%.48s-%s.parquet", keys.stem(key), keys.version_id(key, F.col("last_modified")))
+    short_stem = F.left(keys.stem(F.col("file_name")), F.lit(_KEPT_STEM_LENGTH))
+    unique_name = F.format_string("%s-%s.parquet", short_stem, keys.version_id(key, F.col("last_modified")))
     name = F.when(F.col("claims") == 1, F.col("file_name")).otherwise(unique_name)
-    destination = under(dataset.root, F.concat_ws("/", "folder", name))
+    destination = under(dataset.root, "folder", name)
     plan = dataset.plan(
         run, lookup(loose, claims, place).withColumns({"fate": F.lit(hourly.RELOCATED), "final_location": destination})
     )
-    dataset.journal.commit(run, [moves_of(plan, F.col("location"), F.col("final_location"))])
+    dataset.journal.commit(run, [dataset.departures(run, plan)])

@@ -26,9 +26,9 @@ def resolve_staging_folders(dataset: HourlyDataset) -> None:
     discarded = dataset.archive(run, "discarded")
     verdict = F.when(F.col("hour_has_data"), hourly.DISCARDED).otherwise(hourly.PROMOTED)
     final_location = F.when(fate == hourly.DISCARDED, under(discarded, "object_key")).when(
-        fate == hourly.PROMOTED, under(dataset.root, F.concat_ws("/", "folder", keys.file_name(F.col("object_key"))))
+        fate == hourly.PROMOTED, under(dataset.root, "folder", keys.file_name(F.col("object_key")))
     )
-    reported = dataset.ledger.read(if_absent=hourly.LEDGER).where(fate == hourly.REPORTED)
+    reported = dataset.history().where(fate == hourly.REPORTED)
     plan = dataset.plan(
         run,
         with_group_totals(files, ["folder"], F.bool_or(is_data & ~is_staged).alias("hour_has_data"))

@@ -11,6 +11,7 @@ from lakeweir.functions.times import iso_text, parse_instant, utc_literal
 from lakeweir.lake import Lake
 from lakeweir.operators.discovery import poll_cursors, requested_objects, run_requests
 from lakeweir.scratch import materialize_and_measure, scratch_scope
+from lakeweir.session import one_row
 from lakeweir.sources.objects import list_folder
 
 
@@ -33,7 +34,7 @@ class Sensor:
         """Take one listing of the drop folder, now, and request what is new in it."""
         spark, now = self.lake.spark, utc_literal(datetime.now(UTC))
         # The folder's own marker keeps a poll that sees no object on record.
-        marker = spark.range(1, numPartitions=1).select(F.lit(f"{self.prefix.rstrip('/')}/").alias("object_key"))
+        marker = one_row(spark).select(F.lit(f"{self.prefix.rstrip('/')}/").alias("object_key"))
         with scratch_scope():
             listing = list_folder(spark, self.lake.root, self.prefix).unionByName(marker, allowMissingColumns=True)
             self.poll(listing.withColumn("listed_at", now))
@@ -43,7 +44,8 @@ class Sensor:
         progress = self.progress()
         if progress:
             listings = listings.where(F.col("listed_at") > parse_instant(F.lit(progress["last_poll"])))
-        reached = F.struct(iso_text(F.max("cursor_after")).alias("cursor"), iso_text(F.max("listed_at")).alias("last_poll"))
+        cursor, last_poll = (iso_text(F.max(time)) for time in ("cursor_after", "listed_at"))
+        reached = F.struct(cursor.alias("cursor"), last_poll.alias("last_poll"))
         with scratch_scope():
             polls, after = materialize_and_measure(poll_cursors(listings, self.prefix, progress.get("cursor")), reached)
             note = json.dumps(after.asDict() if after["last_poll"] else progress)

@@ -1,6 +1,7 @@
 """Building a project in a lake: views and snapshots in dependency order, then the data tests."""
 
-from functools import reduce
+import logging
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +15,22 @@ from lakeweir.session import no_rows
 from lakeweir.sinks.committed import KeyedTable
 
 _REPORT = "node string, kind string, row_count bigint, status string"
+_REPORTS = "build_reports"
 
+logger = logging.getLogger(__name__)
 
-def build_project(project: Project, lake: Lake, strict: bool = False) -> DataFrame:
+
+def build_project(project: Project, lake: Lake, strict: bool = False, load: str | None = None) -> DataFrame:
     """Build every node, run the tests, and store and return a report with one row per view, snapshot and test.
 
     A failing test is a warning, unless the build is strict. Building again without new input changes no node.
     """
-    reports = lake.state("build_reports")
+    reports = lake.state(_REPORTS)
     build_no = reports.commit().number + 1
     with scratch_scope():
         relations = build_nodes(project, lake)
 
+        @cache
         def read(name: str) -> DataFrame:
             return lake.spark.sql(f"SELECT * FROM {relations[name]}")
 
@@ -36,16 +41,23 @@ def build_project(project: Project, lake: Lake, strict: bool = False) -> DataFra
             status = F.when(F.col("passed"), "ok").otherwise("warn")
             lines.append(rule_report(project.rules, read, strict).select("rule", F.lit("test"), "failures", status))
         report = reduce(DataFrame.union, lines, no_rows(lake.spark, _REPORT))
-        reports.append(report.withColumn("build_no", F.lit(build_no)))
+        reports.append(report.withColumn("build_no", F.lit(build_no)), load)
+    logger.info("build %d made %d views and snapshots and ran %d tests", build_no, len(kinds), len(project.rules))
     return reports.read().where(F.col("build_no") == build_no).drop("build_no")
 
 
+def build_after_load(project: Project, lake: Lake, load: str) -> None:
+    """Build the nodes whose sources have been loaded so far, unless the latest build already followed this load."""
+    if lake.state(_REPORTS).commit().note != load:
+        build_project(project.fed_by(filter(lake.catalog.has_table, project.sources)), lake, load=load)
+
+
 def build_nodes(project: Project, lake: Lake) -> dict[str, str]:
     """Create the views and update the snapshots. Returns, for every node, the SQL relation that reads it."""
     catalog = lake.catalog
-    relations = {name: catalog.full_name(name) for name in project.sources}
-    if unloaded := [name for name in relations if not lake.spark.catalog.tableExists(relations[name])]:
+    if unloaded := [name for name in project.sources if not catalog.has_table(name)]:
         raise ProjectError(f"no load has been committed for: {', '.join(unloaded)}")
+    relations = {name: catalog.full_name(name) for name in project.sources}
     for node in project.build_order():
         if isinstance(node, Snapshot):
             query = update_snapshot(node, lake, lake.spark.sql(f"SELECT * FROM {relations[node.source]}")).as_sql()
@@ -62,9 +74,10 @@ def build_nodes(project: Project, lake: Lake) -> dict[str, str]:
 @scratch_scope()
 def update_snapshot(snapshot: Snapshot, lake: Lake, rows: DataFrame) -> KeyedTable:
     """Close the periods that the rows end and add those they open, in one commit. Rows seen before add nothing."""
-    table = lake.keyed_table(snapshot.name, [snapshot.key, "valid_from"])
-    stored = table.read() if table.commit().number else None
-    table.replace(changed_periods(rows, snapshot.key, snapshot.tracked, stored))
+    key = snapshot.tracking.key
+    table = lake.keyed_table(snapshot.name, [key, "valid_from"])
+    stored = table.read_matching(rows, [key]) if table.commit().number else None
+    table.replace(changed_periods(rows, snapshot.tracking, stored))
     return table
 
 

@@ -6,7 +6,7 @@ SQL names the nodes that it reads as ``{{ ref('name') }}``. That is all the temp
 import re
 import tomllib
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from graphlib import CycleError, TopologicalSorter
 from importlib.resources import files
@@ -16,6 +16,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from lakeweir.operators import quality
+from lakeweir.operators.history import Tracking
 from lakeweir.operators.quality import Rule
 
 _REF = re.compile(r"\{\{\s*ref\(\s*['\"](\w+)['\"]\s*\)\s*\}\}")
@@ -55,12 +56,11 @@ class Model:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The history of the ``tracked`` columns of each ``key`` in a node of sheet rows."""
+    """A stored history of the rows of another node."""
 
     name: str
     source: str
-    key: str
-    tracked: Sequence[str]
+    tracking: Tracking
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ class Project:
         return cls(
             sources=declared["sources"],
             models=[Model(name, texts[name], name in declared.get("inline", ())) for name in sorted(texts)],
-            snapshots=[Snapshot(name, **options) for name, options in declared.get("snapshots", {}).items()],
+            snapshots=[_snapshot(name, **options) for name, options in declared.get("snapshots", {}).items()],
             rules=[_rule(name, **options) for name, options in declared.get("tests", {}).items()],
         )
 
@@ -111,10 +111,24 @@ class Project:
         while unvisited:
             wanted.add(name := unvisited.pop())
             unvisited.extend(inputs[name] - wanted)
-        kept = {
-            kind: [node for node in getattr(self, kind) if node.name in wanted] for kind in ("models", "snapshots", "rules")
-        }
-        return replace(self, sources=[name for name in self.sources if name in wanted], **kept)
+        return self._keep(wanted)
+
+    def fed_by(self, sources: Iterable[str]) -> Self:
+        """The project cut down to the nodes that need no other sources than these."""
+        inputs, available = self._inputs(), set(sources)
+        for node in (*self.build_order(), *self.rules):
+            if inputs[node.name] <= available:
+                available.add(node.name)
+        return self._keep(available)
+
+    def _keep(self, names: set[str]) -> Self:
+        return replace(
+            self,
+            sources=[name for name in self.sources if name in names],
+            models=[model for model in self.models if model.name in names],
+            snapshots=[snapshot for snapshot in self.snapshots if snapshot.name in names],
+            rules=[rule for rule in self.rules if rule.name in names],
+        )
 
     def _inputs(self) -> dict[str, set[str]]:
         return {
@@ -130,6 +144,10 @@ def sales_project() -> Project:
     return Project.from_folder(files("lakeweir.models") / "sales")
 
 
+def _snapshot(name: str, source: str, **options: object) -> Snapshot:
+    return Snapshot(name, source, Tracking(**options))
+
+
 def _rule(name: str, check: str, **options: object) -> Rule:
     if check not in _CHECKS:
         raise ProjectError(f"{name} asks for the check {check!r}; there are: {', '.join(_CHECKS)}")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.cells import type_of
-from lakeweir.functions.headers import is_added_name, stored_name
+from lakeweir.functions.headers import is_added_name, lowered, stored_name
 from lakeweir.operators.keyed import having_keys, lacking_keys, lookup
 from lakeweir.operators.ordered import OrderedGroups, previous
 from lakeweir.operators.profiling import column_profiles
@@ -45,34 +45,28 @@ def changed_definitions(profiles: DataFrame, known: DataFrame, alignment: Alignm
     )
 
 
-def judge(profiles: DataFrame, definitions: DataFrame, alignment: Alignment) -> DataFrame:
+def judge_versions(profiles: DataFrame, definitions: DataFrame, alignment: Alignment) -> DataFrame:
     """Add to each readable version its table's definition, a ``verdict`` and counts of how their columns differ."""
     names, table_names = _lowered_names("columns"), _lowered_names("table_columns")
-    same_width = F.size("columns") == F.size("table_columns")
     misplaced = F.filter(F.zip_with(names, table_names, lambda own, wanted: own != wanted), lambda differs: differs)
     differences = {
-        "misplaced_columns": F.when(same_width, F.size(misplaced)),
+        "misplaced_columns": F.when(F.size("columns") == F.size("table_columns"), F.array_size(misplaced)),
         "missing_columns": F.array_size(F.array_except(table_names, names)),
         "extra_columns": F.array_size(F.array_except(names, table_names)),
     }
-
-    def fits(target: Column, index: Column) -> Column:
-        source = F.get("columns", _source_index(target, index, alignment))
-        widens = (source["type"] == "bigint") & (target["type"] == "double")
-        return (source["type"] == target["type"]) | (source["non_null"] == 0) | (target["type"] == "string") | widens
-
-    verdict = F.when(_arrival() == F.col("defined_by"), CREATED)
-    if alignment is not Alignment.EVOLVE:
-        same_names = F.col("missing_columns") + F.col("extra_columns") == 0
-        verdict = verdict.when(~(same_width if alignment is Alignment.POSITION else same_names), COLUMN_MISMATCH)
-        verdict = verdict.when(F.array_contains(F.transform("table_columns", fits), False), TYPE_MISMATCH)
+    verdict = F.coalesce(F.when(_arrival() == F.col("defined_by"), CREATED), _mismatch(alignment), F.lit(APPENDED))
     return (
         lookup(profiles, definitions, ["table_name"], "left")
         .withColumns({name: count.cast("bigint") for name, count in differences.items()})
-        .withColumn("verdict", F.when(F.col("reason").isNull(), verdict.otherwise(APPENDED)))
+        .withColumn("verdict", F.when(F.col("reason").isNull(), verdict))
     )
 
 
+def fitting_files(files: DataFrame, definitions: DataFrame, alignment: Alignment) -> DataFrame:
+    """The files, given by ``table_name`` and ``columns``, that their table takes, each with its definition."""
+    return lookup(files, definitions, ["table_name"]).where(_mismatch(alignment).isNull())
+
+
 def stored_columns(alignment: Alignment, with_sources: bool = False) -> Column:
     """The ``name`` and ``type`` of a table's columns in its files, and on request their ``source`` in a version.
 
@@ -143,6 +137,22 @@ def _widened_definitions(profiles: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _mismatch(alignment: Alignment) -> Column:
+    """Why a table refuses a file's columns, or null if it takes them. An evolving table takes any."""
+    if alignment is Alignment.EVOLVE:
+        return F.lit(None).cast("string")
+
+    def fits(target: Column, index: Column) -> Column:
+        source = F.get("columns", index)
+        widens = (source["type"] == "bigint") & (target["type"] == "double")
+        return (source["type"] == target["type"]) | (source["non_null"] == 0) | (target["type"] == "string") | widens
+
+    sources = F.transform("table_columns", lambda target, index: _source_index(target, index, alignment))
+    has_other_columns = (F.size("columns") != F.size("table_columns")) | F.array_contains(sources, -1)
+    has_other_types = F.array_contains(F.zip_with("table_columns", sources, fits), False)
+    return F.when(has_other_columns, COLUMN_MISMATCH).when(has_other_types, TYPE_MISMATCH)
+
+
 def _source_index(target: Column, index: Column, alignment: Alignment) -> Column:
     """The index among a version's columns of the one that feeds a table column; -1 if it has none."""
     if alignment is Alignment.POSITION:
@@ -151,7 +161,7 @@ def _source_index(target: Column, index: Column, alignment: Alignment) -> Column
 
 
 def _lowered_names(columns: str) -> Column:
-    return F.transform(columns, lambda column: F.lower(column["name"]))
+    return lowered(F.col(columns)["name"])
 
 
 def _arrival() -> Column:

@@ -18,10 +18,15 @@ def loose_files(listing: DataFrame, prefix: str = keys.LANDING_PREFIX) -> DataFr
     return listing.where(key.startswith(prefix) & keys.has_extension(key, "parquet"))
 
 
-def mark_next_run(loose: DataFrame, max_files: int = FILES_PER_RUN) -> DataFrame:
-    """Add ``in_next_run``, true for the first ``max_files`` files in key order."""
+def next_run(loose: DataFrame, max_files: int = FILES_PER_RUN) -> DataFrame:
+    """The files that the next run takes: the first ``max_files`` in key order. The others wait for later runs."""
     _check_limit(max_files)
-    last_taken = loose.orderBy("object_key").limit(max_files).agg(F.max("object_key")).scalar()
+    return loose.orderBy("object_key").limit(max_files)
+
+
+def mark_next_run(loose: DataFrame, max_files: int = FILES_PER_RUN) -> DataFrame:
+    """Add ``in_next_run`` to every loose file."""
+    last_taken = next_run(loose, max_files).agg(F.max("object_key")).scalar()
     return loose.withColumn("in_next_run", F.col("object_key") <= last_taken)
 
 

@@ -1,46 +1,59 @@
 """Periods of validity: the history of each key's values across uploads."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.operators.keyed import greatest_per_key, having_keys, lookup
-from lakeweir.operators.ordered import MAX_WINDOW_ROWS, OrderedGroups, following, previous, sum_before
-from lakeweir.schemas import RECENCY
+from lakeweir.operators.keyed import greatest_per_key, lookup
+from lakeweir.operators.ordered import MAX_WINDOW_ROWS, OrderedGroups, following, max_before, previous, sum_before
+
+
+@dataclass(frozen=True)
+class Tracking:
+    """Which values of a ``key`` have a history, and the column that tells when a row's values were observed.
+
+    Of several rows of one key and time, the one that is greatest in ``tie_break`` counts.
+    """
+
+    key: str
+    tracked: Sequence[str]
+    observed_at: str = "source_modified"
+    tie_break: Sequence[str] = ("source_key", "row_no")
 
 
 def changed_periods(
-    rows: DataFrame,
-    key: str,
-    tracked: Sequence[str],
-    stored: DataFrame | None = None,
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    rows: DataFrame, tracking: Tracking, stored: DataFrame | None = None, max_window_rows: int = MAX_WINDOW_ROWS
 ) -> DataFrame:
-    """The periods that sheet rows add to a stored history, and the stored periods that they close.
+    """The periods that rows add to a stored history, and the stored periods that they close.
 
-    A key is observed once per upload time, and opens a period when its tracked values differ from those
-    observed before. History is never rewritten: observations up to the start of the open period are ignored.
+    A key opens a period when its tracked values differ from those observed before. History is never rewritten:
+    observations up to the start of the open period are ignored.
     """
-    values, valid_from = F.struct(*tracked).alias("values"), F.col("valid_from")
-    identified = rows.where(F.col(key).isNotNull())
-    observed = greatest_per_key(identified, [key, "source_modified"], RECENCY[1:]).select(
-        key, values, F.col("source_modified").alias("valid_from"), F.lit(None).cast("bigint").alias("stored_no")
-    )
+    key, values, valid_from = tracking.key, F.struct(*tracking.tracked).alias("values"), F.col("valid_from")
+    timed = rows.withColumn("valid_from", F.col(tracking.observed_at)).dropna(subset=[key, "valid_from"])
+    newest = greatest_per_key(timed, [key, "valid_from"], tracking.tie_break or tracking.tracked)
+    observed = newest.select(key, values, valid_from, F.lit(None).cast("bigint").alias("stored_no"))
+    timeline = OrderedGroups.sized_for(timed, [key], ["valid_from"], max_window_rows)
     if stored is not None:
-        open_periods = having_keys(stored.where(F.col("valid_to").isNull()), identified, [key])
-        starts = open_periods.select(key, valid_from.alias("open_since"))
-        later = lookup(observed, starts, [key], "left").where(F.coalesce(valid_from > F.col("open_since"), F.lit(True)))
-        observed = later.drop("open_since").union(open_periods.select(key, values, "valid_from", "version_no"))
-
-    timeline = OrderedGroups.sized_for(identified, [key], ["valid_from"], max_window_rows)
-    openings = timeline.scan(observed, {"before": previous(F.col("values"))}).where(
-        ~F.col("values").eqNullSafe(F.col("before"))
-    )
+        open_periods = stored.where(F.col("valid_to").isNull()).select(key, values, valid_from, "version_no")
+        observed = _from_open_periods_on(observed.union(open_periods), timeline)
+    compared = timeline.scan(observed, {"before": previous(F.col("values"))})
+    openings = compared.where(~F.col("values").eqNullSafe(F.col("before"))).drop("before")
     # The open period stands for all the stored ones, so that the numbering goes on from it.
     weight = F.coalesce("stored_no", F.lit(1))
     return (
-        timeline.scan(openings.drop("before"), {"valid_to": following(valid_from), "earlier": sum_before(weight)})
+        timeline.scan(openings, {"valid_to": following(valid_from), "earlier": sum_before(weight)})
         .where(F.col("stored_no").isNull() | F.col("valid_to").isNotNull())
         .select(key, "values.*", "valid_from", "valid_to", (F.col("earlier") + weight).alias("version_no"))
     )
+
+
+def _from_open_periods_on(observed: DataFrame, timeline: OrderedGroups) -> DataFrame:
+    """Drop the observations that are not later than their key's stored period, in the shuffle of the later scans."""
+    is_stored, valid_from = F.col("stored_no").isNotNull(), F.col("valid_from")
+    stored_first = replace(timeline, order=["is_new", "valid_from"])
+    open_since = {"open_since": max_before(F.when(is_stored, valid_from))}
+    marked = stored_first.scan(observed.withColumn("is_new", ~is_stored), open_since)
+    return marked.where(F.col("open_since").isNull() | (valid_from > F.col("open_since"))).select(observed.columns)

@@ -4,38 +4,42 @@ A window sorts each group in one task. Here a large group is cut into ranges of
 range is scanned on its own, and one summary row per range carries the result across the cuts.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeweir.operators.keyed import lookup
-from lakeweir.scratch import materialize
+from lakeweir.scratch import materialize_and_measure
 
-MAX_WINDOW_ROWS = 100_000
+MAX_WINDOW_ROWS = 200_000
 
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of the rows before a row, or of those after it, that can be computed in pieces."""
+    """An aggregate of the rows before a row, or of those after it, that can be computed in pieces.
+
+    ``over`` computes it in a window. ``of_range`` sums up a whole range, given the value and the order of its
+    rows. ``combine`` joins the result within a row's own range with the one over the other ranges.
+    """
 
     value: Column
-    running: Callable[[Column], Column]
+    over: Callable[[Column, WindowSpec], Column]
     of_range: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
-    backwards: bool = False
-
-    def over(self, value: Column, group: Sequence[str], order: Sequence[str]) -> Column:
-        direction = F.desc if self.backwards else F.asc
-        window = Window.partitionBy(*group).orderBy(*[direction(name) for name in order])
-        return self.running(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def sum_before(value: Column) -> Fold:
     """The sum over all earlier rows, 0 for the first."""
-    return Fold(value, F.sum, lambda part, _: F.sum(part), lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return Fold(
+        value,
+        over=lambda part, window: F.zeroifnull(F.sum(part).over(_earlier_rows(window))),
+        of_range=lambda part, _: F.sum(part),
+        combine=operator.add,
+    )
 
 
 def rows_before() -> Fold:
@@ -45,53 +49,80 @@ def rows_before() -> Fold:
 
 def max_before(value: Column) -> Fold:
     """The greatest value of all earlier rows."""
-    return Fold(value, F.max, lambda part, _: F.max(part), F.greatest)
+    return Fold(
+        value,
+        over=lambda part, window: F.max(part).over(_earlier_rows(window)),
+        of_range=lambda part, _: F.max(part),
+        combine=F.greatest,
+    )
 
 
 def previous(value: Column) -> Fold:
     """A never-null value of the row just before; null for the first row."""
-    return Fold(value, F.last, F.max_by, F.coalesce)
+    return Fold(value, over=lambda part, window: F.lag(part).over(window), of_range=F.max_by, combine=F.coalesce)
 
 
 def following(value: Column) -> Fold:
     """A never-null value of the row just after; null for the last row."""
-    return Fold(value, F.last, F.min_by, F.coalesce, backwards=True)
+    return Fold(value, over=lambda part, window: F.lead(part).over(window), of_range=F.min_by, combine=F.coalesce)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups of rows, and order columns that tell the rows of a group apart. No group columns mean one group."""
+    """Groups of rows, and order columns that tell the rows of a group apart. No group columns mean one group.
+
+    Every group is taken to be large, unless all ``are_small`` or a table names the ``large`` ones.
+    """
 
     group: Sequence[str]
     order: Sequence[str]
     are_small: bool = False
+    large: DataFrame | None = None
 
     @classmethod
     def sized_for(
         cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], max_window_rows: int = MAX_WINDOW_ROWS
     ) -> Self:
-        """Count the groups now. If none exceeds ``max_window_rows``, scans need only a plain window."""
-        return cls(group, order, rows.groupBy(*group).count().where(F.col("count") > max_window_rows).isEmpty())
+        """Measure the groups now, so that only those beyond ``max_window_rows`` need more than a plain window."""
+        # No group has more places than there are values of the order, and those are cheap to estimate.
+        if rows.agg(F.approx_count_distinct(F.xxhash64(*order))).first()[0] <= max_window_rows:
+            return cls(group, order, are_small=True)
+        crowded = rows.groupBy(*group).count().where(F.col("count") > max_window_rows).select(*group)
+        large, count = materialize_and_measure(crowded, F.count("*"))
+        return cls(group, order, count == 0, large)
 
     def scan(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         """Add one column per fold."""
-        if not self.are_small:
+        if self.are_small:
+            return self._scan_within(rows, self.group, folds)
+        if self.large is None:
             return self._scan_in_ranges(rows, folds)
-        whole = {name: fold.over(fold.value, self.group, self.order) for name, fold in folds.items()}
-        return rows.withColumns({name: fold.combine(whole[name], F.lit(None)) for name, fold in folds.items()})
+        in_small, in_large = (lookup(rows, self.large, self.group, how) for how in ("left_anti", "left_semi"))
+        return self._scan_within(in_small, self.group, folds).unionByName(self._scan_in_ranges(in_large, folds))
+
+    def _scan_within(self, rows: DataFrame, partition: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy(*self.order)
+        return rows.withColumns({name: fold.over(fold.value, window) for name, fold in folds.items()})
 
     def _scan_in_ranges(self, rows: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
         # Range bounds come from a sample, so they are written down: both uses below must see the same cuts.
-        cut = rows.repartitionByRange(*self.group, *self.order)
-        ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
+        cut = rows.repartitionByRange(*self.group, *self.order).withColumn("_range", F.spark_partition_id())
+        ranged, is_split = materialize_and_measure(cut, F.min("_range") < F.max("_range"))
         piece = [*self.group, "_range"]
+        within = self._scan_within(ranged, piece, folds)
+        if not is_split:
+            return within.drop("_range")
         summaries = ranged.groupBy(*piece).agg(
             *[fold.of_range(fold.value, F.struct(*self.order)).alias(name) for name, fold in folds.items()]
         )
-        carried = [fold.over(F.col(name), self.group, ["_range"]).alias(name) for name, fold in folds.items()]
-        within = ranged.withColumns({name: fold.over(fold.value, piece, self.order) for name, fold in folds.items()})
+        across = Window.partitionBy(*self.group).orderBy("_range")
+        carried = F.struct(*[fold.over(F.col(name), across).alias(name) for name, fold in folds.items()])
         return (
-            lookup(within, summaries.select(*piece, F.struct(*carried).alias("_carried")), piece)
+            lookup(within, summaries.select(*piece, carried.alias("_carried")), piece)
             .withColumns({name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()})
             .drop("_range", "_carried")
         )
+
+
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,39 +1,60 @@
 """The profile of an upload: its row count, and the names and types of its columns, from all of its values."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions import keys
-from lakeweir.functions.cells import TEXT, Cell, type_of
+from lakeweir.functions.cells import common_kind, type_of
 from lakeweir.functions.headers import column_names
 from lakeweir.schemas import OBJECT_VERSION
 
-PROFILE_COLUMNS = [*OBJECT_VERSION, "byte_count", "reason", "table_name", "row_count", "columns"]
+PROFILE_COLUMNS = "array<struct<name: string, type: string, kinds: int, non_null: bigint>>"
 PROFILE = (
-    "object_key string, last_modified timestamp_ntz, byte_count bigint, reason string, table_name string, "
-    "row_count bigint, columns array<struct<name: string, type: string, kinds: int, non_null: bigint>>"
+    "object_key string, last_modified timestamp_ntz, byte_count bigint, reason string, row_count bigint, "
+    f"table_name string, columns {PROFILE_COLUMNS}"
 )
 
 
-def profile_versions(blocks: DataFrame) -> DataFrame:
+def summarize(blocks: DataFrame) -> DataFrame:
+    """Add to each block a ``summary``: the ``kinds`` and the number of the values in each of its columns."""
+
+    def filled(column: Column) -> Column:
+        return column.withField("texts", F.array_compact(column["texts"]))
+
+    def summary(column: Column) -> Column:
+        kinds = common_kind(column["texts"], column["kinds"])
+        return F.struct(kinds.alias("kinds"), F.size(column["texts"]).alias("non_null"))
+
+    return blocks.withColumn("summary", F.transform(F.transform("columns", filled), summary))
+
+
+def profile_versions(summarized: DataFrame) -> DataFrame:
     """One profile per version. ``columns`` holds each column's ``name``, ``type``, ``kinds`` and ``non_null``.
 
-    Blocks are summarized where they are decoded, so only a few numbers per block and column are shuffled.
+    Only the summaries of the blocks are shuffled: a few numbers per column for each megabyte of a file.
     """
-    versions = (
-        _summarize(blocks)
-        .groupBy(*OBJECT_VERSION, "byte_count", "reason", "header")
-        .agg(F.sum("row_count").alias("row_count"), F.collect_list("summary").alias("summaries"))
-    )
-    return _describe(versions).select(*PROFILE_COLUMNS)
 
+    def described(name: Column, totals: Column) -> Column:
+        kinds, non_null = totals["kinds"].alias("kinds"), totals["non_null"].alias("non_null")
+        return F.struct(name.alias("name"), type_of(totals["kinds"]).alias("type"), kinds, non_null)
 
-def with_profiles(blocks: DataFrame) -> DataFrame:
-    """The ``texts`` of each block beside the profile of its whole version. A version's blocks end up in one task."""
-    version = Window.partitionBy(*OBJECT_VERSION)
-    totals = {"row_count": F.sum("row_count").over(version), "summaries": F.collect_list("summary").over(version)}
-    gathered = _summarize(blocks).withColumn("texts", F.col("rows.texts")).drop("rows").withColumns(totals)
-    return _describe(gathered).select(*PROFILE_COLUMNS, "first_row", "texts")
+    version = [*OBJECT_VERSION, "byte_count", "reason"]
+    columns = F.when(F.col("reason").isNull(), F.zip_with(column_names(F.col("totals.header")), "totals", described))
+    return (
+        summarized.select(*version, "row_count", F.arrays_zip("header", "summary").alias("columns"))
+        .repartition(*OBJECT_VERSION)
+        .select(*version, "row_count", F.posexplode_outer("columns").alias("index", "column"))
+        .groupBy(*version, "index", "column.header")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.bit_or("column.summary.kinds").alias("kinds"),
+            F.sum("column.summary.non_null").alias("non_null"),
+        )
+        .groupBy(*version, "row_count")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "header", "kinds", "non_null"))).alias("totals"))
+        .withColumns({"table_name": keys.table_name(F.col("object_key")), "columns": columns})
+        .drop("totals")
+    )
 
 
 def readable(profiles: DataFrame) -> DataFrame:
@@ -49,45 +70,14 @@ def column_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def file_statistics(profiles: DataFrame) -> DataFrame:
+def file_statistics(blocks: DataFrame) -> DataFrame:
     """Format, bytes, rows, columns and missing values of each readable version."""
-    column_count = F.size("columns").cast("bigint")
-    values = F.aggregate("columns.non_null", F.lit(0).cast("bigint"), lambda total, count: total + count)
-    return readable(profiles).select(
-        *OBJECT_VERSION,
-        keys.upload_format(F.col("object_key")).alias("format"),
-        "byte_count",
-        "row_count",
-        column_count.alias("column_count"),
-        (F.col("row_count") * column_count - values).alias("null_cells"),
+    column_count = F.size("header").cast("bigint").alias("column_count")
+    null_cells = F.size(F.filter(F.flatten("columns.texts"), lambda text: text.isNull()))
+    upload_format = keys.upload_format(F.col("object_key")).alias("format")
+    return (
+        readable(blocks)
+        .groupBy(*OBJECT_VERSION, "byte_count", column_count)
+        .agg(F.sum("row_count").alias("row_count"), F.sum(null_cells).alias("null_cells"))
+        .select(*OBJECT_VERSION, upload_format, "byte_count", "row_count", "column_count", "null_cells")
     )
-
-
-def _summarize(blocks: DataFrame) -> DataFrame:
-    def of_column(_: Column, index: Column) -> Column:
-        def add_kind(seen: Column, row: Column) -> Column:
-            # One text makes the column a string column, so its other values need no look.
-            return F.when(seen >= TEXT, seen).otherwise(seen.bitwiseOR(Cell.at(row, index).kind()))
-
-        filled = F.filter("rows", lambda row: Cell.at(row, index).text.isNotNull())
-        return _summary(F.aggregate("rows", F.lit(0), add_kind), F.size(filled).cast("bigint"))
-
-    return blocks.withColumns({"row_count": F.size("rows"), "summary": F.transform("header", of_column)})
-
-
-def _describe(versions: DataFrame) -> DataFrame:
-    def merge(left: Column, right: Column) -> Column:
-        return _summary(left["kinds"].bitwiseOR(right["kinds"]), left["non_null"] + right["non_null"])
-
-    def column(name: Column, summary: Column) -> Column:
-        kinds = summary["kinds"].alias("kinds")
-        return F.struct(name.alias("name"), type_of(kinds).alias("type"), kinds, summary["non_null"].alias("non_null"))
-
-    first, others = F.col("summaries"), F.slice("summaries", 2, F.size("summaries"))
-    total = F.aggregate(others, F.get(first, 0), lambda merged, summary: F.zip_with(merged, summary, merge))
-    columns = F.zip_with(column_names(F.col("header")), total, column)
-    return versions.withColumns({"table_name": keys.table_name(F.col("object_key")), "columns": columns})
-
-
-def _summary(kinds: Column, non_null: Column) -> Column:
-    return F.struct(kinds.alias("kinds"), non_null.alias("non_null"))

@@ -57,7 +57,8 @@ REVENUE_BY_NATION = """
 # Totalling per customer first keeps the cube from multiplying every transaction by four.
 REGION_PAYMENT_TOTALS = """
     WITH per_customer AS (
-        SELECT region, metodo_pago, id_cliente, count(*) AS transactions, sum(amount) AS revenue, count(amount) AS priced
+        SELECT region, metodo_pago, id_cliente,
+               count(*) AS transactions, sum(amount) AS revenue, count(amount) AS priced
         FROM {{ ref('model_clean_transactions') }}
         GROUP BY ALL
     )
@@ -93,9 +94,9 @@ def build_models_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sheet rows into catalog tables, build the whole sales project on them, and return its report."""
     lake, project = Lake.fresh(spark), sales_project()
     for name in project.sources:
-        location = f"{lake.catalog.location}/{name}"
-        read_table(spark, data_dir, name).write.parquet(location)
-        lake.catalog.register_files(name, location)
+        rows, location = read_table(spark, data_dir, name), f"{lake.catalog.location}/{name}"
+        rows.write.parquet(location)
+        lake.catalog.register_files(name, location, rows.schema)
     return build_project(project, lake)
 
 

@@ -16,11 +16,11 @@ from lakeweir.schemas import CHANNEL_TRANSACTION, OBJECT_VERSION
 from lakeweir.scratch import materialize
 from lakeweir.sinks import hourly
 from lakeweir.sinks.hourly import HourlyDataset
+from lakeweir.sinks.objects import export_objects
 from lakeweir.sinks.partitioned import read_partitioned
-from lakeweir.sinks.quarantine import quarantine_objects
 from lakeweir.sinks.silver import SilverTable
 from lakeweir.sources import parquet
-from lakeweir.sources.objects import export_objects, with_content
+from lakeweir.sources.objects import with_content
 from lakeweir.sources.tables import read_table
 
 
@@ -29,8 +29,9 @@ def parquet_read_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     files = parquet.parquet_objects(read_table(spark, data_dir, "landing_objects"))
     inspected = materialize(parquet.inspect_files(files))
     unreadable = inspected.where(F.col("reason").isNotNull()).select(*OBJECT_VERSION, "reason")
-    quarantine_objects(files, unreadable, Lake.fresh(spark).quarantine("parquet"))
-    rows = parquet.read_files(files, parquet.merged_schema(inspected, declared=CHANNEL_TRANSACTION))
+    Lake.fresh(spark).quarantine("parquet").append(lookup(files, unreadable, OBJECT_VERSION))
+    schema = parquet.merged_schema(inspected, declared=CHANNEL_TRANSACTION)
+    rows = parquet.read_files(lookup(files, unreadable, OBJECT_VERSION, "left_anti"), schema)
     return rows.select("object_key", "row_no", *[f"data.{name}" for name in CHANNEL_TRANSACTION.names])
 
 
@@ -43,16 +44,21 @@ def organize_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole hourly job: every hour of the data set once all loose files have been folded in."""
     dataset = _laid_out(spark, data_dir)
     Organizer(dataset).absorb(export_objects(read_table(spark, data_dir, "landing_objects"), dataset.lake.root))
-    moved = dataset.ledger.read().groupBy("folder").agg(F.count_if(F.col("fate") == hourly.ABSORBED).alias("moved_files"))
-    totals = hour_totals(dataset).join(moved, "folder", "left").fillna(0, "moved_files").where(F.col("row_count") > 0)
-    return totals.select(*times.HOUR_PARTS, "moved_files", "data_files", "row_count", "units", "last_event", "canal_rows")
+    moved = dataset.history().groupBy("folder").agg(F.count_if(F.col("fate") == hourly.ABSORBED).alias("moved_files"))
+    return (
+        hour_totals(dataset)
+        .where(F.col("row_count") > 0)
+        .join(moved, "folder", "left")
+        .fillna(0, "moved_files")
+        .select(*times.HOUR_PARTS, "moved_files", "data_files", "row_count", "units", "last_event", "canal_rows")
+    )
 
 
 def organize_recover_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour after the leftovers of stopped compactions were discarded or promoted."""
     dataset = _laid_out(spark, data_dir)
     resolve_staging_folders(dataset)
-    repairs = dataset.ledger.read().where(F.col("fate").isin(hourly.DISCARDED, hourly.PROMOTED))
+    repairs = dataset.history().where(F.col("fate").isin(hourly.DISCARDED, hourly.PROMOTED))
     actions = repairs.select("folder", F.col("fate").alias("action")).distinct()
     totals = hour_totals(dataset).join(actions, "folder", "left").fillna("none", "action")
     return totals.select(*times.HOUR_PARTS, "action", "data_files", "row_count", "units")
@@ -73,7 +79,7 @@ def relocate_loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = HourlyDataset(Lake.fresh(spark))
     listing = export_objects(read_table(spark, data_dir, "landing_objects"), dataset.lake.root)
     relocate(dataset, listing)
-    places = listing.join(dataset.ledger.read(), "object_key", "left").select(
+    places = listing.join(dataset.history(), "object_key", "left").select(
         "object_key",
         F.col("final_location").isNotNull().alias("moved"),
         F.concat(F.lit(keys.HOURLY_PREFIX), "folder", F.lit("/")).alias("folder"),
@@ -106,7 +112,7 @@ def compact_minutes_to_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_totals(dataset: HourlyDataset) -> DataFrame:
     """For each hour with a data file, as read back: its files, rows, units, last sale and rows with a channel."""
-    files = materialize(dataset.data_files().select("folder", "location"))
+    files = materialize(dataset.data_files().drop("columns"))
     needed = StructType([CHANNEL_TRANSACTION[name] for name in ("cantidad", "fecha_evento", "canal")])
     totals = (
         dataset.read(needed, files)

@@ -11,7 +11,7 @@ from lakeweir.lake import Lake
 from lakeweir.models.build import build_nodes, run_sql
 from lakeweir.models.project import sales_project
 from lakeweir.operators.alignment import Alignment, stored_columns
-from lakeweir.operators.profiling import profile_versions, readable
+from lakeweir.operators.profiling import profile_versions, readable, summarize
 from lakeweir.plans.loads import two_loads
 from lakeweir.schemas import OBJECT_VERSION
 from lakeweir.sources.tables import read_table
@@ -50,7 +50,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create every table, empty, from the first upload for it, and return its column definitions."""
     ingestion = UploadIngestion(Lake.fresh(spark))
-    ingestion.define_tables(profile_versions(decode_uploads(_objects(spark, data_dir))))
+    ingestion.define_tables(profile_versions(summarize(decode_uploads(_objects(spark, data_dir)))))
     ingestion.register_tables()
     time_parts = [F.lit(f"`{name}` bigint") for name in MINUTE_PARTS]
     return ingestion.tables().select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.times import utc_literal
 from lakeweir.lake import Lake
-from lakeweir.sources.tables import table_location
+from lakeweir.sources.tables import DECLARED_SCHEMAS, table_location
 
 SECOND_LOAD_FROM = datetime(2025, 10, 27)
 
@@ -22,5 +22,5 @@ def lake_with_tables(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A fresh lake in whose catalog the named input tables are registered where they lie."""
     lake = Lake.fresh(spark)
     for name in names:
-        lake.catalog.register_files(name, table_location(data_dir, name))
+        lake.catalog.register_files(name, table_location(data_dir, name), DECLARED_SCHEMAS.get(name))
     return lake

@@ -1,19 +1,21 @@
 """Queries that look inside the uploaded CSV files and workbooks."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeweir.lake import Lake
 from lakeweir.operators import alignment, profiling, usage
 from lakeweir.operators.discovery import objects_under
-from lakeweir.operators.keyed import greatest_per_key
+from lakeweir.operators.keyed import lookup
 from lakeweir.schemas import OBJECT_VERSION, TRANSACTION
 from lakeweir.scratch import materialize
-from lakeweir.sinks.quarantine import quarantine_objects
 from lakeweir.sources import uploads
-from lakeweir.sources.csv import decode_csv, detect_dialect
+from lakeweir.sources.csv import detect_dialect
 from lakeweir.sources.tables import read_table
-from lakeweir.sources.xlsx import decode_xlsx
+from lakeweir.sources.uploads import decode_uploads, of_format
+from lakeweir.sources.xlsx import read_xlsx
 
 
 def fetch_and_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,30 +25,33 @@ def fetch_and_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_detect_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte order mark, delimiter and width of every CSV upload."""
-    return detect_dialect(uploads.of_format(_objects(spark, data_dir), "csv"))
+    return detect_dialect(of_format(_objects(spark, data_dir), "csv"))
 
 
 def csv_read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of every readable CSV upload."""
-    return uploads.fields(decode_csv(uploads.of_format(_objects(spark, data_dir), "csv"))).drop("stored_kind")
+    """Every field of every readable CSV upload, null where it is absent, empty or a mark such as ``NA``."""
+    return uploads.fields(decode_uploads(of_format(_objects(spark, data_dir), "csv"))).drop("stored_kind")
 
 
 def xlsx_read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value on the first sheet of every readable workbook."""
-    return uploads.typed_cells(decode_xlsx(uploads.of_format(_objects(spark, data_dir), "xlsx")))
+    """Every value on the first sheet of every readable workbook, as a text, number, boolean or date."""
+    return uploads.typed_cells(decode_uploads(of_format(_objects(spark, data_dir), "xlsx")))
 
 
 def xlsx_read_named_sheet(spark: SparkSession, data_dir: str, sheet: str = "registros") -> DataFrame:
     """The transactions on a named sheet of each workbook's newest version. Workbooks without it are reported."""
-    newest = greatest_per_key(uploads.of_format(_objects(spark, data_dir), "xlsx"), ["object_key"], ["last_modified"])
-    decoded = materialize(uploads.read_declared(decode_xlsx(newest, sheet), TRANSACTION))
-    Lake.fresh(spark).quarantine("workbooks").append(uploads.rejections(decoded))
-    return decoded.where(F.col("row_no").isNotNull()).select(*OBJECT_VERSION, "row_no", *TRANSACTION.names)
+    workbooks = of_format(_objects(spark, data_dir), "xlsx")
+    newest = workbooks.groupBy("object_key").agg(F.max("last_modified").alias("last_modified"))
+    current = lookup(workbooks, newest, OBJECT_VERSION, "left_semi")
+    blocks = decode_uploads(current, {"xlsx": partial(read_xlsx, sheet=sheet)})
+    declared = materialize(uploads.read_declared(blocks, TRANSACTION))
+    Lake.fresh(spark).quarantine("workbooks").append(uploads.rejections(declared))
+    return uploads.data_rows(declared)
 
 
 def clean_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header fields of every readable upload, and the column names made from them."""
-    return uploads.headers(uploads.decode_uploads(_objects(spark, data_dir)))
+    """The header fields of every readable upload, and the trimmed and distinct column names made from them."""
+    return uploads.headers(decode_uploads(_objects(spark, data_dir)))
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +63,13 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes, rows, columns and missing values of every readable upload."""
-    return profiling.file_statistics(_profiles(spark, data_dir))
+    return profiling.file_statistics(decode_uploads(_objects(spark, data_dir)))
 
 
 def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that cannot be ingested and why, read back from the quarantine that holds their bytes."""
-    objects, quarantine = _objects(spark, data_dir), Lake.fresh(spark).quarantine("uploads")
-    quarantine_objects(objects, materialize(uploads.rejections(uploads.decode_uploads(objects))), quarantine)
+    quarantine = Lake.fresh(spark).quarantine("uploads")
+    quarantine.append(uploads.rejections(decode_uploads(_objects(spark, data_dir))))
     return quarantine.read().drop("content")
 
 
@@ -78,4 +83,4 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.profile_versions(uploads.decode_uploads(_objects(spark, data_dir)))
+    return profiling.profile_versions(profiling.summarize(decode_uploads(_objects(spark, data_dir))))

@@ -12,7 +12,7 @@ from pyspark.sql.types import (
 )
 
 
-def _schema(**columns: DataType) -> StructType:
+def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
@@ -34,11 +34,12 @@ ARRIVAL = ["last_modified", "object_key"]
 # Of two sheet rows, the one that is greater in these columns is the newer.
 RECENCY = ["source_modified", "source_key", "row_no"]
 
-LISTED_OBJECT = _schema(object_key=StringType(), last_modified=TimestampNTZType(), size_bytes=LongType())
-STORED_OBJECT = combined(LISTED_OBJECT, _schema(content=BinaryType()))
-POLLED_OBJECT = combined(LISTED_OBJECT, _schema(listed_at=TimestampNTZType()))
+LISTED_OBJECT = schema_of(object_key=StringType(), last_modified=TimestampNTZType(), size_bytes=LongType())
+STORED_OBJECT = combined(LISTED_OBJECT, schema_of(content=BinaryType()))
+LOCATED_OBJECT = combined(LISTED_OBJECT, schema_of(location=StringType()))
+POLLED_OBJECT = combined(LISTED_OBJECT, schema_of(listed_at=TimestampNTZType()))
 
-RUN = _schema(
+RUN = schema_of(
     run_id=LongType(),
     s3_key=StringType(),
     s3_last_modified=StringType(),
@@ -47,7 +48,7 @@ RUN = _schema(
     ended_at=TimestampNTZType(),
 )
 
-TRANSACTION = _schema(
+TRANSACTION = schema_of(
     id_transaccion=StringType(),
     id_producto=LongType(),
     id_cliente=LongType(),
@@ -60,9 +61,9 @@ TRANSACTION = _schema(
     metodo_pago=StringType(),
 )
 TRANSACTION_ID, *TRANSACTION_VALUES = TRANSACTION.names
-CHANNEL_TRANSACTION = combined(TRANSACTION, _schema(canal=StringType()))
-BATCH = _schema(id=LongType(), fecha=StringType(), valor=DoubleType())
+CHANNEL_TRANSACTION = combined(TRANSACTION, schema_of(canal=StringType()))
+BATCH = schema_of(id=LongType(), fecha=StringType(), valor=DoubleType())
 
-_ORIGIN = _schema(source_key=StringType(), source_modified=TimestampNTZType(), row_no=LongType())
+_ORIGIN = schema_of(source_key=StringType(), source_modified=TimestampNTZType(), row_no=LongType())
 TRANSACTION_ROW = combined(_ORIGIN, TRANSACTION)
 BATCH_ROW = combined(_ORIGIN, BATCH)

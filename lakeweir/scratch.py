@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -29,9 +30,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{qualify(spark, shared)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, now, and return a scan of the written table in a session, by default their own."""
-    spark = spark or rows.sparkSession
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, now, and return a scan of the written table."""
+    spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
@@ -39,7 +40,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Materialize the rows and evaluate an aggregate over them in the same pass."""
     observation = Observation()
     written = materialize(rows.observe(observation, measure.alias("measure")))

@@ -37,6 +37,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """Spell a path as a URI on the session's default file system, so that all machines mean the same place."""
     if storage.has_scheme(location):

@@ -75,6 +75,9 @@ class Catalog:
     def full_name(self, name: str) -> str:
         return f"{quote(self.database)}.{quote(name)}"
 
+    def has_table(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.full_name(name))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.full_name(name))
 
@@ -92,10 +95,10 @@ class Catalog:
         self._create_database()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS\n{query}")
 
-    def register_files(self, name: str, location: str) -> None:
-        """Make existing Parquet files a table, without copying them."""
+    def register_files(self, name: str, location: str, schema: StructType | None = None) -> None:
+        """Make existing Parquet files a table, without copying them. The schema is by default their own."""
         location = qualify(self.spark, location)
-        self.register([ExternalTable(name, location, schema_ddl(self.spark.read.parquet(location).schema))])
+        self.register([ExternalTable(name, location, schema_ddl(schema or self.spark.read.parquet(location).schema))])
 
     def register(self, tables: Iterable[ExternalTable], redefine: bool = False) -> None:
         """Create the tables that are absent, and make their new files and partition folders visible.
@@ -117,7 +120,7 @@ class Catalog:
 
     def _register(self, table: ExternalTable, redefine: bool) -> None:
         name = self.full_name(table.name)
-        if not self.spark.catalog.tableExists(name):
+        if not self.has_table(table.name):
             self._create(name, table)
         elif redefine and self._digest_of(name) != table.digest:
             self.spark.sql(f"DROP TABLE {name}")

@@ -18,11 +18,17 @@ from pyspark.sql.types import StructType
 
 from lakeweir import storage
 from lakeweir.operators.keyed import lookup, one_per_key
+from lakeweir.scratch import materialize_and_measure, scratch_scope
 from lakeweir.session import no_rows, qualify
 from lakeweir.sinks.catalog import quote
 
+# A table merges its newest loads when it has this many.
 MAX_LOADS = 16
 
+# A table of up to this many rows is simply joined whole; a larger one is first cut down to the keys of a small load.
+SMALL_TABLE_ROWS = 5_000_000
+_SMALL_LOAD_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -33,6 +39,11 @@ class Commit:
     schema: dict | None = None
     note: int | str | None = None
 
+    @property
+    def row_count(self) -> int:
+        """The rows in all loads, those that later loads replace included."""
+        return sum(self.loads.values())
+
 
 class CommittedTable:
     """The commits and load folders that both kinds of table are made of."""
@@ -56,6 +67,18 @@ class CommittedTable:
             raise FileNotFoundError(f"no table has been committed at {self.root}")
         return no_rows(self.spark, if_absent)
 
+    def read_matching(self, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that share their keys with a load's, and possibly others.
+
+        The keys of a small load are written down, so that Spark knows their size and sends them to the scan of
+        the table. Merging a little into a huge table then shuffles only the rows concerned.
+        """
+        stored, row_count = self.read(if_absent=load.schema), self.commit().row_count
+        if row_count <= SMALL_TABLE_ROWS:
+            return stored
+        wanted, key_count = materialize_and_measure(load.select(*keys).distinct(), F.count("*"))
+        return lookup(stored, wanted, keys, "left_semi") if key_count <= row_count * _SMALL_LOAD_SHARE else stored
+
     def _add_load(self, rows: DataFrame, note: int | str | None) -> None:
         before = self.commit()
         if len(before.loads) >= self.max_loads:
@@ -71,7 +94,8 @@ class CommittedTable:
         kept, folded = list(commit.loads), []
         while kept and (len(folded) < 2 or commit.loads[kept[-1]] <= 2 * sum(commit.loads[name] for name in folded)):
             folded.insert(0, kept.pop())
-        loads = {name: commit.loads[name] for name in kept} | self._write(self._combine(commit, folded).hint("rebalance"))
+        merged = self._write(self._combine(commit, folded).hint("rebalance"))
+        loads = {name: commit.loads[name] for name in kept} | merged
         return self._publish(Commit(commit.number + 1, loads, commit.schema, commit.note))
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
@@ -112,10 +136,21 @@ class AppendTable(CommittedTable):
     def append(self, rows: DataFrame, note: int | str | None = None) -> None:
         self._add_load(rows, note)
 
+    def append_once(self, rows: DataFrame, token: str) -> None:
+        """Append the rows unless the latest load had the same token, as it has when a stopped step is repeated."""
+        if self.commit().note != token:
+            self.append(rows, token)
+
     def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> None:
         """Append the rows whose identity is not stored yet, once each, so that a repeated load adds nothing."""
-        stored = self.read(if_absent=rows.schema).select(*identity)
-        self.append(one_per_key(rows, identity).join(stored, list(identity), "left_anti").select(rows.columns))
+        with scratch_scope():
+            self.append(one_per_key(self.unseen(rows, identity), identity))
+
+    def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Those of the rows whose identity is not stored."""
+        if not self.commit().loads:
+            return rows
+        return lookup(rows, self.read_matching(rows, identity).select(*identity), identity, "left_anti")
 
 
 class KeyedTable(CommittedTable):

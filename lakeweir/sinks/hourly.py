@@ -1,17 +1,17 @@
 """The hourly data set: Parquet files in UTC hour folders, replaced a whole folder at a time."""
 
-from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeweir import storage, tasks
+from lakeweir import tasks
 from lakeweir.functions import keys
-from lakeweir.functions.times import HOUR_PARTS, hour_parts, partition_folder
+from lakeweir.functions.times import HOUR_PARTS, hour_parts, partition_folder, utc_literal
 from lakeweir.lake import Lake
 from lakeweir.operators.keyed import lacking_keys
-from lakeweir.sinks.moves import MoveJournal, Run, moves_of, under
+from lakeweir.sinks.moves import MoveJournal, Run, carry_out, moves_of, under
 from lakeweir.sources.objects import list_folder
 from lakeweir.sources.parquet import inspect_files, parquet_objects, read_files
 
@@ -52,6 +52,7 @@ class HourlyDataset:
         self.lake = lake
         self.root = lake.path(prefix)
         self.name = prefix.strip("/").rpartition("/")[2]
+        self.quarantine = lake.path("quarantine", self.name)
         self.ledger = lake.state(f"{self.name}/ledger")
         self.journal = MoveJournal(lake.spark, lake.path("state", self.name), self._settle)
 
@@ -66,7 +67,7 @@ class HourlyDataset:
         """The Parquet files of the hour folders. Hours that a stopped run has yet to swap in come from its stage."""
         listing = self.listing()
         for run in self.journal.open_runs():
-            staged = _with_folders(list_folder(self.lake.spark, self.stage(run)))
+            staged = _with_folders(list_folder(self.lake.spark, run.stage))
             listing = lacking_keys(listing, staged, ["folder"]).union(staged)
         return parquet_objects(listing).where(F.col("folder").isNotNull() & ~F.col("is_staged"))
 
@@ -75,11 +76,12 @@ class HourlyDataset:
         return inspect_files(self.parquet_files()).where(F.col("reason").isNull())
 
     def read(self, schema: StructType, files: DataFrame | None = None) -> DataFrame:
-        """The rows of the data set, or of some of its files, with the ``folder`` of their hour."""
-        return read_files(self.parquet_files() if files is None else files, schema, ["folder"]).select("folder", "data.*")
+        """The rows of all ``data_files``, or of some of them, with the ``folder`` of their hour."""
+        return read_files(self.data_files() if files is None else files, schema, ["folder"]).select("folder", "data.*")
 
-    def stage(self, run: Run) -> str:
-        return f"{run.folder}/staged"
+    def history(self) -> DataFrame:
+        """The rows of the ledger."""
+        return self.ledger.read(if_absent=LEDGER)
 
     def archive(self, run: Run, kind: str) -> str:
         return self.lake.path("archive", self.name, run.name, kind)
@@ -88,22 +90,25 @@ class HourlyDataset:
         """The moves that put a replacement in place of each hour's ``folder``, which goes to the archive."""
         return moves_of(hours, replacement, under(self.root, "folder"), under(self.archive(run, "replaced"), "folder"))
 
+    def departures(self, run: Run, entries: DataFrame) -> DataFrame:
+        """The moves that take planned files to their ``final_location``, unless they are overwritten meanwhile."""
+        written_by = F.greatest("last_modified", utc_literal(run.started))
+        stored = entries.where(F.col("location").isNotNull())
+        return moves_of(stored, F.col("location"), F.col("final_location"), written_by=written_by)
+
     def plan(self, run: Run, files: DataFrame) -> DataFrame:
         """Store with the run what it is going to do with each file, and return the stored rows."""
-        entries = files.withColumn("run", F.lit(run.name))
-        entries.write.parquet(f"{run.folder}/files")
-        return self.lake.spark.read.schema(entries.schema).parquet(f"{run.folder}/files")
+        return run.store("files", files.withColumn("run", F.lit(run.name)))
 
     def _settle(self, run: Run) -> None:
         """Put back what went to the archive with a replaced hour without being rewritten, and record the run."""
-        files = self.lake.spark.read.schema(LEDGER).parquet(f"{run.folder}/files")
-        key = F.col("object_key")
+        files, key = run.stored("files", LEDGER), F.col("object_key")
         displaced = list_folder(self.lake.spark, self.archive(run, "replaced"))
         bystanders = displaced.where(key.rlike(rf"\A{_HOUR_FOLDER}/") & ~key.rlike(_WRITER_MARKS)).join(
             files.where(F.col("fate") == REWRITTEN), "object_key", "left_anti"
         )
-        tasks.for_each(bystanders.select(F.col("location").alias("source"), under(self.root, key).alias("target")), _put_back)
-        self.ledger.append_missing(files, ["run", "fate", "object_key", "last_modified"])
+        tasks.for_each(bystanders.select("location", under(self.root, key).alias("former_location")), _put_back)
+        self.ledger.append_once(files, run.name)
 
 
 def _with_folders(listing: DataFrame) -> DataFrame:
@@ -116,6 +121,6 @@ def _with_folders(listing: DataFrame) -> DataFrame:
     )
 
 
-def _put_back(source: str, target: str) -> None:
-    if storage.exists(source) and not storage.exists(target):
-        storage.move(source, target)
+def _put_back(location: str, former_location: str) -> None:
+    with suppress(FileExistsError):
+        carry_out(location, former_location)

@@ -5,38 +5,73 @@ run just carries out its plan again. What a move displaces is kept, never delete
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructType, TimestampNTZType
 
 from lakeweir import storage, tasks
+from lakeweir.schemas import combined, schema_of
 
-_PLAN = "source string, target string, displaced string, step int"
+_MOVE = schema_of(source=StringType(), target=StringType(), displaced=StringType(), written_by=TimestampNTZType())
+_PLAN = combined(_MOVE, schema_of(step=IntegerType()))
+_START_FORMAT = "%Y%m%dT%H%M%S%f"
 
+logger = logging.getLogger(__name__)
 
-def moves_of(rows: DataFrame, source: Column, target: Column, displaced: Column | None = None) -> DataFrame:
-    """One move per row. With ``displaced``, whatever lies at the target first goes there."""
-    displaced = F.lit(None) if displaced is None else displaced
-    return rows.select(source.alias("source"), target.alias("target"), displaced.cast("string").alias("displaced"))
 
+def moves_of(
+    rows: DataFrame, source: Column, target: Column, displaced: Column | None = None, written_by: Column | None = None
+) -> DataFrame:
+    """One move per row.
 
-def under(root: str, path: Column | str) -> Column:
-    """The location of a column of relative paths."""
-    return F.concat(F.lit(f"{root}/"), path)
+    With ``displaced``, whatever lies at the target first goes there. With ``written_by``, a file that was written
+    again after that time stays where it is, because it is not the one that the run dealt with.
+    """
+    values = [F.lit(None) if value is None else value for value in (source, target, displaced, written_by)]
+    return rows.select([value.cast(field.dataType).alias(field.name) for value, field in zip(values, _MOVE)])
+
+
+def under(root: str, *pieces: Column | str) -> Column:
+    """The location of the relative path that these columns spell."""
+    return F.concat_ws("/", F.lit(root), *pieces)
 
 
 @dataclass(frozen=True)
 class Run:
-    """A run's name, and the folder in which it stages what it will move into place."""
+    """A run's name, and the folder in which it keeps what a restart needs to finish it."""
 
+    spark: SparkSession
     name: str
     folder: str
 
+    @property
+    def started(self) -> datetime:
+        return datetime.strptime(self.name.partition("-")[0], _START_FORMAT).replace(tzinfo=UTC)
+
+    @property
+    def stage(self) -> str:
+        """Where the run writes the files that it will move into place."""
+        return self.location("staged")
+
+    def location(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Keep a table with the run, and return the stored rows."""
+        rows.write.parquet(self.location(name))
+        return self.stored(name, rows.schema)
+
+    def stored(self, name: str, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.location(name))
+
 
 class MoveJournal:
     """The runs of one job. ``after`` is a last, repeatable step of each run."""
@@ -49,9 +84,10 @@ class MoveJournal:
     def begin(self) -> Run:
         """Finish any stopped run, then name a new one. Until that is published, it has no effect."""
         for run in self.open_runs():
+            logger.warning("finishing run %s, which was stopped", run.folder)
             self._move(run)
             self.close(run)
-        return self._run(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+        return self._run(f"{datetime.now(UTC):{_START_FORMAT}}-{uuid.uuid4().hex[:8]}")
 
     def commit(self, run: Run, steps: Sequence[DataFrame]) -> None:
         self.publish(run, steps)
@@ -60,33 +96,35 @@ class MoveJournal:
     def publish(self, run: Run, steps: Sequence[DataFrame]) -> None:
         """Store steps of moves, then carry them out in order. The moves within a step run in parallel."""
         plan = reduce(DataFrame.union, [step.withColumn("step", F.lit(index)) for index, step in enumerate(steps)])
-        plan.write.parquet(f"{run.folder}/plan")
-        storage.write_bytes(self._marker(run), json.dumps({"steps": len(steps)}).encode())
+        written = Observation()
+        run.store("plan", plan.observe(written, F.collect_set("step").alias("steps")))
+        storage.write_bytes(self._marker(run), json.dumps({"steps": sorted(written.get["steps"])}).encode())
         self._move(run)
 
     def close(self, run: Run) -> None:
         self.after(run)
-        storage.move(self._marker(run), f"{run.folder}/closed")
+        storage.move(self._marker(run), run.location("closed"))
 
     def open_runs(self) -> list[Run]:
+        """The runs that are published but not closed, oldest first."""
         names = sorted(entry.base_name for entry in storage.entries(f"{self.root}/open"))
         return [self._run(name) for name in names if not name.startswith(".")]
 
     def _move(self, run: Run) -> None:
-        plan = self.spark.read.schema(_PLAN).parquet(f"{run.folder}/plan")
-        for step in range(json.loads(storage.read_bytes(self._marker(run)))["steps"]):
-            tasks.for_each(plan.where(F.col("step") == step).drop("step"), carry_out)
+        for step in json.loads(storage.read_bytes(self._marker(run)))["steps"]:
+            tasks.for_each(run.stored("plan", _PLAN).where(F.col("step") == step).drop("step"), carry_out)
 
     def _marker(self, run: Run) -> str:
         return f"{self.root}/open/{run.name}"
 
     def _run(self, name: str) -> Run:
-        return Run(name, f"{self.root}/runs/{name}")
+        return Run(self.spark, name, f"{self.root}/runs/{name}")
 
 
-def carry_out(source: str, target: str, displaced: str | None) -> None:
+def carry_out(source: str, target: str, displaced: str | None = None, written_by: datetime | None = None) -> None:
     """Make one move, or the rest of it."""
-    if not storage.exists(source):
+    entry = storage.info(source)
+    if entry.type == fs.FileType.NotFound or (written_by and storage.modified_at(entry) > written_by):
         return
     # The note tells a restart that what now lies at the target is the beginning of the new content.
     if displaced and not storage.exists(note := f"{displaced}.vacated"):

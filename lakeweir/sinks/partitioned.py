@@ -14,9 +14,10 @@ from lakeweir.session import no_rows, session_settings, task_count
 # Opening a file costs more than filling a small one, so few bytes are no reason to write with few tasks.
 MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_FILE = "struct<name: string, path: string, size: bigint>"
 
-class RowCountError(RuntimeError):
-    """A rewrite did not hold as many rows as its input, so it was not published."""
+# More sibling folders than this are listed by tasks. It is low enough for the days of a month to qualify.
+_SERIALLY_LISTED_FOLDERS = 4
 
 
 def write_partitioned(rows: DataFrame, root: str, partition_by: Sequence[str]) -> list[str]:
@@ -47,14 +48,18 @@ def read_partitioned(
     """
     schema = StructType([*schema, *[StructField(name, LongType()) for name in parts]])
     if paths := [path for folder in folders if storage.exists(path := f"{root}/{folder}")]:
-        with batched_listing(spark):
+        with parallel_listing(spark):
             rows = spark.read.schema(schema).option("basePath", root).parquet(*paths)
         file = F.struct("_metadata.file_name", "_metadata.file_path", "_metadata.file_size")
     else:
         rows, file = no_rows(spark, schema), F.lit(None)
-    return rows.withColumn("file", file.cast("struct<name: string, path: string, size: bigint>")) if with_files else rows
+    return rows.withColumn("file", file.cast(_FILE)) if with_files else rows
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, Spark lists many folders per task instead of starting a task for each."""
-    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)})
+def parallel_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark lists a tree of time folders in tasks, each of which takes many folders."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": _SERIALLY_LISTED_FOLDERS,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark),
+    }
+    return session_settings(spark, settings)

@@ -1,5 +1,6 @@
 """A silver table with a declared schema, partitioned by the local minute of each row's upload."""
 
+import posixpath
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeweir.functions.times import DAY_PARTS, HOUR_PARTS, MINUTE_PARTS, minute_parts, partition_folder
+from lakeweir import storage
+from lakeweir.functions.times import DAY_PARTS, MINUTE_PARTS, minute_parts, partition_folder
 from lakeweir.lake import Lake
 from lakeweir.operators.keyed import one_per_key
+from lakeweir.session import one_row
 from lakeweir.sinks.catalog import ExternalTable, schema_ddl
 from lakeweir.sinks.moves import MoveJournal, Run, moves_of
 from lakeweir.sinks.partitioned import read_partitioned, write_partitioned
@@ -42,24 +45,29 @@ class SilverTable:
 
     def register(self, new_folders: Sequence[str] = ()) -> None:
         """Create the catalog table if it is absent, and show it the given folders."""
-        self.lake.catalog.register([ExternalTable(self.name, self.root, schema_ddl(self.schema), MINUTE_PARTS, new_folders)])
+        table = ExternalTable(self.name, self.root, schema_ddl(self.schema), MINUTE_PARTS, new_folders)
+        self.lake.catalog.register([table])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving the files that are there as they are."""
         self.register(write_partitioned(self._with_parts(rows), self.root, MINUTE_PARTS))
 
-    def append_missing(self, rows: DataFrame, identity: Sequence[str]) -> None:
+    def append_missing(self, rows: DataFrame, identity: Sequence[str], are_distinct: bool = False) -> None:
         """Add the rows whose identity is not stored yet, once each, even after a write that stopped half-way.
 
         The identity must include the upload time: then only the hours that the rows fall in need a look.
+        Declaring that the rows ``are_distinct`` saves a shuffle.
         """
         if self.upload_time not in identity:
             raise ValueError(f"the identity of a row must include {self.upload_time}")
-        folder = partition_folder({name: F.col(name) for name in MINUTE_PARTS})
-        folders = [row[0] for row in self._with_parts(rows).select(*MINUTE_PARTS).distinct().select(folder).collect()]
-        hours = sorted({"/".join(folder.split("/")[: len(HOUR_PARTS)]) for folder in folders})
+        distinct = rows if are_distinct else one_per_key(rows, identity)
+        if not storage.entries(self.root):
+            self.append(distinct)
+            return
+        folders = self._folders_of(rows)
+        hours = sorted({posixpath.dirname(folder) for folder in folders})
         stored = read_partitioned(self.lake.spark, self.root, self.schema, MINUTE_PARTS, hours)
-        missing = one_per_key(rows, identity).join(stored.select(*identity), list(identity), "left_anti")
+        missing = distinct.join(stored.select(*identity), list(identity), "left_anti")
         write_partitioned(self._with_parts(missing), self.root, MINUTE_PARTS)
         self.register(folders)
 
@@ -68,13 +76,16 @@ class SilverTable:
         spark, folder = self.lake.spark, f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
         journal = MoveJournal(spark, self.lake.path("state", "reloads", self.name), self._synchronize_catalog)
         run = journal.begin()
-        has_rows = write_partitioned(self._with_parts(rows).where(_is_on(day)), f"{run.folder}/staged", MINUTE_PARTS)
-        staged, live, archived = (
-            F.lit(f"{root}/{folder}")
-            for root in (f"{run.folder}/staged", self.root, self.lake.path("archive", self.name, run.name))
-        )
+        has_rows = write_partitioned(self._with_parts(rows).where(_is_on(day)), run.stage, MINUTE_PARTS)
+        archive = self.lake.path("archive", self.name, run.name)
+        staged, live, archived = (F.lit(f"{root}/{folder}") for root in (run.stage, self.root, archive))
         move = (staged, live, archived) if has_rows else (live, archived)
-        journal.commit(run, [moves_of(spark.range(1, numPartitions=1), *move)])
+        journal.commit(run, [moves_of(one_row(spark), *move)])
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        """The minutes that the rows fall in. The clock bounds their number, whatever the number of rows."""
+        folder = partition_folder({name: F.col(name) for name in MINUTE_PARTS})
+        return [row[0] for row in self._with_parts(rows).select(*MINUTE_PARTS).distinct().select(folder).collect()]
 
     def _synchronize_catalog(self, _: Run) -> None:
         self.register()

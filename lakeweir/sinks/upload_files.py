@@ -2,32 +2,32 @@
 
 Spark's writer takes one schema per job, and a batch of uploads can hold any number. So Spark works out the
 names and types of every upload and brings like uploads together, and its tasks write them with Arrow, all in
-one job. Uploads of the same table, minute and schema share a file, and no upload is split between files.
+one job. Small uploads of the same table, minute and schema share a file; a hot table or a huge upload is
+spread over many tasks and files.
 """
 
 import uuid
-from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir import storage, tasks
 from lakeweir.functions.headers import UPLOAD_ID, stored_name
 from lakeweir.functions.keys import version_id
-from lakeweir.functions.times import minute_parts, partition_folder
-from lakeweir.operators.profiling import PROFILE, PROFILE_COLUMNS, with_profiles
-from lakeweir.schemas import ARRIVAL
+from lakeweir.schemas import ARRIVAL, OBJECT_VERSION
 from lakeweir.session import session_settings
 from lakeweir.sinks.partitioned import MANY_WRITERS
 
-RECEIPT = f"{PROFILE}, folder string, file string"
+RECEIPT = (
+    "table_name string, folder string, columns array<struct<name: string, type: string, non_null: bigint>>, file string"
+)
 
+_FILE_GROUP = ["table_name", "folder", "columns"]
 _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "bigint": pa.int64(),
@@ -36,87 +36,80 @@ _ARROW_TYPES = {
     "string": pa.string(),
 }
 
-# A block is a large row, so a window may keep only a few of them outside Spark's spillable memory.
-_SMALL_WINDOW_BUFFER = {"spark.sql.windowExec.buffer.in.memory.threshold": 8}
+# A block is a row of up to a megabyte, so a scan of blocks must take far fewer rows at a time than usual.
+_FEW_BLOCKS_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": 32}
 
 
-def stage_uploads(blocks: DataFrame, stage: str, receipts: str, zone: str) -> None:
-    """Write the readable versions to new files in a stage, and a table of receipts for all versions.
+def stage_uploads(blocks: DataFrame, profiles: DataFrame, stage: str, receipts: str) -> None:
+    """Write the blocks of readable versions, whose profiles name their ``folder``, to new files in a stage.
 
-    A receipt is a version's profile with the ``folder`` of its local minute and the name of its ``file``.
+    Each file gets a row in the table ``receipts``; there, a column's ``non_null`` is 1 if it has values at all.
     Only tasks that succeed hand in receipts, so the files of a lost or doubled attempt are never published.
     """
-    shape = F.transform("columns", lambda column: column.dropFields("kinds").withField("non_null", column.non_null > 0))
-    folder = F.when(F.col("reason").isNull(), partition_folder(minute_parts(F.col("last_modified"), zone)))
-    grouped = (
-        with_profiles(blocks)
-        .withColumn("folder", folder)
-        .withColumn("file_group", F.sha2(F.to_json(F.struct("table_name", "folder", shape.alias("shape"))), 256))
+
+    def shape(column: Column) -> Column:
+        return column.dropFields("kinds").withField("non_null", F.least(column["non_null"], F.lit(1)))
+
+    versions = profiles.withColumn("columns", F.transform("columns", shape)).select(
+        *OBJECT_VERSION,
+        *_FILE_GROUP,
+        F.sha2(F.to_json(F.struct(*_FILE_GROUP)), 256).alias("file_group"),
+        F.transform("columns.name", stored_name).alias("names"),
+        version_id(F.col("object_key"), F.col("last_modified")).alias(UPLOAD_ID),
+    )
+    gathered = (
+        blocks.select(*OBJECT_VERSION, "first_row", "columns.texts")
+        .join(versions, OBJECT_VERSION)
         .hint("rebalance", "file_group")
         .sortWithinPartitions("file_group", *ARRIVAL, "first_row")
-        .withColumn("names", F.transform("columns.name", stored_name))
-        .withColumn(UPLOAD_ID, version_id(F.col("object_key"), F.col("last_modified")))
     )
-    with session_settings(blocks.sparkSession, MANY_WRITERS | _SMALL_WINDOW_BUFFER):
-        grouped.mapInArrow(lambda batches: _write_groups(batches, stage), RECEIPT).write.parquet(receipts)
+    with session_settings(blocks.sparkSession, MANY_WRITERS | _FEW_BLOCKS_AT_A_TIME):
+        gathered.mapInArrow(lambda batches: _write_groups(batches, stage), RECEIPT).write.parquet(receipts)
 
 
 def copy_aligned(copies: DataFrame) -> None:
     """Copy each ``source`` file to ``target`` with its table's ``columns``: a name, type and source index each.
 
-    A copy appears whole, and one that exists is not made again.
+    A copy appears whole, and one that exists is not made again. A file that has just those columns is not decoded.
     """
-    tasks.for_each(copies.select("source", "target", "columns").distinct(), _copy_aligned)
+    tasks.for_each(copies.select("source", "target", "columns"), _copy_aligned)
 
 
 def _write_groups(batches: Iterable[pa.RecordBatch], stage: str) -> Iterator[pa.RecordBatch]:
-    for _, pieces in groupby(_cut_between_groups(batches), lambda piece: piece["file_group"][0]):
-        yield _write_group(next(pieces), pieces, stage)
+    groups = groupby(_cut_between_groups(batches), lambda blocks: blocks["file_group"][0])
+    return tasks.in_large_batches(_write_group(next(pieces), pieces, stage) for _, pieces in groups)
 
 
 def _cut_between_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends = pc.run_end_encode(batch["file_group"]).run_ends.to_pylist()
-        yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+        yield from (batch[start:end] for start, end in pairwise([0, *ends]))
 
 
 def _write_group(first: pa.RecordBatch, others: Iterable[pa.RecordBatch], stage: str) -> pa.RecordBatch:
-    """Write the blocks of like versions to one file, unless they are unreadable, and return their receipts."""
-    file, receipts = first["folder"][0].as_py() and f"part-{uuid.uuid4().hex}.snappy.parquet", []
-
-    def noted(piece: pa.RecordBatch) -> pa.RecordBatch:
-        receipts.append(piece.select([*PROFILE_COLUMNS, "folder"]).filter(pc.equal(piece["first_row"], 1)))
-        return piece
-
-    pieces = map(noted, chain([first], others))
-    if file:
-        types = [_ARROW_TYPES[column["type"]] for column in first["columns"][0].as_py()]
-        schema = pa.schema([*zip(first["names"][0].as_py(), types), (UPLOAD_ID, pa.string())])
-        _write(f"{stage}/{file}", schema, (_typed(piece, schema) for piece in pieces))
-    else:
-        deque(pieces, maxlen=0)
-    versions = pa.concat_batches(receipts)
-    return versions.append_column("file", pa.repeat(pa.scalar(file, pa.string()), len(versions)))
+    """Write the blocks of like versions to one file, and return its receipt."""
+    file = f"part-{uuid.uuid4().hex}.snappy.parquet"
+    schema = _file_schema(first["names"][0].as_py(), first["columns"][0].as_py())
+    _write(f"{stage}/{file}", schema, (_typed(blocks, schema) for blocks in chain([first], others)))
+    return first.select(_FILE_GROUP).take([0]).append_column("file", pa.array([file]))
 
 
 def _typed(blocks: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
-    """Turn rows of texts, some of them short, into columns of the types that Spark found to fit."""
-    rows = blocks["texts"].flatten()
-    offsets = rows.offsets.to_numpy() if len(rows) else np.zeros(1, int)
-    starts, lengths = offsets[:-1], np.diff(offsets)
+    """Turn columns of texts into columns of the types that Spark found to fit all their values."""
     columns = []
     for index, wanted in enumerate(schema.types[:-1]):
-        texts = rows.values.take(pa.array(starts + index, mask=lengths <= index))
+        texts = pc.list_element(blocks["texts"], index).flatten()
         if wanted in (pa.int64(), pa.float64()):
             texts = pc.ascii_ltrim(pc.ascii_trim_whitespace(texts), "+")
         columns.append(texts.cast(wanted))
-    return pa.record_batch([*columns, blocks[UPLOAD_ID].take(blocks["texts"].value_parent_indices())], schema=schema)
+    block_of_row = pc.list_element(blocks["texts"], 0).value_parent_indices()
+    return pa.record_batch([*columns, blocks[UPLOAD_ID].take(block_of_row)], schema=schema)
 
 
 def _copy_aligned(source: str, target: str, columns: list[dict]) -> None:
     if storage.exists(target):
         return
-    schema = pa.schema([*[(column["name"], _ARROW_TYPES[column["type"]]) for column in columns], (UPLOAD_ID, pa.string())])
+    schema = _file_schema([column["name"] for column in columns], columns)
 
     def aligned(batch: pa.RecordBatch) -> pa.RecordBatch:
         picked = [batch[column["source"]] if column["source"] >= 0 else pa.nulls(len(batch)) for column in columns]
@@ -124,7 +117,15 @@ def _copy_aligned(source: str, target: str, columns: list[dict]) -> None:
         return pa.record_batch([*converted, batch[UPLOAD_ID]], schema=schema)
 
     with storage.open_file(source) as file:
-        _write(target, schema, map(aligned, pq.ParquetFile(file).iter_batches(tasks.BATCH_ROWS, use_threads=False)))
+        parquet = pq.ParquetFile(file)
+        if parquet.schema_arrow == schema:
+            storage.copy(source, target)
+        else:
+            _write(target, schema, map(aligned, parquet.iter_batches(tasks.BATCH_ROWS, use_threads=False)))
+
+
+def _file_schema(names: list[str], columns: list[dict]) -> pa.Schema:
+    return pa.schema([*zip(names, [_ARROW_TYPES[column["type"]] for column in columns]), (UPLOAD_ID, pa.string())])
 
 
 def _write(location: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:

@@ -1,14 +1,22 @@
 """The common form of a decoded upload, whatever its format.
 
-A version becomes one or more blocks of consecutive data rows. Every block repeats the version's header, so
-it can be processed anywhere without a join, and no Spark row grows with the size of a file. A version
-without data rows has one empty block; an unreadable one has one block with a ``reason`` and nothing else.
+A version becomes one or more blocks of consecutive data rows. A block holds, per column, the ``texts`` of its
+cells, null where a value is missing, and the ``kinds`` that a workbook stored them as. Every block repeats the
+header, so it can be processed anywhere without a join, and no Spark row grows with the size of a file.
+
+A version without data rows has one empty block. An unreadable one has one block with a ``reason`` and, for
+the quarantine, its ``content``.
 """
 
-from pyspark.sql.types import ArrayType, ByteType, LongType, StringType, StructType, TimestampNTZType
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import zip_longest
+
+from pyspark.sql.types import ArrayType, BinaryType, ByteType, LongType, StringType, TimestampNTZType
 
-BLOCK_ROWS = 2000
+from lakeweir.functions.cells import MISSING_MARKS
+from lakeweir.schemas import schema_of
 
+# The reasons for which an upload is rejected.
 UNSUPPORTED_FORMAT = "unsupported_format"
 LEGACY_XLS = "legacy_xls"
 BAD_ENCODING = "bad_encoding"
@@ -17,14 +25,83 @@ MISSING_SHEET = "missing_sheet"
 NO_HEADER = "no_header"
 BAD_RECORD = "bad_record"
 
-ROW = StructType().add("texts", ArrayType(StringType())).add("kinds", ArrayType(ByteType()))
-BLOCK = (
-    StructType()
-    .add("object_key", StringType())
-    .add("last_modified", TimestampNTZType())
-    .add("byte_count", LongType())
-    .add("reason", StringType())
-    .add("header", ArrayType(StringType()))
-    .add("first_row", LongType())
-    .add("rows", ArrayType(ROW))
+BLOCK = schema_of(
+    object_key=StringType(),
+    last_modified=TimestampNTZType(),
+    byte_count=LongType(),
+    reason=StringType(),
+    content=BinaryType(),
+    header=ArrayType(StringType()),
+    first_row=LongType(),
+    row_count=LongType(),
+    columns=ArrayType(schema_of(texts=ArrayType(StringType()), kinds=ArrayType(ByteType()))),
 )
+
+BLOCK_BYTES = 1024 * 1024
+HELD_BYTES = 64 * 1024 * 1024
+
+# The texts of a row's cells and, unless they are all plain text, their kinds.
+Row = tuple[Sequence[str], Sequence[int]]
+
+_BYTES_PER_CELL = 16
+_MISSING = frozenset(MISSING_MARKS)
+
+
+class UnreadableUploadError(Exception):
+    """Carries the reason for which an upload is rejected."""
+
+
+def cut_into_blocks(
+    read_rows: Callable[[], Iterator[Row]], block_bytes: int = BLOCK_BYTES, held_bytes: int = HELD_BYTES
+) -> Iterator[dict]:
+    """Check a whole file now, and return its blocks. The first row that ``read_rows`` gives is the header.
+
+    Damage in its last row must reject a file before any block is handed on. So rows are held back until the end
+    or, once they outgrow ``held_bytes``, read a second time. Memory is bounded however large the file is.
+    """
+    held, width, size = [], 0, 0
+    for row in read_rows():
+        width = max(width, len(row[0]))
+        if size <= held_bytes:
+            held.append(row)
+            size += _size(row, len(row[0]))
+    if not held:
+        raise UnreadableUploadError(NO_HEADER)
+    return _blocks(iter(held) if size <= held_bytes else read_rows(), width, block_bytes)
+
+
+def weigh(block: dict) -> int:
+    """Roughly the bytes of a block."""
+    return block.get("size") or len(block.get("content") or b"")
+
+
+def _blocks(rows: Iterator[Row], width: int, block_bytes: int) -> Iterator[dict]:
+    fields, _ = next(rows)
+    header, first_row = [*fields, *[""] * (width - len(fields))], 1
+    for some, size in _in_portions(rows, width, block_bytes):
+        if some or first_row == 1:
+            columns = _columns(some, width)
+            yield {"header": header, "first_row": first_row, "row_count": len(some), "columns": columns, "size": size}
+            first_row += len(some)
+
+
+def _in_portions(rows: Iterable[Row], width: int, block_bytes: int) -> Iterator[tuple[list[Row], int]]:
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += _size(row, width)
+        if size >= block_bytes:
+            yield some, size
+            some, size = [], 0
+    yield some, size
+
+
+def _columns(rows: list[Row], width: int) -> list[tuple]:
+    texts = list(zip_longest(*[row[0] for row in rows]))
+    texts += [[None] * len(rows)] * (width - len(texts))
+    values = [[None if text in _MISSING else text for text in column] for column in texts]
+    return list(zip_longest(values, zip_longest(*[row[1] for row in rows]), fillvalue=()))
+
+
+def _size(row: Row, width: int) -> int:
+    return len("".join(row[0])) + width * _BYTES_PER_CELL

@@ -1,121 +1,95 @@
-"""CSV uploads of mixed dialects, decoded by Spark expressions.
+"""CSV uploads of mixed dialects.
 
 Spark's CSV source takes one delimiter and one schema per read, and forgives broken quoting. Here each file
 brings its own delimiter and width, a broken file is rejected whole, and one job reads any mix of them.
 """
 
 import codecs
-
-from pyspark.sql import Column, DataFrame
+import csv
+import io
+import re
+import sys
+from collections import deque
+from collections.abc import Iterator
+from itertools import chain
+from typing import BinaryIO
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions.cells import null_if_missing
 from lakeweir.schemas import OBJECT_VERSION
-from lakeweir.sources import blocks
+from lakeweir.sources.blocks import BAD_ENCODING, BAD_RECORD, Row, UnreadableUploadError
 from lakeweir.sources.objects import with_content
 
 # The delimiters that a header is searched for, in order of preference.
 DELIMITERS = {"comma": ",", "tab": "\t", "semicolon": ";", "bar": "|"}
 NO_DELIMITER = "none"
 
-# The grammar, with <D> for the file's delimiter and <N> for how many fields may follow a record's first.
-# Every quantifier is possessive, so matching takes linear time and no stack however long a field is.
-_BLANK_LINES = r"(?:\r?\n)*+"
-_LINE_END = r"(?:\r?\n|\z)"
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^<D>\r\n]++|\r(?!\n))*+)'
-_RECORD = rf"(?!\z)({_FIELD}(?:<D>{_FIELD}){{0,<N>}}+){_LINE_END}{_BLANK_LINES}"
-_FIRST_LINE = rf"\A{_BLANK_LINES}((?:[^\r\n]++|\r(?!\n))*+)"
-
+_HEADER_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
+_QUOTED_PART = r'"[^"]*+"?'
+_LONE_RETURN = re.compile(r"\r(?!\n)")
 
-def detect_dialect(files: DataFrame) -> DataFrame:
-    """Per version: whether it has a byte order mark and is valid UTF-8, its delimiter and its width."""
-    delimiters = F.length("unquoted") - F.length(F.replace("unquoted", "separator"))
-    return (
-        _sniff(files)
-        .withColumn("column_count", (delimiters + 1).cast("bigint"))
-        .select(*OBJECT_VERSION, "has_bom", "valid_utf8", "delimiter", "column_count")
-        .distinct()
-    )
+# Surrogates never occur in valid UTF-8. One is the delimiter of a file that has none; the other hides
+# a carriage return that ends no line from the ``csv`` module, which would take it for a line end.
+_NEVER_SPLIT, _HIDDEN_RETURN = "\ud800", "\ud801"
 
 
-def decode_csv(files: DataFrame, block_rows: int = blocks.BLOCK_ROWS) -> DataFrame:
-    """The blocks of each distinct version.
+def detect_dialect(files: DataFrame) -> DataFrame:
+    """Per version: whether it has a byte order mark and is valid UTF-8, its delimiter and its width.
 
-    The task that holds a file only checks it and cuts it at record boundaries. The shuffle that drops
-    redelivered versions also spreads those pieces, so the fields of a large file are split by many tasks.
+    The delimiter is chosen from the part of the first non-empty line that lies outside quotes.
     """
-    pieces = _cut(_sniff(files), block_rows).dropDuplicates([*OBJECT_VERSION, "piece_no"])
-    no_kinds = F.lit(None).cast(blocks.ROW["kinds"].dataType)
-
-    def row(record: Column) -> Column:
-        return F.struct(F.transform(_fields(record), null_if_missing).alias("texts"), no_kinds.alias("kinds"))
-
-    records = F.regexp_extract_all(F.coalesce("piece", F.lit("")), _pattern(_RECORD, F.size("header") - 1), 1)
-    first_row = F.zeroifnull("piece_no").cast("bigint") * block_rows + 1
-    return pieces.withColumns({"first_row": first_row, "rows": F.transform(records, row)}).select(*blocks.BLOCK.names)
-
-
-def _sniff(files: DataFrame) -> DataFrame:
-    """Decode the text and choose the delimiter from the part of its first line that is outside quotes."""
     has_bom = F.startswith("content", F.lit(codecs.BOM_UTF8))
     text = F.substr("content", F.when(has_bom, len(codecs.BOM_UTF8) + 1).otherwise(1)).cast("string")
-    first_line = F.col("first_line")
-    found = {name: F.col("unquoted").contains(character) for name, character in DELIMITERS.items()}
-    delimiter = F.coalesce(*[F.when(found[name], name) for name in found], F.when(first_line != "", NO_DELIMITER))
-    # No line feed occurs in a record outside quotes, so as a separator it leaves the record in one piece.
-    separator = F.coalesce(*[F.when(found[name], DELIMITERS[name]) for name in found], F.lit("\n"))
+    header = F.when(F.col("valid_utf8"), F.regexp_extract(text, _HEADER_LINE, 1))
+    unquoted = F.col("unquoted")
+    counts = {name: F.length(unquoted) - F.length(F.replace(unquoted, F.lit(sign))) for name, sign in DELIMITERS.items()}
+    found = [F.when(count > 0, name) for name, count in counts.items()]
+    delimiter = F.coalesce(*found, F.when(unquoted.isNotNull(), NO_DELIMITER))
+    occurrences = F.coalesce(*map(F.nullifzero, counts.values()), F.when(unquoted.isNotNull(), 0))
     return (
         with_content(files)
-        .withColumn("valid_utf8", F.is_valid_utf8(F.col("content").cast("string")))
-        .withColumns({"has_bom": has_bom, "text": F.when(F.col("valid_utf8"), text)})
-        .withColumn("first_line", F.regexp_extract("text", _FIRST_LINE, 1))
-        .withColumn("unquoted", F.when(first_line != "", F.regexp_replace(first_line, '"[^"]*+"?', "")))
-        .withColumns({"delimiter": delimiter, "separator": separator})
-    )
-
-
-def _cut(sniffed: DataFrame, block_rows: int) -> DataFrame:
-    """Cut the text after the header into pieces of whole records. It is well-formed if they cover it all."""
-    header_limit = F.when(F.col("delimiter") == NO_DELIMITER, "0").otherwise("")
-    header_pattern = _pattern(rf"\A{_BLANK_LINES}{_RECORD}", header_limit)
-    piece_pattern = _pattern(rf"\G(?:{_RECORD}){{1,{block_rows}}}+", F.size("header") - 1)
-    covered = F.aggregate("pieces", F.octet_length("head"), lambda total, piece: total + F.octet_length(piece))
-    reason = (
-        F.when(~F.col("valid_utf8"), blocks.BAD_ENCODING)
-        .when(F.col("delimiter").isNull(), blocks.NO_HEADER)
-        .when(~covered.eqNullSafe(F.octet_length("text")), blocks.BAD_RECORD)
-    )
-    is_readable = F.col("reason").isNull()
-    return (
-        sniffed.withColumn("head", F.get(F.regexp_extract_all("text", header_pattern, 0), 0))
-        .withColumn("header", _fields(F.get(F.regexp_extract_all("head", header_pattern, 1), 0)))
-        .withColumn("pieces", F.regexp_extract_all(F.substr("text", F.length("head") + 1), piece_pattern, 0))
-        .withColumns({"reason": reason, "byte_count": F.length("content").cast("bigint")})
-        .withColumn("header", F.when(is_readable, F.col("header")))
-        .select(
-            *OBJECT_VERSION,
-            "byte_count",
-            "reason",
-            "header",
-            "separator",
-            F.posexplode_outer(F.when(is_readable, F.col("pieces"))).alias("piece_no", "piece"),
-        )
+        .withColumns({"has_bom": has_bom, "valid_utf8": F.is_valid_utf8(F.col("content").cast("string"))})
+        .withColumn("header", header)
+        .withColumn("unquoted", F.when(F.col("header") != "", F.regexp_replace("header", _QUOTED_PART, "")))
+        .withColumns({"delimiter": delimiter, "column_count": (occurrences + 1).cast("bigint")})
+        .select(*OBJECT_VERSION, "has_bom", "valid_utf8", "delimiter", "column_count")
+        .distinct()
     )
 
 
-def _fields(record: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
-
-    quoted = F.regexp_extract_all(F.concat("separator", record), _pattern(f"<D>({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(record, _escaped_separator()))
-
-
-def _pattern(template: str, further_fields: Column | None = None) -> Column:
-    pattern = F.replace(F.lit(template), F.lit("<D>"), _escaped_separator())
-    return pattern if further_fields is None else F.replace(pattern, F.lit("<N>"), further_fields.cast("string"))
-
-
-def _escaped_separator() -> Column:
-    return F.concat(F.lit("\\"), "separator")
+def read_csv(stream: BinaryIO) -> Iterator[Row]:
+    """The header and the records of one file, without its empty lines."""
+    lines = io.TextIOWrapper(stream, "utf-8", newline="\n")
+    try:
+        try:
+            yield from _records(lines)
+        except csv.Error as error:
+            # A wrong encoding further on is the better explanation, so the rest is decoded too.
+            deque(lines, maxlen=0)
+            raise UnreadableUploadError(BAD_RECORD) from error
+    except UnicodeDecodeError as error:
+        raise UnreadableUploadError(BAD_ENCODING) from error
+
+
+def _records(lines: Iterator[str]) -> Iterator[Row]:
+    lines = chain([next(lines, "").removeprefix("\N{BYTE ORDER MARK}")], lines)
+    header = next((line for line in lines if line not in ("", "\n", "\r\n")), "")
+    unquoted = re.sub(_QUOTED_PART, "", header)
+    delimiter = next((sign for sign in DELIMITERS.values() if sign in unquoted), _NEVER_SPLIT)
+    hides_returns = False
+
+    def hide_returns(line: str) -> str:
+        nonlocal hides_returns
+        if line.count("\r") == line.endswith("\r\n"):
+            return line
+        hides_returns = True
+        return _LONE_RETURN.sub(_HIDDEN_RETURN, line)
+
+    csv.field_size_limit(sys.maxsize)
+    width = None
+    for record in filter(None, csv.reader(map(hide_returns, chain([header], lines)), delimiter=delimiter, strict=True)):
+        width = width or len(record)
+        if len(record) > width:
+            raise csv.Error("a record has more fields than the header")
+        yield ([field.replace(_HIDDEN_RETURN, "\r") for field in record] if hides_returns else record), ()

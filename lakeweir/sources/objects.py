@@ -4,26 +4,29 @@ Each row has ``object_key``, ``last_modified`` and ``size_bytes``, and then eith
 file or its ``content``. Readers take both forms, and fetch the bytes only of the rows that they need.
 """
 
-import os
+import io
 from collections import deque
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from contextlib import contextmanager, suppress
+from typing import BinaryIO
 
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import BinaryType
 
 from lakeweir import storage, tasks
-from lakeweir.functions.keys import is_folder_marker
-from lakeweir.schemas import LISTED_OBJECT, combined
+from lakeweir.schemas import LOCATED_OBJECT, combined, schema_of
 from lakeweir.scratch import materialize_and_measure
-from lakeweir.session import no_rows, qualify
+from lakeweir.session import no_rows, one_row, qualify
 
 FOLDERS_PER_TASK = 2000
 
-_EPOCH = datetime(1970, 1, 1)
-_LOCATED_OBJECT = combined(LISTED_OBJECT, StructType().add("location", StringType()))
+_READ_AHEAD_BYTES = 8 * 1024 * 1024
+
+
+class ChangedObjectError(RuntimeError):
+    """A file was overwritten or deleted after it was listed."""
 
 
 def list_folder(
@@ -37,11 +40,11 @@ def list_folder(
     """
     root = qualify(spark, root)
     is_unvisited = F.col("location").isNull()
-    listing = no_rows(spark, _LOCATED_OBJECT)
-    folders = spark.range(1, numPartitions=1).select(F.lit(prefix).alias("object_key"))
+    listing = no_rows(spark, LOCATED_OBJECT)
+    folders = one_row(spark).select(F.lit(prefix).alias("object_key"))
     remaining = storage.exists(f"{root}/{prefix}")
     while remaining:
-        walked = tasks.flat_map(folders, lambda row: _walk(root, row["object_key"], folders_per_task), _LOCATED_OBJECT)
+        walked = tasks.flat_map(folders, lambda row: _walk(root, row["object_key"], folders_per_task), LOCATED_OBJECT)
         found, remaining = materialize_and_measure(walked, F.count_if(is_unvisited))
         listing = listing.union(found.where(~is_unvisited))
         folders = tasks.spread(found.where(is_unvisited).select("object_key"))
@@ -52,26 +55,28 @@ def with_content(objects: DataFrame) -> DataFrame:
     """The objects with their bytes. A file that changed or vanished since it was listed is left to the next poll."""
     if "content" in objects.columns:
         return objects
-    schema = combined(objects.schema, StructType().add("content", BinaryType()))
+    schema = combined(objects.schema, schema_of(content=BinaryType()))
     return tasks.flat_map(tasks.spread(objects), _fetch, schema, weigh=lambda row: len(row["content"]))
 
 
-def export_objects(objects: DataFrame, root: str, path: Column | None = None) -> DataFrame:
-    """Write objects as files under a root, by key or at a given relative path, and return their listing.
-
-    Files that exist are kept. Where the store allows it, a file gets its object's modification time.
-    """
-    path = F.col("object_key") if path is None else path
-    escapes = F.raise_error(F.concat(F.lit("no file can have the path "), path))
-    safe_path = F.when(path.rlike(r"(?:\A|/)\.{0,2}(?:/|\z)"), escapes).otherwise(path)
-    placed = objects.where(~is_folder_marker(F.col("object_key"))).withColumn(
-        "location", F.concat(F.lit(f"{qualify(objects.sparkSession, root)}/"), safe_path)
-    )
-    tasks.for_each(placed.select("location", "last_modified", "content"), _store)
-    return placed.select(*_LOCATED_OBJECT.names)
+@contextmanager
+def open_version(row: dict) -> Iterator[BinaryIO]:
+    """The bytes of an object's row, as a stream. Leaving the block fails unless they were those of that version."""
+    if row.get("content") is not None:
+        yield io.BytesIO(row["content"])
+        return
+    try:
+        file = storage.open_file(row["location"])
+    except FileNotFoundError as error:
+        raise ChangedObjectError(row["location"]) from error
+    with io.BufferedReader(file, min(file.size() + 1, _READ_AHEAD_BYTES)) as stream:
+        yield stream
+    if "last_modified" in row and row["last_modified"] != storage.modified_at(storage.info(row["location"])):
+        raise ChangedObjectError(row["location"])
 
 
 def _walk(root: str, start: str, budget: int) -> Iterator[dict]:
+    """The files found from a starting point, then the folders that the budget did not reach, without a location."""
     if (entry := storage.info(f"{root}/{start}")).is_file:
         yield _listed(root, start, entry)
         return
@@ -88,27 +93,12 @@ def _walk(root: str, start: str, budget: int) -> Iterator[dict]:
 
 
 def _listed(root: str, key: str, entry: fs.FileInfo) -> dict:
-    return {"object_key": key, "last_modified": _modified(entry), "size_bytes": entry.size, "location": f"{root}/{key}"}
-
-
-def _modified(entry: fs.FileInfo) -> datetime | None:
-    return _EPOCH + timedelta(microseconds=entry.mtime_ns // 1000) if entry.is_file else None
+    modified = storage.modified_at(entry)
+    return {"object_key": key, "last_modified": modified, "size_bytes": entry.size, "location": f"{root}/{key}"}
 
 
 def _fetch(row: dict) -> Iterator[dict]:
-    try:
-        content = storage.read_bytes(row["location"])
-    except FileNotFoundError:
-        return
-    if "last_modified" not in row or row["last_modified"] == _modified(storage.info(row["location"])):
+    with suppress(ChangedObjectError):
+        with open_version(row) as stream:
+            content = stream.read()
         yield {**row, "content": content}
-
-
-def _store(location: str, last_modified: datetime, content: bytes) -> None:
-    if storage.exists(location):
-        return
-    storage.write_bytes(location, content)
-    filesystem, path = storage.resolve(location)
-    if isinstance(filesystem, fs.LocalFileSystem):
-        nanoseconds = (last_modified - _EPOCH) // timedelta(microseconds=1) * 1000
-        os.utime(path, ns=(nanoseconds, nanoseconds))

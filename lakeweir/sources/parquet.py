@@ -2,9 +2,9 @@
 
 Spark's own source skips names that start with an underscore, fails on nanosecond times and on columns whose
 width differs between files, and cannot say which files are damaged. So tasks open these files with Arrow.
+As in Spark's source, the row groups of a large file are shared out between several tasks.
 """
 
-from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -15,16 +15,18 @@ from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
 
 from lakeweir import storage, tasks
 from lakeweir.functions.keys import has_extension
-from lakeweir.schemas import combined
+from lakeweir.operators.keyed import greatest_per_key
+from lakeweir.schemas import OBJECT_VERSION, combined, schema_of
 
+# The reasons for which a file is unreadable.
 EMPTY_FILE, NOT_PARQUET, DAMAGED_PARQUET = "empty_file", "not_parquet", "damaged_parquet"
 
-# A file up to this size is held in memory while it is read; a larger one is streamed.
-_BUFFER_BYTES = 128 * 1024 * 1024
+SPLIT_BYTES = 128 * 1024 * 1024
+
 _DAMAGE = (pa.ArrowException, OSError, ValueError)
 _MAGIC = b"PAR1"
 
@@ -37,23 +39,27 @@ _STORED_TYPES = {
     "string_view": "string",
     "bool": "boolean",
 }
-_COLUMN = StructType().add("name", StringType()).add("stored_type", StringType()).add("read_as", StringType())
-_FINDINGS = StructType().add("reason", StringType()).add("row_count", LongType()).add("columns", ArrayType(_COLUMN))
+_COLUMN = schema_of(name=StringType(), stored_type=StringType(), read_as=StringType())
+_FINDINGS = schema_of(reason=StringType(), row_count=LongType(), columns=ArrayType(_COLUMN))
+_VALUE_COUNTS = schema_of(object_key=StringType(), index=IntegerType(), row_count=LongType(), non_null=LongType())
 
 
 def parquet_objects(objects: DataFrame) -> DataFrame:
     return objects.where(has_extension(F.col("object_key"), "parquet"))
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Decode every file, and add its ``row_count`` and ``columns`` or the ``reason`` why it is unreadable.
 
-    The result has no ``content``, and no row for a file that is gone since it was listed.
+    The result has one row per version, no ``content``, and no row for a file that is gone since it was listed.
     """
-    return tasks.flat_map(tasks.spread(files), _inspect, combined(files.drop("content").schema, _FINDINGS))
+    findings = tasks.flat_map(_splits(files, split_bytes), _inspect, combined(files.drop("content").schema, _FINDINGS))
+    return greatest_per_key(findings, OBJECT_VERSION, ["reason"]) if "location" in files.columns else findings
 
 
-def merged_schema(inspected: DataFrame, declared: Iterable[StructField] = (), reserved: Sequence[str] = ()) -> StructType:
+def merged_schema(
+    inspected: DataFrame, declared: Iterable[StructField] = (), reserved: Sequence[str] = ()
+) -> StructType:
     """The declared columns, followed by every other column that any of the inspected files has.
 
     Integers read as ``bigint``, mixed numbers as ``double`` and any other mix as ``string``. Names that differ
@@ -63,11 +69,15 @@ def merged_schema(inspected: DataFrame, declared: Iterable[StructField] = (), re
     others = (
         inspected.select(F.posexplode("columns").alias("position", "column"))
         .groupBy("column.name")
-        .agg(F.collect_set("column.read_as").alias("types"), F.count("*").alias("files"), F.avg("position").alias("at"))
+        .agg(
+            F.collect_set("column.read_as").alias("types"),
+            F.count("*").alias("files"),
+            F.avg("position").alias("position"),
+        )
         .where(~F.col("name").isin(schema.names))
     )
     taken = {name.lower() for name in (*reserved, *schema.names)}
-    for column in sorted(others.collect(), key=lambda column: (-column["files"], column["at"], column["name"])):
+    for column in sorted(others.collect(), key=lambda column: (-column["files"], column["position"], column["name"])):
         name = column["name"]
         while name.lower() in taken:
             name += "_"
@@ -77,73 +87,94 @@ def merged_schema(inspected: DataFrame, declared: Iterable[StructField] = (), re
     return schema
 
 
-def read_files(files: DataFrame, schema: StructType, carried: Sequence[str] = ("object_key",)) -> DataFrame:
-    """The rows of the readable files: the carried columns of their file, ``row_no`` from 1, and ``data``.
+def read_files(
+    files: DataFrame, schema: StructType, carried: Sequence[str] = ("object_key",), split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The rows of files that were found readable: the carried columns of their file, ``row_no`` and ``data``.
 
     ``data`` is a struct of the schema's columns, matched by name, so that no name can clash with the others.
+    Columns outside the schema are not decoded.
     """
-    result = combined(files.select(*carried).schema, StructType().add("row_no", LongType()).add("data", schema))
+    result = combined(files.select(*carried).schema, schema_of(row_no=LongType(), data=schema))
     arrow_schema = to_arrow_schema(result)
-    stored_names = [field.metadata.get("stored_as", field.name) for field in schema]
-
-    def rows_of(file: dict) -> Iterator[pa.RecordBatch]:
-        first_row, data_type = 1, arrow_schema.field("data").type
-        for batch in _all_batches_or_none(file):
-            columns = [_conform(batch, name, field.type) for name, field in zip(stored_names, data_type)]
-            origin = [pa.repeat(pa.scalar(file[name], arrow_schema.field(name).type), len(batch)) for name in carried]
+    data_type = arrow_schema.field("data").type
+    types = {field.metadata.get("stored_as", field.name): wanted.type for field, wanted in zip(schema, data_type)}
+
+    def rows_of(split: dict) -> Iterator[pa.RecordBatch]:
+        parquet = pq.ParquetFile(_open(split))
+        groups = _row_groups(parquet, split)
+        first_row = 1 + sum(parquet.metadata.row_group(earlier).num_rows for earlier in range(groups.start))
+        origin = [pa.scalar(split[name], arrow_schema.field(name).type) for name in carried]
+        for batch in _batches(parquet, groups, list(types)):
+            data = pa.StructArray.from_arrays([_conform(batch, *column) for column in types.items()], type=data_type)
             numbers = pa.array(np.arange(first_row, first_row + len(batch)))
-            data = pa.StructArray.from_arrays(columns, type=data_type)
-            yield pa.record_batch([*origin, numbers, data], schema=arrow_schema)
+            yield pa.record_batch([*[pa.repeat(value, len(batch)) for value in origin], numbers, data], arrow_schema)
             first_row += len(batch)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return tasks.in_large_batches(rows for batch in batches for file in batch.to_pylist() for rows in rows_of(file))
+        return tasks.in_large_batches(rows for split in tasks.rows_of(batches) for rows in rows_of(split))
+
+    needed = {*OBJECT_VERSION, *carried, "size_bytes", "location", "content"}
+    return _splits(files.select([name for name in files.columns if name in needed]), split_bytes).mapInArrow(read, result)
+
+
+def value_counts(files: DataFrame) -> DataFrame:
+    """The rows and non-null values per column ``index`` of flat files with statistics. Only footers are read."""
+    return tasks.flat_map(tasks.spread(files.select("object_key", "location")), _count_values, _VALUE_COUNTS)
+
+
+def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    """One row for each ``split_no`` of each version. A file that comes with its content is a single split."""
+    count = F.lit(1)
+    if "location" in files.columns:
+        count = F.greatest(count, F.when(F.col("location").isNotNull(), F.ceil(F.col("size_bytes") / split_bytes)))
+    numbered = files.select("*", count.alias("split_count"), F.explode(F.sequence(F.lit(0), count - 1)).alias("split_no"))
+    return tasks.spread_distinct(numbered, [*OBJECT_VERSION, "split_no"])
+
+
+def _open(split: dict) -> pa.NativeFile:
+    """A small file is fetched before it is decoded, so a failing store fails the task instead of condemning it."""
+    if split.get("content") is not None:
+        return pa.BufferReader(split["content"])
+    source = storage.open_file(split["location"])
+    return pa.BufferReader(source.read_buffer()) if split["split_count"] == 1 else source
+
 
-    needed = [name for name in files.columns if name in (*carried, "location", "content")]
-    return tasks.spread(files.select(*needed)).mapInArrow(read, result)
+def _row_groups(parquet: pq.ParquetFile, split: dict) -> range:
+    start, stop = (parquet.num_row_groups * (split["split_no"] + edge) // split["split_count"] for edge in (0, 1))
+    return range(start, stop)
 
 
-def _inspect(file: dict) -> Iterator[dict]:
+def _batches(parquet: pq.ParquetFile, groups: range, names: list[str] | None = None) -> Iterable[pa.RecordBatch]:
+    return parquet.iter_batches(tasks.BATCH_ROWS, groups, names, use_threads=False) if groups else ()
+
+
+def _inspect(split: dict) -> Iterator[dict]:
     try:
-        source = _open(file)
+        source = _open(split)
     except FileNotFoundError:
         return
-    file.pop("content", None)
+    split.pop("content", None)
     try:
         parquet = pq.ParquetFile(source)
-        row_count = sum(len(batch) for batch in _checked_batches(parquet))
+        for batch in _batches(parquet, _row_groups(parquet, split)):
+            batch.validate()
+    except MemoryError:
+        raise
     except _DAMAGE:
         is_parquet = source.read_at(len(_MAGIC), 0) == _MAGIC
-        yield {**file, "reason": DAMAGED_PARQUET if is_parquet else NOT_PARQUET if source.size() else EMPTY_FILE}
+        yield {**split, "reason": DAMAGED_PARQUET if is_parquet else NOT_PARQUET if source.size() else EMPTY_FILE}
     else:
-        yield {**file, "row_count": row_count, "columns": [_describe(field) for field in parquet.schema_arrow]}
-
-
-def _open(file: dict) -> pa.NativeFile:
-    """Fetching comes before decoding, so that a failing store fails the task instead of condemning the file."""
-    if file.get("content") is not None:
-        return pa.BufferReader(file["content"])
-    source = storage.open_file(file["location"])
-    return pa.BufferReader(source.read_buffer()) if source.size() <= _BUFFER_BYTES else source
-
+        yield {**split, "row_count": parquet.metadata.num_rows, "columns": list(map(_describe, parquet.schema_arrow))}
 
-def _checked_batches(parquet: pq.ParquetFile) -> Iterator[pa.RecordBatch]:
-    for batch in parquet.iter_batches(tasks.BATCH_ROWS, use_threads=False):
-        batch.validate()
-        yield batch
 
-
-def _all_batches_or_none(file: dict) -> Iterable[pa.RecordBatch]:
-    source = _open(file)
-    try:
-        parquet = pq.ParquetFile(source)
-        groups = map(parquet.metadata.row_group, range(parquet.num_row_groups))
-        if sum(group.total_byte_size + 8 * group.num_rows * group.num_columns for group in groups) <= _BUFFER_BYTES:
-            return list(_checked_batches(parquet))
-        deque(_checked_batches(parquet), maxlen=0)
-    except _DAMAGE:
-        return ()
-    return _checked_batches(parquet)
+def _count_values(file: dict) -> Iterator[dict]:
+    with storage.open_file(file["location"]) as source:
+        footer = pq.read_metadata(source)
+    groups = [group for group in map(footer.row_group, range(footer.num_row_groups)) if group.num_rows]
+    for index in range(footer.num_columns):
+        nulls = sum(group.column(index).statistics.null_count for group in groups)
+        yield {**file, "index": index, "row_count": footer.num_rows, "non_null": footer.num_rows - nulls}
 
 
 def _conform(batch: pa.RecordBatch, name: str, wanted: pa.DataType) -> pa.Array:
@@ -151,9 +182,11 @@ def _conform(batch: pa.RecordBatch, name: str, wanted: pa.DataType) -> pa.Array:
     if not indexes:
         return pa.nulls(len(batch), wanted)
     values = batch.column(indexes[0])
+    if values.type == wanted:
+        return values
     if pa.types.is_timestamp(values.type) and values.type.unit == "ns":
         values = pc.floor_temporal(values.cast(pa.timestamp("ns")), unit="microsecond")
-    return values if values.type == wanted else values.cast(wanted, safe=not pa.types.is_floating(wanted))
+    return values.cast(wanted, safe=not pa.types.is_floating(wanted))
 
 
 def _describe(field: pa.Field) -> tuple[str, str, str | None]:

@@ -1,34 +1,60 @@
-"""Uploads of any format: decoding them into blocks, and reading rows and cells out of blocks."""
+"""Uploads of any format: decoding them into blocks, and reading rows and cells out of blocks.
+
+Spark has no source for workbooks or for CSV files of unknown dialect, so a task unpacks each file into the texts
+of its cells. Naming columns, inferring types and converting values are Spark expressions shared by all formats.
+"""
+
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeweir import tasks
 from lakeweir.functions import cells, keys
 from lakeweir.functions.cells import Cell
-from lakeweir.functions.headers import column_names
+from lakeweir.functions.headers import column_names, lowered
 from lakeweir.schemas import OBJECT_VERSION
-from lakeweir.sources.blocks import BLOCK, LEGACY_XLS, UNSUPPORTED_FORMAT
-from lakeweir.sources.csv import decode_csv
-from lakeweir.sources.xlsx import decode_xlsx
+from lakeweir.sources.blocks import (
+    BLOCK,
+    BLOCK_BYTES,
+    LEGACY_XLS,
+    UNSUPPORTED_FORMAT,
+    Row,
+    UnreadableUploadError,
+    cut_into_blocks,
+    weigh,
+)
+from lakeweir.sources.csv import read_csv
+from lakeweir.sources.objects import ChangedObjectError, open_version
+from lakeweir.sources.xlsx import read_xlsx
+
+Readers = Mapping[str, Callable[[BinaryIO], Iterator[Row]]]
+
+# The reader of each format. An upload of any other format is rejected.
+READERS: Readers = {"csv": read_csv, "xlsx": read_xlsx}
+
+# A rejected file beyond this size is not fetched for the quarantine; it stays where it was dropped.
+_MAX_KEPT_BYTES = 256 * 1024 * 1024
 
 
 def of_format(objects: DataFrame, extension: str) -> DataFrame:
     return objects.where(keys.has_extension(F.col("object_key"), extension))
 
 
-def decode_uploads(objects: DataFrame) -> DataFrame:
+def decode_uploads(objects: DataFrame, readers: Readers = READERS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The blocks of every distinct version that is no folder marker. A bad file gets a reason and stops nothing."""
-    return (
-        decode_csv(of_format(objects, "csv"))
-        .union(decode_xlsx(of_format(objects, "xlsx")))
-        .union(_rejected_by_name(objects))
-    )
+    key = F.col("object_key")
+    versions = tasks.spread_distinct(objects.where(~keys.is_folder_marker(key)), OBJECT_VERSION)
+    classified = versions.withColumn("format", keys.upload_format(key))
+    return tasks.flat_map(classified, lambda upload: _decode(upload, readers, block_bytes), BLOCK, weigh)
 
 
-def rejections(blocks: DataFrame) -> DataFrame:
-    """The versions that could not be read, with the reason."""
-    return blocks.where(F.col("reason").isNotNull()).select(*OBJECT_VERSION, "byte_count", "reason")
+def rejections(decoded: DataFrame) -> DataFrame:
+    """The versions that could not be read, with the reason and their bytes."""
+    return decoded.where(F.col("reason").isNotNull()).select(*OBJECT_VERSION, "byte_count", "reason", "content")
 
 
 def headers(blocks: DataFrame) -> DataFrame:
@@ -43,12 +69,12 @@ def headers(blocks: DataFrame) -> DataFrame:
 
 def fields(blocks: DataFrame) -> DataFrame:
     """One row per data row and column: its ``value`` as text, null if missing, and its ``stored_kind``."""
-    cell = Cell.at(F.col("row"), F.col("index"))
+    cell = Cell(F.col("cell.texts"), F.col("cell.kinds"))
     return (
-        _one_row_each(blocks.withColumn("width", F.size("header")))
-        .where(F.col("offset").isNotNull())
-        .withColumn("index", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
-        .select(*OBJECT_VERSION, "row_no", _col_no(), cell.text.alias("value"), cell.stored_kind.alias("stored_kind"))
+        blocks.select(*OBJECT_VERSION, "first_row", F.posexplode("columns").alias("index", "column"))
+        .select(*OBJECT_VERSION, "first_row", "index", "column.*")
+        .select("*", F.posexplode(F.arrays_zip("texts", "kinds")).alias("offset", "cell"))
+        .select(*OBJECT_VERSION, _row_no(), _col_no(), cell.text.alias("value"), cell.stored_kind.alias("stored_kind"))
     )
 
 
@@ -73,39 +99,58 @@ def typed_cells(blocks: DataFrame) -> DataFrame:
 def read_declared(blocks: DataFrame, schema: StructType, required: str | None = None) -> DataFrame:
     """The data rows in a declared schema, matching columns by name and ignoring case.
 
-    A column that a file lacks, or a value of the wrong kind, is null; further columns are dropped. A version
-    that is unreadable, empty or without the ``required`` column gives one row with a null ``row_no``, so that
-    one pass also tells what became of every version.
+    The values stand in the struct ``data``. A column that a file lacks, or a value of the wrong kind, is null;
+    further columns are dropped. A version that is unreadable, empty or without the ``required`` column gives
+    a row with a null ``row_no``, so that one pass also tells what became of every version.
     """
-    names = F.transform(column_names(F.col("header")), lambda name: F.lower(name))
-    indexes = [(F.array_position("names", name.lower()).cast("int") - 1).alias(name) for name in schema.names]
-    located = blocks.withColumn("names", names).withColumn("indexes", F.struct(*indexes))
-    if required is not None:
-        located = located.withColumn("rows", F.when(F.array_contains("names", required.lower()), F.col("rows")))
-    values = [
-        Cell.at(F.col("row"), F.col("indexes")[field.name]).to(field.dataType).alias(field.name) for field in schema
-    ]
-    return _one_row_each(located).select(*OBJECT_VERSION, "byte_count", "reason", "row_no", *values)
+    arrays, values = [F.array_repeat(F.lit(True), F.col("row_count").cast("int"))], []
+    for index, field in enumerate(schema):
+        column = F.get("columns", F.array_position("names", field.name.lower()).cast("int") - 1)
+        arrays += [F.coalesce(column[part], F.array()).alias(f"{part}_{index}") for part in ("texts", "kinds")]
+        cell = Cell(F.col(f"row.texts_{index}"), F.col(f"row.kinds_{index}"))
+        values.append(cell.to(field.dataType).alias(field.name))
+    is_wanted = F.lit(True) if required is None else F.array_contains("names", required.lower())
+    return (
+        blocks.withColumn("names", lowered(column_names(F.col("header"))))
+        .select("*", F.posexplode_outer(F.when(is_wanted, F.arrays_zip(*arrays))).alias("offset", "row"))
+        .select(*OBJECT_VERSION, "byte_count", "reason", "content", _row_no(), F.struct(*values).alias("data"))
+    )
 
 
-def _one_row_each(blocks: DataFrame) -> DataFrame:
-    # Before an inner explode the optimizer tests ``size(rows) > 0``, which would decode every block twice.
-    rows = blocks.select("*", F.posexplode_outer("rows").alias("offset", "row")).drop("rows")
-    return rows.withColumn("row_no", F.col("first_row") + F.col("offset"))
+def data_rows(declared: DataFrame, *others: Column) -> DataFrame:
+    """The data rows of ``read_declared``: their version and number, any other columns, and the declared ones."""
+    return declared.where(F.col("row_no").isNotNull()).select(*OBJECT_VERSION, "row_no", *others, "data.*")
 
 
-def _col_no() -> Column:
-    return (F.col("index") + 1).cast("bigint").alias("col_no")
+def _decode(upload: dict, readers: Readers, block_bytes: int) -> Iterator[dict]:
+    """The blocks of one version; none if its file changed since it was listed, which leaves it to the next poll."""
+    content = upload.get("content")
+    byte_count = upload["size_bytes"] if content is None else len(content)
 
+    def read_rows() -> Iterator[Row]:
+        if upload["format"] not in readers:
+            raise UnreadableUploadError(LEGACY_XLS if upload["format"] == "xls" else UNSUPPORTED_FORMAT)
+        with open_version(upload) as stream:
+            yield from readers[upload["format"]](stream)
 
-def _rejected_by_name(objects: DataFrame) -> DataFrame:
-    key = F.col("object_key")
-    upload_format = keys.upload_format(key)
-    reason = F.when(upload_format.isNull(), UNSUPPORTED_FORMAT).when(upload_format == "xls", LEGACY_XLS)
-    byte_count = F.length("content") if "content" in objects.columns else F.col("size_bytes")
-    block = {"byte_count": byte_count, "reason": reason, "header": F.lit(None), "first_row": F.lit(1), "rows": F.array()}
-    return (
-        objects.where(reason.isNotNull() & ~keys.is_folder_marker(key))
-        .select(*OBJECT_VERSION, *[value.cast(BLOCK[name].dataType).alias(name) for name, value in block.items()])
-        .distinct()
-    )
+    def rejected(reason: str) -> dict:
+        with open_version(upload) as stream:
+            kept = stream.read() if byte_count <= _MAX_KEPT_BYTES else content
+        return {"reason": reason, "content": kept, "first_row": 1, "row_count": 0}
+
+    blocks = []
+    with suppress(ChangedObjectError):
+        try:
+            blocks = cut_into_blocks(read_rows, block_bytes)
+        except UnreadableUploadError as error:
+            blocks = [rejected(str(error))]
+    version = {name: upload[name] for name in OBJECT_VERSION}
+    return ({**version, "byte_count": byte_count, **block} for block in blocks)
+
+
+def _row_no() -> Column:
+    return (F.col("first_row") + F.col("offset")).alias("row_no")
+
+
+def _col_no() -> Column:
+    return (F.col("index") + 1).cast("bigint").alias("col_no")

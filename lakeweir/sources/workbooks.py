@@ -1,22 +1,13 @@
-"""Workbook uploads: what ``.xlsx`` and ``.xls`` have in common.
-
-Spark has no workbook source, so a task unpacks each file into the texts of its cells. Naming, typing and
-everything after that are Spark expressions shared with CSV.
-"""
+"""What the workbook formats have in common: sparse rows, number formats and the two date systems."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
-
-from lakeweir import tasks
-from lakeweir.functions.cells import DATE, DECIMAL, INTEGER, MISSING_MARKS, TEXT
-from lakeweir.schemas import OBJECT_VERSION
-from lakeweir.sources import blocks
-from lakeweir.sources.objects import with_content
+from lakeweir.functions.cells import DATE, DECIMAL, INTEGER
+from lakeweir.sources.blocks import Row
 
-# A cell is its text and its kind; a row maps column indexes to the cells that store a value.
+# A cell is its text and its kind; a stored row maps column indexes to the cells that store a value.
 StoredCell = tuple[str, int]
 StoredRow = dict[int, StoredCell]
 ERROR = 0
@@ -27,38 +18,19 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _DATE_LETTERS = re.compile("[dmyhs]", re.IGNORECASE)
 
 _ABSENT: StoredCell = ("", ERROR)
-_MISSING = frozenset(MISSING_MARKS)
-_BYTES_PER_CELL = 100
-
-
-class UnreadableWorkbookError(Exception):
-    """Carries the reason for which a workbook is rejected."""
-
-
-def decode_workbooks(
-    files: DataFrame, read_sheet: Callable[[bytes], Iterable[StoredRow]], block_rows: int = blocks.BLOCK_ROWS
-) -> DataFrame:
-    """The blocks of each distinct version. A workbook cannot be split, but its format limits a sheet's size."""
 
-    def decode(file: dict) -> Iterator[dict]:
-        content = file.pop("content")
-        version = {**file, "byte_count": len(content), "first_row": 1, "rows": []}
-        try:
-            header, rows = _header_and_rows(read_sheet(content))
-        except UnreadableWorkbookError as error:
-            yield {**version, "reason": str(error), "header": None}
-            return
-        for start in range(0, max(len(rows), 1), block_rows):
-            yield {**version, "header": header, "first_row": start + 1, "rows": rows[start : start + block_rows]}
 
-    def weigh(block: dict) -> int:
-        return len(block["rows"]) * len(block["header"] or ()) * _BYTES_PER_CELL
-
-    versions = with_content(tasks.spread(files.dropDuplicates(OBJECT_VERSION)))
-    return tasks.flat_map(versions.select(*OBJECT_VERSION, "content"), decode, blocks.BLOCK, weigh)
+def dense_rows(sheet: Iterable[StoredRow]) -> Iterator[Row]:
+    """The rows that store a value, from column A on. Below the header, an error cell counts as empty."""
+    for number, stored in enumerate(filter(None, sheet)):
+        texts, kinds = zip(*[stored.get(index, _ABSENT) for index in range(max(stored) + 1)])
+        if number and ERROR in kinds:
+            texts = ["" if kind == ERROR else text for text, kind in zip(texts, kinds)]
+        yield texts, kinds
 
 
 def is_date_format(format_id: int, custom_code: str | None) -> bool:
+    """Whether a number format shows a date or a time. Quoted, bracketed and escaped parts do not count."""
     if custom_code is None:
         return format_id in _DATE_FORMAT_IDS
     return _DATE_LETTERS.search(_FORMAT_LITERALS.sub("", custom_code)) is not None
@@ -71,30 +43,10 @@ def number_cell(number: float) -> StoredCell:
 
 
 def date_cell(days: float, from_1904: bool) -> StoredCell:
+    """The time, to the nearest millisecond, that lies a number of days into the workbook's date system."""
     # The 1900 system counts a 29 February 1900 that never was, as day 60.
     day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if 1 <= days < 60 else 30)
     try:
         return str(day_zero + timedelta(milliseconds=round(days * 86_400_000))), DATE
     except (OverflowError, ValueError):
         return "#VALUE!", ERROR
-
-
-def iso_date_cell(text: str) -> StoredCell:
-    try:
-        return str(datetime.fromisoformat(text).replace(tzinfo=None)), DATE
-    except ValueError:
-        return text, TEXT
-
-
-def _header_and_rows(sheet: Iterable[StoredRow]) -> tuple[list[str], list[tuple]]:
-    stored_rows = filter(None, sheet)
-    header = next(stored_rows, None)
-    if header is None:
-        raise UnreadableWorkbookError(blocks.NO_HEADER)
-    rows, width = [], max(header) + 1
-    for stored in stored_rows:
-        cells = [stored.get(index, _ABSENT) for index in range(max(stored) + 1)]
-        texts = [None if kind == ERROR or text in _MISSING else text for text, kind in cells]
-        rows.append((texts, [kind for _, kind in cells]))
-        width = max(width, len(cells))
-    return [header.get(index, _ABSENT)[0] for index in range(width)], rows

@@ -6,40 +6,29 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from datetime import datetime
+from string import ascii_uppercase, digits
+from typing import BinaryIO
 from xml.etree import ElementTree
 
-from pyspark.sql import DataFrame
-
-from lakeweir.functions.cells import BOOLEAN, TEXT
-from lakeweir.sources import blocks
-from lakeweir.sources.workbooks import (
-    ERROR,
-    StoredCell,
-    StoredRow,
-    UnreadableWorkbookError,
-    date_cell,
-    decode_workbooks,
-    is_date_format,
-    iso_date_cell,
-    number_cell,
-)
+from lakeweir.functions.cells import BOOLEAN, DATE, TEXT
+from lakeweir.sources.blocks import BAD_WORKBOOK, MISSING_SHEET, Row, UnreadableUploadError
+from lakeweir.sources.workbooks import ERROR, StoredCell, StoredRow, date_cell, dense_rows, is_date_format, number_cell
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
+_LETTER_VALUES = {letter: value for value, letter in enumerate(ascii_uppercase, 1)}
 _MAX_COLUMNS = 16_384
 _SMALL_PART_BYTES = 256 * 1024
 
 
-def decode_xlsx(files: DataFrame, sheet: str | None = None, block_rows: int = blocks.BLOCK_ROWS) -> DataFrame:
-    """The blocks of each version's sheet of that name, or of its first sheet."""
-    return decode_workbooks(files, lambda content: _read_sheet(content, sheet), block_rows)
-
-
-def _read_sheet(content: bytes, name: str | None) -> Iterator[StoredRow]:
+def read_xlsx(stream: BinaryIO, sheet: str | None = None) -> Iterator[Row]:
+    """The rows of the sheet of that name, or of the first sheet."""
+    content = stream.read()
     try:
-        yield from _Workbook(content).rows(name)
+        yield from dense_rows(_Workbook(content).rows(sheet))
     except _DAMAGE as error:
-        raise UnreadableWorkbookError(blocks.BAD_WORKBOOK) from error
+        raise UnreadableUploadError(BAD_WORKBOOK) from error
 
 
 class _Workbook:
@@ -59,7 +48,7 @@ class _Workbook:
     def rows(self, name: str | None) -> Iterator[StoredRow]:
         sheets = [sheet for sheet in self._sheets if name in (None, sheet.get("name"))]
         if self._sheets and not sheets:
-            raise UnreadableWorkbookError(blocks.MISSING_SHEET)
+            raise UnreadableUploadError(MISSING_SHEET)
         (link,) = (value for attribute, value in sheets[0].items() if attribute.endswith("}id"))
         for row in self._stream(self._parts[link], "row"):
             stored, index = {}, -1
@@ -85,7 +74,7 @@ class _Workbook:
             return self._shared_texts[int(value)], TEXT
         if stored_as == "b":
             return str(value in ("1", "true")), BOOLEAN
-        return iso_date_cell(value) if stored_as == "d" else (value, ERROR)
+        return _iso_date_cell(value) if stored_as == "d" else (value, ERROR)
 
     def _rich_text(self, element: ElementTree.Element) -> str:
         """All runs of a text, without the phonetic guides that East Asian workbooks add."""
@@ -124,13 +113,20 @@ class _Workbook:
 
 def _column_index(address: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in address.rstrip(digits):
+        number = number * 26 + _LETTER_VALUES[letter]
     if not 1 <= number <= _MAX_COLUMNS:
         raise ValueError(f"no such cell: {address}")
     return number - 1
 
 
+def _iso_date_cell(text: str) -> StoredCell:
+    try:
+        return str(datetime.fromisoformat(text).replace(tzinfo=None)), DATE
+    except ValueError:
+        return text, TEXT
+
+
 def _unescape(text: str) -> str:
     """Restore the control characters that XML cannot hold, written like ``_x000D_``."""
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text

@@ -3,11 +3,13 @@
 Nothing here deletes or overwrites a file.
 """
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,6 +17,7 @@ from pyarrow import fs
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _STORES_WITHOUT_FOLDERS = {"s3", "gcs"}
+_EPOCH = datetime(1970, 1, 1)
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -39,6 +42,11 @@ def info(location: str) -> fs.FileInfo:
     return filesystem.get_file_info(path)
 
 
+def modified_at(entry: fs.FileInfo) -> datetime | None:
+    """The UTC time, to the microsecond, at which a file was last written; none for anything but a file."""
+    return _EPOCH + timedelta(microseconds=entry.mtime_ns // 1000) if entry.is_file else None
+
+
 def exists(location: str) -> bool:
     return info(location).type != fs.FileType.NotFound
 
@@ -60,19 +68,25 @@ def read_bytes(location: str) -> bytes:
 
 
 @contextmanager
-def create_file(location: str) -> Iterator[pa.NativeFile]:
-    """Write a new file under a hidden name, and give it its own once it is complete."""
-    draft = f"{posixpath.dirname(location)}/.{uuid.uuid4().hex}.draft"
-    filesystem, path = resolve(draft)
-    _create_parent(filesystem, path)
-    with filesystem.open_output_stream(path, compression=None) as stream:
-        yield stream
-    move(draft, location)
+def create_file(location: str, modified: datetime | None = None) -> Iterator[pa.NativeFile]:
+    """Write a new file that appears only once it is complete. Only a mounted file system takes over ``modified``."""
+    with _draft_of(location) as (filesystem, path):
+        with filesystem.open_output_stream(path, compression=None) as stream:
+            yield stream
+        if modified is not None and isinstance(filesystem, fs.LocalFileSystem):
+            nanoseconds = (modified - _EPOCH) // timedelta(microseconds=1) * 1000
+            os.utime(path, ns=(nanoseconds, nanoseconds))
+
+
+def write_bytes(location: str, content: bytes, modified: datetime | None = None) -> None:
+    with create_file(location, modified) as stream:
+        stream.write(content)
 
 
-def write_bytes(location: str, content: bytes) -> None:
-    with create_file(location) as stream:
-        stream.write(content)
+def copy(source: str, target: str) -> None:
+    """Copy a file within one store, which an object store does without handing out the bytes."""
+    with _draft_of(target) as (filesystem, path):
+        filesystem.copy_file(resolve(source)[1], path)
 
 
 def move(source: str, target: str) -> None:
@@ -92,6 +106,16 @@ def move(source: str, target: str) -> None:
     filesystem.move(source_path, target_path)
 
 
+@contextmanager
+def _draft_of(location: str) -> Iterator[tuple[fs.FileSystem, str]]:
+    """A hidden path beside a location. What the block writes there is then given the location's name."""
+    draft = f"{posixpath.dirname(location)}/.{uuid.uuid4().hex}.draft"
+    filesystem, path = resolve(draft)
+    _create_parent(filesystem, path)
+    yield filesystem, path
+    move(draft, location)
+
+
 def _is_unfinished_move(filesystem: fs.FileSystem, source: str, target: str) -> bool:
     """Object stores rename by copying, so a stop can leave the same bytes under both names."""
     if filesystem.type_name not in _STORES_WITHOUT_FOLDERS:

@@ -45,7 +45,7 @@ def watch_drop_folder(
     Spark's file source would not do: it never reads a path twice, and workbooks are overwritten all day.
     """
     ticks = ingestion.lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return _writer(ticks, checkpoint, every).foreachBatch(lambda *_: ingestion.run_folder(prefix)).start()
+    return _for_each_batch(ticks, lambda _: ingestion.run_folder(prefix), checkpoint, every)
 
 
 def request_runs(
@@ -85,7 +85,13 @@ def organize_files(
     objects: DataFrame, organizer: Organizer, checkpoint: str, every: str | None = POLL_INTERVAL
 ) -> StreamingQuery:
     """Fold each arriving Parquet file into its hour, however old, and rewrite only the hours that get files."""
-    return _for_each_batch(objects, organizer.absorb, checkpoint, every)
+
+    @scratch_scope()
+    def absorb(batch: DataFrame) -> None:
+        # The job reads the keys of a batch more often than its bytes, which only a written copy makes cheap.
+        organizer.absorb(materialize(batch))
+
+    return _for_each_batch(objects, absorb, checkpoint, every)
 
 
 def refresh_model(
@@ -103,12 +109,7 @@ def refresh_model(
 def _for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    def run(batch: DataFrame, _: int) -> None:
-        # Jobs read a batch several times and pick columns from it, which only a written copy makes cheap.
-        with scratch_scope():
-            handle(materialize(batch, stream.sparkSession))
-
-    return _writer(stream, checkpoint, every).foreachBatch(run).start()
+    return _writer(stream, checkpoint, every).foreachBatch(lambda batch, _: handle(batch)).start()
 
 
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:

@@ -1,6 +1,6 @@
 """Running per-file work, such as listing, fetching or moving, in Spark tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +18,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession))
 
 
+def spread_distinct(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal out one row per key. The shuffle that drops the copies is the one that spreads the rest."""
+    return rows.repartition(task_count(rows.sparkSession), *keys).dropDuplicates(list(keys))
+
+
 def flat_map(
     rows: DataFrame,
     work: Callable[[dict], Iterable[dict]],
@@ -29,7 +34,7 @@ def flat_map(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, weight = [], 0
-        for result in (result for row in _rows_of(batches) for result in work(row)):
+        for result in (result for row in rows_of(batches) for result in work(row)):
             results.append(result)
             weight += weigh(result)
             if len(results) >= BATCH_ROWS or weight >= BATCH_BYTES:
@@ -44,7 +49,7 @@ def for_each(rows: DataFrame, action: Callable[..., None]) -> None:
     """Call an action with each row's columns as keywords, now. Tasks are retried, so it must bear repeating."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows_of(batches):
+        for row in rows_of(batches):
             action(**row)
         return iter(())
 
@@ -64,5 +69,5 @@ def in_large_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.concat_batches(held)
 
 
-def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
