@@ -12,6 +12,7 @@ from lakeweir.functions import keys
 from lakeweir.lake import Lake
 from lakeweir.schemas import OBJECT_VERSION, combined, schema_of
 from lakeweir.scratch import materialize_and_measure, scratch_scope
+from lakeweir.sinks.catalog import Catalog, quote
 from lakeweir.sinks.silver import SilverTable
 from lakeweir.sources.uploads import READERS, Readers, data_rows, decode_uploads, read_declared, rejections
 
@@ -23,7 +24,8 @@ class Feed:
     """Which uploads go into a table, and with which columns.
 
     ``name_pattern`` takes the uploads whose table name it matches whole, and ``name_columns`` stores its
-    groups. ``required_column`` takes only the uploads that have that column.
+    groups. ``required_column`` takes only the uploads that have that column. ``view`` names a view that shows
+    the table as sheet rows, the form that the sales models and the merge jobs read.
     """
 
     table: str
@@ -31,6 +33,7 @@ class Feed:
     name_pattern: str | None = None
     name_columns: tuple[str, ...] = ()
     required_column: str | None = None
+    view: str | None = None
 
     def matches(self, key: Column) -> Column:
         return F.lit(True) if self.name_pattern is None else keys.table_name(key).rlike(self._whole_name())
@@ -41,12 +44,22 @@ class Feed:
             for group, name in enumerate(self.name_columns, 1)
         ]
 
+    def create_view(self, catalog: Catalog) -> None:
+        if self.view is not None:
+            origin = "object_key AS source_key, last_modified AS source_modified, row_no"
+            columns = ", ".join([origin, *map(quote, self.schema.names)])
+            catalog.create_view(self.view, f"SELECT {columns} FROM {catalog.full_name(self.table)}")
+
     def _whole_name(self) -> str:
         return rf"\A(?:{self.name_pattern})\z"
 
 
-TRANSACTION_FEED = Feed("transaction_files", schemas.TRANSACTION, required_column=schemas.TRANSACTION_ID)
-BATCH_FEED = Feed("batch_files", schemas.BATCH, name_pattern="lote_([0-9]+)", name_columns=("batch_no",))
+TRANSACTION_FEED = Feed(
+    "transaction_files", schemas.TRANSACTION, required_column=schemas.TRANSACTION_ID, view="transaction_rows"
+)
+BATCH_FEED = Feed(
+    "batch_files", schemas.BATCH, name_pattern="lote_([0-9]+)", name_columns=("batch_no",), view="batch_rows"
+)
 FEEDS = {feed.table: feed for feed in (TRANSACTION_FEED, BATCH_FEED)}
 
 
@@ -69,6 +82,7 @@ def load_feed(lake: Lake, feed: Feed, objects: DataFrame, readers: Readers = REA
     decoded, (rows, rejected) = materialize_and_measure(declared, F.struct(F.count("row_no"), F.count("reason")))
     logger.info("feed %s read %d new rows and rejected %d uploads", feed.table, rows, rejected)
     table.append_missing(data_rows(decoded, *feed.name_parts(key)), [*OBJECT_VERSION, "row_no"], are_distinct=True)
+    feed.create_view(lake.catalog)
     lake.quarantine(feed.table).append_missing(rejections(decoded), OBJECT_VERSION)
     ledger.append(decoded.select(*OBJECT_VERSION).distinct())
     return table

@@ -37,17 +37,18 @@ class UploadIngestion:
     A run stages its silver files and publishes them through a journal. It then defines tables, appends to them
     and enters its versions in the ledger, in steps that can all be repeated. So a run that stops before it
     publishes has had no effect, and one that stops later is finished by the next.
+
+    Without ``align``, columns are matched as in the lake's latest run, or by position in its first.
     """
 
     def __init__(
         self,
         lake: Lake,
-        align: Alignment = Alignment.POSITION,
+        align: Alignment | None = None,
         project: Project | None = None,
         readers: Readers = READERS,
     ):
         self.lake = lake
-        self.align = Alignment(align)
         self.project = project
         self.readers = readers
         self.silver_root = lake.path(keys.SILVER_PREFIX)
@@ -56,16 +57,12 @@ class UploadIngestion:
         self._copied_files = lake.state("ingestion/files")
         self._definitions = lake.keyed_table("ingestion/tables", ["table_name"], area="state")
         self._journal = MoveJournal(lake.spark, lake.path("state", "ingestion"), self._append_and_record)
+        earlier = self._definitions.commit().note
+        self.align = Alignment(align or earlier or Alignment.POSITION)
         self._evolves = self.align is Alignment.EVOLVE
-        if (earlier := self.last_alignment(lake)) and (earlier is Alignment.EVOLVE) != self._evolves:
+        if earlier and (earlier == Alignment.EVOLVE) != self._evolves:
             raise ValueError("the tables of a lake either all evolve or all keep their first columns")
 
-    @staticmethod
-    def last_alignment(lake: Lake) -> Alignment | None:
-        """How the latest run in a lake aligned columns; none before the first."""
-        note = lake.state("ingestion/tables").commit().note
-        return Alignment(note) if note else None
-
     @scratch_scope()
     def run_folder(self, prefix: str = keys.DROP_PREFIX) -> None:
         """Ingest what is new under a prefix of the lake, or the one file with that key."""

@@ -30,14 +30,15 @@ class Sensor:
         """The stored ``cursor`` and the time of the ``last_poll`` as ISO 8601 texts; empty before the first poll."""
         return json.loads(self.requests.commit().note or "{}")
 
-    def poll_folder(self) -> None:
-        """Take one listing of the drop folder, now, and request what is new in it."""
+    def poll_folder(self) -> DataFrame:
+        """Take one listing of the drop folder, now, request what is new in it, and return those requests."""
         spark, now = self.lake.spark, utc_literal(datetime.now(UTC))
         # The folder's own marker keeps a poll that sees no object on record.
         marker = one_row(spark).select(F.lit(f"{self.prefix.rstrip('/')}/").alias("object_key"))
         with scratch_scope():
             listing = list_folder(spark, self.lake.root, self.prefix).unionByName(marker, allowMissingColumns=True)
             self.poll(listing.withColumn("listed_at", now))
+        return self.requests.read().where(F.col("listed_at") == now)
 
     def poll(self, listings: DataFrame) -> None:
         """Work through the listings taken after the last stored poll, in time order."""

@@ -31,7 +31,7 @@ class Lake:
         self.spark = spark
         self.root = qualify(spark, root)
         self.zone = zone
-        self.catalog = Catalog(spark, database, self.path("warehouse", f"{database}.db"))
+        self.catalog = Catalog(spark, database, self.path("warehouse", "catalog"))
 
     @classmethod
     def fresh(cls, spark: SparkSession, zone: str = DEFAULT_ZONE) -> Self:

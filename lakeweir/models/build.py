@@ -49,10 +49,18 @@ def build_project(project: Project, lake: Lake, strict: bool = False, load: str
 def build_after_load(project: Project, lake: Lake, load: str) -> None:
     """Build the nodes whose sources have been loaded so far, unless the latest build already followed this load."""
     if lake.state(_REPORTS).commit().note != load:
-        build_project(project.fed_by(filter(lake.catalog.has_table, project.sources)), lake, load=load)
+        build_project(loaded_part(project, lake), lake, load=load)
 
 
-def build_nodes(project: Project, lake: Lake) -> dict[str, str]:
+def loaded_part(project: Project, lake: Lake) -> Project:
+    """The project without the nodes that wait for the first load of one of their sources."""
+    loaded = set(filter(lake.catalog.has_table, project.sources))
+    if waiting := sorted(set(project.sources) - loaded):
+        logger.warning("leaving out the nodes that read tables without a load: %s", ", ".join(waiting))
+    return project.fed_by(loaded)
+
+
+def build_nodes(project: Project, lake: Lake, update_snapshots: bool = True) -> dict[str, str]:
     """Create the views and update the snapshots. Returns, for every node, the SQL relation that reads it."""
     catalog = lake.catalog
     if unloaded := [name for name in project.sources if not catalog.has_table(name)]:
@@ -60,7 +68,9 @@ def build_nodes(project: Project, lake: Lake) -> dict[str, str]:
     relations = {name: catalog.full_name(name) for name in project.sources}
     for node in project.build_order():
         if isinstance(node, Snapshot):
-            query = update_snapshot(node, lake, lake.spark.sql(f"SELECT * FROM {relations[node.source]}")).as_sql()
+            if update_snapshots or not snapshot_table(node, lake).commit().number:
+                update_snapshot(node, lake, lake.spark.sql(f"SELECT * FROM {relations[node.source]}"))
+            query = snapshot_table(node, lake).as_sql()
         else:
             query = resolve_refs(node.sql, relations.__getitem__)
         if isinstance(node, Model) and node.inline:
@@ -71,12 +81,15 @@ def build_nodes(project: Project, lake: Lake) -> dict[str, str]:
     return relations
 
 
+def snapshot_table(snapshot: Snapshot, lake: Lake) -> KeyedTable:
+    return lake.keyed_table(snapshot.name, [snapshot.tracking.key, "valid_from"])
+
+
 @scratch_scope()
 def update_snapshot(snapshot: Snapshot, lake: Lake, rows: DataFrame) -> KeyedTable:
     """Close the periods that the rows end and add those they open, in one commit. Rows seen before add nothing."""
-    key = snapshot.tracking.key
-    table = lake.keyed_table(snapshot.name, [key, "valid_from"])
-    stored = table.read_matching(rows, [key]) if table.commit().number else None
+    table = snapshot_table(snapshot, lake)
+    stored = table.read_matching(rows, [snapshot.tracking.key]) if table.commit().number else None
     table.replace(changed_periods(rows, snapshot.tracking, stored))
     return table
 

@@ -28,6 +28,12 @@ def objects_under(listing: DataFrame, prefix: str = keys.DROP_PREFIX) -> DataFra
     return listing.where(keys.is_object_under(F.col("object_key"), prefix))
 
 
+def newest_objects(objects: DataFrame) -> DataFrame:
+    """The rows of each key's newest version. Only keys and times are grouped, never the bytes."""
+    newest = objects.groupBy("object_key").agg(F.max("last_modified").alias("last_modified"))
+    return lookup(objects, newest, OBJECT_VERSION, "left_semi")
+
+
 def discover(listing: DataFrame, cursor: str | None = None) -> DataFrame:
     """The objects modified strictly after an ISO 8601 cursor, or all of them without one.
 

@@ -20,10 +20,17 @@ from lakeweir.sinks.objects import export_objects
 from lakeweir.sinks.partitioned import read_partitioned
 from lakeweir.sinks.silver import SilverTable
 from lakeweir.sources import parquet
-from lakeweir.sources.objects import with_content
+from lakeweir.sources.objects import list_folder, with_content
 from lakeweir.sources.tables import read_table
 
 
+def list_folder_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key and size of every file in a real landing folder, listed by tasks without opening any."""
+    lake = Lake.fresh(spark)
+    export_objects(read_table(spark, data_dir, "landing_objects"), lake.root)
+    return list_folder(spark, lake.root).select("object_key", "size_bytes")
+
+
 def parquet_read_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions in all loose Parquet files as one table, whatever columns and widths each writer used."""
     files = parquet.parquet_objects(read_table(spark, data_dir, "landing_objects"))

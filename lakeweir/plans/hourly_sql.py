@@ -1,7 +1,11 @@
-"""The result of the hourly query that needs no file decoded, in DuckDB SQL."""
+"""The results of the hourly queries that need no file decoded, in DuckDB SQL."""
 
 from lakeweir.plans.common_sql import local_time
 
+LANDING_FILES = """
+    SELECT object_key, octet_length(content) AS size_bytes FROM landing_objects WHERE NOT ends_with(object_key, '/')
+"""
+
 HOURS_FROM_MINUTES = f"""
     SELECT year(source_modified) AS "year", month(source_modified) AS "month", day(source_modified) AS "day",
            hour(source_modified) AS "hour",

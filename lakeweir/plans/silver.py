@@ -1,11 +1,12 @@
 """Queries that store sheet rows in silver folders and tables, and read them back."""
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.functions.times import DEFAULT_ZONE, MINUTE_PARTS
+from lakeweir.functions.times import DEFAULT_ZONE, MINUTE_PARTS, minute_parts
 from lakeweir.jobs.merge import CorrectedRows, replace_sources, upsert_newest
 from lakeweir.jobs.tables import VersionedSources, append_to_source_tables, table_growth
 from lakeweir.lake import Lake
@@ -14,6 +15,7 @@ from lakeweir.operators.components import source_groups
 from lakeweir.plans.loads import SECOND_LOAD_FROM, two_loads
 from lakeweir.schemas import SOURCE_VERSION, TRANSACTION, TRANSACTION_ID, TRANSACTION_VALUES
 from lakeweir.scratch import materialize
+from lakeweir.sinks.delta import LOAD_NO, DeltaTable
 from lakeweir.sinks.silver import SilverTable
 from lakeweir.sources.tables import read_table
 
@@ -61,6 +63,28 @@ def register_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_growth(lake, append_to_source_tables(lake, versions.delivered_once(_transactions(spark, data_dir))))
 
 
+def publish_open_table_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both kinds of sheet rows as Delta tables in two loads each, and count each load through the catalog."""
+    lake, counts = Lake.fresh(spark), []
+    for name in ("transaction_rows", "batch_rows"):
+        rows = read_table(spark, data_dir, name)
+        timed = delivered_once(rows).withColumns(minute_parts(F.col("source_modified"), lake.zone))
+        table = DeltaTable(lake, name, timed.schema)
+        for load_no, load in enumerate(two_loads(timed)):
+            table.append(load, load_no)
+        counts.append(table.read().groupBy(F.lit(name).alias("table_name"), LOAD_NO, *SOURCE_VERSION).count())
+    return (
+        reduce(DataFrame.union, counts)
+        .groupBy("table_name", LOAD_NO)
+        .agg(
+            F.count("*").alias("versions"),
+            F.sum("count").alias("row_count"),
+            F.min("source_modified").alias("first_upload"),
+            F.max("source_modified").alias("last_upload"),
+        )
+    )
+
+
 def table_as_of(spark: SparkSession, data_dir: str, time: datetime = SECOND_LOAD_FROM) -> DataFrame:
     """The transaction table as it stood at a time, read after later uploads have replaced its rows."""
     table = VersionedSources(Lake.fresh(spark), "transactions")

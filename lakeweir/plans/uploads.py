@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.lake import Lake
 from lakeweir.operators import alignment, profiling, usage
-from lakeweir.operators.discovery import objects_under
-from lakeweir.operators.keyed import lookup
+from lakeweir.operators.discovery import newest_objects, objects_under
 from lakeweir.schemas import OBJECT_VERSION, TRANSACTION
 from lakeweir.scratch import materialize
 from lakeweir.sources import uploads
@@ -38,12 +37,15 @@ def xlsx_read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.typed_cells(decode_uploads(of_format(_objects(spark, data_dir), "xlsx")))
 
 
+def xls_read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value on the first sheet of every readable legacy workbook."""
+    return uploads.legacy_cells(_objects(spark, data_dir))
+
+
 def xlsx_read_named_sheet(spark: SparkSession, data_dir: str, sheet: str = "registros") -> DataFrame:
     """The transactions on a named sheet of each workbook's newest version. Workbooks without it are reported."""
-    workbooks = of_format(_objects(spark, data_dir), "xlsx")
-    newest = workbooks.groupBy("object_key").agg(F.max("last_modified").alias("last_modified"))
-    current = lookup(workbooks, newest, OBJECT_VERSION, "left_semi")
-    blocks = decode_uploads(current, {"xlsx": partial(read_xlsx, sheet=sheet)})
+    workbooks = newest_objects(of_format(_objects(spark, data_dir), "xlsx"))
+    blocks = decode_uploads(workbooks, {"xlsx": partial(read_xlsx, sheet=sheet)})
     declared = materialize(uploads.read_declared(blocks, TRANSACTION))
     Lake.fresh(spark).quarantine("workbooks").append(uploads.rejections(declared))
     return uploads.data_rows(declared)

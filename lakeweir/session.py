@@ -1,6 +1,7 @@
 """Building a session, and the few things that jobs ask of one."""
 
 import os
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import lru_cache
@@ -19,6 +20,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_settings_lock = threading.Lock()
+_replaced_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to the jobs. The library works with any other session too."""
@@ -51,18 +55,27 @@ def qualify(spark: SparkSession, location: str) -> str:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then restore the caller's own."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
+    """Apply SQL settings for the length of a block. The last of the threads that hold one restores the caller's own."""
+    with _settings_lock:
+        for name, value in settings.items():
+            _replaced_values.setdefault((spark, name), []).append(spark.conf.get(name, None))
+            spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                _restore(spark, name)
+
+
+def _restore(spark: SparkSession, name: str) -> None:
+    *earlier, value = _replaced_values.pop((spark, name))
+    if earlier:
+        _replaced_values[spark, name] = earlier
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
 
 
 @lru_cache(maxsize=1)

@@ -1,6 +1,7 @@
 """One database of the session catalog, holding external Parquet tables and views."""
 
 import hashlib
+import logging
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ _DDL_SETTINGS = {
     "spark.sql.hive.gatherFastStats": "false",
 }
 
+logger = logging.getLogger(__name__)
+
 
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -103,13 +106,19 @@ class Catalog:
     def register(self, tables: Iterable[ExternalTable], redefine: bool = False) -> None:
         """Create the tables that are absent, and make their new files and partition folders visible.
 
-        With ``redefine``, a table that exists with other columns or at another location is defined anew.
+        With ``redefine``, a table that was registered here with other columns or at another location is defined
+        anew. A table or view of the same name that someone else made is never touched.
         """
         self._create_database()
         with session_settings(self.spark, _DDL_SETTINGS), ThreadPoolExecutor(_CONCURRENT_STATEMENTS) as pool:
             for some in batched(tables, 8 * _CONCURRENT_STATEMENTS):
                 list(pool.map(lambda table: self._register(table, redefine), some))
 
+    def add_partition(self, name: str, folder: str, location: str) -> None:
+        """Make the files at a location, all at once, the partition that a folder name like ``day=07`` stands for."""
+        partition = f"{_partition(folder)} LOCATION {literal(location)}"
+        self.spark.sql(f"ALTER TABLE {self.full_name(name)} ADD IF NOT EXISTS {partition}")
+
     def synchronize_partitions(self, name: str) -> None:
         """Make a table's partitions match its folders, forgetting those whose folders are gone."""
         with session_settings(self.spark, _DDL_SETTINGS):
@@ -122,13 +131,17 @@ class Catalog:
         name = self.full_name(table.name)
         if not self.has_table(table.name):
             self._create(name, table)
-        elif redefine and self._digest_of(name) != table.digest:
-            self.spark.sql(f"DROP TABLE {name}")
-            self._create(name, table)
-        else:
+            return
+        digest = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_DIGEST_PROPERTY)
+        if digest == table.digest:
             for folders in batched(table.new_folders if table.catalog_partitions else (), _PARTITIONS_PER_STATEMENT):
                 self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, folders))}")
             self.spark.catalog.refreshTable(name)
+        elif digest and redefine:
+            self.spark.sql(f"DROP TABLE {name}")
+            self._create(name, table)
+        else:
+            logger.warning("%s is another table or view, so it does not show the files in %s", name, table.location)
 
     def _create(self, name: str, table: ExternalTable) -> None:
         properties = f"TBLPROPERTIES ('{_DIGEST_PROPERTY}' = '{table.digest}')"
@@ -141,12 +154,6 @@ class Catalog:
         if table.catalog_partitions and storage.entries(table.location):
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
-    def _digest_of(self, name: str) -> str:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if _DIGEST_PROPERTY not in properties:
-            raise ValueError(f"{name} was made by someone else, and dropping it might delete its files")
-        return properties[_DIGEST_PROPERTY]
-
 
 def _partition(folder: str) -> str:
     parts = (part.partition("=") for part in folder.split("/"))

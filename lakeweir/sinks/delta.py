@@ -1,0 +1,94 @@
+"""Append-only tables that other engines read as Delta Lake tables, written without a Delta library.
+
+Spark writes the Parquet files. Committing them takes one entry in the table's ``_delta_log``, in the form that
+the published Delta transaction protocol gives it. A table has one writer at a time.
+"""
+
+import json
+import time
+import uuid
+from itertools import chain
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from lakeweir import storage
+from lakeweir.lake import Lake
+from lakeweir.schemas import combined, schema_of
+from lakeweir.sinks.catalog import ExternalTable, schema_ddl
+
+LOAD_NO = "load_no"
+
+_FEATURES = ["timestampNtz"]
+_PROTOCOL = {"minReaderVersion": 3, "minWriterVersion": 7, "readerFeatures": _FEATURES, "writerFeatures": _FEATURES}
+_ADD = "add struct<path: string, partitionValues: map<string, string>, size: bigint>"
+
+
+class DeltaTable:
+    """A table partitioned by ``load_no``, which is also the number of the commit that added the load.
+
+    Each load is added to the lake's catalog as one partition too, so an engine that knows only the catalog
+    sees every load whole as well.
+    """
+
+    def __init__(self, lake: Lake, name: str, schema: StructType):
+        self.lake = lake
+        self.name = name
+        self.schema = schema.toNullable()
+        self.root = lake.path("warehouse", "published", name)
+
+    def append(self, rows: DataFrame, load_no: int) -> None:
+        """Commit the rows as the load of that number, counted from 0. Repeating a load adds nothing."""
+        if load_no and not storage.exists(self._log_entry(load_no - 1)):
+            raise ValueError(f"load {load_no} of {self.name} cannot come before load {load_no - 1}")
+        if not storage.exists(self._log_entry(load_no)):
+            self._commit(rows, load_no)
+        with storage.open_text(self._log_entry(load_no)) as entry:
+            folder = json.loads(entry.readline())["commitInfo"]["userMetadata"]
+        catalog = self.lake.catalog
+        catalog.register([ExternalTable(self.name, self.root, schema_ddl(self.schema), [LOAD_NO])])
+        catalog.add_partition(self.name, f"{LOAD_NO}={load_no}", f"{self.root}/{folder}")
+
+    def read(self) -> DataFrame:
+        return self.lake.catalog.table(self.name)
+
+    def files(self) -> DataFrame:
+        """The data files that the log names, each with its load and its size."""
+        added = self.lake.spark.read.schema(_ADD).json(f"{self.root}/_delta_log/*.json").dropna().select("add.*")
+        return added.select(F.col("partitionValues")[LOAD_NO].cast("bigint").alias(LOAD_NO), "path", "size")
+
+    def _commit(self, rows: DataFrame, load_no: int) -> None:
+        folder, now = f"load-{uuid.uuid4().hex}", time.time_ns() // 1_000_000
+        rows.to(self.schema).write.parquet(f"{self.root}/{folder}", compression="snappy")
+        written = self.lake.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
+        add = F.struct(
+            F.concat(F.lit(f"{folder}/"), "file_name").alias("path"),
+            F.create_map(F.lit(LOAD_NO), F.lit(str(load_no))).alias("partitionValues"),
+            F.col("file_size").alias("size"),
+            F.lit(now).alias("modificationTime"),
+            F.lit(True).alias("dataChange"),
+            F.to_json(F.struct(F.col("count").alias("numRecords"))).alias("stats"),
+        )
+        files = written.groupBy("_metadata.file_name", "_metadata.file_size").count()
+        adds = files.select(F.to_json(F.struct(add.alias("add"))))
+        opening = [{"commitInfo": {"timestamp": now, "operation": "WRITE", "userMetadata": folder}}]
+        if load_no == 0:
+            opening += [{"protocol": _PROTOCOL}, {"metaData": self._metadata(now)}]
+        with storage.create_file(self._log_entry(load_no)) as entry:
+            for line in chain(map(json.dumps, opening), (text for (text,) in adds.toLocalIterator())):
+                entry.write(f"{line}\n".encode())
+
+    def _metadata(self, now: int) -> dict:
+        return {
+            "id": str(uuid.uuid4()),
+            "name": self.name,
+            "format": {"provider": "parquet", "options": {}},
+            "schemaString": combined(self.schema, schema_of(**{LOAD_NO: LongType()})).json(),
+            "partitionColumns": [LOAD_NO],
+            "configuration": {},
+            "createdTime": now,
+        }
+
+    def _log_entry(self, load_no: int) -> str:
+        return f"{self.root}/_delta_log/{load_no:020d}.json"

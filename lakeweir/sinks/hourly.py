@@ -83,6 +83,13 @@ class HourlyDataset:
         """The rows of the ledger."""
         return self.ledger.read(if_absent=LEDGER)
 
+    def recent_runs(self) -> DataFrame:
+        """The files, hours and rows that met each fate in each run, newest run first."""
+        totals = self.history().groupBy("run", "fate").agg(
+            F.count("*").alias("files"), F.count_distinct("folder").alias("hours"), F.sum("row_count").alias("rows")
+        )
+        return totals.orderBy(F.desc("run"), "fate")
+
     def archive(self, run: Run, kind: str) -> str:
         return self.lake.path("archive", self.name, run.name, kind)
 

@@ -31,6 +31,9 @@ class SilverTable:
         self.upload_time = upload_time
         self.root = lake.path("silver", name)
 
+    def has_files(self) -> bool:
+        return any(entry.base_name.startswith("year=") for entry in storage.entries(self.root))
+
     def read(self, with_files: bool = False) -> DataFrame:
         """The rows in the table's folders, with their time parts."""
         return read_partitioned(self.lake.spark, self.root, self.schema, MINUTE_PARTS, with_files=with_files)
@@ -61,7 +64,7 @@ class SilverTable:
         if self.upload_time not in identity:
             raise ValueError(f"the identity of a row must include {self.upload_time}")
         distinct = rows if are_distinct else one_per_key(rows, identity)
-        if not storage.entries(self.root):
+        if not self.has_files():
             self.append(distinct)
             return
         folders = self._folders_of(rows)

@@ -1,0 +1,191 @@
+"""The cells of the first sheet of a legacy ``.xls`` workbook: BIFF8 records (MS-XLS) in a compound file (MS-CFB)."""
+
+import io
+import struct
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
+
+from lakeweir.functions.cells import BOOLEAN, TEXT
+from lakeweir.sources.blocks import BAD_WORKBOOK, Row, UnreadableUploadError
+from lakeweir.sources.workbooks import ERROR, StoredCell, StoredRow, date_cell, dense_rows, is_date_format, number_cell
+
+# The types of the records that describe a workbook, and of those that hold its cells.
+BOF, EOF, CONTINUE, FILE_PASS, DATE_1904, FORMAT, XF, SHEET, SST = 2057, 10, 60, 47, 34, 1054, 224, 133, 252
+NUMBER, RK, MUL_RK, LABEL, LABEL_SST, BOOL_ERR, FORMULA, STRING = 515, 638, 189, 516, 253, 517, 6, 519
+
+SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
+END_OF_CHAIN = 0xFFFFFFFE
+BIFF8 = 0x0600
+
+# The texts of error cells, by their stored code.
+_ERRORS = {0: "#NULL!", 7: "#DIV/0!", 15: "#VALUE!", 23: "#REF!", 29: "#NAME?", 36: "#NUM!", 42: "#N/A"}
+_MINI_SECTOR_BYTES = 64
+
+
+def read_xls(stream: BinaryIO) -> Iterator[Row]:
+    """The rows of the first worksheet. Encrypted workbooks and those from before 1997 are rejected."""
+    content = stream.read()
+    try:
+        yield from dense_rows(_Workbook(_workbook_stream(content)).rows())
+    except (struct.error, LookupError, ValueError) as error:
+        raise UnreadableUploadError(BAD_WORKBOOK) from error
+
+
+class _Record:
+    """The fields of a record and of the ``CONTINUE`` records after it, read from left to right."""
+
+    def __init__(self, kind: int, pieces: list[bytes]):
+        self.kind = kind
+        self._later = pieces[:0:-1]
+        self._piece = io.BytesIO(pieces[0])
+
+    def take(self, layout: str) -> tuple:
+        size = struct.calcsize(f"<{layout}")
+        data = self._piece.read(size)
+        while len(data) < size:
+            self._piece = io.BytesIO(self._later.pop())
+            data += self._piece.read(size - len(data))
+        return struct.unpack(f"<{layout}", data)
+
+    def rest(self) -> bytes:
+        return self._piece.read()
+
+    def text(self) -> str:
+        """A text of one or two bytes per character. Each piece that it runs into states the width anew."""
+        length, flags = self.take("HB")
+        formatting = (4 * self.take("H")[0] if flags & 8 else 0) + (self.take("I")[0] if flags & 4 else 0)
+        wide = b""
+        while True:
+            missing = 2 * length - len(wide)
+            if flags & 1:
+                wide += self._piece.read(missing)
+            else:
+                wide += self._piece.read(missing // 2).decode("latin-1").encode("utf-16-le")
+            if len(wide) == 2 * length:
+                self.take(f"{formatting}x")
+                return wide.decode("utf-16-le", "replace")
+            (flags,) = self.take("B")
+
+
+class _Workbook:
+    def __init__(self, stream: bytes):
+        self._stream, self._sheets, self._texts, self._from_1904 = stream, [], [], False
+        codes, formats = {}, []
+        for record in self._records(0):
+            if record.kind == FILE_PASS or (record.kind == BOF and record.take("H") != (BIFF8,)):
+                raise ValueError("the workbook is encrypted or too old")
+            if record.kind == DATE_1904:
+                self._from_1904 = record.take("H") == (1,)
+            elif record.kind == FORMAT:
+                (number,) = record.take("H")
+                codes[number] = record.text()
+            elif record.kind == XF:
+                formats += record.take("2xH")
+            elif record.kind == SHEET:
+                start, sheet_type = record.take("IxB")
+                self._sheets += [start] if sheet_type == 0 else []
+            elif record.kind == SST:
+                self._texts = [record.text() for _ in range(*record.take("4xI"))]
+        self._date_styles = {style for style, number in enumerate(formats) if is_date_format(number, codes.get(number))}
+
+    def rows(self) -> list[StoredRow]:
+        rows: dict[int, StoredRow] = {}
+        row = column = 0
+        for record in self._records(self._sheets[0]):
+            if record.kind in (NUMBER, RK, LABEL, LABEL_SST, BOOL_ERR, FORMULA):
+                row, column, style = record.take("HHH")
+                rows.setdefault(row, {})[column] = self._cell(record, style)
+            elif record.kind == STRING:
+                rows[row][column] = record.text(), TEXT
+            elif record.kind == MUL_RK:
+                row, first = record.take("HH")
+                for column, (style, packed) in enumerate(struct.iter_unpack("<Hi", record.rest()[:-2]), first):
+                    rows.setdefault(row, {})[column] = self._number(_unpack_number(packed), style)
+        return [rows[number] for number in sorted(rows)]
+
+    def _cell(self, record: _Record, style: int) -> StoredCell:
+        if record.kind == NUMBER:
+            return self._number(*record.take("d"), style)
+        if record.kind == RK:
+            return self._number(_unpack_number(*record.take("i")), style)
+        if record.kind == LABEL:
+            return record.text(), TEXT
+        if record.kind == LABEL_SST:
+            return self._texts[record.take("I")[0]], TEXT
+        if record.kind == BOOL_ERR:
+            return _flag_cell(*record.take("BB"))
+        (result,) = record.take("8s")
+        if not result.endswith(b"\xff\xff"):
+            return self._number(*struct.unpack("<d", result), style)
+        # A formula's text follows in a record of its own.
+        return _flag_cell(result[2], is_error=result[0] == 2) if result[0] in (1, 2) else ("", TEXT)
+
+    def _number(self, number: float, style: int) -> StoredCell:
+        return date_cell(number, self._from_1904) if style in self._date_styles else number_cell(number)
+
+    def _records(self, position: int) -> Iterator[_Record]:
+        """The records from a ``BOF`` to its ``EOF``, without those of the charts nested between them."""
+        depth = 0
+        while True:
+            (kind,), pieces = struct.unpack_from("<H", self._stream, position), []
+            depth += (kind == BOF) - (kind == EOF)
+            if depth <= 0:
+                return
+            while not pieces or struct.unpack_from("<H", self._stream, position) == (CONTINUE,):
+                (size,) = struct.unpack_from("<2xH", self._stream, position)
+                position += 4 + size
+                pieces.append(self._stream[position - size : position])
+            if depth == 1:
+                yield _Record(kind, pieces)
+
+
+def _flag_cell(value: int, is_error: bool) -> StoredCell:
+    return (_ERRORS.get(value, "#N/A"), ERROR) if is_error else (str(bool(value)), BOOLEAN)
+
+
+def _unpack_number(packed: int) -> float:
+    """Thirty bits are an integer or the top of a double, as the second bit says; the first asks for hundredths."""
+    number = float(packed >> 2) if packed & 2 else struct.unpack("<d", struct.pack("<4xi", packed & ~3))[0]
+    return number / 100 if packed & 1 else number
+
+
+def _workbook_stream(content: bytes) -> bytes:
+    """The stream named ``Workbook`` in a compound file, which chains its sectors as a FAT file system does."""
+    signature, shift, table_count, directory_start = struct.unpack_from("<8s22xH12xII", content)
+    mini_limit, mini_table_start, more, more_count, *table_sectors = struct.unpack_from("<56xII4xII109I", content)
+    if signature != SIGNATURE or shift not in (9, 12) or more_count > len(content) >> shift:
+        raise ValueError("not a compound file")
+    size = 1 << shift
+    sectors = content[size:]
+    for _ in range(more_count):
+        *listed, more = _numbers(_join(sectors, size, [more]))
+        table_sectors += listed
+    table = _numbers(_join(sectors, size, table_sectors[:table_count]))
+
+    def read(start: int) -> bytes:
+        return _join(sectors, size, _chain(table, start))
+
+    entries = list(struct.iter_unpack("<64sH50xII4x", read(directory_start)))
+    places = {name[: length - 2].decode("utf-16-le").lower(): place for name, length, *place in entries[::-1] if length}
+    start, byte_count = places["workbook"]
+    if byte_count >= mini_limit:
+        return read(start)[:byte_count]
+    mini_sectors, mini_table = read(entries[0][2]), _numbers(read(mini_table_start))
+    return _join(mini_sectors, _MINI_SECTOR_BYTES, _chain(mini_table, start))[:byte_count]
+
+
+def _chain(table: Sequence[int], start: int) -> list[int]:
+    chain = [start]
+    while chain[-1] != END_OF_CHAIN:
+        if len(chain) > len(table):
+            raise ValueError("a chain of sectors does not end")
+        chain.append(table[chain[-1]])
+    return chain[:-1]
+
+
+def _join(sectors: bytes, size: int, numbers: Sequence[int]) -> bytes:
+    return b"".join(sectors[number * size : (number + 1) * size] for number in numbers)
+
+
+def _numbers(data: bytes) -> tuple[int, ...]:
+    return struct.unpack(f"<{len(data) // 4}I", data)

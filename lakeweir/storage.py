@@ -3,6 +3,7 @@
 Nothing here deletes or overwrites a file.
 """
 
+import io
 import os
 import posixpath
 import re
@@ -62,6 +63,10 @@ def open_file(location: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
+def open_text(location: str) -> io.TextIOWrapper:
+    return io.TextIOWrapper(open_file(location), "utf-8")
+
+
 def read_bytes(location: str) -> bytes:
     with open_file(location) as file:
         return file.read()

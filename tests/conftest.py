@@ -4,17 +4,22 @@ from pathlib import Path
 import pytest
 
 from lakeweir.lake import Lake
-from lakeweir.session import build_session
+from lakeweir.session import build_session, session_settings
+from lakeweir.sinks import committed
 from tests.support import awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, so that any dependence on the session's zone shows."""
+    """A session in a zone with daylight saving time, so that any dependence on the session's zone shows.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "3g",
+            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -30,6 +35,15 @@ def lake(spark):
     return Lake.fresh(spark)
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small data take the paths of large data: no broadcasts, no merged partitions and no small tables."""
+    monkeypatch.setattr(committed, "SMALL_TABLE_ROWS", 0)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_root():
     return Path(os.environ["TEST_DATA_DIR"])
@@ -42,7 +56,8 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
-    """A folder of input tables: the smallest sample, or hand-built rows full of edge cases."""
+    """A folder of input tables: the smallest sample, or hand-built edge cases that are treated as large."""
     if request.param == "sample":
         return str(request.getfixturevalue("sample_root") / "sf0.001")
+    request.getfixturevalue("as_if_large")
     return request.getfixturevalue("awkward_dir")

@@ -1,6 +1,8 @@
 """Comparing results as bags of rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,6 +46,12 @@ def assert_matches_sql(frame, sql, data_dir):
     assert_rows(frame, rows)
 
 
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def local(location):
     return Path(storage.resolve(location)[1])
 

@@ -1,9 +1,10 @@
 """Small workbooks, Parquet files and rows, built in memory."""
 
 import io
+import os
 import zipfile
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeweir import schemas
+from tests.support.compare import local
 
 START = datetime(2025, 10, 20, 8)
 
@@ -109,6 +111,16 @@ def objects_frame(spark, *objects):
     return frame(spark, object_rows(*objects), schemas.STORED_OBJECT)
 
 
+def drop(lake, *objects):
+    """Put files given as (key, time, bytes) into a lake, over any that have the same keys."""
+    for key, modified, content in objects:
+        draft, path = local(lake.path("draft")), local(lake.path(key))
+        path.parent.mkdir(parents=True, exist_ok=True)
+        draft.write_bytes(content)
+        os.utime(draft, (0, modified.replace(tzinfo=UTC).timestamp()))
+        draft.replace(path)
+
+
 def _relationships(links):
     items = (f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{to}"/>' for name, (kind, to) in links.items())
     namespace = "http://schemas.openxmlformats.org/package/2006/relationships"

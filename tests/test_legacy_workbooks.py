@@ -1,0 +1,155 @@
+"""Reading ``.xls`` workbooks. All of them, the damaged ones too, are put together here record by record."""
+
+import io
+import random
+import struct
+from contextlib import suppress
+from datetime import datetime
+
+import pytest
+
+from lakeweir.jobs.ingest import UploadIngestion
+from lakeweir.sources.blocks import UnreadableUploadError
+from lakeweir.sources.uploads import READERS_WITH_XLS, legacy_cells
+from lakeweir.sources.xls import read_xls
+from tests.support.compare import assert_rows
+from tests.support.files import at, objects_frame
+
+END, FREE = -2, -1
+PLAIN, BUILT_IN_DATE, CUSTOM_DATE = range(3)
+
+
+def record(kind, layout="", *values, tail=b""):
+    body = struct.pack(f"<{layout}", *values) + tail
+    return struct.pack("<HH", kind, len(body)) + body
+
+
+def text(value):
+    return struct.pack("<HB", len(value), 0) + value.encode("latin-1")
+
+
+def substream(*records, version=0x600):
+    return record(0x809, "H14x", version) + b"".join(records) + record(0x0A)
+
+
+def label(row, column, value):
+    return record(0x204, "HHH", row, column, PLAIN, tail=text(value))
+
+
+def number(row, column, value, style=PLAIN):
+    return record(0x203, "HHHd", row, column, style, value)
+
+
+def legacy_workbook(*cells, more=b"", version=0x600):
+    """A workbook whose first tab is a chart and whose second, stored last, holds the cells."""
+    styles = record(0x41E, "H", 164, tail=text("dd/mm/yy")) + b"".join(record(0xE0, "2xH16x", n) for n in (0, 14, 164))
+    chart = substream(label(0, 0, "chart"))
+
+    def book(size):
+        tabs = record(0x85, "IBB", size, 0, 2, tail=b"\1\0a") + record(0x85, "IBB", size + len(chart), 0, 0, tail=b"\1\0b")
+        return substream(styles, tabs, more, version=version)
+
+    return compound_file(book(len(book(0))) + chart + substream(*cells))
+
+
+def compound_file(stream):
+    """Sectors 0 to 2 are the allocation table, the directory and the mini table; the data follows backwards."""
+
+    def table(*links):
+        return struct.pack("<128i", *links, *[FREE] * (128 - len(links)))
+
+    def entry(name, start, size):
+        return struct.pack("<64sH50xiI4x", name.encode("utf-16-le"), 2 * len(name) + 2, start, size)
+
+    sectors = [stream[start : start + 512].ljust(512, b"\0") for start in range(0, len(stream), 512)]
+    first, is_mini = 2 + len(sectors), len(stream) < 4096
+    directory = entry("Root Entry", first if is_mini else END, 0) + entry("Workbook", 0 if is_mini else first, len(stream))
+    header = bytes.fromhex("d0cf11e0a1b11ae1") + struct.pack("<22xHH10xii4x5i", 9, 6, 1, 1, 4096, 2, 1, END, 0)
+    allocation = table(-3, END, END, END, *range(3, first))
+    parts = [header, table(0)[:436], allocation, directory.ljust(512, b"\0"), table(*range(1, 64), END)]
+    return b"".join([*parts, *reversed(sectors)])
+
+
+def texts_of(content):
+    return [list(texts) for texts, _ in read_xls(io.BytesIO(content))]
+
+
+def test_packed_numbers():
+    one_and_a_half = 0x3FF80000
+    several = record(0xBD, "HH HiHiHi H", 0, 1, PLAIN, -7 << 2 | 2, PLAIN, 1234 << 2 | 3, PLAIN, one_and_a_half | 1, 3)
+    single = record(0x27E, "HHHi", 0, 0, PLAIN, one_and_a_half)
+    assert texts_of(legacy_workbook(single, several)) == [["1.5", "-7", "12.34", "0.015"]]
+
+
+@pytest.mark.parametrize(("system", "expected"), [(0, "2023-03-15 12:00:00"), (1, "2027-03-16 12:00:00")])
+def test_dates_by_format_and_system(system, expected):
+    cells = [number(0, style, 45000.5, style) for style in (PLAIN, BUILT_IN_DATE, CUSTOM_DATE)]
+    assert texts_of(legacy_workbook(*cells, more=record(0x22, "H", system))) == [["45000.5", expected, expected]]
+
+
+def test_formulas_give_their_stored_results_and_errors_are_empty():
+    def formula(column, result):
+        return record(0x06, "HHH8s8x", 1, column, PLAIN, result)
+
+    def special(kind, value=0):
+        return struct.pack("<BxB3xH", kind, value, 0xFFFF)
+
+    cells = [
+        label(0, 0, "h"),
+        formula(0, struct.pack("<d", 2.5)),
+        formula(1, special(0)) + record(0x207, tail=text("año")),
+        formula(2, special(1, 1)),
+        formula(3, special(2, 7)),
+        formula(4, special(3)),
+        record(0x205, "HHHBB", 1, 5, PLAIN, 0, 0),
+        record(0x205, "HHHBB", 1, 6, PLAIN, 23, 1),
+    ]
+    assert texts_of(legacy_workbook(*cells))[1] == ["2.5", "año", "True", "", "", "False", ""]
+
+
+def test_shared_texts_run_across_records_and_change_width_there():
+    formatted = struct.pack("<HBHI", 5003, 8 | 4, 1, 3) + b"x" * 5000
+    shared = record(0xFC, "II", 2, 2, tail=formatted) + record(0x3C, tail=b"\1" + "東😀".encode("utf-16-le") + b"ru")
+    shared += record(0x3C, tail=b"nsext") + record(0x3C, tail=text("next"))
+    cells = [record(0xFD, "HHHI", 0, index, PLAIN, index) for index in (0, 1)]
+    assert texts_of(legacy_workbook(*cells, more=shared)) == [["x" * 5000 + "東😀", "next"]]
+
+
+def test_rows_come_in_order_without_gaps_or_the_cells_of_embedded_charts():
+    cells = [number(9, 1, 2), substream(number(5, 0, 99)), label(2, 0, "h")]
+    assert texts_of(legacy_workbook(*cells)) == [["h"], ["", "2"]]
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        b"",
+        bytes.fromhex("d0cf11e0a1b11ae1") + bytes(504),
+        legacy_workbook(label(0, 0, "h"), more=record(0x2F, "6x")),
+        legacy_workbook(label(0, 0, "h"), version=0x500),
+        legacy_workbook(label(0, 0, "h"))[:-400],
+    ],
+    ids=["empty", "stub", "encrypted", "too old", "cut"],
+)
+def test_unusable_workbooks_are_rejected(content):
+    with pytest.raises(UnreadableUploadError, match="bad_workbook"):
+        texts_of(content)
+
+
+def test_any_damage_is_a_rejection_and_no_other_error():
+    intact, draw = legacy_workbook(label(0, 0, "h"), number(1, 0, 3, CUSTOM_DATE)), random.Random(2)
+    for _ in range(5000):
+        damaged = bytearray(intact)
+        damaged[draw.randrange(len(intact))] = draw.randrange(256)
+        with suppress(UnreadableUploadError):
+            texts_of(bytes(damaged))
+
+
+def test_legacy_workbooks_give_typed_cells_and_can_be_ingested(spark, lake):
+    cells = [label(0, 0, "id"), label(0, 1, "sold"), number(1, 0, 7), number(1, 1, 45000.5, BUILT_IN_DATE)]
+    objects = objects_frame(spark, ("ingest/old.XLS", at(0), legacy_workbook(*cells)), ("ingest/x.xls", at(0), b""))
+    sold = datetime(2023, 3, 15, 12)
+    found = legacy_cells(objects).select("col_no", "kind", "number_value", "date_value")
+    assert_rows(found, [(1, "number", 7.0, None), (2, "date", None, sold)])
+    UploadIngestion(lake, readers=READERS_WITH_XLS).run(objects)
+    assert_rows(lake.catalog.table("old").select("id", "sold"), [(7, sold)])
