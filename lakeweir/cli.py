@@ -30,7 +30,7 @@ from lakeweir.session import build_session
 from lakeweir.sinks.hourly import HourlyDataset
 from lakeweir.sources.objects import list_folder
 from lakeweir.sources.uploads import READERS, READERS_WITH_XLS
-from lakeweir.streaming.jobs import POLL_INTERVAL, watch_drop_folder
+from lakeweir.streaming.jobs import ORGANIZE_INTERVAL, POLL_INTERVAL, watch_drop_folder, watch_landing_folder
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -63,7 +63,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     readers = READERS_WITH_XLS if options.read_xls else READERS
     ingestion = UploadIngestion(lake, options.align, _project(options), readers)
     if options.watch:
-        watch_drop_folder(ingestion, lake.path("state", "watch"), options.prefix, options.watch).awaitTermination()
+        checkpoint = lake.path("state", "ingestion", "watch")
+        watch_drop_folder(ingestion, checkpoint, options.prefix, options.watch).awaitTermination()
     else:
         ingestion.run_folder(options.prefix)
     return ingestion.table_totals().orderBy("table_name")
@@ -85,7 +86,12 @@ def _poll(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _organize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fold loose Parquet files into their UTC hours, and compact those hours."""
     dataset = _dataset(spark, options)
-    Organizer(dataset, options.files_per_partition or None).run_folder(options.prefix, options.max_files or None)
+    organizer, max_files = Organizer(dataset, options.files_per_partition or None), options.max_files or None
+    if options.watch:
+        checkpoint = dataset.lake.path("state", dataset.name, "watch")
+        watch_landing_folder(organizer, checkpoint, options.prefix, max_files, options.watch).awaitTermination()
+    else:
+        organizer.run_folder(options.prefix, max_files)
     return dataset.recent_runs()
 
 
@@ -175,13 +181,15 @@ def _parser() -> argparse.ArgumentParser:
 
     project_help = "a folder of SQL models, or 'sales' for the bundled ones"
     ingest = add(_ingest, _lake_options, _drop_options, _reader_options)
-    ingest.add_argument("--align", choices=list(Alignment), help="how columns are matched; as before, or by position")
+    alignments = [alignment.value for alignment in Alignment]
+    ingest.add_argument("--align", choices=alignments, help="how columns are matched; as before, or by position")
     ingest.add_argument("--project", help=f"built after the load: {project_help}")
-    ingest.add_argument("--watch", nargs="?", const=POLL_INTERVAL, metavar="INTERVAL", help="poll every %(const)s")
+    ingest.add_argument("--watch", nargs="?", const=POLL_INTERVAL, metavar="INTERVAL", help="repeat (%(const)s)")
     add(_load, _lake_options, _drop_options, _reader_options).add_argument("feed", choices=FEEDS)
     add(_poll, _lake_options, _drop_options)
     organize = add(_organize, _lake_options, _dataset_options, _landing_options, _compaction_options)
     organize.add_argument("--max-files", type=int, default=FILES_PER_RUN, help="per run, 0 for all (%(default)s)")
+    organize.add_argument("--watch", nargs="?", const=ORGANIZE_INTERVAL, metavar="INTERVAL", help="repeat (%(const)s)")
     add(_relocate, _lake_options, _dataset_options, _landing_options)
     add(_compact, _lake_options, _dataset_options, _compaction_options)
     add(_repair, _lake_options, _dataset_options)

@@ -17,6 +17,7 @@ from lakeweir.operators.keyed import having_keys, lacking_keys
 from lakeweir.operators.profiling import PROFILE, profile_versions, readable, summarize
 from lakeweir.schemas import OBJECT_VERSION
 from lakeweir.scratch import materialize_and_measure, scratch_scope
+from lakeweir.session import many_tasks
 from lakeweir.sinks.catalog import ExternalTable
 from lakeweir.sinks.moves import MoveJournal, Run, moves_of, under
 from lakeweir.sinks.upload_files import RECEIPT, copy_aligned, stage_uploads
@@ -81,7 +82,8 @@ class UploadIngestion:
         run = self._journal.begin()
         decoded = summarize(decode_uploads(self._ledger.unseen(objects, OBJECT_VERSION), self.readers))
         totals = F.struct(F.count_if(F.col("first_row") == 1), F.count("reason"), F.sum("row_count"))
-        blocks, (versions, rejected, rows) = materialize_and_measure(decoded, totals)
+        with many_tasks(objects.sparkSession):
+            blocks, (versions, rejected, rows) = materialize_and_measure(decoded, totals)
         if not versions:
             return None
         logger.info("run %s read %d rows from %d new uploads and rejected %d", run.name, rows, versions, rejected)
@@ -138,8 +140,8 @@ class UploadIngestion:
         self.define_tables(profiles)
         tables = self.tables()
         self._append_files(run, tables)
-        judged = alignment.judge_versions(profiles, tables, self.align)
-        entries = judged.withColumn("outcome", F.coalesce("verdict", F.lit(QUARANTINED)))
+        checked = alignment.with_verdicts(profiles, tables, self.align)
+        entries = checked.withColumn("outcome", F.coalesce("verdict", F.lit(QUARANTINED)))
         self._ledger.append_once(entries.select(self.ledger().columns), run.name)
 
     def _append_files(self, run: Run, tables: DataFrame) -> None:

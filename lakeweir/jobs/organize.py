@@ -19,6 +19,7 @@ from lakeweir.sinks import hourly
 from lakeweir.sinks.hourly import HourlyDataset
 from lakeweir.sinks.moves import Run, under
 from lakeweir.sinks.objects import export_objects
+from lakeweir.sinks.parquet import write_parquet
 from lakeweir.sinks.partitioned import read_partitioned
 from lakeweir.sinks.silver import SilverTable
 from lakeweir.sources.objects import list_folder
@@ -149,12 +150,8 @@ class Organizer:
         spark = rows.sparkSession
         labels = [label.alias(name) for name, label in hourly.folder_labels(F.col("folder")).items()]
         writers = max(task_count(spark), byte_total // MAX_FILE_BYTES)
-        (
-            rows.repartition(writers, "folder", F.pmod("salt", "file_count"))
-            .select("data.*", *labels)
-            .write.option("maxRecordsPerFile", 0)
-            .parquet(run.stage, partitionBy=HOUR_PARTS, compression="snappy")
-        )
+        by_file = rows.repartition(writers, "folder", F.pmod("salt", "file_count"))
+        write_parquet(by_file.select("data.*", *labels), run.stage, HOUR_PARTS)
         found = read_partitioned(spark, run.stage, StructType(), HOUR_PARTS).groupBy(*HOUR_PARTS).count()
         expected = hours.select("expected_rows", *hourly.folder_parts(F.col("folder")))
         wrong = expected.join(found, HOUR_PARTS, "left").where(~F.col("count").eqNullSafe(F.col("expected_rows")))

@@ -45,7 +45,7 @@ def changed_definitions(profiles: DataFrame, known: DataFrame, alignment: Alignm
     )
 
 
-def judge_versions(profiles: DataFrame, definitions: DataFrame, alignment: Alignment) -> DataFrame:
+def with_verdicts(profiles: DataFrame, definitions: DataFrame, alignment: Alignment) -> DataFrame:
     """Add to each readable version its table's definition, a ``verdict`` and counts of how their columns differ."""
     names, table_names = _lowered_names("columns"), _lowered_names("table_columns")
     misplaced = F.filter(F.zip_with(names, table_names, lambda own, wanted: own != wanted), lambda differs: differs)

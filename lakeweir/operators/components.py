@@ -41,9 +41,8 @@ def source_groups(rows: DataFrame, key: str) -> DataFrame:
         .agg(F.min("source_key").alias("low"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = materialize(
-        lookup(holdings, shared_keys, [key], "left").groupBy("source_key", "low").agg(F.count("low").alias("shared_ids"))
-    )
+    linked = lookup(holdings, shared_keys, [key], "left")
+    links = materialize(linked.groupBy("source_key", "low").agg(F.count("low").alias("shared_ids")))
     edges = links.select(F.col("source_key").alias("high"), "low").where(F.col("high") != F.col("low"))
     members = (
         links.groupBy("source_key")

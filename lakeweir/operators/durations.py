@@ -46,7 +46,8 @@ def fit(examples: DataFrame) -> DataFrame:
     )
     slope = F.try_divide(F.col("product") - size * seconds, F.col("square") - size * size)
     per_byte = F.greatest(F.when(F.col("bands") > 1, slope), F.lit(0.0))
-    return means.select("format", (seconds - per_byte * size).alias("fixed_seconds"), per_byte.alias("seconds_per_byte"))
+    fixed = seconds - per_byte * size
+    return means.select("format", fixed.alias("fixed_seconds"), per_byte.alias("seconds_per_byte"))
 
 
 def predict(files: DataFrame, model: DataFrame) -> DataFrame:

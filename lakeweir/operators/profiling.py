@@ -8,10 +8,9 @@ from lakeweir.functions.cells import common_kind, type_of
 from lakeweir.functions.headers import column_names
 from lakeweir.schemas import OBJECT_VERSION
 
-PROFILE_COLUMNS = "array<struct<name: string, type: string, kinds: int, non_null: bigint>>"
 PROFILE = (
     "object_key string, last_modified timestamp_ntz, byte_count bigint, reason string, row_count bigint, "
-    f"table_name string, columns {PROFILE_COLUMNS}"
+    "table_name string, columns array<struct<name: string, type: string, kinds: int, non_null: bigint>>"
 )
 
 

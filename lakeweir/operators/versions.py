@@ -85,7 +85,8 @@ def duplication(rows: DataFrame, values: Sequence[str]) -> DataFrame:
             F.max_by("stored", "source_modified").alias("current_rows"),
         )
     )
-    variety = rows.select("source_key", *values).distinct().groupBy("source_key").agg(F.count("*").alias("distinct_rows"))
+    combinations = rows.select("source_key", *values).distinct()
+    variety = combinations.groupBy("source_key").agg(F.count("*").alias("distinct_rows"))
     return versions.join(variety, "source_key").withColumn("inflation", F.col("appended_rows") / F.col("current_rows"))
 
 

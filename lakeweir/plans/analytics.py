@@ -13,6 +13,7 @@ from lakeweir.models.project import sales_project
 from lakeweir.operators.quality import Relationship, Tables, relationship_report, rule_report
 from lakeweir.operators.versions import current_rows
 from lakeweir.plans.loads import lake_with_tables, two_loads
+from lakeweir.sinks.parquet import write_parquet
 from lakeweir.sources.tables import read_table
 
 ORDER_RELATIONSHIPS = (
@@ -95,7 +96,7 @@ def build_models_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, project = Lake.fresh(spark), sales_project()
     for name in project.sources:
         rows, location = read_table(spark, data_dir, name), f"{lake.catalog.location}/{name}"
-        rows.write.parquet(location)
+        write_parquet(rows, location)
         lake.catalog.register_files(name, location, rows.schema)
     return build_project(project, lake)
 

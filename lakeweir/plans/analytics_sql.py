@@ -71,7 +71,8 @@ _FAILS = {
     "region_accepted": "region NOT IN ('Norte', 'Sur', 'Este', 'Oeste', 'Centro')",
 }
 _TESTED_ROWS = f"""(
-    SELECT *, count(id_transaccion) OVER (PARTITION BY id_transaccion) AS id_uses FROM {current_rows("transaction_rows")}
+    SELECT *, count(id_transaccion) OVER (PARTITION BY id_transaccion) AS id_uses
+    FROM {current_rows("transaction_rows")}
 )"""
 
 RULE_FAILURES = " UNION ALL ".join(
@@ -89,7 +90,8 @@ FAILED_ROWS = f"""
 """
 
 BUILD_REPORT = f"""
-    SELECT rule AS node, 'test' AS kind, failures AS row_count, if(passed, 'ok', 'warn') AS status FROM ({RULE_FAILURES})
+    SELECT rule AS node, 'test' AS kind, failures AS row_count, if(passed, 'ok', 'warn') AS status
+    FROM ({RULE_FAILURES})
     UNION ALL SELECT 'model_clean_transactions', 'view', count(*), 'ok' FROM ({CLEAN_TRANSACTIONS})
     UNION ALL SELECT 'model_customer_summary', 'view', count(*), 'ok' FROM ({CUSTOMER_SUMMARY})
     UNION ALL SELECT 'model_incremental_daily', 'view', count(*), 'ok' FROM ({DAILY_REVENUE})
@@ -136,9 +138,11 @@ TOP_PRODUCTS = f"""
         FROM ({CLEAN_TRANSACTIONS})
         WHERE event_date IS NOT NULL AND id_producto IS NOT NULL AND cantidad IS NOT NULL GROUP BY ALL
     )
-    SELECT sold.month, row_number() OVER (PARTITION BY sold.month ORDER BY sold.units DESC, sold.id_producto) AS position,
+    SELECT sold.month,
+           row_number() OVER (PARTITION BY sold.month ORDER BY sold.units DESC, sold.id_producto) AS position,
            sold.id_producto, sold.units, sold.revenue, earlier.units AS previous_units
     FROM monthly sold
-    LEFT JOIN monthly earlier ON earlier.id_producto = sold.id_producto AND earlier.month = sold.month - INTERVAL 1 MONTH
+    LEFT JOIN monthly earlier
+        ON earlier.id_producto = sold.id_producto AND earlier.month = sold.month - INTERVAL 1 MONTH
     QUALIFY position <= 10
 """

@@ -46,7 +46,7 @@ def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_formats(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The format of every key ever uploaded, judged by its extension before any byte is read."""
+    """The format of every key ever uploaded, told from its extension before any byte is read."""
     return routing.classify(_uploaded_keys(spark, data_dir), strict)
 
 

@@ -1,4 +1,7 @@
-"""Queries over loose Parquet files and the hourly data set. Those that move files first lay them out in a fresh lake."""
+"""Queries over loose Parquet files and the hourly data set.
+
+Those that move files first lay the objects out as a folder tree in a fresh lake.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -11,6 +11,8 @@ from lakeweir.operators.discovery import listed_versions
 from lakeweir.schemas import OBJECT_VERSION
 from lakeweir.sources.tables import read_table
 
+LEARN_BEFORE = datetime(2025, 10, 29)
+
 
 def pending_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed versions for which no run was ever launched, found without a cursor."""
@@ -41,7 +43,7 @@ def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.daily_delays(_runs(spark, data_dir))
 
 
-def run_duration_model(spark: SparkSession, data_dir: str, learn_before: datetime = datetime(2025, 10, 29)) -> DataFrame:
+def run_duration_model(spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
     """The actual and predicted durations of later runs, by a model learned from the earlier ones."""
     versions = listed_versions(read_table(spark, data_dir, "bucket_listings"))
     examples = durations.timed_runs(_runs(spark, data_dir), versions)

@@ -67,8 +67,8 @@ def publish_open_table_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both kinds of sheet rows as Delta tables in two loads each, and count each load through the catalog."""
     lake, counts = Lake.fresh(spark), []
     for name in ("transaction_rows", "batch_rows"):
-        rows = read_table(spark, data_dir, name)
-        timed = delivered_once(rows).withColumns(minute_parts(F.col("source_modified"), lake.zone))
+        rows = versions.delivered_once(read_table(spark, data_dir, name))
+        timed = rows.withColumns(minute_parts(F.col("source_modified"), lake.zone))
         table = DeltaTable(lake, name, timed.schema)
         for load_no, load in enumerate(two_loads(timed)):
             table.append(load, load_no)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakeweir import storage
 from lakeweir.session import qualify
+from lakeweir.sinks.parquet import write_parquet
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -36,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "scratch")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

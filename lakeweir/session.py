@@ -3,7 +3,7 @@
 import os
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,12 @@ from lakeweir import storage
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job that polls builds and runs the same few hundred plans again and again; these two make that cheaper.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _settings_lock = threading.Lock()
@@ -68,6 +70,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 _restore(spark, name)
 
 
+def many_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, few bytes are no reason for few tasks: small files cost much to open, unpack and write."""
+    return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
 def _restore(spark: SparkSession, name: str) -> None:
     *earlier, value = _replaced_values.pop((spark, name))
     if earlier:

@@ -21,6 +21,7 @@ from lakeweir.operators.keyed import lookup, one_per_key
 from lakeweir.scratch import materialize_and_measure, scratch_scope
 from lakeweir.session import no_rows, qualify
 from lakeweir.sinks.catalog import quote
+from lakeweir.sinks.parquet import write_parquet
 
 # A table merges its newest loads when it has this many.
 MAX_LOADS = 16
@@ -100,7 +101,7 @@ class CommittedTable:
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         name, written = f"load-{uuid.uuid4().hex}", Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(f"{self.root}/{name}", compression="snappy")
+        write_parquet(rows.observe(written, F.count("*").alias("rows")), f"{self.root}/{name}")
         return {name: written.get["rows"]} if written.get["rows"] else {}
 
     def _publish(self, commit: Commit) -> Commit:

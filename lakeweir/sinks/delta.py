@@ -17,12 +17,12 @@ from lakeweir import storage
 from lakeweir.lake import Lake
 from lakeweir.schemas import combined, schema_of
 from lakeweir.sinks.catalog import ExternalTable, schema_ddl
+from lakeweir.sinks.parquet import write_parquet
 
 LOAD_NO = "load_no"
 
 _FEATURES = ["timestampNtz"]
 _PROTOCOL = {"minReaderVersion": 3, "minWriterVersion": 7, "readerFeatures": _FEATURES, "writerFeatures": _FEATURES}
-_ADD = "add struct<path: string, partitionValues: map<string, string>, size: bigint>"
 
 
 class DeltaTable:
@@ -53,14 +53,9 @@ class DeltaTable:
     def read(self) -> DataFrame:
         return self.lake.catalog.table(self.name)
 
-    def files(self) -> DataFrame:
-        """The data files that the log names, each with its load and its size."""
-        added = self.lake.spark.read.schema(_ADD).json(f"{self.root}/_delta_log/*.json").dropna().select("add.*")
-        return added.select(F.col("partitionValues")[LOAD_NO].cast("bigint").alias(LOAD_NO), "path", "size")
-
     def _commit(self, rows: DataFrame, load_no: int) -> None:
         folder, now = f"load-{uuid.uuid4().hex}", time.time_ns() // 1_000_000
-        rows.to(self.schema).write.parquet(f"{self.root}/{folder}", compression="snappy")
+        write_parquet(rows.to(self.schema), f"{self.root}/{folder}")
         written = self.lake.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
         add = F.struct(
             F.concat(F.lit(f"{folder}/"), "file_name").alias("path"),

@@ -19,6 +19,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType, TimestampNTZT
 
 from lakeweir import storage, tasks
 from lakeweir.schemas import combined, schema_of
+from lakeweir.sinks.parquet import write_parquet
 
 _MOVE = schema_of(source=StringType(), target=StringType(), displaced=StringType(), written_by=TimestampNTZType())
 _PLAN = combined(_MOVE, schema_of(step=IntegerType()))
@@ -66,7 +67,7 @@ class Run:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a table with the run, and return the stored rows."""
-        rows.write.parquet(self.location(name))
+        write_parquet(rows, self.location(name))
         return self.stored(name, rows.schema)
 
     def stored(self, name: str, schema: StructType | str) -> DataFrame:

@@ -9,10 +9,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeweir import storage
 from lakeweir.functions.times import MINUTE_PARTS, padded
-from lakeweir.session import no_rows, session_settings, task_count
-
-# Opening a file costs more than filling a small one, so few bytes are no reason to write with few tasks.
-MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+from lakeweir.session import many_tasks, no_rows, session_settings, task_count
+from lakeweir.sinks.parquet import write_parquet
 
 _FILE = "struct<name: string, path: string, size: bigint>"
 
@@ -29,8 +27,8 @@ def write_partitioned(rows: DataFrame, root: str, partition_by: Sequence[str]) -
     folder = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), name) for name in partition_by])
     written = Observation()
     gathered = labelled.hint("rebalance", *partition_by).observe(written, F.collect_set(folder).alias("folders"))
-    with session_settings(rows.sparkSession, MANY_WRITERS):
-        gathered.write.parquet(root, mode="append", partitionBy=list(partition_by), compression="snappy")
+    with many_tasks(rows.sparkSession):
+        write_parquet(gathered, root, partition_by, append=True)
     return sorted(written.get["folders"])
 
 

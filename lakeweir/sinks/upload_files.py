@@ -20,8 +20,8 @@ from lakeweir import storage, tasks
 from lakeweir.functions.headers import UPLOAD_ID, stored_name
 from lakeweir.functions.keys import version_id
 from lakeweir.schemas import ARRIVAL, OBJECT_VERSION
-from lakeweir.session import session_settings
-from lakeweir.sinks.partitioned import MANY_WRITERS
+from lakeweir.session import many_tasks, session_settings
+from lakeweir.sinks.parquet import write_parquet
 
 RECEIPT = (
     "table_name string, folder string, columns array<struct<name: string, type: string, non_null: bigint>>, file string"
@@ -63,8 +63,8 @@ def stage_uploads(blocks: DataFrame, profiles: DataFrame, stage: str, receipts:
         .hint("rebalance", "file_group")
         .sortWithinPartitions("file_group", *ARRIVAL, "first_row")
     )
-    with session_settings(blocks.sparkSession, MANY_WRITERS | _FEW_BLOCKS_AT_A_TIME):
-        gathered.mapInArrow(lambda batches: _write_groups(batches, stage), RECEIPT).write.parquet(receipts)
+    with many_tasks(blocks.sparkSession), session_settings(blocks.sparkSession, _FEW_BLOCKS_AT_A_TIME):
+        write_parquet(gathered.mapInArrow(lambda batches: _write_groups(batches, stage), RECEIPT), receipts)
 
 
 def copy_aligned(copies: DataFrame) -> None:

@@ -43,7 +43,7 @@ def detect_dialect(files: DataFrame) -> DataFrame:
     text = F.substr("content", F.when(has_bom, len(codecs.BOM_UTF8) + 1).otherwise(1)).cast("string")
     header = F.when(F.col("valid_utf8"), F.regexp_extract(text, _HEADER_LINE, 1))
     unquoted = F.col("unquoted")
-    counts = {name: F.length(unquoted) - F.length(F.replace(unquoted, F.lit(sign))) for name, sign in DELIMITERS.items()}
+    counts = {name: F.regexp_count(unquoted, F.lit(f"[{sign}]")) for name, sign in DELIMITERS.items()}
     found = [F.when(count > 0, name) for name, count in counts.items()]
     delimiter = F.coalesce(*found, F.when(unquoted.isNotNull(), NO_DELIMITER))
     occurrences = F.coalesce(*map(F.nullifzero, counts.values()), F.when(unquoted.isNotNull(), 0))

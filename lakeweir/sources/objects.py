@@ -6,7 +6,7 @@ file or its ``content``. Readers take both forms, and fetch the bytes only of th
 
 import io
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from typing import BinaryIO
 
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from lakeweir import storage, tasks
-from lakeweir.schemas import LOCATED_OBJECT, combined, schema_of
+from lakeweir.schemas import LOCATED_OBJECT, OBJECT_VERSION, combined, schema_of
 from lakeweir.scratch import materialize_and_measure
-from lakeweir.session import no_rows, one_row, qualify
+from lakeweir.session import no_rows, one_row, qualify, task_count
 
 FOLDERS_PER_TASK = 2000
 
@@ -51,6 +51,17 @@ def list_folder(
     return listing
 
 
+def share_out(objects: DataFrame, identity: Sequence[str] = OBJECT_VERSION) -> DataFrame:
+    """One row of each set of copies, spread over the tasks that will open the files.
+
+    Rows with content are balanced by their bytes, and their copies are dropped before the shuffle too. Rows
+    with a location are tiny whatever their files hold, so they are dealt out over a set number of tasks.
+    """
+    if "location" in objects.columns:
+        objects = objects.repartition(task_count(objects.sparkSession), *identity)
+    return objects.dropDuplicates(list(identity))
+
+
 def with_content(objects: DataFrame) -> DataFrame:
     """The objects with their bytes. A file that changed or vanished since it was listed is left to the next poll."""
     if "content" in objects.columns:

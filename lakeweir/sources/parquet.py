@@ -21,6 +21,7 @@ from lakeweir import storage, tasks
 from lakeweir.functions.keys import has_extension
 from lakeweir.operators.keyed import greatest_per_key
 from lakeweir.schemas import OBJECT_VERSION, combined, schema_of
+from lakeweir.sources.objects import share_out
 
 # The reasons for which a file is unreadable.
 EMPTY_FILE, NOT_PARQUET, DAMAGED_PARQUET = "empty_file", "not_parquet", "damaged_parquet"
@@ -114,8 +115,8 @@ def read_files(
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tasks.in_large_batches(rows for split in tasks.rows_of(batches) for rows in rows_of(split))
 
-    needed = {*OBJECT_VERSION, *carried, "size_bytes", "location", "content"}
-    return _splits(files.select([name for name in files.columns if name in needed]), split_bytes).mapInArrow(read, result)
+    unused = set(files.columns) - {*OBJECT_VERSION, *carried, "size_bytes", "location", "content"}
+    return _splits(files.drop(*unused), split_bytes).mapInArrow(read, result)
 
 
 def value_counts(files: DataFrame) -> DataFrame:
@@ -128,8 +129,8 @@ def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
     count = F.lit(1)
     if "location" in files.columns:
         count = F.greatest(count, F.when(F.col("location").isNotNull(), F.ceil(F.col("size_bytes") / split_bytes)))
-    numbered = files.select("*", count.alias("split_count"), F.explode(F.sequence(F.lit(0), count - 1)).alias("split_no"))
-    return tasks.spread_distinct(numbered, [*OBJECT_VERSION, "split_no"])
+    split_no = F.explode(F.sequence(F.lit(0), count - 1)).alias("split_no")
+    return share_out(files.select("*", count.alias("split_count"), split_no), [*OBJECT_VERSION, "split_no"])
 
 
 def _open(split: dict) -> pa.NativeFile:

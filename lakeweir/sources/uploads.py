@@ -28,7 +28,7 @@ from lakeweir.sources.blocks import (
     weigh,
 )
 from lakeweir.sources.csv import read_csv
-from lakeweir.sources.objects import ChangedObjectError, open_version
+from lakeweir.sources.objects import ChangedObjectError, open_version, share_out
 from lakeweir.sources.xls import read_xls
 from lakeweir.sources.xlsx import read_xlsx
 
@@ -49,8 +49,7 @@ def of_format(objects: DataFrame, extension: str) -> DataFrame:
 def decode_uploads(objects: DataFrame, readers: Readers = READERS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The blocks of every distinct version that is no folder marker. A bad file gets a reason and stops nothing."""
     key = F.col("object_key")
-    versions = tasks.spread_distinct(objects.where(~keys.is_folder_marker(key)), OBJECT_VERSION)
-    classified = versions.withColumn("format", keys.upload_format(key))
+    classified = share_out(objects.where(~keys.is_folder_marker(key))).withColumn("format", keys.upload_format(key))
     return tasks.flat_map(classified, lambda upload: _decode(upload, readers, block_bytes), BLOCK, weigh)
 
 

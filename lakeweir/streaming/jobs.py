@@ -9,14 +9,15 @@ there and stops.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lakeweir.functions.keys import DROP_PREFIX
+from lakeweir.functions.keys import DROP_PREFIX, LANDING_PREFIX
 from lakeweir.jobs.ingest import UploadIngestion
 from lakeweir.jobs.merge import replace_sources, upsert_newest
 from lakeweir.jobs.organize import Organizer
 from lakeweir.models.incremental import IncrementalModel
+from lakeweir.operators.backlog import FILES_PER_SCHEDULED_RUN
 from lakeweir.operators.discovery import objects_under, run_tags
 from lakeweir.schemas import OBJECT_VERSION, SOURCE_ROW
 from lakeweir.scratch import materialize, scratch_scope
@@ -25,6 +26,7 @@ from lakeweir.sinks.committed import AppendTable, KeyedTable
 from lakeweir.sinks.silver import SilverTable
 
 POLL_INTERVAL = "3 seconds"
+ORGANIZE_INTERVAL = "1 hour"
 DRAIN = None
 
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,8 +46,19 @@ def watch_drop_folder(
 
     Spark's file source would not do: it never reads a path twice, and workbooks are overwritten all day.
     """
-    ticks = ingestion.lake.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return _for_each_batch(ticks, lambda _: ingestion.run_folder(prefix), checkpoint, every)
+    return _for_each_batch(_ticks(ingestion.lake.spark), lambda _: ingestion.run_folder(prefix), checkpoint, every)
+
+
+def watch_landing_folder(
+    organizer: Organizer,
+    checkpoint: str,
+    prefix: str = LANDING_PREFIX,
+    max_files: int | None = FILES_PER_SCHEDULED_RUN,
+    every: str = ORGANIZE_INTERVAL,
+) -> StreamingQuery:
+    """Run the hourly job on the landing folder on every tick, for a lake without a scheduler."""
+    ticks = _ticks(organizer.dataset.lake.spark)
+    return _for_each_batch(ticks, lambda _: organizer.run_folder(prefix, max_files), checkpoint, every)
 
 
 def request_runs(
@@ -89,7 +102,7 @@ def organize_files(
     @scratch_scope()
     def absorb(batch: DataFrame) -> None:
         # The job reads the keys of a batch more often than its bytes, which only a written copy makes cheap.
-        organizer.absorb(materialize(batch))
+        organizer.absorb(materialize(batch.dropDuplicates(OBJECT_VERSION)))
 
     return _for_each_batch(objects, absorb, checkpoint, every)
 
@@ -106,6 +119,10 @@ def refresh_model(
     return _for_each_batch(rows, load, checkpoint, every)
 
 
+def _ticks(spark: SparkSession) -> DataFrame:
+    return spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+
 def _for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:

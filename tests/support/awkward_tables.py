@@ -29,6 +29,7 @@ FILE_NAMES = [
     *["Año 😀.xlsx", "año.xlsx", "50% [x]=y|z.csv", "línea\nrota.csv", "b.csv\n", "sin_punto", ""],
     *["p.parquet", "P.PARQUET", "p.parquet.tmp", "p.parquet/", ".parquet"],
 ]
+_OCTOBER = "silver/parquet_by_hour/year=2025/month=10"
 
 
 def write(folder):
@@ -53,6 +54,7 @@ def _uploads():
     sold = datetime(2025, 3, 9, 2, 30, 0, 250000)
     error, blank = RawCell('t="e"', "<f>1/0</f><v>#DIV/0!</v>"), RawCell('s="1"')
     rich = RawCell('t="inlineStr"', "<is><r><t>東</t></r><r><t>京</t></r><rPh><t>トウ</t></rPh></is>")
+    sales_header, days = b"id_transaccion;cantidad;precio_unitario;region\n", RawCell('s="2"', "<v>3</v>")
     ledger = [
         ["ID_TRANSACCION", "cantidad ", "fecha_evento", "region", "precio_unitario", "otra"],
         ["t1", 2.0, sold, "Norte", 3, "x"],
@@ -60,7 +62,7 @@ def _uploads():
         ["t2", 2.5, "2025-02-30 00:00:00", "NA", error],
     ]
     files = [
-        ("ventas.csv", b"id_transaccion;cantidad;precio_unitario;region\nt1;+4;.5; SUR \nt3; 007 ;1e999;\nt3;1;2,5;x\n"),
+        ("ventas.csv", sales_header + b"t1;+4;.5; SUR \nt3; 007 ;1e999;\nt3;1;2,5;x\n"),
         ("Ventas.xlsx", workbook(sheets={"registros": ledger, "notas": [["n"]]}, from_1904=True)),
         ("otra/ventas.XLSX", workbook(sheets={"notas": [], "registros": ledger}, shared=False)),
         ("otra/sustituido.xlsx", workbook(sheets={"registros": ledger})),
@@ -81,7 +83,7 @@ def _uploads():
         ("horas.csv", b"Year,year_,n,MINUTE\n1999,1,2,true\n"),
         ("mes.csv", b"month\n1\n2\n"),
         ("largo 😀.csv", b'n,texto\n1,"' + b'x""\n' * 20_000 + b'"\n2,\x00\xf0\x9f\x98\x80\n'),
-        ("select.xlsx", workbook([], [None, 2025, 1.5, "NA", rich], [RawCell('s="2"', "<v>3</v>")], [None] * 6 + [rich])),
+        ("select.xlsx", workbook([], [None, 2025, 1.5, "NA", rich], [days], [None] * 6 + [rich])),
         ("solo_cabecera.xlsx", workbook(["a", "b"])),
         (".csv", b"n\n1\n"),
         ("_metadata.csv", b"_metadata,file,alias\n1,2,3\n"),
@@ -118,14 +120,14 @@ def _sales(count, **changed):
 
 
 def _landing_files():
-    intact = _sales(7)
+    intact, coded = _sales(7), pa.array(["s"]).dictionary_encode()
     files = [
         ("a/p.parquet", 0, intact),
         ("b/p.parquet", 1, intact),
         ("a/_r.PARQUET", 2, _sales(2, cantidad=pa.array([1, 2], pa.int32()), canal=["web", None])),
         ("50% [x]=y/.o:ñ.parquet", 3, _sales(2, fecha_evento=pa.array([-1, 1_999], pa.timestamp("ns")))),
         ("c/viejo.parquet", 60, _sales(1, fecha_evento=pa.array([5], pa.timestamp("ms", "UTC")), hour=[True])),
-        ("c/anidado.parquet", 61, _sales(1, extra=[[1, 2]], Cantidad=["x"], region=pa.array(["s"]).dictionary_encode())),
+        ("c/anidado.parquet", 61, _sales(1, extra=[[1, 2]], Cantidad=["x"], region=coded)),
         ("c/sin_filas.parquet", 600, _sales(0)),
         ("d/sin_filas.parquet", 240, _sales(0)),
         ("c/cortado.parquet", 120, intact[:-9]),
@@ -161,18 +163,19 @@ def _hourly_files():
         ("13/sin_filas.parquet", _sales(0)),
         ("7/p.parquet", _sales(1)),
     ]
-    return [(f"silver/parquet_by_hour/year=2025/month=10/day=20/hour={name}", at(0), content) for name, content in files]
+    return [(f"{_OCTOBER}/day=20/hour={name}", at(0), content) for name, content in files]
 
 
 def _listings(draw):
-    folders = ["ingest/", "ingest/a//b.c/", "Ingest/", "ingest_viejo/", "", "/", "landing/parquet/", "landing/parquet/x/"]
-    folders += ["warehouse/t/", *[f"silver/parquet_by_hour/year=2025/month=10/day=26/hour={h}/" for h in ("23", "23_tmp")]]
+    folders = ["ingest/", "ingest/a//b.c/", "Ingest/", "ingest_viejo/", "", "/", "landing/parquet/"]
+    folders += ["landing/parquet/x/", "warehouse/t/", f"{_OCTOBER}/day=26/hour=23/", f"{_OCTOBER}/day=26/hour=23_tmp/"]
     state = {folder + name: (draw.choice(TIMES[:4]), 0) for folder in folders for name in FILE_NAMES}
     rows = [("ingest/", TIMES[0], 0, datetime(2025, 1, 1))]
     for poll in range(4):
         for key, (modified, size) in state.items():
             if draw.random() < 0.6:
-                modified, size = draw.choice([modified, *TIMES[poll + 2 : 2 * poll + 5]]), draw.choice([0, 2**27, 2**33 + 1])
+                modified = draw.choice([modified, *TIMES[poll + 2 : 2 * poll + 5]])
+                size = draw.choice([0, 2**27, 2**33 + 1])
             state[key] = (modified, size)
             if draw.random() < 0.8:
                 rows.append((key, modified, size, datetime(2025, 11, 3 + 2 * poll)))
@@ -186,7 +189,8 @@ def _runs(draw, listings):
     odd_tags += ["2025-10-26T00:30:00.12-00:30", "0000-01-01T00:00:00Z", "2024-02-29T23:59:59.000000-00:00"]
     tags = [(draw.choice([None, "ingest/a-b.csv", "ingest/x/a-b.xlsx"]), tag) for tag in odd_tags * 3]
     for key, modified, *_ in draw.choices([row for row in listings if row[0].startswith("ingest/")], k=150):
-        tags.append((key, draw.choice([f"{modified.isoformat()}Z", f"{(modified + timedelta(hours=2)).isoformat()}+02:00"])))
+        ahead = modified + timedelta(hours=2)
+        tags.append((key, draw.choice([f"{modified.isoformat()}Z", f"{ahead.isoformat()}+02:00"])))
     runs = []
     for run_id, (key, tag) in enumerate(tags):
         started, status = draw.choice(TIMES), draw.choice(["SUCCESS", "SUCCESS", "success", "FAILURE"])
@@ -201,7 +205,8 @@ def _sheet_rows(draw, new_row):
     for name in ["a-b.xlsx", "x/A b.xlsx", "Año 😀.xlsx", "～.xlsx", "😀.xlsx", "_.xlsx", "order.xlsx", "sin_nombre/"]:
         sheet = []
         for modified in sorted(draw.sample(TIMES, draw.randint(1, 7))):
-            sheet = [row for row in sheet if draw.random() < 0.8] + [new_row(draw, name) for _ in range(draw.randint(1, 9))]
+            sheet = [row for row in sheet if draw.random() < 0.8]
+            sheet += [new_row(draw, name) for _ in range(draw.randint(1, 9))]
             rows += [(f"ingest/{name}", modified, 2 * index + 1, *row) for index, row in enumerate(sheet)]
     rows += [("ingest/sin_ids.xlsx", TIMES[3], 1, *new_row(draw, "")), ("ingest/sin_ids.xlsx", TIMES[9], 1)]
     rows += draw.sample(rows, 40)

@@ -63,8 +63,8 @@ def workbook(*rows, sheets=None, from_1904=False, shared=True):
 
     parts, links, entries = {"xl/styles.xml": _STYLES}, {"styles": ("styles", "/xl/styles.xml")}, ""
     for number, (name, values) in zip(range(len(sheets), 0, -1), sheets.items()):
-        data = "".join(row(*numbered) for numbered in enumerate(values, 1))
-        parts[f"xl/worksheets/sheet{number}.xml"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
+        data = "<sheetData>" + "".join(row(*numbered) for numbered in enumerate(values, 1)) + "</sheetData>"
+        parts[f"xl/worksheets/sheet{number}.xml"] = f'<worksheet xmlns="{_MAIN}">{data}</worksheet>'
         links[f"sheet{number}"] = ("worksheet", f"worksheets/sheet{number}.xml")
         entries += f'<sheet name="{name}" sheetId="{number}" r:id="sheet{number}"/>'
     if shared:

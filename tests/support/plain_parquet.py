@@ -72,7 +72,9 @@ def parquet_schema_census(data_dir):
     def stored_type(arrow_type):
         if pa.types.is_dictionary(arrow_type):
             return stored_type(arrow_type.value_type)
-        return f"timestamp_{arrow_type.unit}" if pa.types.is_timestamp(arrow_type) else names.get(str(arrow_type), "other")
+        if pa.types.is_timestamp(arrow_type):
+            return f"timestamp_{arrow_type.unit}"
+        return names.get(str(arrow_type), "other")
 
     for hour, tables in loose_hours(data_dir).items():
         files, rows = Counter(), Counter()

@@ -268,7 +268,8 @@ def clean_header_names(data_dir):
 
 def infer_column_types(data_dir):
     for upload in readable_in(data_dir):
-        yield from ((*upload.version, no, name, *upload.columns[name.lower()]) for no, name in enumerate(upload.names, 1))
+        for col_no, name in enumerate(upload.names, 1):
+            yield *upload.version, col_no, name, *upload.columns[name.lower()]
 
 
 def file_profile(data_dir):
@@ -332,7 +333,8 @@ def append_with_new_columns(data_dir):
             having = [upload for upload in uploads if name in upload.columns]
             columns = [upload.columns[name] for upload in having]
             counts = sum(values for _, values in columns), sum(len(upload.rows) for upload in uploads)
-            yield table, name, widest(kind for kind, values in columns if values), len(having), having[0].modified, *counts
+            data_type = widest(kind for kind, values in columns if values)
+            yield table, name, data_type, len(having), having[0].modified, *counts
 
 
 def ingest_to_silver(data_dir):

@@ -60,7 +60,8 @@ def test_the_duration_model_beats_the_median_on_later_runs(spark, sample_root):
     versions = listed_versions(read_table(spark, data_dir, "bucket_listings"))
     examples = durations.timed_runs(read_table(spark, data_dir, "run_history"), versions)
     earlier = examples.where(F.col("started_at") < utc_literal(datetime(2025, 10, 29)))
-    median, later = earlier.agg(F.median("actual_seconds")).first()[0], rows_of(runs.run_duration_model(spark, data_dir))
+    median = earlier.agg(F.median("actual_seconds")).first()[0]
+    later = rows_of(runs.run_duration_model(spark, data_dir))
     assert len(later) == examples.count() - earlier.count() > 50
     error = statistics.mean(abs(actual - predicted) for *_, actual, predicted in later)
     assert error <= 0.9 * statistics.mean(abs(actual - median) for *_, actual, _ in later)

@@ -1,6 +1,7 @@
 """The operators that keep a hot key or a long chain from ending up in one task."""
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -13,9 +14,10 @@ from lakeweir.operators.keyed import greatest_per_key, with_group_totals
 from lakeweir.operators.ordered import OrderedGroups
 from lakeweir.plans.analytics_sql import TRANSACTION_HISTORY
 from lakeweir.plans.loads import two_loads
-from lakeweir.schemas import TRANSACTION_ID, TRANSACTION_VALUES
+from lakeweir.schemas import STORED_OBJECT, TRANSACTION_ID, TRANSACTION_VALUES
 from lakeweir.session import session_settings
 from lakeweir.sinks.partitioned import write_partitioned
+from lakeweir.sources.objects import share_out
 from lakeweir.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, plan_of
 
@@ -32,13 +34,15 @@ SMALL_TASKS = {
 @pytest.fixture
 def skewed(spark):
     """Rows of which one key holds a third."""
-    return spark.range(60_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS v")
+    numbers = spark.range(60_000, numPartitions=12)
+    return numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS v")
 
 
-@pytest.mark.parametrize("max_window_rows", [None, 50, 10_000], ids=["all in ranges", "hot in ranges", "none in ranges"])
+@pytest.mark.parametrize("max_window_rows", [None, 50, 10_000], ids=["all cut", "hot ones cut", "none cut"])
 def test_ordered_scans_match_a_plain_loop(spark, max_window_rows):
     draw, groups = random.Random(3), defaultdict(list)
-    rows = [(draw.choice(["hot", None, str(draw.randrange(30))]), place, draw.randrange(-5, 99)) for place in range(600)]
+    names = [draw.choice(["hot", None, str(draw.randrange(30))]) for _ in range(600)]
+    rows = [(name, place, draw.randrange(-5, 99)) for place, name in enumerate(names)]
     for group, place, value in rows:
         groups[group].append((place, value))
     expected = []
@@ -57,7 +61,8 @@ def test_ordered_scans_match_a_plain_loop(spark, max_window_rows):
 
 
 def test_history_is_the_same_when_keys_are_too_hot_for_a_window(spark, lake, awkward_dir):
-    tracking, table = Tracking(TRANSACTION_ID, TRANSACTION_VALUES), lake.keyed_table("t", [TRANSACTION_ID, "valid_from"])
+    tracking = Tracking(TRANSACTION_ID, TRANSACTION_VALUES)
+    table = lake.keyed_table("t", [TRANSACTION_ID, "valid_from"])
     rows = read_table(spark, awkward_dir, "transaction_rows")
     table.replace(changed_periods(two_loads(rows)[0], tracking, max_window_rows=5))
     table.replace(changed_periods(rows, tracking, table.read(), max_window_rows=5))
@@ -75,6 +80,11 @@ def test_the_greatest_row_of_a_key_is_picked_before_the_shuffle_too(skewed):
     assert "row_number(), 1, Partial" in plan_of(greatest_per_key(skewed, ["key"], ["v"]))
 
 
+def test_copies_of_one_upload_are_dropped_before_their_bytes_are_shuffled(skewed):
+    uploads = skewed.selectExpr("string(key)", "localtimestamp()", "0", "binary(v)").toDF(*STORED_OBJECT.names)
+    assert re.search(r"Exchange.*\n.*Aggregate", plan_of(share_out(uploads)))
+
+
 def test_a_hot_folder_gets_several_writers_and_a_small_one_a_single_file(spark, skewed, tmp_path):
     rows = skewed.where("key < 30").withColumn("minute", F.col("key") % 3)
     with session_settings(spark, SMALL_TASKS):

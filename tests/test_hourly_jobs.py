@@ -22,6 +22,7 @@ from tests.support.stops import stopped_at
 DAY = "year=2025/month=10/day=20"
 BEFORE = [("08", 1), ("12", 2)]
 AFTER = [("08", 1), ("08", 3), ("08", 3), ("09", 4), ("12", 2)]
+STOPS = [("publish", 1), ("files", 1), ("files", 2), ("files", 3), ("commit", 1), ("close", 1)]
 
 
 def resident(name, content):
@@ -83,7 +84,7 @@ def test_limited_runs_clear_the_backlog_in_key_order(dataset):
     assert hours_of(dataset) == AFTER
 
 
-@pytest.mark.parametrize("stop", [("publish", 1), ("files", 1), ("files", 2), ("files", 3), ("commit", 1), ("close", 1)])
+@pytest.mark.parametrize("stop", STOPS)
 def test_readers_see_old_or_new_rows_at_a_stop_and_a_restart_finishes(dataset, stop):
     with stopped_at(*stop):
         Organizer(dataset).run_folder()

@@ -26,19 +26,23 @@ UPLOADS = [
     ("ingest/bad.csv", at(2), b'n\n"open'),
 ]
 
+# What becomes of each upload, and its rows in silver and in its table.
+OUTCOMES = [("created", 2, 2), ("appended", 1, 1), ("type_mismatch", 1, 0), ("created", 1, 1), ("quarantined", 0, 0)]
+STOPS = [("publish", 1), ("files", 1), ("files", 2), ("register", 1), ("commit", 3), ("close", 1)]
+
 
 def assert_all_uploads_are_in_once(ingestion):
     entries = ingestion.ledger().select("object_key", "last_modified", "outcome")
     found = audit.with_table_rows(audit.with_silver_rows(entries, ingestion), ingestion)
-    expected = [("created", 2, 2), ("appended", 1, 1), ("type_mismatch", 1, 0), ("created", 1, 1), ("quarantined", 0, 0)]
-    assert_rows(found, [(key, modified, *outcome) for (key, modified, _), outcome in zip(UPLOADS, expected)])
+    assert_rows(found, [(key, modified, *outcome) for (key, modified, _), outcome in zip(UPLOADS, OUTCOMES)])
     assert_rows(ingestion.lake.catalog.table("a").select("n"), [(1,), (1,), (2,)])
     assert_rows(ingestion.quarantine.read().select("reason", "content"), [("bad_record", b'n\n"open')])
 
 
 def test_values_arrive_typed_under_their_local_minute(lake):
     sold = datetime(2025, 3, 9, 2, 30)
-    sheet = workbook([" n ", "precio €", "ok", "when", "a`b", "year"], [" +7", 1, "TRUE", sold, "NA", 1], [8, 2.5, False])
+    header = [" n ", "precio €", "ok", "when", "a`b", "year"]
+    sheet = workbook(header, [" +7", 1, "TRUE", sold, "NA", 1], [8, 2.5, False])
     drop(lake, ("ingest/Año 2025.xlsx", datetime(2025, 3, 7, 8, 5), sheet))
     ingestion = UploadIngestion(lake)
     ingestion.run_folder()
@@ -89,7 +93,7 @@ def test_an_evolving_table_keeps_its_rows_as_it_gains_and_widens_columns(spark,
         UploadIngestion(lake, Alignment.NAME)
 
 
-@pytest.mark.parametrize("stop", [("publish", 1), ("files", 1), ("files", 2), ("register", 1), ("commit", 3), ("close", 1)])
+@pytest.mark.parametrize("stop", STOPS)
 def test_a_restart_after_a_stop_neither_loses_nor_doubles_a_row(spark, lake, stop):
     with stopped_at(*stop):
         UploadIngestion(lake).run(objects_frame(spark, *UPLOADS))

@@ -46,7 +46,8 @@ def legacy_workbook(*cells, more=b"", version=0x600):
     chart = substream(label(0, 0, "chart"))
 
     def book(size):
-        tabs = record(0x85, "IBB", size, 0, 2, tail=b"\1\0a") + record(0x85, "IBB", size + len(chart), 0, 0, tail=b"\1\0b")
+        tabs = record(0x85, "IBB", size, 0, 2, tail=b"\1\0a")
+        tabs += record(0x85, "IBB", size + len(chart), 0, 0, tail=b"\1\0b")
         return substream(styles, tabs, more, version=version)
 
     return compound_file(book(len(book(0))) + chart + substream(*cells))
@@ -63,7 +64,8 @@ def compound_file(stream):
 
     sectors = [stream[start : start + 512].ljust(512, b"\0") for start in range(0, len(stream), 512)]
     first, is_mini = 2 + len(sectors), len(stream) < 4096
-    directory = entry("Root Entry", first if is_mini else END, 0) + entry("Workbook", 0 if is_mini else first, len(stream))
+    directory = entry("Root Entry", first if is_mini else END, 0)
+    directory += entry("Workbook", 0 if is_mini else first, len(stream))
     header = bytes.fromhex("d0cf11e0a1b11ae1") + struct.pack("<22xHH10xii4x5i", 9, 6, 1, 1, 4096, 2, 1, END, 0)
     allocation = table(-3, END, END, END, *range(3, first))
     parts = [header, table(0)[:436], allocation, directory.ljust(512, b"\0"), table(*range(1, 64), END)]

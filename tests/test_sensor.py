@@ -58,5 +58,9 @@ def test_a_backlog_is_cut_into_runs_by_key(spark):
     minutes = {"a": 0, "b": 60, "c": 1, "d": 120, "e": 61}
     loose = frame(spark, [(key, at(minutes[key]), 10**size) for size, key in enumerate(minutes)], LISTED_OBJECT)
     assert_rows(backlog.mark_next_run(loose, 2).where("in_next_run").select("object_key"), [("a",), ("b",)])
-    expected = [(1, 2, 11, "a", "b", 2, 2, 11), (2, 2, 1100, "c", "d", 2, 1, 1101), (3, 1, 10000, "e", "e", 1, 0, 10010)]
+    expected = [
+        (1, 2, 11, "a", "b", 2, 2, 11),
+        (2, 2, 1100, "c", "d", 2, 1, 1101),
+        (3, 1, 10000, "e", "e", 1, 0, 10010),
+    ]
     assert_rows(backlog.run_totals(loose, 2), expected)

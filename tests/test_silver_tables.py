@@ -7,7 +7,7 @@ import pytest
 
 from lakeweir.jobs.tables import append_to_source_tables, table_growth
 from lakeweir.lake import Lake
-from lakeweir.schemas import BATCH_ROW
+from lakeweir.schemas import BATCH_ROW, SOURCE_ROW
 from lakeweir.sinks.catalog import ExternalTable
 from lakeweir.sinks.silver import SilverTable
 from tests.support.compare import assert_rows, file_states, local
@@ -38,6 +38,14 @@ def test_an_append_adds_to_folders_without_touching_their_files(spark, silver):
     assert_rows(silver.table().select("id"), [(1,), (2,), (2,), (3,), (4,), (5,)])
 
 
+def test_the_task_output_of_a_write_that_never_finished_is_not_published_by_the_next(spark, silver):
+    rows = frame(spark, [("a", datetime(2025, 1, 1), 1, 9)], BATCH_ROW)
+    left_behind = f"{silver.root}/_temporary/0/task_202501010000_0001_m_000000"
+    rows.write.parquet(f"{left_behind}/year=2025/month=01/day=01/hour=01/minute=00")
+    silver.append_missing(rows, SOURCE_ROW)
+    assert silver.table().where("id = 9").count() == 1
+
+
 def test_the_zone_decides_the_folder(spark):
     silver = SilverTable(Lake.fresh(spark, zone="Asia/Kolkata"), "t", BATCH_ROW)
     silver.append(frame(spark, ROWS[:1], BATCH_ROW))
@@ -77,7 +85,8 @@ def test_creating_a_table_from_several_runs_at_once_changes_nothing(spark, lake)
 
 
 def test_source_tables_grow_with_every_append(spark, lake):
-    first, second = [("x/Order.xlsx", at(0), 1), ("x/Order.xlsx", at(0), 2)], [("order.csv", at(2000), 1), ("y/", at(0), 1)]
+    first = [("x/Order.xlsx", at(0), 1), ("x/Order.xlsx", at(0), 2)]
+    second = [("order.csv", at(2000), 1), ("y/", at(0), 1)]
     for rows in (first, second):
         assert append_to_source_tables(lake, frame(spark, rows, BATCH_ROW)) == ["order"]
     growth = table_growth(lake, ["order"]).select("inserted_rows", "rows_after", "created_table")

@@ -94,7 +94,8 @@ def test_upserts_do_not_depend_on_the_loads(lake, loads, transactions, awkward_d
 
 def test_a_source_grows_by_rows_and_columns(spark, lake):
     table = lake.keyed_table("t", ["source_key"])
-    grow_sources(table, spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], "source_key string, row_no int, v string"))
+    first = spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], "source_key string, row_no int, v string")
+    grow_sources(table, first)
     later = spark.createDataFrame([(0.5, 2, "a"), (1.5, 1, "c")], "cost double, row_no int, source_key string")
     for _ in range(2):
         grow_sources(table, later)

@@ -1,7 +1,6 @@
 """The streaming jobs, with shuffled input in several batches, redeliveries, restarts and replayed batches."""
 
 import random
-import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +20,7 @@ from lakeweir.streaming import jobs
 from lakeweir.streaming.jobs import DRAIN
 from tests.support import plain_parquet, plain_uploads
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.files import at, drop
+from tests.support.files import at, drop, parquet_file
 
 
 @pytest.fixture
@@ -89,15 +88,21 @@ def test_replaced_files_are_withdrawn_from_the_model(lake, deliver, awkward_dir)
     assert_matches_sql(model.target.read(), streams_sql.BATCH_DAYS, awkward_dir)
 
 
-def test_a_watched_folder_picks_up_an_overwritten_file(lake, tmp_path):
-    ingestion = UploadIngestion(lake)
-    watch = jobs.watch_drop_folder(ingestion, str(tmp_path), every="1 second")
-    try:
-        for version in (1, 2):
-            drop(lake, ("ingest/t.csv", at(version), b"n\n%d\n" % version))
-            deadline = time.monotonic() + 120
-            while ingestion.ledger().count() < version and time.monotonic() < deadline:
-                watch.awaitTermination(1)
-    finally:
-        watch.stop()
+def stop_after_one_tick(watch):
+    while watch.lastProgress is None:
+        watch.awaitTermination(1)
+    watch.stop()
+
+
+def test_a_restarted_watch_picks_up_an_overwritten_upload(lake, tmp_path):
+    for version in (1, 2):
+        drop(lake, ("ingest/t.csv", at(version), b"n\n%d\n" % version))
+        stop_after_one_tick(jobs.watch_drop_folder(UploadIngestion(lake), str(tmp_path), every="1 hour"))
     assert_rows(lake.catalog.table("t").select("n"), [(1,), (2,)])
+
+
+def test_a_watched_landing_folder_is_organized(lake, tmp_path):
+    drop(lake, ("landing/parquet/a.parquet", at(0), parquet_file(n=[1])))
+    dataset = HourlyDataset(lake)
+    stop_after_one_tick(jobs.watch_landing_folder(Organizer(dataset), str(tmp_path)))
+    assert_rows(dataset.parquet_files().select("folder"), [("year=2025/month=10/day=20/hour=08",)])
