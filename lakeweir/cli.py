@@ -103,9 +103,9 @@ def _relocate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rewrite every hour of the hourly data set into few files."""
+    """Rewrite the hours of the hourly data set that have too many files."""
     dataset = _dataset(spark, options)
-    Organizer(dataset, options.files_per_partition or None).compact()
+    Organizer(dataset, options.files_per_partition or None).compact(options.every_hour)
     return dataset.recent_runs()
 
 
@@ -191,7 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     organize.add_argument("--max-files", type=int, default=FILES_PER_RUN, help="per run, 0 for all (%(default)s)")
     organize.add_argument("--watch", nargs="?", const=ORGANIZE_INTERVAL, metavar="INTERVAL", help="repeat (%(const)s)")
     add(_relocate, _lake_options, _dataset_options, _landing_options)
-    add(_compact, _lake_options, _dataset_options, _compaction_options)
+    compact = add(_compact, _lake_options, _dataset_options, _compaction_options)
+    compact.add_argument("--every-hour", action="store_true", help="also rewrite the hours that are compact")
     add(_repair, _lake_options, _dataset_options)
     build = add(_build, _lake_options)
     build.add_argument("project", help=project_help)

@@ -66,6 +66,11 @@ def table_alias(name: Column) -> Column:
     return F.when(name.rlike(r"\A[a-z0-9][a-z0-9_]{0,99}\z"), name).otherwise(aliased)
 
 
+def under(root: str, *pieces: Column | str) -> Column:
+    """The location, under a root, of the relative path that these columns spell."""
+    return F.concat_ws("/", F.lit(root), *pieces)
+
+
 def portable_path(key: Column) -> Column:
     """The key as a relative path. A piece that no file system takes as a name becomes its digest and extension."""
 

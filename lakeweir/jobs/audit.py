@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from lakeweir import storage
 from lakeweir.functions.headers import UPLOAD_ID
-from lakeweir.functions.keys import version_id
+from lakeweir.functions.keys import under, version_id
 from lakeweir.jobs.ingest import UploadIngestion
 from lakeweir.operators.profiling import column_profiles
-from lakeweir.sinks.moves import under
 from lakeweir.sinks.partitioned import parallel_listing
 from lakeweir.sources.objects import list_folder
 from lakeweir.sources.parquet import parquet_objects, value_counts

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions import keys
 from lakeweir.functions.headers import columns_ddl
+from lakeweir.functions.keys import under
 from lakeweir.functions.times import MINUTE_PARTS, minute_parts, partition_folder
 from lakeweir.lake import Lake
 from lakeweir.models.build import build_after_load
@@ -19,7 +20,7 @@ from lakeweir.schemas import OBJECT_VERSION
 from lakeweir.scratch import materialize_and_measure, scratch_scope
 from lakeweir.session import many_tasks
 from lakeweir.sinks.catalog import ExternalTable
-from lakeweir.sinks.moves import MoveJournal, Run, moves_of, under
+from lakeweir.sinks.moves import MoveJournal, Run, moves_of
 from lakeweir.sinks.upload_files import RECEIPT, copy_aligned, stage_uploads
 from lakeweir.sources.objects import list_folder
 from lakeweir.sources.uploads import READERS, Readers, decode_uploads, rejections

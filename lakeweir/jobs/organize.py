@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir.functions import keys
+from lakeweir.functions.keys import under
 from lakeweir.functions.times import HOUR_PARTS
 from lakeweir.operators.backlog import FILES_PER_RUN, next_run
 from lakeweir.operators.keyed import having_keys, lookup, with_group_totals
@@ -17,7 +18,7 @@ from lakeweir.scratch import materialize_and_measure, scratch_scope
 from lakeweir.session import task_count
 from lakeweir.sinks import hourly
 from lakeweir.sinks.hourly import HourlyDataset
-from lakeweir.sinks.moves import Run, under
+from lakeweir.sinks.moves import Run
 from lakeweir.sinks.objects import export_objects
 from lakeweir.sinks.parquet import write_parquet
 from lakeweir.sinks.partitioned import read_partitioned
@@ -70,10 +71,14 @@ class Organizer:
         self._rewrite(run, loose.unionByName(resident, allowMissingColumns=True), touches=F.col("is_loose"))
 
     @scratch_scope()
-    def compact(self) -> None:
-        """Rewrite every hour, keeping each row and each column that any of its files has."""
+    def compact(self, every_hour: bool = False) -> None:
+        """Rewrite the hours with too many files, or all, keeping each row and each column that any file has."""
         run = self.dataset.journal.begin()
-        self._rewrite(run, self._resident_files(), touches=F.lit(True))
+        files = self._resident_files()
+        if not every_hour:
+            hours = files.groupBy("folder").agg((F.count("*") > self._file_count()).alias("has_too_many"))
+            files = lookup(files, hours.where("has_too_many"), ["folder"], "left_semi")
+        self._rewrite(run, files, touches=F.lit(True))
 
     @scratch_scope()
     def fold_minutes(self, silver: SilverTable) -> None:
@@ -136,15 +141,20 @@ class Organizer:
 
     def _size_hours(self, files: DataFrame) -> tuple[DataFrame, int | None]:
         """The hours that get rows, with ``expected_rows`` and ``file_count``, and their bytes if there are any."""
-        size = F.sum("size_bytes")
-        limit = None if self.files_per_partition is None else max(1, self.files_per_partition)
-        wanted = F.least(F.ceil(size / self.target_file_bytes), F.lit(limit))
-        file_count = F.greatest(wanted, F.ceil(size / self.max_file_bytes), F.lit(1))
         hours = files.groupBy("folder").agg(
-            F.sum("row_count").alias("expected_rows"), file_count.alias("file_count"), size.alias("hour_bytes")
+            F.sum("row_count").alias("expected_rows"),
+            F.sum("size_bytes").alias("hour_bytes"),
+            self._file_count().alias("file_count"),
         )
         return materialize_and_measure(hours.where(F.col("expected_rows") > 0), F.sum("hour_bytes"))
 
+    def _file_count(self) -> Column:
+        """How many files an hour is to have, as an aggregate of the files that it is made from."""
+        size = F.sum("size_bytes")
+        limit = None if self.files_per_partition is None else max(1, self.files_per_partition)
+        wanted = F.least(F.ceil(size / self.target_file_bytes), F.lit(limit))
+        return F.greatest(wanted, F.ceil(size / self.max_file_bytes), F.lit(1))
+
     def _stage(self, run: Run, rows: DataFrame, hours: DataFrame, byte_total: int) -> None:
         """Write each row's ``data`` to the file of its hour that its ``salt`` picks, and check every hour's count."""
         spark = rows.sparkSession

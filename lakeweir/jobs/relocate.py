@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions import keys
+from lakeweir.functions.keys import under
 from lakeweir.operators.keyed import lookup
 from lakeweir.schemas import OBJECT_VERSION
 from lakeweir.scratch import scratch_scope
 from lakeweir.sinks import hourly
 from lakeweir.sinks.hourly import HourlyDataset
-from lakeweir.sinks.moves import under
 from lakeweir.sources.parquet import parquet_objects
 
 # With an id after it, a stem of this many characters still fits any file system's limit on names.

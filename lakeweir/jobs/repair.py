@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions import keys
+from lakeweir.functions.keys import under
 from lakeweir.operators.keyed import with_group_totals
 from lakeweir.schemas import OBJECT_VERSION
 from lakeweir.scratch import materialize, scratch_scope
 from lakeweir.sinks import hourly
 from lakeweir.sinks.hourly import HourlyDataset
-from lakeweir.sinks.moves import moves_of, under
+from lakeweir.sinks.moves import moves_of
 from lakeweir.sources.parquet import inspect_files, parquet_objects
 
 

@@ -36,9 +36,8 @@ class IncrementalModel:
         rows, affected = self.prepare(self.source.read(latest)), None
         if reflected:
             # A changed row affects the group that it left as well as the one that it joined.
-            both_states = self.source.read(reflected).unionByName(self.source.read(latest), allowMissingColumns=True)
-            changed = lookup(both_states, self.source.keys_changed_since(reflected), self.source.keys, "left_semi")
-            affected = materialize(self.prepare(changed).select(*self.target.keys).distinct())
+            changed = self.prepare(self.source.rows_changed_since(reflected))
+            affected = materialize(changed.select(*self.target.keys).distinct())
             rows = lookup(rows, affected, self.target.keys, "left_semi")
         self.target.replace(self.aggregate(rows), removed=affected, note=latest)
 

@@ -13,7 +13,7 @@ from lakeweir.jobs.relocate import relocate
 from lakeweir.jobs.repair import resolve_staging_folders
 from lakeweir.lake import Lake
 from lakeweir.operators.census import column_census
-from lakeweir.operators.keyed import lookup
+from lakeweir.operators.keyed import lookup, with_group_totals
 from lakeweir.operators.versions import delivered_once
 from lakeweir.schemas import CHANNEL_TRANSACTION, OBJECT_VERSION
 from lakeweir.scratch import materialize
@@ -77,11 +77,10 @@ def organize_recover_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
 def compact_hour_partitions(spark: SparkSession, data_dir: str, files_per_partition: int = 2) -> DataFrame:
     """All rows of the hourly data set after each hour was rewritten, with the number of files that it has now."""
     dataset = _laid_out(spark, data_dir)
-    Organizer(dataset, files_per_partition).compact()
-    files = dataset.parquet_files()
-    file_counts = files.groupBy("folder").agg(F.count("*").alias("data_files"))
-    rows = lookup(dataset.read(CHANNEL_TRANSACTION, files), file_counts, ["folder"], "left")
-    return rows.select(*hourly.folder_parts(F.col("folder")), *CHANNEL_TRANSACTION.names, "data_files")
+    Organizer(dataset, files_per_partition).compact(every_hour=True)
+    files = with_group_totals(dataset.parquet_files(), ["folder"], F.count("*").alias("data_files"))
+    rows = parquet.read_files(files, CHANNEL_TRANSACTION, ["folder", "data_files"])
+    return rows.select(*hourly.folder_parts(F.col("folder")), "data.*", "data_files")
 
 
 def relocate_loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +124,8 @@ def hour_totals(dataset: HourlyDataset) -> DataFrame:
     files = materialize(dataset.data_files().drop("columns"))
     needed = StructType([CHANNEL_TRANSACTION[name] for name in ("cantidad", "fecha_evento", "canal")])
     totals = (
-        dataset.read(needed, files)
+        parquet.read_files(files, needed, ["folder"])
+        .select("folder", "data.*")
         .groupBy("folder")
         .agg(
             F.count("*").alias("row_count"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir import storage
-from lakeweir.operators.keyed import lookup, one_per_key
+from lakeweir.operators.keyed import having_keys, lookup, one_per_key
 from lakeweir.scratch import materialize_and_measure, scratch_scope
 from lakeweir.session import no_rows, qualify
 from lakeweir.sinks.catalog import quote
@@ -53,6 +53,7 @@ class CommittedTable:
         self.spark = spark
         self.root = qualify(spark, root)
         self.max_loads = max_loads
+        self._known_number = 0
 
     def commit(self, number: int | None = None) -> Commit:
         """The commit of that number, or the latest. Number 0 is the state before the first load."""
@@ -124,11 +125,16 @@ class CommittedTable:
         return f"{self.root}/commits/{number:012d}.json"
 
     def _latest_number(self) -> int:
-        """Commit numbers have no gaps, so a few probes find the last without listing them all."""
-        bound = 1
-        while storage.exists(self._commit_file(bound)):
-            bound *= 2
-        return bisect_left(range(1, bound), True, key=lambda number: not storage.exists(self._commit_file(number)))
+        """Commit numbers have no gaps, so a few probes beyond the last one known find it without a listing."""
+
+        def is_unused(number: int) -> bool:
+            return not storage.exists(self._commit_file(number))
+
+        known, leap = self._known_number, 1
+        while not is_unused(known + leap):
+            leap *= 2
+        self._known_number = known + bisect_left(range(known + 1, known + leap), True, key=is_unused)
+        return self._known_number
 
 
 class AppendTable(CommittedTable):
@@ -172,11 +178,12 @@ class KeyedTable(CommittedTable):
             load = load.unionByName(removed.select(*self.keys, F.lit(True).alias("_removed")), allowMissingColumns=True)
         self._add_load(load, note)
 
-    def keys_changed_since(self, number: int) -> DataFrame:
-        """The keys that loads after a commit touched. After loads were merged, some may not have changed."""
+    def rows_changed_since(self, number: int) -> DataFrame:
+        """The rows that left or joined the table after a commit. After loads were merged, it may hold others too."""
         latest, earlier = self.commit(), self.commit(number)
-        new_loads = [name for name in latest.loads if name not in earlier.loads]
-        return self._scan(latest, new_loads).select(*self.keys).distinct()
+        added = self._scan(latest, [name for name in latest.loads if name not in earlier.loads])
+        replaced = having_keys(self.read(number), added, self.keys)
+        return self._visible(added).unionByName(replaced, allowMissingColumns=True)
 
     def as_sql(self) -> str:
         """The current rows as a query over the table's folders, to define a catalog view with."""

@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 
 from lakeweir import tasks
 from lakeweir.functions import keys
+from lakeweir.functions.keys import under
 from lakeweir.functions.times import HOUR_PARTS, hour_parts, partition_folder, utc_literal
 from lakeweir.lake import Lake
 from lakeweir.operators.keyed import lacking_keys
-from lakeweir.sinks.moves import MoveJournal, Run, carry_out, moves_of, under
+from lakeweir.sinks.moves import MoveJournal, Run, carry_out, moves_of
 from lakeweir.sources.objects import list_folder
 from lakeweir.sources.parquet import inspect_files, parquet_objects, read_files
 
@@ -64,20 +65,21 @@ class HourlyDataset:
         return _with_folders(list_folder(self.lake.spark, self.root))
 
     def parquet_files(self) -> DataFrame:
-        """The Parquet files of the hour folders. Hours that a stopped run has yet to swap in come from its stage."""
+        """The Parquet files of the hour folders. A run that is still moving files counts as if it had finished."""
         listing = self.listing()
         for run in self.journal.open_runs():
+            outdated = run.stored("files", LEDGER).where(F.col("fate") == REWRITTEN)
             staged = _with_folders(list_folder(self.lake.spark, run.stage))
-            listing = lacking_keys(listing, staged, ["folder"]).union(staged)
+            listing = lacking_keys(listing, outdated, ["object_key"]).union(staged).dropDuplicates(["object_key"])
         return parquet_objects(listing).where(F.col("folder").isNotNull() & ~F.col("is_staged"))
 
     def data_files(self) -> DataFrame:
         """The readable ones of the ``parquet_files``, inspected."""
         return inspect_files(self.parquet_files()).where(F.col("reason").isNull())
 
-    def read(self, schema: StructType, files: DataFrame | None = None) -> DataFrame:
-        """The rows of all ``data_files``, or of some of them, with the ``folder`` of their hour."""
-        return read_files(self.data_files() if files is None else files, schema, ["folder"]).select("folder", "data.*")
+    def read(self, schema: StructType) -> DataFrame:
+        """The rows of all ``data_files``, with the ``folder`` of their hour."""
+        return read_files(self.data_files(), schema, ["folder"]).select("folder", "data.*")
 
     def history(self) -> DataFrame:
         """The rows of the ledger."""

@@ -1,13 +1,13 @@
 """Moving many files and folders so that a stop at any point can be finished later.
 
 A run stores its whole plan first and then marks it as open. Every move can be repeated, so finishing an open
-run just carries out its plan again. What a move displaces is kept, never deleted.
+run just carries out its unfinished steps again. What a move displaces is kept, never deleted.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
@@ -40,11 +40,6 @@ def moves_of(
     return rows.select([value.cast(field.dataType).alias(field.name) for value, field in zip(values, _MOVE)])
 
 
-def under(root: str, *pieces: Column | str) -> Column:
-    """The location of the relative path that these columns spell."""
-    return F.concat_ws("/", F.lit(root), *pieces)
-
-
 @dataclass(frozen=True)
 class Run:
     """A run's name, and the folder in which it keeps what a restart needs to finish it."""
@@ -96,6 +91,8 @@ class MoveJournal:
 
     def publish(self, run: Run, steps: Sequence[DataFrame]) -> None:
         """Store steps of moves, then carry them out in order. The moves within a step run in parallel."""
+        if storage.is_object_store(self.root):
+            steps = [half for step in steps for half in _file_by_file(step)]
         plan = reduce(DataFrame.union, [step.withColumn("step", F.lit(index)) for index, step in enumerate(steps)])
         written = Observation()
         run.store("plan", plan.observe(written, F.collect_set("step").alias("steps")))
@@ -113,7 +110,9 @@ class MoveJournal:
 
     def _move(self, run: Run) -> None:
         for step in json.loads(storage.read_bytes(self._marker(run)))["steps"]:
-            tasks.for_each(run.stored("plan", _PLAN).where(F.col("step") == step).drop("step"), carry_out)
+            if not storage.exists(done := run.location(f"step-{step}.done")):
+                tasks.for_each(run.stored("plan", _PLAN).where(F.col("step") == step).drop("step"), carry_out)
+                storage.write_bytes(done, b"")
 
     def _marker(self, run: Run) -> str:
         return f"{self.root}/open/{run.name}"
@@ -127,9 +126,17 @@ def carry_out(source: str, target: str, displaced: str | None = None, written_by
     entry = storage.info(source)
     if entry.type == fs.FileType.NotFound or (written_by and storage.modified_at(entry) > written_by):
         return
-    # The note tells a restart that what now lies at the target is the beginning of the new content.
-    if displaced and not storage.exists(note := f"{displaced}.vacated"):
-        if storage.exists(target):
-            storage.move(target, displaced)
-        storage.write_bytes(note, b"")
+    if displaced and storage.exists(target):
+        storage.move(target, displaced)
     storage.move(source, target)
+
+
+def _file_by_file(moves: DataFrame) -> list[DataFrame]:
+    """A step as two steps of single files, which all tasks share: one clears the targets and one fills them."""
+    clearing = moves_of(moves.where(F.col("displaced").isNotNull()), F.col("target"), F.col("displaced"))
+    return [tasks.flat_map(tasks.spread(half), _moves_of_files, _MOVE) for half in (clearing, moves)]
+
+
+def _moves_of_files(move: dict) -> Iterator[dict]:
+    for ending in storage.files_at(move["source"]):
+        yield {"source": move["source"] + ending, "target": move["target"] + ending, "written_by": move["written_by"]}

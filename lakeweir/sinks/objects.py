@@ -1,15 +1,17 @@
 """Writing objects that come with their bytes as the files of a folder tree."""
 
-from datetime import datetime
+from collections.abc import Iterator
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir import storage, tasks
-from lakeweir.functions.keys import is_folder_marker, portable_path
-from lakeweir.schemas import LOCATED_OBJECT
-from lakeweir.session import qualify
-from lakeweir.sinks.moves import under
+from lakeweir.functions.keys import is_folder_marker, portable_path, under
+from lakeweir.schemas import LOCATED_OBJECT, OBJECT_VERSION
+from lakeweir.scratch import materialize
+from lakeweir.session import many_tasks, qualify
+from lakeweir.sources.objects import share_out
 
 
 def export_objects(objects: DataFrame, root: str, path: Column | None = None) -> DataFrame:
@@ -17,13 +19,15 @@ def export_objects(objects: DataFrame, root: str, path: Column | None = None) ->
 
     Files that exist are kept. Where the store allows it, a file gets its object's modification time.
     """
-    key = F.col("object_key")
-    location = under(qualify(objects.sparkSession, root), portable_path(key if path is None else path))
-    placed = objects.where(~is_folder_marker(key)).withColumn("location", location)
-    tasks.for_each(placed.select("location", "last_modified", "content"), _store)
-    return placed.select(*LOCATED_OBJECT.names)
-
-
-def _store(location: str, last_modified: datetime, content: bytes) -> None:
-    if not storage.exists(location):
-        storage.write_bytes(location, content, last_modified)
+    spark, key = objects.sparkSession, F.col("object_key")
+    files = share_out(objects.where(~is_folder_marker(key)).select(*OBJECT_VERSION, "content"))
+    placed = files.withColumn("location", under(qualify(spark, root), portable_path(key if path is None else path)))
+    with many_tasks(spark):
+        return materialize(tasks.flat_map(placed, _store, LOCATED_OBJECT))
+
+
+def _store(file: dict) -> Iterator[dict]:
+    content = file.pop("content")
+    with suppress(FileExistsError):
+        storage.write_bytes(file["location"], content, file["last_modified"])
+    yield {**file, "size_bytes": len(content)}

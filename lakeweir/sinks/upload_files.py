@@ -8,6 +8,7 @@ spread over many tasks and files.
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import chain, groupby, pairwise
 
 import pyarrow as pa
@@ -116,7 +117,7 @@ def _copy_aligned(source: str, target: str, columns: list[dict]) -> None:
         converted = [values.cast(wanted, safe=False) for values, wanted in zip(picked, schema.types)]
         return pa.record_batch([*converted, batch[UPLOAD_ID]], schema=schema)
 
-    with storage.open_file(source) as file:
+    with storage.open_file(source) as file, suppress(FileExistsError):
         parquet = pq.ParquetFile(file)
         if parquet.schema_arrow == schema:
             storage.copy(source, target)

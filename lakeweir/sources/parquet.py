@@ -155,7 +155,7 @@ def _inspect(split: dict) -> Iterator[dict]:
         source = _open(split)
     except FileNotFoundError:
         return
-    split.pop("content", None)
+    split = {**split, "content": None, "size_bytes": source.size()}
     try:
         parquet = pq.ParquetFile(source)
         for batch in _batches(parquet, _row_groups(parquet, split)):

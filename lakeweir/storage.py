@@ -1,6 +1,6 @@
 """File access by URI that also works inside tasks, where Hadoop's file systems are out of reach.
 
-Nothing here deletes or overwrites a file.
+Nothing here overwrites a file, and nothing deletes one but a failed write its own draft.
 """
 
 import io
@@ -9,7 +9,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -17,8 +17,10 @@ from pyarrow import fs
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_STORES_WITHOUT_FOLDERS = {"s3", "gcs"}
+_OBJECT_STORES = {"s3", "gcs"}
 _EPOCH = datetime(1970, 1, 1)
+_COMPARED_BYTES = 8 * 1024 * 1024
+
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -38,6 +40,11 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/") + uri["path"]
 
 
+def is_object_store(location: str) -> bool:
+    """Whether the store has no real folders, and renames a file by copying it."""
+    return resolve(location)[0].type_name in _OBJECT_STORES
+
+
 def info(location: str) -> fs.FileInfo:
     filesystem, path = resolve(location)
     return filesystem.get_file_info(path)
@@ -52,10 +59,18 @@ def exists(location: str) -> bool:
     return info(location).type != fs.FileType.NotFound
 
 
-def entries(folder: str) -> list[fs.FileInfo]:
-    """The files and folders directly in a folder; none if it does not exist."""
+def entries(folder: str, recursive: bool = False) -> list[fs.FileInfo]:
+    """The files and folders in a folder; none if it does not exist."""
     filesystem, path = resolve(folder)
-    return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+
+
+def files_at(location: str) -> list[str]:
+    """What follows the location in the names of all files under it, or just the empty text if it is a file."""
+    if info(location).is_file:
+        return [""]
+    _, path = resolve(location)
+    return [entry.path.removeprefix(path) for entry in entries(location, recursive=True) if entry.is_file]
 
 
 def open_file(location: str) -> pa.NativeFile:
@@ -95,41 +110,36 @@ def copy(source: str, target: str) -> None:
 
 
 def move(source: str, target: str) -> None:
-    """Rename a file or folder within one store, refusing a target that exists.
-
-    A store without real folders moves a folder file by file; calling again finishes a stopped move.
-    """
-    filesystem, source_path = resolve(source)
-    if filesystem.type_name in _STORES_WITHOUT_FOLDERS and not info(source).is_file:
-        for entry in entries(source):
-            move(f"{source}/{entry.base_name}", f"{target}/{entry.base_name}")
-        return
-    if exists(target) and not _is_unfinished_move(filesystem, source, target):
+    """Rename a file, or a real folder, within one store, refusing a target that exists."""
+    # A rename by copying that was stopped leaves the same bytes under both names, and may be finished.
+    if exists(target) and not (is_object_store(source) and _have_same_bytes(source, target)):
         raise FileExistsError(target)
-    target_path = resolve(target)[1]
+    filesystem, target_path = resolve(target)
     _create_parent(filesystem, target_path)
-    filesystem.move(source_path, target_path)
+    filesystem.move(resolve(source)[1], target_path)
 
 
 @contextmanager
 def _draft_of(location: str) -> Iterator[tuple[fs.FileSystem, str]]:
-    """A hidden path beside a location. What the block writes there is then given the location's name."""
+    """A new hidden path beside a location. What the block writes there is then given the location's name."""
     draft = f"{posixpath.dirname(location)}/.{uuid.uuid4().hex}.draft"
-    filesystem, path = resolve(draft)
-    _create_parent(filesystem, path)
-    yield filesystem, path
-    move(draft, location)
+    filesystem, draft_path = resolve(draft)
+    _create_parent(filesystem, draft_path)
+    try:
+        yield filesystem, draft_path
+        move(draft, location)
+    except Exception:
+        with suppress(OSError):
+            filesystem.delete_file(draft_path)
+        raise
 
 
-def _is_unfinished_move(filesystem: fs.FileSystem, source: str, target: str) -> bool:
-    """Object stores rename by copying, so a stop can leave the same bytes under both names."""
-    if filesystem.type_name not in _STORES_WITHOUT_FOLDERS:
-        return False
-    with open_file(source) as original, open_file(target) as copy:
-        chunks = iter(lambda: original.read(1 << 23), b"")
-        return original.size() == copy.size() and all(chunk == copy.read(len(chunk)) for chunk in chunks)
+def _have_same_bytes(first: str, second: str) -> bool:
+    with open_file(first) as one, open_file(second) as other:
+        chunks = iter(lambda: one.read(_COMPARED_BYTES), b"")
+        return one.size() == other.size() and all(chunk == other.read(len(chunk)) for chunk in chunks)
 
 
 def _create_parent(filesystem: fs.FileSystem, path: str) -> None:
-    if filesystem.type_name not in _STORES_WITHOUT_FOLDERS:
+    if filesystem.type_name not in _OBJECT_STORES:
         filesystem.create_dir(posixpath.dirname(path))

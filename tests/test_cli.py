@@ -37,7 +37,7 @@ def test_the_commands_of_the_hourly_data_set(lake, run):
     run("organize", "--dataset", "hours", "--prefix", "loose", "--max-files", "1")
     run("relocate", "--dataset", "hours", "--prefix", "loose")
     run("repair", "--dataset", "hours")
-    history = run("compact", "--dataset", "hours").select("fate", "files", "rows")
+    history = run("compact", "--dataset", "hours", "--every-hour").select("fate", "files", "rows")
     assert_rows(history, [("absorbed", 1, 2), ("relocated", 1, None), ("promoted", 1, 1), ("rewritten", 3, 5)])
 
 

@@ -1,16 +1,18 @@
 """Listing, fetching and moving real files."""
 
 import pytest
-from pyarrow import fs
+from pyspark.sql import functions as F
 
 from lakeweir import storage
 from lakeweir.scratch import materialize, new_folder, scratch_scope
-from lakeweir.sinks.moves import carry_out
+from lakeweir.session import one_row
+from lakeweir.sinks.moves import MoveJournal, carry_out, moves_of
 from lakeweir.sinks.objects import export_objects
 from lakeweir.sources.objects import list_folder, with_content
 from lakeweir.sources.uploads import decode_uploads
 from tests.support.compare import assert_rows, file_states, local
 from tests.support.files import at, drop, objects_frame
+from tests.support.stops import stopped_at
 
 
 def listed(lake, prefix, **options):
@@ -53,14 +55,29 @@ def test_nothing_is_overwritten(tmp_path):
     with pytest.raises(FileExistsError):
         storage.write_bytes(f"{tmp_path}/a", b"second")
     assert storage.read_bytes(f"file:{tmp_path}/a") == b"first"
-
-
-def test_a_swap_that_stopped_between_two_files_of_an_object_store_can_be_finished(tmp_path, monkeypatch):
-    for name in ("staged/1", "staged/2", "live/1", "archive/old", "archive.vacated"):
-        storage.write_bytes(f"{tmp_path}/{name}", name[-1].encode())
-    monkeypatch.setattr(storage, "_STORES_WITHOUT_FOLDERS", {fs.LocalFileSystem().type_name})
-    carry_out(f"{tmp_path}/staged", f"{tmp_path}/live", f"{tmp_path}/archive")
-    assert sorted(file_states(str(tmp_path))) == ["archive.vacated", "archive/old", "live/1", "live/2"]
+    assert list(file_states(str(tmp_path))) == ["a"]
+
+
+@pytest.mark.parametrize("stop", [("files", 1), ("files", 2), ("close", 1)])
+def test_an_object_store_swaps_folders_file_by_file_even_after_a_stop(spark, tmp_path, monkeypatch, stop):
+    for name in ("staged/a", "staged/deep/b", "live/a", "live/c"):
+        storage.write_bytes(f"{tmp_path}/data/{name}", name.encode())
+    monkeypatch.setattr(storage, "is_object_store", lambda location: True)
+    journal = MoveJournal(spark, f"{tmp_path}/journal")
+    swap = moves_of(one_row(spark), *[F.lit(f"{tmp_path}/data/{name}") for name in ("staged", "live", "archive")])
+    with stopped_at(*stop):
+        journal.commit(journal.begin(), [swap])
+    journal.begin()
+    found = {name: (tmp_path / "data" / name).read_text() for name in file_states(f"{tmp_path}/data")}
+    assert found == {"live/a": "staged/a", "live/deep/b": "staged/deep/b", "archive/a": "live/a", "archive/c": "live/c"}
+
+
+def test_a_swap_that_stopped_between_its_two_renames_can_be_finished(tmp_path):
+    for name in ("staged/new", "archive/old"):
+        storage.write_bytes(f"{tmp_path}/{name}", b"")
+    for _ in range(2):
+        carry_out(f"{tmp_path}/staged", f"{tmp_path}/live", f"{tmp_path}/archive")
+    assert sorted(file_states(str(tmp_path))) == ["archive/old", "live/new"]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_their_own_scope_removes_them(spark):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import LongType
 
+from lakeweir import storage
 from lakeweir.jobs import organize
 from lakeweir.jobs.organize import Organizer, RowCountError
 from lakeweir.jobs.relocate import relocate
@@ -95,6 +96,26 @@ def test_readers_see_old_or_new_rows_at_a_stop_and_a_restart_finishes(dataset, s
     assert dataset.history().where("fate = 'absorbed'").count() == 3
 
 
+@pytest.mark.parametrize("step", [2, 3], ids=["clearing hours", "filling hours"])
+def test_readers_see_whole_hours_while_an_object_store_swaps_them(dataset, monkeypatch, step):
+    monkeypatch.setattr(storage, "is_object_store", lambda location: True)
+    with stopped_at("files", step):
+        Organizer(dataset).run_folder()
+    assert hours_of(dataset) == AFTER
+    Organizer(dataset).run_folder()
+    assert hours_of(dataset) == AFTER
+    assert f"{DAY}/hour=08/notes.txt" in file_states(dataset.root)
+
+
+def test_compaction_leaves_compact_hours_alone(dataset):
+    drop(dataset.lake, resident("08/q.parquet", parquet_file(n=[5])))
+    compact_hour = file_states(f"{dataset.root}/{DAY}/hour=12")
+    Organizer(dataset).compact()
+    assert files_per_hour(dataset) == {"08": 1, "12": 1}
+    assert hours_of(dataset) == [("08", 1), ("08", 5), ("12", 2)]
+    assert file_states(f"{dataset.root}/{DAY}/hour=12") == compact_hour
+
+
 def test_a_loose_file_that_is_overwritten_during_a_run_is_absorbed_by_the_next(dataset):
     with stopped_at("files", 2):
         Organizer(dataset).run_folder()

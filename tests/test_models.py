@@ -123,5 +123,5 @@ def test_a_correction_rewrites_only_the_groups_that_it_leaves_and_joins(spark, l
     for load in (sales(0, t1="Norte", t2="Sur"), sales(1, t2="Este")):
         upsert_newest(model.source, load)
         model.refresh()
-    assert_rows(model.target.keys_changed_since(1).select("region"), [("sur",), ("este",)])
+    assert_rows(model.target.rows_changed_since(1).select("region"), [("sur",), ("este",)])
     assert_rows(model.target.read().select("region", "revenue"), [("norte", 10.0), ("este", 10.0)])
