@@ -142,7 +142,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _open_lake(spark: SparkSession, options: argparse.Namespace, with_tables: bool = False) -> Lake:
     """The lake that the options name. ``with_tables`` refills a catalog that, lacking a metastore, starts empty."""
-    lake = Lake(spark, options.root, options.database, options.zone)
+    lake = Lake(spark, options.root, options.database, options.zone, options.silver_prefix)
     if with_tables:
         UploadIngestion(lake).register_tables()
         for feed in FEEDS.values():
@@ -213,6 +213,7 @@ def _lake_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("root", help="the bucket or folder of the lake")
     parser.add_argument("--database", default="silver", help="the catalog database of its tables (%(default)s)")
     parser.add_argument("--zone", default=DEFAULT_ZONE, help="the time zone of its minute folders (%(default)s)")
+    parser.add_argument("--silver-prefix", default=keys.SILVER_PREFIX, help="where those folders lie (%(default)s)")
 
 
 def _drop_options(parser: argparse.ArgumentParser) -> None:

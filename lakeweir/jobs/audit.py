@@ -15,7 +15,7 @@ from lakeweir.sources.parquet import parquet_objects, value_counts
 
 def with_silver_rows(entries: DataFrame, ingestion: UploadIngestion) -> DataFrame:
     """Add to ledger entries ``silver_rows``, the rows of their version that are found in silver."""
-    root = ingestion.silver_root
+    root = ingestion.lake.silver_root
     years = [f"{root}/{entry.base_name}" for entry in storage.entries(root) if entry.base_name.startswith("year=")]
     return _with_rows_under(entries, years, "silver_rows")
 

@@ -53,7 +53,6 @@ class UploadIngestion:
         self.lake = lake
         self.project = project
         self.readers = readers
-        self.silver_root = lake.path(keys.SILVER_PREFIX)
         self.quarantine = lake.quarantine("uploads")
         self._ledger = lake.state("ingestion/ledger")
         self._copied_files = lake.state("ingestion/files")
@@ -94,7 +93,7 @@ class UploadIngestion:
         folder = F.when(F.col("reason").isNull(), minute)
         profiles = run.store("versions", profile_versions(blocks).withColumn("folder", folder))
         stage_uploads(blocks, readable(profiles), run.stage, run.location("receipts"))
-        target = under(self.silver_root, "folder", "file")
+        target = under(self.lake.silver_root, "folder", "file")
         self._journal.publish(run, [moves_of(run.stored("receipts", RECEIPT), under(run.stage, "file"), target)])
         return run
 
@@ -151,7 +150,7 @@ class UploadIngestion:
         fitting = alignment.fitting_files(files, tables, self.align)
         copy_aligned(
             fitting.select(
-                under(self.silver_root, "folder", "file").alias("source"),
+                under(self.lake.silver_root, "folder", "file").alias("source"),
                 F.concat_ws("/", "table_location", "folder", "file").alias("target"),
                 alignment.stored_columns(self.align, with_sources=True).alias("columns"),
             )

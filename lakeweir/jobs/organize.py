@@ -1,6 +1,7 @@
 """The hourly job: fold loose Parquet files into their UTC hours, and keep the hours compact."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,10 +25,12 @@ from lakeweir.sinks.parquet import write_parquet
 from lakeweir.sinks.partitioned import read_partitioned
 from lakeweir.sinks.silver import SilverTable
 from lakeweir.sources.objects import list_folder
-from lakeweir.sources.parquet import inspect_files, merged_schema, parquet_objects, read_files
+from lakeweir.sources.parquet import column_types, inspect_files, merged_schema, parquet_objects, read_files
 
 MAX_FILE_BYTES = 2 * 1024**3
 
+_BYTES_PER_WRITER = 512 * 1024**2
+
 logger = logging.getLogger(__name__)
 
 
@@ -86,11 +89,10 @@ class Organizer:
         run = self.dataset.journal.begin()
         minutes = silver.read(with_files=True).withColumn("folder", hourly.hour_folder(F.col(silver.upload_time)))
         sources = minutes.groupBy("folder", "file.path", F.col("file.size").alias("size_bytes"))
-        hours, byte_total = self._size_hours(sources.agg(F.count("*").alias("row_count")))
-        if byte_total is None:
-            return
+        hours, writers = self._size_hours(sources.agg(F.count("*").alias("row_count")))
         rows = lookup(minutes.select("folder", F.struct(*silver.schema.names).alias("data")), hours, ["folder"])
-        self._stage(run, rows.withColumn("salt", F.xxhash64("data")), hours, byte_total)
+        _stage_rows(run, rows.withColumn("salt", F.xxhash64("data")), writers)
+        _check_row_counts(run, hours)
         outdated = having_keys(self._resident_files(), hours, ["folder"])
         self.dataset.plan(run, outdated.withColumn("fate", F.lit(hourly.REWRITTEN)))
         self.dataset.journal.commit(run, [self.dataset.swaps(run, hours, under(run.stage, "folder"))])
@@ -104,11 +106,14 @@ class Organizer:
             return
         fate, plan = F.col("fate"), self.dataset.plan(run, self._with_fates(run, inspected, touches))
         inputs, unreadable = plan.where(fate != hourly.QUARANTINED), plan.where(fate == hourly.QUARANTINED)
-        hours, byte_total = self._size_hours(inputs)
-        if byte_total is not None:
-            sized = _with_content_of(lookup(inputs, hours, ["folder"]), files).withColumn("seed", F.hash("object_key"))
-            rows = read_files(sized, merged_schema(inputs, reserved=HOUR_PARTS), ["folder", "file_count", "seed"])
-            self._stage(run, rows.withColumn("salt", F.xxhash64("seed", "row_no")), hours, byte_total)
+
+        hours, writers = self._size_hours(inputs)
+        for some, schema in _grouped_by_schema(inputs):
+            sized = lookup(some, hours, ["folder"]).withColumn("seed", F.hash("object_key"))
+            rows = read_files(_with_content_of(sized, files), schema, ["folder", "file_count", "seed"])
+            _stage_rows(run, rows.withColumn("salt", F.xxhash64("seed", "row_no")), writers)
+        _check_row_counts(run, hours)
+
         if damaged and "content" in files.columns:
             never_stored = _with_content_of(unreadable.where(F.col("location").isNull()), files)
             export_objects(never_stored, self.dataset.quarantine, _quarantine_name())
@@ -139,14 +144,15 @@ class Organizer:
             .where(F.col("fate").isNotNull())
         )
 
-    def _size_hours(self, files: DataFrame) -> tuple[DataFrame, int | None]:
-        """The hours that get rows, with ``expected_rows`` and ``file_count``, and their bytes if there are any."""
+    def _size_hours(self, files: DataFrame) -> tuple[DataFrame, int]:
+        """The hours that get rows, with ``expected_rows`` and ``file_count``, and how many tasks write them."""
         hours = files.groupBy("folder").agg(
             F.sum("row_count").alias("expected_rows"),
             F.sum("size_bytes").alias("hour_bytes"),
             self._file_count().alias("file_count"),
         )
-        return materialize_and_measure(hours.where(F.col("expected_rows") > 0), F.sum("hour_bytes"))
+        filled, size = materialize_and_measure(hours.where(F.col("expected_rows") > 0), F.sum("hour_bytes"))
+        return filled, max(task_count(files.sparkSession), (size or 0) // _BYTES_PER_WRITER)
 
     def _file_count(self) -> Column:
         """How many files an hour is to have, as an aggregate of the files that it is made from."""
@@ -155,23 +161,44 @@ class Organizer:
         wanted = F.least(F.ceil(size / self.target_file_bytes), F.lit(limit))
         return F.greatest(wanted, F.ceil(size / self.max_file_bytes), F.lit(1))
 
-    def _stage(self, run: Run, rows: DataFrame, hours: DataFrame, byte_total: int) -> None:
-        """Write each row's ``data`` to the file of its hour that its ``salt`` picks, and check every hour's count."""
-        spark = rows.sparkSession
-        labels = [label.alias(name) for name, label in hourly.folder_labels(F.col("folder")).items()]
-        writers = max(task_count(spark), byte_total // MAX_FILE_BYTES)
-        by_file = rows.repartition(writers, "folder", F.pmod("salt", "file_count"))
-        write_parquet(by_file.select("data.*", *labels), run.stage, HOUR_PARTS)
-        found = read_partitioned(spark, run.stage, StructType(), HOUR_PARTS).groupBy(*HOUR_PARTS).count()
-        expected = hours.select("expected_rows", *hourly.folder_parts(F.col("folder")))
-        wrong = expected.join(found, HOUR_PARTS, "left").where(~F.col("count").eqNullSafe(F.col("expected_rows")))
-        if mismatch := wrong.first():
-            raise RowCountError(f"no hour was replaced, as a staged hour has other rows than its input: {mismatch}")
-
     def _resident_files(self) -> DataFrame:
         return self.dataset.parquet_files().drop("is_staged").withColumn("is_loose", F.lit(False))
 
 
+def _grouped_by_schema(files: DataFrame) -> Iterator[tuple[DataFrame, StructType]]:
+    """The inspected files with their merged schema, normally all in one group.
+
+    If a column has several types, hours are grouped by the types that they hold, so that an odd file changes
+    a column's type in its own hour alone.
+    """
+    types = column_types(files)
+    mixed = [name for name in types if len(types[name]) > 1]
+    if mixed:
+        held = F.collect_set(F.when(F.col("name").isin(mixed), F.struct("name", "read_as")))
+        hours = files.select("folder", F.inline("columns")).groupBy("folder")
+        variants = hours.agg(F.to_json(F.sort_array(held)).alias("variant"))
+        for (variant,) in variants.select("variant").distinct().collect():
+            alike = having_keys(files, variants.where(F.col("variant") == variant), ["folder"])
+            yield alike, merged_schema(column_types(alike), reserved=HOUR_PARTS)
+    elif types:
+        yield files, merged_schema(types, reserved=HOUR_PARTS)
+
+
+def _stage_rows(run: Run, rows: DataFrame, writers: int) -> None:
+    """Write each row's ``data`` to the one of its hour's ``file_count`` files that its ``salt`` picks."""
+    labels = [label.alias(name) for name, label in hourly.folder_labels(F.col("folder")).items()]
+    by_file = rows.repartition(writers, "folder", F.pmod("salt", "file_count"))
+    write_parquet(by_file.select("data.*", *labels), run.stage, HOUR_PARTS, append=True)
+
+
+def _check_row_counts(run: Run, hours: DataFrame) -> None:
+    found = read_partitioned(run.spark, run.stage, StructType(), HOUR_PARTS).groupBy(*HOUR_PARTS).count()
+    expected = hours.select("expected_rows", *hourly.folder_parts(F.col("folder")))
+    wrong = expected.join(found, HOUR_PARTS, "left").where(~F.col("count").eqNullSafe(F.col("expected_rows")))
+    if mismatch := wrong.first():
+        raise RowCountError(f"no hour was replaced, as a staged hour has other rows than its input: {mismatch}")
+
+
 def _with_content_of(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Give entries back the bytes of those files that came with them instead of with a location."""
     if "content" not in files.columns:

@@ -17,6 +17,7 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+from lakeweir.functions.keys import SILVER_PREFIX
 from lakeweir.functions.times import DEFAULT_ZONE
 from lakeweir.scratch import new_folder
 from lakeweir.session import qualify
@@ -27,10 +28,18 @@ from lakeweir.sinks.committed import AppendTable, KeyedTable
 class Lake:
     """``zone`` is the time zone on whose clock ingestion names its folders."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "silver", zone: str = DEFAULT_ZONE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str = "silver",
+        zone: str = DEFAULT_ZONE,
+        silver_prefix: str = SILVER_PREFIX,
+    ):
         self.spark = spark
         self.root = qualify(spark, root)
         self.zone = zone
+        self.silver_root = self.path(silver_prefix)
         self.catalog = Catalog(spark, database, self.path("warehouse", "catalog"))
 
     @classmethod

@@ -40,7 +40,7 @@ def parquet_read_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     inspected = materialize(parquet.inspect_files(files))
     unreadable = inspected.where(F.col("reason").isNotNull()).select(*OBJECT_VERSION, "reason")
     Lake.fresh(spark).quarantine("parquet").append(lookup(files, unreadable, OBJECT_VERSION))
-    schema = parquet.merged_schema(inspected, declared=CHANNEL_TRANSACTION)
+    schema = parquet.merged_schema(parquet.column_types(inspected), declared=CHANNEL_TRANSACTION)
     rows = parquet.read_files(lookup(files, unreadable, OBJECT_VERSION, "left_anti"), schema)
     return rows.select("object_key", "row_no", *[f"data.{name}" for name in CHANNEL_TRANSACTION.names])
 

@@ -29,7 +29,7 @@ class SilverTable:
         self.name = name
         self.schema = schema
         self.upload_time = upload_time
-        self.root = lake.path("silver", name)
+        self.root = f"{lake.silver_root}/{name}"
 
     def has_files(self) -> bool:
         return any(entry.base_name.startswith("year=") for entry in storage.entries(self.root))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from lakeweir import storage, tasks
-from lakeweir.schemas import LOCATED_OBJECT, OBJECT_VERSION, combined, schema_of
+from lakeweir.schemas import ARRIVAL, LOCATED_OBJECT, combined, schema_of
 from lakeweir.scratch import materialize_and_measure
 from lakeweir.session import no_rows, one_row, qualify, task_count
 
@@ -51,7 +51,7 @@ def list_folder(
     return listing
 
 
-def share_out(objects: DataFrame, identity: Sequence[str] = OBJECT_VERSION) -> DataFrame:
+def share_out(objects: DataFrame, identity: Sequence[str] = ARRIVAL) -> DataFrame:
     """One row of each set of copies, spread over the tasks that will open the files.
 
     Rows with content are balanced by their bytes, and their copies are dropped before the shuffle too. Rows

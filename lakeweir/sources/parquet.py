@@ -5,7 +5,8 @@ width differs between files, and cannot say which files are damaged. So tasks op
 As in Spark's source, the row groups of a large file are shared out between several tasks.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,33 +59,34 @@ def inspect_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
     return greatest_per_key(findings, OBJECT_VERSION, ["reason"]) if "location" in files.columns else findings
 
 
+def column_types(inspected: DataFrame) -> dict[str, list[str]]:
+    """Every column name of the inspected files, the most frequent first, with the types that it reads as."""
+    columns = (
+        inspected.select(F.posexplode("columns").alias("position", "column"))
+        .groupBy("column.name")
+        .agg(F.collect_set("column.read_as").alias("types"), F.struct(-F.count("*"), F.avg("position")).alias("rank"))
+        .collect()
+    )
+    return {name: types for name, types, _ in sorted(columns, key=lambda column: (column["rank"], column["name"]))}
+
+
 def merged_schema(
-    inspected: DataFrame, declared: Iterable[StructField] = (), reserved: Sequence[str] = ()
+    types: Mapping[str, list[str]], declared: Iterable[StructField] = (), reserved: Sequence[str] = ()
 ) -> StructType:
-    """The declared columns, followed by every other column that any of the inspected files has.
+    """The declared columns, followed by all other ``column_types``.
 
     Integers read as ``bigint``, mixed numbers as ``double`` and any other mix as ``string``. Names that differ
-    only in case stay apart: all but the most frequent gain underscores, as do the ``reserved`` names.
+    only in case stay apart: all but the first gain underscores, as do the ``reserved`` names.
     """
     schema = StructType(list(declared))
-    others = (
-        inspected.select(F.posexplode("columns").alias("position", "column"))
-        .groupBy("column.name")
-        .agg(
-            F.collect_set("column.read_as").alias("types"),
-            F.count("*").alias("files"),
-            F.avg("position").alias("position"),
-        )
-        .where(~F.col("name").isin(schema.names))
-    )
     taken = {name.lower() for name in (*reserved, *schema.names)}
-    for column in sorted(others.collect(), key=lambda column: (-column["files"], column["position"], column["name"])):
-        name = column["name"]
+    for stored_name in [name for name in types if name not in schema.names]:
+        name = stored_name
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        renamed = {} if name == column["name"] else {"stored_as": column["name"]}
-        schema.add(name, _common_type(column["types"]), metadata=renamed)
+        renamed = {} if name == stored_name else {"stored_as": stored_name}
+        schema.add(name, _common_type(types[stored_name]), metadata=renamed)
     return schema
 
 
@@ -187,7 +189,17 @@ def _conform(batch: pa.RecordBatch, name: str, wanted: pa.DataType) -> pa.Array:
         return values
     if pa.types.is_timestamp(values.type) and values.type.unit == "ns":
         values = pc.floor_temporal(values.cast(pa.timestamp("ns")), unit="microsecond")
-    return values.cast(wanted, safe=not pa.types.is_floating(wanted))
+    try:
+        return values.cast(wanted, safe=not pa.types.is_floating(wanted))
+    except (pa.ArrowNotImplementedError, pa.ArrowInvalid):
+        if wanted != pa.string():
+            raise
+        return pa.array([_as_json(value) for value in values.to_pylist()], wanted)
+
+
+def _as_json(value: object) -> str | None:
+    """The text of a nested or binary value in a column that other files store as something else."""
+    return None if value is None else json.dumps(value, default=str, ensure_ascii=False)
 
 
 def _describe(field: pa.Field) -> tuple[str, str, str | None]:

@@ -107,6 +107,13 @@ def test_readers_see_whole_hours_while_an_object_store_swaps_them(dataset, monke
     assert f"{DAY}/hour=08/notes.txt" in file_states(dataset.root)
 
 
+def test_a_file_with_another_type_changes_the_column_in_its_own_hour_alone(spark, dataset):
+    drop(dataset.lake, loose("f/odd.parquet", 60, parquet_file(n=[["ñ"], None])))
+    Organizer(dataset).run_folder()
+    assert_rows(spark.read.parquet(f"{dataset.root}/{DAY}/hour=08/*.parquet").select("n"), [(1,), (3,), (3,)])
+    assert_rows(spark.read.parquet(f"{dataset.root}/{DAY}/hour=09"), [("4",), ('["ñ"]',), (None,)])
+
+
 def test_compaction_leaves_compact_hours_alone(dataset):
     drop(dataset.lake, resident("08/q.parquet", parquet_file(n=[5])))
     compact_hour = file_states(f"{dataset.root}/{DAY}/hour=12")

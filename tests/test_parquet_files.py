@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lakeweir.sources.objects import list_folder
-from lakeweir.sources.parquet import inspect_files, merged_schema, read_files, value_counts
+from lakeweir.sources.parquet import column_types, inspect_files, merged_schema, read_files, value_counts
 from tests.support.compare import assert_rows
 from tests.support.files import at, drop, objects_frame, parquet_file
 
@@ -15,7 +15,7 @@ def test_a_large_file_is_read_by_several_tasks_in_its_own_order(spark, lake):
     drop(lake, ("large.parquet", at(0), parquet_file(n=range(1, 201))))
     files = inspect_files(list_folder(spark, lake.root), SPLIT_BYTES)
     assert_rows(files.select("reason", "row_count"), [(None, 200)])
-    rows = read_files(files, merged_schema(files), split_bytes=SPLIT_BYTES)
+    rows = read_files(files, merged_schema(column_types(files)), split_bytes=SPLIT_BYTES)
     assert_rows(rows.select("row_no", "data.n"), [(number, number) for number in range(1, 201)])
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
 
@@ -36,7 +36,7 @@ def test_the_merged_schema_keeps_every_column_and_value(spark):
         ("a", at(0), parquet_file(n=pa.array([1], pa.int8()), x=[1], mixed=[1], hour=[True], tags=[["p"]])),
         ("b", at(0), parquet_file(n=[2], x=[0.5], mixed=["w"], N=["other"], blank=pa.nulls(1))),
     )
-    schema = merged_schema(inspect_files(files), reserved=["hour"])
+    schema = merged_schema(column_types(inspect_files(files)), reserved=["hour"])
     rows = read_files(files, schema).select("data.*").select("n", "x", "mixed", "hour_", "tags", "N_", "blank")
     assert_rows(rows, [(1, 1.0, "1", True, ["p"], None, None), (2, 0.5, "w", None, None, "other", None)])
 
