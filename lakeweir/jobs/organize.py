@@ -151,8 +151,9 @@ class Organizer:
             F.sum("size_bytes").alias("hour_bytes"),
             self._file_count().alias("file_count"),
         )
-        filled, size = materialize_and_measure(hours.where(F.col("expected_rows") > 0), F.sum("hour_bytes"))
-        return filled, max(task_count(files.sparkSession), (size or 0) // _BYTES_PER_WRITER)
+        by_size = F.ceil(F.sum("hour_bytes") / _BYTES_PER_WRITER)
+        writers = F.greatest(by_size, F.max("file_count"), F.lit(task_count(files.sparkSession)))
+        return materialize_and_measure(hours.where(F.col("expected_rows") > 0), writers)
 
     def _file_count(self) -> Column:
         """How many files an hour is to have, as an aggregate of the files that it is made from."""
@@ -187,7 +188,9 @@ def _grouped_by_schema(files: DataFrame) -> Iterator[tuple[DataFrame, StructType
 def _stage_rows(run: Run, rows: DataFrame, writers: int) -> None:
     """Write each row's ``data`` to the one of its hour's ``file_count`` files that its ``salt`` picks."""
     labels = [label.alias(name) for name, label in hourly.folder_labels(F.col("folder")).items()]
-    by_file = rows.repartition(writers, "folder", F.pmod("salt", "file_count"))
+    # The files of an hour go to consecutive tasks, so no two of them meet in one.
+    writer = F.pmod(F.hash("folder") + F.pmod("salt", "file_count"), F.lit(writers))
+    by_file = rows.repartitionById(writers, writer.cast("int"))
     write_parquet(by_file.select("data.*", *labels), run.stage, HOUR_PARTS, append=True)
 
 

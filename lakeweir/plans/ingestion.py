@@ -11,11 +11,9 @@ from lakeweir.lake import Lake
 from lakeweir.models.build import build_nodes, run_sql
 from lakeweir.models.project import sales_project
 from lakeweir.operators.alignment import Alignment, stored_columns
-from lakeweir.operators.discovery import newest_objects
 from lakeweir.operators.profiling import profile_versions, readable, summarize
 from lakeweir.plans.loads import two_loads
 from lakeweir.schemas import OBJECT_VERSION
-from lakeweir.sinks.objects import export_objects
 from lakeweir.sources.tables import read_table
 from lakeweir.sources.uploads import decode_uploads
 
@@ -34,15 +32,6 @@ def ingest_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.with_table_rows(audit.with_silver_rows(entries, ingestion), ingestion)
 
 
-def ingest_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest a real folder that holds the newest version of every key, and total the rows of each table."""
-    lake = Lake.fresh(spark)
-    export_objects(newest_objects(_objects(spark, data_dir)), lake.root)
-    ingestion = UploadIngestion(lake)
-    ingestion.run_folder()
-    return ingestion.table_totals().drop("alias")
-
-
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: one run completes, the next stops after writing silver, and a third finishes its work."""
     lake, objects = Lake.fresh(spark), _objects(spark, data_dir)

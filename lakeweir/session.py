@@ -32,10 +32,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks share work whose cost Spark cannot tell from its bytes, such as opening files."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 1))
+    """How many tasks share work whose cost Spark cannot tell from its bytes, such as opening files.
+
+    A cluster may gain executors, so there the number of shuffle partitions counts as well as the present cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -345,15 +345,6 @@ def ingest_to_silver(data_dir):
         yield *upload.version, upload.table, verdict, upload.folder, len(upload.rows), inserted
 
 
-def ingest_drop_folder(data_dir):
-    newest = {upload.key: upload.modified for upload in uploads_in(data_dir)}
-    for table, uploads in tables_in(data_dir).items():
-        if uploads := [upload for upload in uploads if upload.modified == newest[upload.key]]:
-            verdicts, inserted = zip(*[verdict_on(upload, uploads[0], by_name=False) for upload in uploads])
-            refused = sum(verdict.endswith("mismatch") for verdict in verdicts)
-            yield table, sum(inserted), len(uploads) - refused, refused
-
-
 def ingest_resume_after_stop(data_dir):
     for upload in uploads_in(data_dir):
         yield *upload.version, upload.modified < datetime(2025, 10, 27), bool(upload.reason), len(upload.rows)

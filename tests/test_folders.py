@@ -1,5 +1,7 @@
 """Listing, fetching and moving real files."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,13 @@ def test_a_swap_that_stopped_between_its_two_renames_can_be_finished(tmp_path):
     assert sorted(file_states(str(tmp_path))) == ["archive/old", "live/new"]
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_instead_of_given_a_local_one():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        new_folder(cluster, "any")
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_only_their_own_scope_removes_them(spark):
     shared = local(new_folder(spark, "any")).parent
     assert shared == local(spark.conf.get("spark.checkpoint.dir"))

@@ -145,7 +145,7 @@ def test_a_rewrite_that_loses_rows_replaces_nothing(dataset, monkeypatch):
     ("options", "allowed"),
     [
         ({"files_per_partition": 0, "target_file_bytes": 1}, {1}),
-        ({"files_per_partition": 3, "target_file_bytes": 1}, {2, 3}),
+        ({"files_per_partition": 3, "target_file_bytes": 1}, {3}),
         ({"files_per_partition": 1, "max_file_bytes": 1000}, range(2, 100)),
     ],
     ids=["at least one", "the limit", "an hour too large for one task"],
