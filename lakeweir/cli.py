@@ -28,6 +28,7 @@ from lakeweir.plans import ready_made_queries
 from lakeweir.scratch import scratch_scope
 from lakeweir.session import build_session
 from lakeweir.sinks.hourly import HourlyDataset
+from lakeweir.sinks.upload_tables import UploadTables
 from lakeweir.sources.objects import list_folder
 from lakeweir.sources.uploads import READERS, READERS_WITH_XLS
 from lakeweir.streaming.jobs import ORGANIZE_INTERVAL, POLL_INTERVAL, watch_drop_folder, watch_landing_folder
@@ -61,7 +62,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write new uploads to silver, append them to the tables named after them, and show every table's rows."""
     lake = _open_lake(spark, options, with_tables=options.project is not None)
     readers = READERS_WITH_XLS if options.read_xls else READERS
-    ingestion = UploadIngestion(lake, options.align, _project(options), readers)
+    ingestion = UploadIngestion(lake, options.align, _project(options), readers, options.silver_only)
     if options.watch:
         checkpoint = lake.path("state", "ingestion", "watch")
         watch_drop_folder(ingestion, checkpoint, options.prefix, options.watch).awaitTermination()
@@ -144,7 +145,7 @@ def _open_lake(spark: SparkSession, options: argparse.Namespace, with_tables: bo
     """The lake that the options name. ``with_tables`` refills a catalog that, lacking a metastore, starts empty."""
     lake = Lake(spark, options.root, options.database, options.zone, options.silver_prefix)
     if with_tables:
-        UploadIngestion(lake).register_tables()
+        UploadTables(lake).register()
         for feed in FEEDS.values():
             if (table := feed_table(lake, feed)).has_files():
                 table.register()
@@ -183,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add(_ingest, _lake_options, _drop_options, _reader_options)
     alignments = [alignment.value for alignment in Alignment]
     ingest.add_argument("--align", choices=alignments, help="how columns are matched; as before, or by position")
+    ingest.add_argument("--silver-only", action="store_true", help="keep these uploads out of the tables")
     ingest.add_argument("--project", help=f"built after the load: {project_help}")
     ingest.add_argument("--watch", nargs="?", const=POLL_INTERVAL, metavar="INTERVAL", help="repeat (%(const)s)")
     add(_load, _lake_options, _drop_options, _reader_options).add_argument("feed", choices=FEEDS)

@@ -4,7 +4,7 @@ Times are ``timestamp_ntz`` values that hold UTC. Nothing here depends on the se
 """
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,13 @@ def local_time(utc: Column, zone: str = DEFAULT_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
+def falls_on(utc: Column, day: date, zone: str = DEFAULT_ZONE) -> Column:
+    """Whether a time lies on a local day. The wider range before the exact test is one that a scan can skip by."""
+    midnight = datetime(day.year, day.month, day.day)
+    is_near = utc.between(utc_literal(midnight - timedelta(days=1)), utc_literal(midnight + timedelta(days=2)))
+    return is_near & (local_time(utc, zone).cast("date") == day.isoformat())
+
+
 def minute_parts(utc: Column, zone: str = DEFAULT_ZONE) -> dict[str, Column]:
     """Year, month, day, hour and minute on the clock of a zone."""
     return _parts(local_time(utc, zone), MINUTE_PARTS)

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir import storage
 from lakeweir.functions.headers import UPLOAD_ID
 from lakeweir.functions.keys import under, version_id
 from lakeweir.jobs.ingest import UploadIngestion
 from lakeweir.operators.profiling import column_profiles
-from lakeweir.sinks.partitioned import parallel_listing
+from lakeweir.sinks.partitioned import day_folders, parallel_listing
 from lakeweir.sources.objects import list_folder
 from lakeweir.sources.parquet import parquet_objects, value_counts
 
@@ -16,14 +15,13 @@ from lakeweir.sources.parquet import parquet_objects, value_counts
 def with_silver_rows(entries: DataFrame, ingestion: UploadIngestion) -> DataFrame:
     """Add to ledger entries ``silver_rows``, the rows of their version that are found in silver."""
     root = ingestion.lake.silver_root
-    years = [f"{root}/{entry.base_name}" for entry in storage.entries(root) if entry.base_name.startswith("year=")]
-    return _with_rows_under(entries, years, "silver_rows")
+    return _with_rows_under(entries, [f"{root}/{day}" for day in day_folders(root)], "silver_rows")
 
 
 def with_table_rows(entries: DataFrame, ingestion: UploadIngestion) -> DataFrame:
     """Add to ledger entries ``table_rows``, the rows of their version that are found in the files of any table."""
-    locations = [location for (location,) in ingestion.tables().select("table_location").toLocalIterator()]
-    return _with_rows_under(entries, locations, "table_rows")
+    tables = ingestion.tables.locations().select("table_location")
+    return _with_rows_under(entries, [location for (location,) in tables.toLocalIterator()], "table_rows")
 
 
 def column_census(ingestion: UploadIngestion) -> DataFrame:
@@ -40,7 +38,7 @@ def column_census(ingestion: UploadIngestion) -> DataFrame:
         .agg(F.count("*").alias("versions"), F.min("last_modified").alias("first_modified"))
     )
     return (
-        ingestion.tables()
+        ingestion.tables.locations()
         .select("table_name", "table_location", F.posexplode("table_columns").alias("index", "column"))
         .withColumns({"column_name": F.col("column.name"), "data_type": F.col("column.type")})
         .join(history, ["table_name", "column_name"])

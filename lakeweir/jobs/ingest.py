@@ -5,30 +5,28 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir.functions import keys
-from lakeweir.functions.headers import columns_ddl
-from lakeweir.functions.keys import under
-from lakeweir.functions.times import MINUTE_PARTS, minute_parts, partition_folder
+from lakeweir.functions.keys import DROP_PREFIX, table_alias, under
+from lakeweir.functions.times import minute_parts, partition_folder
 from lakeweir.lake import Lake
 from lakeweir.models.build import build_after_load
 from lakeweir.models.project import Project
-from lakeweir.operators import alignment
 from lakeweir.operators.alignment import APPENDED, CREATED, Alignment
-from lakeweir.operators.keyed import having_keys, lacking_keys
 from lakeweir.operators.profiling import PROFILE, profile_versions, readable, summarize
 from lakeweir.schemas import OBJECT_VERSION
 from lakeweir.scratch import materialize_and_measure, scratch_scope
 from lakeweir.session import many_tasks
-from lakeweir.sinks.catalog import ExternalTable
 from lakeweir.sinks.moves import MoveJournal, Run, moves_of
-from lakeweir.sinks.upload_files import RECEIPT, copy_aligned, stage_uploads
+from lakeweir.sinks.upload_files import RECEIPT, stage_uploads
+from lakeweir.sinks.upload_tables import UploadTables
 from lakeweir.sources.objects import list_folder
 from lakeweir.sources.uploads import READERS, Readers, decode_uploads, rejections
 
-QUARANTINED = "quarantined"
+# The outcomes of a version that no table gave a verdict on.
+QUARANTINED, SILVER_ONLY = "quarantined", "silver_only"
 
 _VERSION = f"{PROFILE}, folder string"
-_LEDGER = f"{_VERSION}, outcome string, misplaced_columns bigint, missing_columns bigint, extra_columns bigint"
+_DIFFERENCES = ["misplaced_columns", "missing_columns", "extra_columns"]
+_LEDGER = ", ".join([_VERSION, "outcome string", *[f"{name} bigint" for name in _DIFFERENCES]])
 
 logger = logging.getLogger(__name__)
 
@@ -36,11 +34,9 @@ logger = logging.getLogger(__name__)
 class UploadIngestion:
     """Ingests each version once, in a number of Spark jobs that does not grow with the files or their schemas.
 
-    A run stages its silver files and publishes them through a journal. It then defines tables, appends to them
-    and enters its versions in the ledger, in steps that can all be repeated. So a run that stops before it
-    publishes has had no effect, and one that stops later is finished by the next.
-
-    Without ``align``, columns are matched as in the lake's latest run, or by position in its first.
+    A run stages its silver files and publishes them through a journal. It then defines tables and appends to
+    them, unless it is ``silver_only``, and enters its versions in the ledger, in steps that can all be repeated.
+    So a run that stops before it publishes has had no effect, and one that stops later is finished by the next.
     """
 
     def __init__(
@@ -49,23 +45,19 @@ class UploadIngestion:
         align: Alignment | None = None,
         project: Project | None = None,
         readers: Readers = READERS,
+        silver_only: bool = False,
     ):
         self.lake = lake
         self.project = project
         self.readers = readers
+        self.silver_only = silver_only
+        self.tables = UploadTables(lake, align)
         self.quarantine = lake.quarantine("uploads")
         self._ledger = lake.state("ingestion/ledger")
-        self._copied_files = lake.state("ingestion/files")
-        self._definitions = lake.keyed_table("ingestion/tables", ["table_name"], area="state")
         self._journal = MoveJournal(lake.spark, lake.path("state", "ingestion"), self._append_and_record)
-        earlier = self._definitions.commit().note
-        self.align = Alignment(align or earlier or Alignment.POSITION)
-        self._evolves = self.align is Alignment.EVOLVE
-        if earlier and (earlier == Alignment.EVOLVE) != self._evolves:
-            raise ValueError("the tables of a lake either all evolve or all keep their first columns")
 
     @scratch_scope()
-    def run_folder(self, prefix: str = keys.DROP_PREFIX) -> None:
+    def run_folder(self, prefix: str = DROP_PREFIX) -> None:
         """Ingest what is new under a prefix of the lake, or the one file with that key."""
         self.run(list_folder(self.lake.spark, self.lake.root, prefix))
 
@@ -89,10 +81,11 @@ class UploadIngestion:
         logger.info("run %s read %d rows from %d new uploads and rejected %d", run.name, rows, versions, rejected)
         if rejected:
             self.quarantine.append_missing(rejections(blocks), OBJECT_VERSION)
+
         minute = partition_folder(minute_parts(F.col("last_modified"), self.lake.zone))
         folder = F.when(F.col("reason").isNull(), minute)
         profiles = run.store("versions", profile_versions(blocks).withColumn("folder", folder))
-        stage_uploads(blocks, readable(profiles), run.stage, run.location("receipts"))
+        stage_uploads(readable(blocks), readable(profiles), run.stage, run.location("receipts"))
         target = under(self.lake.silver_root, "folder", "file")
         self._journal.publish(run, [moves_of(run.stored("receipts", RECEIPT), under(run.stage, "file"), target)])
         return run
@@ -101,73 +94,30 @@ class UploadIngestion:
         """One row per handled version: its profile, its silver ``folder`` and its ``outcome``."""
         return self._ledger.read(if_absent=_LEDGER)
 
-    def tables(self) -> DataFrame:
-        """Every table's definition, with its ``alias`` in the catalog, its location and its own columns as DDL."""
-        generation = F.when(F.col("generation") > 1, F.format_string("v%d", "generation"))
-        return (
-            self._definitions.read(if_absent=alignment.DEFINITION)
-            .withColumn("alias", keys.table_alias(F.col("table_name")))
-            .withColumn("table_location", under(self.lake.catalog.location, F.concat_ws(".", "alias", generation)))
-            .withColumn("columns_ddl", columns_ddl(alignment.stored_columns(self.align)))
-        )
-
     def table_totals(self) -> DataFrame:
         """Per table: its name in the catalog, the rows that it holds, and the uploads that it took and refused."""
         is_taken = F.col("outcome").isin(CREATED, APPENDED)
         return (
-            readable(self.ledger())
+            self.ledger()
+            .where(~F.col("outcome").isin(QUARANTINED, SILVER_ONLY))
             .groupBy("table_name")
             .agg(
-                keys.table_alias(F.col("table_name")).alias("alias"),
+                table_alias(F.col("table_name")).alias("alias"),
                 F.sum(F.when(is_taken, F.col("row_count"))).alias("row_count"),
                 F.count_if(is_taken).alias("uploads_taken"),
                 F.count_if(~is_taken).alias("uploads_refused"),
             )
         )
 
-    def define_tables(self, profiles: DataFrame) -> None:
-        """Store the definitions that these versions call for, before any row depends on them."""
-        known = self._definitions.read(if_absent=alignment.DEFINITION)
-        self._definitions.replace(alignment.changed_definitions(readable(profiles), known, self.align), note=self.align)
-
-    def register_tables(self) -> None:
-        """Create every defined table that the catalog lacks, as a catalog without a metastore does after a restart."""
-        self._register(self.tables().withColumn("folder", F.lit(None).cast("string")))
-
     def _append_and_record(self, run: Run) -> None:
         """The second half of a run: copy the silver files that fit into their tables, and enter all in the ledger."""
-        profiles = run.stored("versions", _VERSION)
-        self.define_tables(profiles)
-        tables = self.tables()
-        self._append_files(run, tables)
-        checked = alignment.with_verdicts(profiles, tables, self.align)
-        entries = checked.withColumn("outcome", F.coalesce("verdict", F.lit(QUARANTINED)))
-        self._ledger.append_once(entries.select(self.ledger().columns), run.name)
-
-    def _append_files(self, run: Run, tables: DataFrame) -> None:
-        receipts = run.stored("receipts", RECEIPT)
-        files = receipts.union(self._files_of_widened(tables)) if self._evolves else receipts
-        fitting = alignment.fitting_files(files, tables, self.align)
-        copy_aligned(
-            fitting.select(
-                under(self.lake.silver_root, "folder", "file").alias("source"),
-                F.concat_ws("/", "table_location", "folder", "file").alias("target"),
-                alignment.stored_columns(self.align, with_sources=True).alias("columns"),
-            )
-        )
-        self._register(fitting)
-        if self._evolves:
-            copied = receipts.join(tables, "table_name").select(*receipts.columns, "generation")
-            self._copied_files.append_once(copied, run.name)
-
-    def _files_of_widened(self, tables: DataFrame) -> DataFrame:
-        """The earlier silver files of the tables that have just widened a type, and so start again in a new folder."""
-        copied = self._copied_files.read(if_absent=f"{RECEIPT}, generation int")
-        widened = lacking_keys(tables, copied, ["table_name", "generation"])
-        return having_keys(copied, widened, ["table_name"]).drop("generation")
-
-    def _register(self, files: DataFrame) -> None:
-        """A catalog takes one table at a time. Only its definition and the minutes that it gains pass through here."""
-        touched = files.groupBy("alias", "table_location", "columns_ddl").agg(F.collect_set("folder"))
-        tables = (ExternalTable(*table, MINUTE_PARTS, folders) for *table, folders in touched.toLocalIterator())
-        self.lake.catalog.register(tables, redefine=self._evolves)
+        versions = run.stored("versions", _VERSION)
+        if self.silver_only:
+            no_differences = dict.fromkeys(_DIFFERENCES, F.lit(None).cast("bigint"))
+            entries = versions.withColumns({"verdict": F.lit(SILVER_ONLY), **no_differences})
+        else:
+            self.tables.define(versions)
+            self.tables.append(run.stored("receipts", RECEIPT), run.name)
+            entries = self.tables.with_verdicts(versions)
+        outcome = F.when(F.col("reason").isNull(), F.col("verdict")).otherwise(QUARANTINED)
+        self._ledger.append_once(entries.withColumn("outcome", outcome).select(self.ledger().columns), run.name)

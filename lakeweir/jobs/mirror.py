@@ -35,7 +35,7 @@ def mirror_tables(ingestion: UploadIngestion, database: str, table_format: str =
     )
     pending = materialize(mirrored.unseen(taken, [UPLOAD_ID]))
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table in having_keys(ingestion.tables(), pending, ["table_name"]).toLocalIterator():
+    for table in having_keys(ingestion.tables.definitions(), pending, ["table_name"]).toLocalIterator():
         target = f"{database}.{quote(table['alias'])}"
         uploads = pending.where(F.col("table_name") == table["table_name"])
         if lake.spark.catalog.tableExists(target):

@@ -92,7 +92,10 @@ TOP_PRODUCTS = """
 
 
 def build_models_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the sheet rows into catalog tables, build the whole sales project on them, and return its report."""
+    """Load the sheet rows into catalog tables, build the whole sales project on them, and return its report.
+
+    A view or snapshot reports its rows, and a test its failures. A failing test warns but stops nothing.
+    """
     lake, project = Lake.fresh(spark), sales_project()
     for name in project.sources:
         rows, location = read_table(spark, data_dir, name), f"{lake.catalog.location}/{name}"
@@ -102,7 +105,10 @@ def build_models_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging view: one clean row per transaction, with its amount."""
+    """The staging view: one clean row per transaction, with its amount.
+
+    The newest upload of an id wins, and its region and payment method are trimmed and lower-cased.
+    """
     return _view(spark, data_dir, "model_clean_transactions")
 
 
@@ -117,7 +123,10 @@ def model_batch_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_incremental_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily revenue model, built after one load and updated where a second one affects it."""
+    """The stored daily revenue model, built after one load and updated where a second one affects it.
+
+    It equals a full build: a late transaction counts on its own day, and a corrected one leaves its former group.
+    """
     model = daily_revenue(Lake.fresh(spark))
     for load in two_loads(read_table(spark, data_dir, "transaction_rows")):
         upsert_newest(model.source, load)
@@ -126,7 +135,11 @@ def model_incremental_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history of every transaction, built from one load and updated with a later one."""
+    """The stored history of every transaction, built from one load and updated with a later one.
+
+    A period lasts from the upload that brought a set of values to the one that changed them. Each id has one open
+    period, even if later uploads lack it.
+    """
     lake, snapshot = Lake.fresh(spark), sales_project().node("snapshot_history")
     earlier, later = two_loads(read_table(spark, data_dir, snapshot.source))
     update_snapshot(snapshot, lake, earlier)
@@ -139,14 +152,20 @@ def data_tests(spark: SparkSession, data_dir: str, strict: bool = False) -> Data
 
 
 def quarantine_failed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current transaction rows that were kept from publication, with every test that each failed."""
+    """The current transaction rows that were kept from publication, with every test that each failed.
+
+    Uniqueness is tested before any row is set aside, so all rows of a repeated id are held back.
+    """
     checked = CheckedRows(Lake.fresh(spark), "transactions")
     checked.check(sales_project().rules, _tested_tables(spark, data_dir))
     return checked.quarantined()
 
 
 def data_tests_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the order tables whose parent row is missing."""
+    """The rows of the order tables whose parent row is missing.
+
+    A row that names no parent is counted apart and does not fail.
+    """
     return relationship_report(ORDER_RELATIONSHIPS, cache(lambda name: read_table(spark, data_dir, name)))
 
 

@@ -19,12 +19,19 @@ def list_ingest_objects(spark: SparkSession, data_dir: str, prefix: str = DROP_P
 def discover_since_cursor(
     spark: SparkSession, data_dir: str, cursor: str | None = "2025-10-26T23:59:59+00:00"
 ) -> DataFrame:
-    """The uploads modified after a cursor, in the order to process them, and the cursor for the next poll."""
+    """The uploads modified after a cursor, in the order to process them, and the cursor for the next poll.
+
+    An object exactly at the cursor is not new. Without a cursor, all are.
+    """
     return discovery.discover(discovery.objects_under(_newest(spark, data_dir)), cursor)
 
 
 def sensor_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run requests that the sensor has stored after working through every listing."""
+    """The run requests that the sensor has stored after working through every listing.
+
+    The first poll requests all that it sees, and each later one what is strictly newer than the cursor. A request
+    carries the key, the version's time, and a run key made of both.
+    """
     sensor = Sensor(Lake.fresh(spark))
     sensor.poll(_listings(spark, data_dir))
     return sensor.requests.read()
@@ -36,7 +43,10 @@ def cursor_after_each_poll(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cursor_missed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads that a time cursor never requests because they became visible late, for a backfill."""
+    """The uploads that a time cursor never requests because they became visible late, for a backfill.
+
+    Their time equals (``tie``) or precedes (``late``) the cursor of the poll that first lists them.
+    """
     return discovery.missed_by_cursor(_listings(spark, data_dir))
 
 
@@ -56,7 +66,10 @@ def table_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Differently named files that land in the same table."""
+    """Differently named files that land in the same table.
+
+    Their rows would be mixed or refused. ``is_first`` marks the spelling that defines the table.
+    """
     return routing.name_collisions(discovery.objects_under(_listings(spark, data_dir)))
 
 
@@ -68,7 +81,10 @@ def scan_loose_parquet(
 
 
 def hour_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each loose file moves, and which ones a plain move by file name would overwrite or lose."""
+    """Where each loose file moves, and which ones a plain move by file name would overwrite or lose.
+
+    Files move in key order, so of those with one destination only the last would survive.
+    """
     listing = _newest(spark, data_dir)
     return backlog.plain_moves(backlog.loose_files(listing), listing)
 
@@ -79,7 +95,10 @@ def touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def organize_backlog_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files, hours and bytes of each scheduled run that it takes to clear the backlog."""
+    """The files, hours and bytes of each scheduled run that it takes to clear the backlog.
+
+    ``rewritten_bytes`` is the price of a small file limit: an hour is compacted again by every run that adds to it.
+    """
     return backlog.run_totals(backlog.loose_files(_newest(spark, data_dir)))
 
 

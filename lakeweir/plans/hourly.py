@@ -28,7 +28,11 @@ from lakeweir.sources.tables import read_table
 
 
 def parquet_read_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions in all loose Parquet files as one table, whatever columns and widths each writer used."""
+    """The transactions in all loose Parquet files as one table, whatever columns and widths each writer used.
+
+    Columns match by name, integers widen, and nanoseconds are cut to microseconds. Unreadable files go to the
+    quarantine.
+    """
     files = parquet.parquet_objects(read_table(spark, data_dir, "landing_objects"))
     inspected = materialize(parquet.inspect_files(files))
     unreadable = inspected.where(F.col("reason").isNotNull()).select(*OBJECT_VERSION, "reason")
@@ -44,7 +48,11 @@ def parquet_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def organize_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole hourly job: every hour of the data set once all loose files have been folded in."""
+    """The whole hourly job: every hour of the data set once all loose files have been folded in.
+
+    A loose file belongs to the UTC hour of its modification time. An hour that gets one is rewritten with its old
+    and new rows and all their columns; other hours keep their files.
+    """
     dataset = _laid_out(spark, data_dir)
     Organizer(dataset).absorb(export_objects(read_table(spark, data_dir, "landing_objects"), dataset.lake.root))
     moved = dataset.history().groupBy("folder").agg(F.count_if(F.col("fate") == hourly.ABSORBED).alias("moved_files"))
@@ -58,7 +66,10 @@ def organize_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def organize_recover_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hour after the leftovers of stopped compactions were discarded or promoted."""
+    """Every hour after the leftovers of stopped compactions were discarded or promoted.
+
+    A staging folder beside an hour that still has data is a second copy of its rows. One without is the only copy.
+    """
     dataset = _laid_out(spark, data_dir)
     resolve_staging_folders(dataset)
     repairs = dataset.history().where(F.col("fate").isin(hourly.DISCARDED, hourly.PROMOTED))
@@ -77,7 +88,10 @@ def compact_hour_partitions(spark: SparkSession, data_dir: str, files_per_partit
 
 
 def relocate_loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each landing object lies after the Parquet files were moved, and the digest of the bytes found there."""
+    """Where each landing object lies after the Parquet files were moved, and the digest of the bytes found there.
+
+    Files move unopened. Those whose names would clash within an hour are renamed, so none overwrites another.
+    """
     dataset = HourlyDataset(Lake.fresh(spark))
     listing = export_objects(read_table(spark, data_dir, "landing_objects"), dataset.lake.root)
     relocate(dataset, listing)
@@ -98,17 +112,20 @@ def compact_minutes_to_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes, hours = SilverTable(lake, "batches", rows.schema), HourlyDataset(lake)
     minutes.append(rows)
     Organizer(hours).fold_minutes(minutes)
+    stored = read_partitioned(spark, hours.root, rows.schema, times.HOUR_PARTS, with_files=True)
     local_minute = F.struct(*times.minute_parts(F.col("source_modified"), lake.zone).values())
-    return (
-        read_partitioned(spark, hours.root, rows.schema, times.HOUR_PARTS, with_files=True)
-        .groupBy(*times.HOUR_PARTS)
-        .agg(
-            F.count_distinct(local_minute).alias("minute_folders"),
-            F.count_distinct("file.name").alias("data_files"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("id_count"),
-            F.sum(F.when(F.abs("valor") < float("inf"), F.col("valor"))).alias("valor_sum"),
-        )
+    uploads = stored.groupBy(*times.HOUR_PARTS, "source_modified", "file.name").agg(
+        F.count("*").alias("row_count"), F.sum(F.when(F.abs("valor") < float("inf"), F.col("valor"))).alias("valor")
+    )
+    totals = uploads.groupBy(*times.HOUR_PARTS).agg(
+        F.count_distinct(local_minute).alias("minute_folders"),
+        F.count_distinct("name").alias("data_files"),
+        F.sum("row_count").alias("row_count"),
+        F.sum("valor").alias("valor_sum"),
+    )
+    ids = stored.groupBy(*times.HOUR_PARTS).agg(F.count_distinct("id").alias("id_count"))
+    return totals.join(ids, times.HOUR_PARTS).select(
+        *times.HOUR_PARTS, "minute_folders", "data_files", "row_count", "id_count", "valor_sum"
     )
 
 

@@ -14,6 +14,7 @@ from lakeweir.operators.alignment import Alignment, stored_columns
 from lakeweir.operators.profiling import profile_versions, readable, summarize
 from lakeweir.plans.loads import two_loads
 from lakeweir.schemas import OBJECT_VERSION
+from lakeweir.sinks.upload_tables import UploadTables
 from lakeweir.sources.tables import read_table
 from lakeweir.sources.uploads import decode_uploads
 
@@ -26,20 +27,28 @@ MONTHLY_REVENUE = """
 
 
 def ingest_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ingestion job: what became of each version, and its rows found in silver and in its table."""
+    """The whole ingestion job: what became of each version, and its rows found in silver and in its table.
+
+    Every readable version reaches silver. It also enters the table named after its file if its columns fit by
+    position those of the table's first version. Both counts come from the stored files, not from the ledger.
+    """
     ingestion = _ingested(spark, data_dir, Alignment.POSITION)
     entries = ingestion.ledger().select(*OBJECT_VERSION, "table_name", "outcome", "folder")
     return audit.with_table_rows(audit.with_silver_rows(entries, ingestion), ingestion)
 
 
 def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A restart drill: one run completes, the next stops after writing silver, and a third finishes its work."""
+    """A restart drill: one run completes, the next stops after writing silver, and a third finishes its work.
+
+    The stop falls at the worst moment: rows are published but not yet recorded. Each version must still end up with
+    its rows in silver exactly once.
+    """
     lake, objects = Lake.fresh(spark), _objects(spark, data_dir)
-    first_run = UploadIngestion(lake)
+    first_run = UploadIngestion(lake, silver_only=True)
     first_run.run(two_loads(objects, "last_modified")[0])
     handled_first = first_run.ledger().select(*OBJECT_VERSION, F.lit(True).alias("in_first_run"))
-    UploadIngestion(lake).write_silver(objects)
-    restarted = UploadIngestion(lake)
+    UploadIngestion(lake, silver_only=True).write_silver(objects)
+    restarted = UploadIngestion(lake, silver_only=True)
     restarted.run(objects)
     entries = restarted.ledger().join(handled_first, OBJECT_VERSION, "left").fillna(False, "in_first_run")
     return audit.with_silver_rows(entries, restarted).select(
@@ -48,47 +57,72 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create every table, empty, from the first upload for it, and return its column definitions."""
-    ingestion = UploadIngestion(Lake.fresh(spark))
-    ingestion.define_tables(profile_versions(summarize(decode_uploads(_objects(spark, data_dir)))))
-    ingestion.register_tables()
+    """Create every table, empty, from the first upload for it, and return its column definitions.
+
+    The five time parts close every definition and take the place of file columns with their names. Later uploads
+    never change it.
+    """
+    tables = UploadTables(Lake.fresh(spark))
+    tables.define(profile_versions(summarize(decode_uploads(_objects(spark, data_dir)))))
+    tables.register()
     time_parts = [F.lit(f"`{name}` bigint") for name in MINUTE_PARTS]
-    return ingestion.tables().select(
+    return tables.definitions().select(
         "table_name",
         "defined_by.object_key",
         "defined_by.last_modified",
-        (F.size(stored_columns(ingestion.align)) + len(time_parts)).cast("bigint").alias("column_count"),
+        (F.size(stored_columns(tables.align)) + len(time_parts)).cast("bigint").alias("column_count"),
         F.concat_ws(", ", F.nullif("columns_ddl", F.lit("")), *time_parts).alias("columns_ddl"),
     )
 
 
 def append_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append uploads by column position, showing those refused and the columns that land under another name."""
+    """Append uploads by column position, showing those refused and the columns that land under another name.
+
+    A file must be as wide as its table. A column fits if it has the table's type, has no values, goes into a string
+    column, or is ``bigint`` going into ``double``, so no value is ever cut.
+    """
     return _verdicts(_ingested(spark, data_dir, Alignment.POSITION), "misplaced_columns")
 
 
 def append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append uploads by column name, refusing those with other columns or types."""
+    """Append uploads by column name, refusing those with other columns or types.
+
+    Names match in any order and case, so reordered columns land in the right place. Types must fit as they do by
+    position.
+    """
     return _verdicts(_ingested(spark, data_dir, Alignment.NAME), "missing_columns", "extra_columns")
 
 
 def append_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every readable upload, letting tables gain columns and widen types, and describe their columns."""
+    """Append every readable upload, letting tables gain columns and widen types, and describe their columns.
+
+    Integers and decimals meet in ``double``, any other mix in ``string``. Versions without a value in a column have
+    no say in its type.
+    """
     return audit.column_census(_ingested(spark, data_dir, Alignment.EVOLVE))
 
 
 def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All uploaded transaction files, of either format, as one typed and partitioned table."""
+    """All uploaded transaction files, of either format, as one typed and partitioned table.
+
+    A file is taken if it has the id column. Values of the wrong kind and absent columns become null.
+    """
     return load_feed(Lake.fresh(spark), TRANSACTION_FEED, _objects(spark, data_dir)).table()
 
 
 def ingest_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All numbered batch files as one table, instead of one table each."""
+    """All numbered batch files as one table, instead of one table each.
+
+    Files are picked by the name ``lote_<digits>`` before any is opened, and the digits become ``batch_no``.
+    """
     return load_feed(Lake.fresh(spark), BATCH_FEED, _objects(spark, data_dir)).table()
 
 
 def ingest_files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From files to an answer: load the transaction files, build the staging view, and total revenue by month."""
+    """From files to an answer: load the transaction files, build the staging view, and total revenue by month.
+
+    The view keeps each transaction's newest row, so uploading a grown workbook again counts nothing twice.
+    """
     lake = Lake.fresh(spark)
     load_feed(lake, TRANSACTION_FEED, _objects(spark, data_dir))
     build_nodes(sales_project().select("model_clean_transactions"), lake)

@@ -15,7 +15,11 @@ LEARN_BEFORE = datetime(2025, 10, 29)
 
 
 def pending_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed versions for which no run was ever launched, found without a cursor."""
+    """The listed versions for which no run was ever launched, found without a cursor.
+
+    A run of any status covers the version whose key and instant its tags name, whatever offset the tag is written
+    in.
+    """
     listings = read_table(spark, data_dir, "bucket_listings")
     still_listed = F.col("last_listed_at") == listings.agg(F.max("listed_at")).scalar()
     pending = runs.never_launched(listed_versions(listings), _runs(spark, data_dir))
@@ -23,12 +27,18 @@ def pending_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runs_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions that were launched but never ingested, or ingested more than once."""
+    """The versions that were launched but never ingested, or ingested more than once.
+
+    The first kind must be retried; the second has its rows in a table twice and must be deduplicated.
+    """
     return runs.needing_repair(_runs(spark, data_dir))
 
 
 def run_tag_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingestion time of each run, from its tag or, without one, from its own clock."""
+    """The ingestion time of each run, from its tag or, without one, from its own clock.
+
+    A tag that is there but is no complete ISO 8601 time with an offset is invalid and gives no time.
+    """
     timed = runs.with_ingest_time(_runs(spark, data_dir))
     return timed.select("run_id", "tag_state", "ingest_utc", "ingest_local", "iso_text")
 
@@ -39,12 +49,18 @@ def silver_object_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's estimated median and tail delay from an upload to its rows being in the table."""
+    """Each day's estimated median and tail delay from an upload to its rows being in the table.
+
+    Quantiles come from mergeable sketches, so no day's delays are sorted in one place. Count and maximum are exact.
+    """
     return runs.daily_delays(_runs(spark, data_dir))
 
 
 def run_duration_model(spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
-    """The actual and predicted durations of later runs, by a model learned from the earlier ones."""
+    """The actual and predicted durations of later runs, by a model learned from the earlier ones.
+
+    Predictions depend on format and size alone. They size a backfill, and a run far above its own is suspect.
+    """
     versions = listed_versions(read_table(spark, data_dir, "bucket_listings"))
     examples = durations.timed_runs(_runs(spark, data_dir), versions)
     is_earlier = F.col("started_at") < utc_literal(learn_before)

@@ -24,7 +24,10 @@ LONGEST_DAY = date(2025, 10, 26)
 
 
 def silver_write_minutes(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The transaction rows, written to the folders of their upload's local minute and read back."""
+    """The transaction rows, written to the folders of their upload's local minute and read back.
+
+    Redelivered rows count once. When the clocks go back, two UTC hours share the folders of one local hour.
+    """
     return _in_silver(versions.delivered_once(_transactions(spark, data_dir)), zone).read()
 
 
@@ -45,7 +48,10 @@ def silver_read_day(spark: SparkSession, data_dir: str, day: date = LONGEST_DAY)
 
 
 def silver_reload_day(spark: SparkSession, data_dir: str, day: date = LONGEST_DAY) -> DataFrame:
-    """The rows of each silver folder before and after one day is reloaded with only its current rows."""
+    """The rows of each silver folder before and after one day is reloaded with only its current rows.
+
+    The whole day is replaced, so a minute that gets no rows ends up with none. No file of another day is touched.
+    """
     rows = _transactions(spark, data_dir)
     silver = _in_silver(rows)
 
@@ -58,13 +64,19 @@ def silver_reload_day(spark: SparkSession, data_dir: str, day: date = LONGEST_DA
 
 
 def register_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each workbook version to the table named after it, and report each table's growth."""
+    """Append each workbook version to the table named after it, and report each table's growth.
+
+    Every version adds all its rows, also those that an earlier version already had.
+    """
     lake = Lake.fresh(spark)
-    return table_growth(lake, append_to_source_tables(lake, versions.delivered_once(_transactions(spark, data_dir))))
+    return table_growth(lake, append_to_source_tables(lake, _transactions(spark, data_dir)))
 
 
 def publish_open_table_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both kinds of sheet rows as Delta tables in two loads each, and count each load through the catalog."""
+    """Publish both kinds of sheet rows as Delta tables in two loads each, and count each load through the catalog.
+
+    A load becomes visible in one step, both in the table's log and in the catalog, so no engine sees half of it.
+    """
     lake, counts = Lake.fresh(spark), []
     for name in ("transaction_rows", "batch_rows"):
         rows = versions.delivered_once(read_table(spark, data_dir, name))
@@ -86,14 +98,20 @@ def publish_open_table_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_as_of(spark: SparkSession, data_dir: str, time: datetime = SECOND_LOAD_FROM) -> DataFrame:
-    """The transaction table as it stood at a time, read after later uploads have replaced its rows."""
+    """The transaction table as it stood at a time, read after later uploads have replaced its rows.
+
+    Each workbook shows its newest version up to that time, and ``replaced_at`` tells when the next one came.
+    """
     table = VersionedSources(Lake.fresh(spark), "transactions")
     table.load(_transactions(spark, data_dir))
     return table.read(time)
 
 
 def replace_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after two loads in which each new version replaces all rows of its workbook."""
+    """The table after two loads in which each new version replaces all rows of its workbook.
+
+    Rows that the newest version lacks are gone. The order of the loads does not matter, nor does repeating one.
+    """
     table = Lake.fresh(spark).keyed_table("transactions", ["source_key"])
     for load in two_loads(_transactions(spark, data_dir)):
         replace_sources(table, load)
@@ -101,7 +119,11 @@ def replace_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after two loads were merged into one current row per transaction."""
+    """The table after two loads were merged into one current row per transaction.
+
+    The newest row wins whole, nulls included, from whichever workbook. No id is ever deleted, and rows without one
+    go to the quarantine.
+    """
     lake = Lake.fresh(spark)
     table = lake.keyed_table("transactions", [TRANSACTION_ID])
     for load in two_loads(_transactions(spark, data_dir)):
@@ -110,7 +132,10 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a later load of corrected and shortened batch files did to each id."""
+    """What a later load of corrected and shortened batch files did to each id.
+
+    Each id is ``inserted``, ``updated``, ``unchanged`` or, if no current file holds it any more, ``deleted``.
+    """
     batches = CorrectedRows(Lake.fresh(spark), "batches", "id")
     earlier, later = two_loads(read_table(spark, data_dir, "batch_rows"))
     batches.merge(earlier)
@@ -120,17 +145,26 @@ def upsert_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full uploads of growing workbooks, as a feed of inserted, updated and deleted transactions."""
+    """Full uploads of growing workbooks, as a feed of inserted, updated and deleted transactions.
+
+    Each version is compared with the one before it, by id. A row that only moved within the sheet is no change.
+    """
     return versions.change_feed(_transactions(spark, data_dir), TRANSACTION_ID, TRANSACTION_VALUES)
 
 
 def append_duplication_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far plainly appending every upload of a workbook inflates its table."""
+    """How far plainly appending every upload of a workbook inflates its table.
+
+    ``inflation`` is the rows that appending stores for each row of the newest version.
+    """
     return versions.duplication(_transactions(spark, data_dir), TRANSACTION.names)
 
 
 def linked_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The workbooks that share transactions, directly or through others, and so must be reloaded together."""
+    """The workbooks that share transactions, directly or through others, and so must be reloaded together.
+
+    A group is named after its least key. A workbook that shares nothing is a group of one.
+    """
     return source_groups(_transactions(spark, data_dir), TRANSACTION_ID)
 
 
@@ -140,7 +174,10 @@ def batch_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated numbers of distinct transactions, customers and products in each table."""
+    """The estimated numbers of distinct transactions, customers and products in each table.
+
+    Sketches keep this to one pass with an error of about one percent. The counts of rows are exact.
+    """
     estimates = {"transactions": TRANSACTION_ID, "customers": "id_cliente", "products": "id_producto"}
     return versions.sketched_profile(_transactions(spark, data_dir), TRANSACTION_ID, estimates)
 

@@ -18,9 +18,12 @@ from lakeweir.streaming.jobs import DRAIN
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of each streamed upload, and its rows found in silver."""
+    """What became of each streamed upload, and its rows found in silver.
+
+    The ledger, not the stream's position, decides what is new, so late and repeated deliveries do no harm.
+    """
     lake, objects = Lake.fresh(spark), stream_table(spark, data_dir, "ingest_objects")
-    ingestion = UploadIngestion(lake)
+    ingestion = UploadIngestion(lake, silver_only=True)
     jobs.ingest_uploads(objects, ingestion, _checkpoint(lake), DRAIN).awaitTermination()
     return with_silver_rows(ingestion.ledger().select(*OBJECT_VERSION, "table_name", "reason", "folder"), ingestion)
 
@@ -58,7 +61,10 @@ def stream_organize_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily totals of streamed batch files, without the rows of files that were replaced."""
+    """The stored daily totals of streamed batch files, without the rows of files that were replaced.
+
+    After each batch, only the days that it changed are computed again.
+    """
     lake, rows = Lake.fresh(spark), stream_table(spark, data_dir, "batch_rows")
     model = daily_batch_totals(lake)
     jobs.refresh_model(rows, model, _checkpoint(lake), DRAIN).awaitTermination()

@@ -18,22 +18,36 @@ from lakeweir.sources.xlsx import read_xlsx
 
 
 def fetch_and_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The digest of every upload, telling files that were sent again unchanged under any key."""
+    """The digest of every upload, telling files that were sent again unchanged under any key.
+
+    Of the versions with the same bytes, the one that arrived first is the original and the others are resends.
+    """
     return usage.fingerprints(_objects(spark, data_dir))
 
 
 def csv_detect_dialect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The byte order mark, delimiter and width of every CSV upload."""
+    """The byte order mark, delimiter and width of every CSV upload.
+
+    Only the header decides. Delimiter and width are null for a file that is not UTF-8 or has no header.
+    """
     return detect_dialect(of_format(_objects(spark, data_dir), "csv"))
 
 
 def csv_read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of every readable CSV upload, null where it is absent, empty or a mark such as ``NA``."""
+    """Every field of every readable CSV upload, null where it is absent, empty or a mark such as ``NA``.
+
+    Fields are not trimmed, and quoted ones keep their delimiters and line breaks. A file with a wrong encoding,
+    broken quoting or an overlong record gives no rows at all.
+    """
     return uploads.fields(decode_uploads(of_format(_objects(spark, data_dir), "csv"))).drop("stored_kind")
 
 
 def xlsx_read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value on the first sheet of every readable workbook, as a text, number, boolean or date."""
+    """Every value on the first sheet of every readable workbook, as a text, number, boolean or date.
+
+    The first row with a value is the header, and rows without any are not counted. Formulas give their stored
+    result; errors and marks such as ``NA`` give no row.
+    """
     return uploads.typed_cells(decode_uploads(of_format(_objects(spark, data_dir), "xlsx")))
 
 
@@ -43,7 +57,10 @@ def xls_read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xlsx_read_named_sheet(spark: SparkSession, data_dir: str, sheet: str = "registros") -> DataFrame:
-    """The transactions on a named sheet of each workbook's newest version. Workbooks without it are reported."""
+    """The transactions on a named sheet of each workbook's newest version. Workbooks without it are reported.
+
+    This is the current state of the growing workbooks, so an older version never stands in for an unusable one.
+    """
     workbooks = newest_objects(of_format(_objects(spark, data_dir), "xlsx"))
     blocks = decode_uploads(workbooks, {"xlsx": partial(read_xlsx, sheet=sheet)})
     declared = materialize(uploads.read_declared(blocks, TRANSACTION))
@@ -57,26 +74,38 @@ def clean_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of every column of every readable upload, inferred from all of its values."""
+    """The type of every column of every readable upload, inferred from all of its values.
+
+    No sample is taken, because one late value of another kind would otherwise be lost when the file is written.
+    """
     return profiling.column_profiles(_profiles(spark, data_dir)).select(
         *OBJECT_VERSION, "col_no", F.col("name").alias("column_name"), F.col("type").alias("data_type"), "non_null"
     )
 
 
 def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes, rows, columns and missing values of every readable upload."""
+    """The bytes, rows, columns and missing values of every readable upload.
+
+    Together with the quarantine it accounts for every version that was uploaded.
+    """
     return profiling.file_statistics(decode_uploads(_objects(spark, data_dir)))
 
 
 def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploads that cannot be ingested and why, read back from the quarantine that holds their bytes."""
+    """The uploads that cannot be ingested and why, read back from the quarantine that holds their bytes.
+
+    The bytes are kept because the key may be overwritten before anyone looks into the failure.
+    """
     quarantine = Lake.fresh(spark).quarantine("uploads")
     quarantine.append(uploads.rejections(decode_uploads(_objects(spark, data_dir))))
     return quarantine.read().drop("content")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where an upload's columns differ from those of the previous upload for the same table."""
+    """Where an upload's columns differ from those of the previous upload for the same table.
+
+    Each column that was added, removed, retyped or moved gets a row, which explains why a table refused a file.
+    """
     return alignment.schema_drift(materialize(profiling.readable(_profiles(spark, data_dir))))
 
 

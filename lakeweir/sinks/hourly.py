@@ -35,8 +35,8 @@ def hour_folder(utc: Column) -> Column:
 
 def folder_labels(folder: Column) -> dict[str, Column]:
     """The zero-padded time parts in the name of an hour folder."""
-    pieces = F.split(folder, "[=/]")
-    return {name: pieces[2 * index + 1] for index, name in enumerate(HOUR_PARTS)}
+    levels = {name: F.substring_index(folder, "/", depth) for depth, name in enumerate(HOUR_PARTS, 1)}
+    return {name: F.substring_index(level, "=", -1) for name, level in levels.items()}
 
 
 def folder_parts(folder: Column) -> list[Column]:

@@ -1,5 +1,6 @@
 """Parquet data sets in zero-padded time folders."""
 
+import posixpath
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeweir import storage
-from lakeweir.functions.times import MINUTE_PARTS, padded
+from lakeweir.functions.times import DAY_PARTS, MINUTE_PARTS, padded
 from lakeweir.session import many_tasks, no_rows, session_settings, task_count
 from lakeweir.sinks.parquet import write_parquet
 
 _FILE = "struct<name: string, path: string, size: bigint>"
 
-# More sibling folders than this are listed by tasks. It is low enough for the days of a month to qualify.
+# More sibling folders than this are listed by tasks. It is low because a day alone can hold 1,440 minutes.
 _SERIALLY_LISTED_FOLDERS = 4
 
 
@@ -37,7 +38,7 @@ def read_partitioned(
     root: str,
     schema: StructType,
     parts: Sequence[str],
-    folders: Sequence[str] = ("",),
+    folders: Sequence[str] | None = None,
     with_files: bool = False,
 ) -> DataFrame:
     """The rows under some folders of a data set, by default all, with the time parts as numbers.
@@ -45,7 +46,8 @@ def read_partitioned(
     ``with_files`` adds ``file``, a struct with the ``name``, ``path`` and ``size`` of each row's file.
     """
     schema = StructType([*schema, *[StructField(name, LongType()) for name in parts]])
-    if paths := [path for folder in folders if storage.exists(path := f"{root}/{folder}")]:
+    paths = [f"{root}/{folder}" for folder in (day_folders(root) if folders is None else folders)]
+    if paths := list(filter(storage.exists, paths)):
         with parallel_listing(spark):
             rows = spark.read.schema(schema).option("basePath", root).parquet(*paths)
         file = F.struct("_metadata.file_name", "_metadata.file_path", "_metadata.file_size")
@@ -54,6 +56,19 @@ def read_partitioned(
     return rows.withColumn("file", file.cast(_FILE)) if with_files else rows
 
 
+def day_folders(root: str) -> list[str]:
+    """The days of a data set, like ``year=2025/month=03/day=07``. Given these, Spark lists the rest in one job."""
+    folders = [""]
+    for part in DAY_PARTS:
+        folders = [
+            posixpath.join(folder, entry.base_name)
+            for folder in folders
+            for entry in storage.entries(f"{root}/{folder}")
+            if entry.base_name.startswith(f"{part}=")
+        ]
+    return folders
+
+
 def parallel_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark lists a tree of time folders in tasks, each of which takes many folders."""
     settings = {

@@ -4,18 +4,17 @@ import posixpath
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeweir import storage
-from lakeweir.functions.times import DAY_PARTS, MINUTE_PARTS, minute_parts, partition_folder
+from lakeweir.functions.times import MINUTE_PARTS, falls_on, minute_parts, partition_folder
 from lakeweir.lake import Lake
 from lakeweir.operators.keyed import one_per_key
 from lakeweir.session import one_row
 from lakeweir.sinks.catalog import ExternalTable, schema_ddl
 from lakeweir.sinks.moves import MoveJournal, Run, moves_of
-from lakeweir.sinks.partitioned import read_partitioned, write_partitioned
+from lakeweir.sinks.partitioned import day_folders, read_partitioned, write_partitioned
 
 
 class SilverTable:
@@ -32,7 +31,7 @@ class SilverTable:
         self.root = f"{lake.silver_root}/{name}"
 
     def has_files(self) -> bool:
-        return any(entry.base_name.startswith("year=") for entry in storage.entries(self.root))
+        return bool(day_folders(self.root))
 
     def read(self, with_files: bool = False) -> DataFrame:
         """The rows in the table's folders, with their time parts."""
@@ -44,7 +43,7 @@ class SilverTable:
 
     def read_day(self, day: date) -> DataFrame:
         """The rows of one local day. The catalog prunes all other folders before any is listed."""
-        return self.table().where(_is_on(day))
+        return self.table().where(f"year = {day.year} AND month = {day.month} AND day = {day.day}")
 
     def register(self, new_folders: Sequence[str] = ()) -> None:
         """Create the catalog table if it is absent, and show it the given folders."""
@@ -79,7 +78,8 @@ class SilverTable:
         spark, folder = self.lake.spark, f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
         journal = MoveJournal(spark, self.lake.path("state", "reloads", self.name), self._synchronize_catalog)
         run = journal.begin()
-        has_rows = write_partitioned(self._with_parts(rows).where(_is_on(day)), run.stage, MINUTE_PARTS)
+        of_day = rows.where(falls_on(F.col(self.upload_time), day, self.lake.zone))
+        has_rows = write_partitioned(self._with_parts(of_day), run.stage, MINUTE_PARTS)
         archive = self.lake.path("archive", self.name, run.name)
         staged, live, archived = (F.lit(f"{root}/{folder}") for root in (run.stage, self.root, archive))
         move = (staged, live, archived) if has_rows else (live, archived)
@@ -96,8 +96,3 @@ class SilverTable:
 
     def _with_parts(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.schema).withColumns(minute_parts(F.col(self.upload_time), self.lake.zone))
-
-
-def _is_on(day: date) -> Column:
-    year, month, day_of_month = map(F.col, DAY_PARTS)
-    return (year == day.year) & (month == day.month) & (day_of_month == day.day)

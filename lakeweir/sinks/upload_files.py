@@ -58,9 +58,10 @@ def stage_uploads(blocks: DataFrame, profiles: DataFrame, stage: str, receipts:
         F.transform("columns.name", stored_name).alias("names"),
         version_id(F.col("object_key"), F.col("last_modified")).alias(UPLOAD_ID),
     )
+    # Every block finds its version. The outer join keeps Spark from broadcasting blocks that merely compress well.
     gathered = (
         blocks.select(*OBJECT_VERSION, "first_row", "columns.texts")
-        .join(versions, OBJECT_VERSION)
+        .join(versions, OBJECT_VERSION, "left")
         .hint("rebalance", "file_group")
         .sortWithinPartitions("file_group", *ARRIVAL, "first_row")
     )

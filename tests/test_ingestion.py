@@ -46,7 +46,7 @@ def test_values_arrive_typed_under_their_local_minute(lake):
     drop(lake, ("ingest/Año 2025.xlsx", datetime(2025, 3, 7, 8, 5), sheet))
     ingestion = UploadIngestion(lake)
     ingestion.run_folder()
-    table = lake.catalog.table(ingestion.tables().first()["alias"])
+    table = lake.catalog.table(ingestion.tables.definitions().first()["alias"])
     assert table.columns == ["n", "precio €", "ok", "when", "a`b", "year", "month", "day", "hour", "minute"]
     assert_rows(table, [(7, 1.0, True, sold, None, 2025, 3, 7, 9, 5), (8, 2.5, False, None, None, 2025, 3, 7, 9, 5)])
     (file,) = local(lake.path("silver/year=2025/month=03/day=07/hour=09/minute=05")).iterdir()
@@ -126,10 +126,18 @@ def test_a_hot_table_is_written_by_several_tasks(spark, lake):
     assert_rows(lake.catalog.table("t").groupBy("n").count(), [(n, 50) for n in range(200)])
 
 
+def test_a_silver_only_run_makes_no_table(spark, lake):
+    ingestion = UploadIngestion(lake, silver_only=True)
+    ingestion.run(objects_frame(spark, UPLOADS[0], UPLOADS[-1]))
+    found = audit.with_silver_rows(ingestion.ledger(), ingestion).select("outcome", "silver_rows")
+    assert_rows(found, [("silver_only", 2), ("quarantined", 0)])
+    assert not lake.catalog.has_table("a") and ingestion.table_totals().isEmpty()
+
+
 def test_a_new_catalog_gets_the_tables_back(spark, lake):
     UploadIngestion(lake).run(objects_frame(spark, *UPLOADS))
     reopened = UploadIngestion(Lake(spark, lake.root, f"{lake.catalog.database}_new"))
-    reopened.register_tables()
+    reopened.tables.register()
     assert_all_uploads_are_in_once(reopened)
 
 
