@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of workbooks is far more work than the megabyte of rows that Spark's default has in mind.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job that polls builds and runs the same few hundred plans again and again; these two make that cheaper.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

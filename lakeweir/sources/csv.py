@@ -8,7 +8,6 @@ import codecs
 import csv
 import io
 import re
-import sys
 from collections import deque
 from collections.abc import Iterator
 from itertools import chain
@@ -29,6 +28,9 @@ _HEADER_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 _QUOTED_PART = r'"[^"]*+"?'
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 
+# No longer field is sure to fit a Spark string. In a huge file, one this long is a quote that was never closed.
+_MAX_FIELD_CHARACTERS = 2**28
+
 # Surrogates never occur in valid UTF-8. One is the delimiter of a file that has none; the other hides
 # a carriage return that ends no line from the ``csv`` module, which would take it for a line end.
 _NEVER_SPLIT, _HIDDEN_RETURN = "\ud800", "\ud801"
@@ -86,7 +88,7 @@ def _records(lines: Iterator[str]) -> Iterator[Row]:
         hides_returns = True
         return _LONE_RETURN.sub(_HIDDEN_RETURN, line)
 
-    csv.field_size_limit(sys.maxsize)
+    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
     width = None
     for record in filter(None, csv.reader(map(hide_returns, chain([header], lines)), delimiter=delimiter, strict=True)):
         width = width or len(record)
