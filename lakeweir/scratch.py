@@ -5,7 +5,7 @@ A written table cuts lineage, outlives any executor and tells the optimizer its
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
@@ -13,9 +13,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lakeweir import storage
-from lakeweir.session import is_local, qualify
+from lakeweir.session import is_local, qualify, session_settings
 from lakeweir.sinks.parquet import write_parquet
 
+# Otherwise shuffle files stay until the garbage collector happens to find their plan.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -33,12 +36,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return a scan of the written table."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
-    write_parquet(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write(rows, _scratch_folder(rows.sparkSession))
+
+
+def materialize_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the disk that its own tables and shuffles took."""
+    folder = _scratch_folder(spark)
+    with scratch_scope(), session_settings(spark, _FREE_SHUFFLE_FILES):
+        return _write(build(), folder)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -61,3 +66,15 @@ def scratch_scope() -> Iterator[None]:
             filesystem, path = storage.resolve(folder)
             with suppress(FileNotFoundError):
                 filesystem.delete_dir(path)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "scratch")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
+    write_parquet(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
