@@ -1,8 +1,13 @@
 """Selecting documents by id and adding columns to them, while moving as little text as possible."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.llm.texts import pieces
+
 MAX_BROADCAST_IDS = 4_000_000
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -12,6 +17,22 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column that tasks compute from ``text``, about a megabyte of texts at a time."""
+
+    def in_pieces(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(piece["text"]) for piece in pieces([pa.record_batch({"text": texts})])])
+
+    return F.arrow_udf(in_pieces, result_type)(F.col("text").cast("string"))
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    while name in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
+
+
 def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 

@@ -3,17 +3,33 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeweir.llm.decontamination import find_contamination
+from lakeweir.llm.embedding_dedup import cosine_components
 from lakeweir.llm.jaccard_join import jaccard_components
+from lakeweir.llm.language import identify_languages, train_language_model
+from lakeweir.llm.mixing import Mix
+from lakeweir.llm.pii import find_pii
+from lakeweir.llm.pii_patterns import KINDS
+from lakeweir.llm.pii_training import train_pii_tagger
 from lakeweir.llm.substring_dedup import remove_repeated_passages
 from lakeweir.llm.suffix_dedup import remove_repeated_bytes
+from lakeweir.llm.token_counts import count_tokens, length_histogram
+from lakeweir.llm.toxicity import ToxicityModel, grade_toxicity, train_toxicity_model
 from lakeweir.sources.tables import read_table
 
+TRAINING_MIX = Mix(weights=(5, 2, 1), budget=1.0, max_epochs=3)
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of three-word shingles, and its group at a Jaccard similarity of 0.9."""
     return jaccard_components(read_table(spark, data_dir, "documents"), words=3, threshold=0.9)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which sources weigh 5, 2, 1 in turn, for three epochs at most."""
+    return TRAINING_MIX.report(read_table(spark, data_dir, "documents"))
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses and keeps when 50-byte strings of earlier documents are cut out."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=50).select(
@@ -25,6 +41,57 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the fifth of them which is marked as held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark items, and which items those are."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and all spans with the tagger's."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    docs = read_table(spark, data_dir, "documents")
+    digest = F.sha2(listed("pattern_spans"), 256).alias("base_sha256")
+    found = find_pii(docs, train_pii_tagger(docs))
+    return found.select("doc_id", *map(count, KINDS), digest, listed("spans").alias("spans"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95, and whether it is the one of its group to keep."""
+    return cosine_components(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of each length in tokens, and what a context limit of that length leaves of the corpus."""
+    return length_histogram(count_tokens(read_table(spark, data_dir, "documents")))
+
+
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, by a model of the labelled ones, and whether it is toxic."""
+    return grade_toxicity(read_table(spark, data_dir, "documents"), labelled_toxicity_model(spark, data_dir))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses and keeps when 50-word passages of earlier documents are cut out."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=50).select(
@@ -32,5 +99,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def labelled_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of three grades read from ``labels``: harmless, toxic, and toxic without any quality to make up for it."""
+    worthless = F.col("quality").eqNullSafe(0).cast("int")
+    grades = read_table(spark, data_dir, "labels").select("doc_id", (F.col("toxic") * (1 + worthless)).alias("grade"))
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), grades)
+
+
 def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
