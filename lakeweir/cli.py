@@ -30,7 +30,6 @@ from lakeweir.session import build_session
 from lakeweir.sinks.hourly import HourlyDataset
 from lakeweir.sinks.upload_tables import UploadTables
 from lakeweir.sources.objects import list_folder
-from lakeweir.sources.uploads import READERS, READERS_WITH_XLS
 from lakeweir.streaming.jobs import ORGANIZE_INTERVAL, POLL_INTERVAL, watch_drop_folder, watch_landing_folder
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -61,8 +60,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write new uploads to silver, append them to the tables named after them, and show every table's rows."""
     lake = _open_lake(spark, options, with_tables=options.project is not None)
-    readers = READERS_WITH_XLS if options.read_xls else READERS
-    ingestion = UploadIngestion(lake, options.align, _project(options), readers, options.silver_only)
+    ingestion = UploadIngestion(lake, options.align, _project(options), silver_only=options.silver_only)
     if options.watch:
         checkpoint = lake.path("state", "ingestion", "watch")
         watch_drop_folder(ingestion, checkpoint, options.prefix, options.watch).awaitTermination()
@@ -74,8 +72,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the new uploads of a feed into its one table, and show the table's rows."""
     lake = _open_lake(spark, options)
-    readers = READERS_WITH_XLS if options.read_xls else READERS
-    table = load_feed(lake, FEEDS[options.feed], list_folder(spark, lake.root, options.prefix), readers)
+    table = load_feed(lake, FEEDS[options.feed], list_folder(spark, lake.root, options.prefix))
     return table.read().groupBy().count()
 
 
@@ -181,13 +178,13 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     project_help = "a folder of SQL models, or 'sales' for the bundled ones"
-    ingest = add(_ingest, _lake_options, _drop_options, _reader_options)
+    ingest = add(_ingest, _lake_options, _drop_options)
     alignments = [alignment.value for alignment in Alignment]
     ingest.add_argument("--align", choices=alignments, help="how columns are matched; as before, or by position")
     ingest.add_argument("--silver-only", action="store_true", help="keep these uploads out of the tables")
     ingest.add_argument("--project", help=f"built after the load: {project_help}")
     ingest.add_argument("--watch", nargs="?", const=POLL_INTERVAL, metavar="INTERVAL", help="repeat (%(const)s)")
-    add(_load, _lake_options, _drop_options, _reader_options).add_argument("feed", choices=FEEDS)
+    add(_load, _lake_options, _drop_options).add_argument("feed", choices=FEEDS)
     add(_poll, _lake_options, _drop_options)
     organize = add(_organize, _lake_options, _dataset_options, _landing_options, _compaction_options)
     organize.add_argument("--max-files", type=int, default=FILES_PER_RUN, help="per run, 0 for all (%(default)s)")
@@ -222,10 +219,6 @@ def _drop_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--prefix", default=keys.DROP_PREFIX, help="the drop folder or one file's key (%(default)s)")
 
 
-def _reader_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--read-xls", action="store_true", help="read legacy workbooks instead of quarantining them")
-
-
 def _landing_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--prefix", default=keys.LANDING_PREFIX, help="the folder of loose files (%(default)s)")
 

@@ -35,16 +35,6 @@ TABLE_GROWTH = f"""
     WHERE table_name <> '' WINDOW appends AS (PARTITION BY table_name ORDER BY source_modified, source_key)
 """
 
-PUBLISHED_LOADS = " UNION ALL ".join(
-    f"""
-    SELECT '{name}' AS table_name, (source_modified >= {_SECOND_LOAD_FROM})::BIGINT AS load_no,
-           count(DISTINCT (source_key, source_modified)) AS versions, count(*) AS row_count,
-           min(source_modified) AS first_upload, max(source_modified) AS last_upload
-    FROM (SELECT DISTINCT * FROM {name}) GROUP BY load_no
-    """
-    for name in ("transaction_rows", "batch_rows")
-)
-
 ROWS_AS_OF = f"""
     SELECT *, min(source_modified) FILTER (source_modified > {_SECOND_LOAD_FROM}) OVER source AS replaced_at
     FROM {_ROWS} WINDOW source AS (PARTITION BY source_key)

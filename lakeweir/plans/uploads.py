@@ -51,11 +51,6 @@ def xlsx_read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.typed_cells(decode_uploads(of_format(_objects(spark, data_dir), "xlsx")))
 
 
-def xls_read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value on the first sheet of every readable legacy workbook."""
-    return uploads.legacy_cells(_objects(spark, data_dir))
-
-
 def xlsx_read_named_sheet(spark: SparkSession, data_dir: str, sheet: str = "registros") -> DataFrame:
     """The transactions on a named sheet of each workbook's newest version. Workbooks without it are reported.
 

@@ -29,14 +29,12 @@ from lakeweir.sources.blocks import (
 )
 from lakeweir.sources.csv import read_csv
 from lakeweir.sources.objects import ChangedObjectError, open_version, share_out
-from lakeweir.sources.xls import read_xls
 from lakeweir.sources.xlsx import read_xlsx
 
 Readers = Mapping[str, Callable[[BinaryIO], Iterator[Row]]]
 
-# The reader of each format; an upload of any other is rejected. Legacy workbooks are read only on request.
+# The reader of each format; an upload of any other is rejected.
 READERS: Readers = {"csv": read_csv, "xlsx": read_xlsx}
-READERS_WITH_XLS: Readers = {**READERS, "xls": read_xls}
 
 # A rejected file beyond this size is not fetched for the quarantine; it stays where it was dropped.
 _MAX_KEPT_BYTES = 256 * 1024 * 1024
@@ -97,11 +95,6 @@ def typed_cells(blocks: DataFrame) -> DataFrame:
     )
 
 
-def legacy_cells(objects: DataFrame) -> DataFrame:
-    """The ``typed_cells`` of the first sheet of every readable ``.xls`` workbook among the objects."""
-    return typed_cells(decode_uploads(of_format(objects, "xls"), READERS_WITH_XLS))
-
-
 def read_declared(blocks: DataFrame, schema: StructType, required: str | None = None) -> DataFrame:
     """The data rows in a declared schema, matching columns by name and ignoring case.
 
