@@ -8,6 +8,9 @@ from lakeweir.functions.times import MINUTE_PARTS
 # The column of silver and table files that holds the ``version_id`` of each row's upload.
 UPLOAD_ID = "_lakeweir_upload"
 
+# The column of silver files that holds a cell's text wherever its typed value would be written otherwise.
+SPELLINGS = "_lakeweir_spellings"
+
 _SPACE = r"\p{IsWhite_Space}"
 
 
@@ -49,7 +52,7 @@ def lowered(names: Column) -> Column:
 
 def is_added_name(name: Column) -> Column:
     """Whether ingestion adds a column of this name."""
-    return F.lower(name).isin(*MINUTE_PARTS, UPLOAD_ID)
+    return F.lower(name).isin(*MINUTE_PARTS, UPLOAD_ID, SPELLINGS)
 
 
 def stored_name(name: Column) -> Column:

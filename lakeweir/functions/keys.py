@@ -14,8 +14,6 @@ STAGING_SUFFIX = "_tmp"
 
 UPLOAD_FORMATS = ("xlsx", "xls", "csv")
 
-_MAX_NAME_BYTES = 255
-
 
 def is_folder_marker(key: Column) -> Column:
     return key.endswith("/")
@@ -71,17 +69,6 @@ def under(root: str, *pieces: Column | str) -> Column:
     return F.concat_ws("/", F.lit(root), *pieces)
 
 
-def portable_path(key: Column) -> Column:
-    """The key as a relative path. A piece that no file system takes as a name becomes its digest and extension."""
-
-    def portable(piece: Column) -> Column:
-        is_refused = piece.rlike(r"\A\.{0,2}\z|\x00") | (F.octet_length(piece) > _MAX_NAME_BYTES)
-        stand_in = F.concat(F.sha2(piece, 256), F.regexp_extract(piece, r"\.\w{1,16}\z", 0))
-        return F.when(is_refused, stand_in).otherwise(piece)
-
-    return F.array_join(F.transform(F.split(key, "/"), portable), "/")
-
-
 def version_id(key: Column, modified: Column) -> Column:
     """A 128-bit name for one upload of an object that is safe in any path."""
     return F.substring(F.sha2(F.concat(modified.cast("string"), F.lit("|"), key), 256), 1, 32)

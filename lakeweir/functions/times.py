@@ -14,6 +14,7 @@ DEFAULT_ZONE = "Europe/Madrid"
 DAY_PARTS = ["year", "month", "day"]
 HOUR_PARTS = [*DAY_PARTS, "hour"]
 MINUTE_PARTS = [*HOUR_PARTS, "minute"]
+CLOCK_PARTS = ["hour", "minute"]
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -63,6 +64,11 @@ def partition_folder(parts: Mapping[str, Column]) -> Column:
     return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), text) for name, text in padded(parts).items()])
 
 
+def day_folder(folder: Column) -> Column:
+    """The folder of the day that an hour's or a minute's folder lies in."""
+    return F.substring_index(folder, "/", len(DAY_PARTS))
+
+
 def hour_start(time: Column) -> Column:
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
 

@@ -5,23 +5,35 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions.headers import UPLOAD_ID
 from lakeweir.functions.keys import under, version_id
+from lakeweir.functions.times import DAY_PARTS
 from lakeweir.jobs.ingest import UploadIngestion
+from lakeweir.operators.alignment import Alignment
+from lakeweir.operators.keyed import having_keys
 from lakeweir.operators.profiling import column_profiles
-from lakeweir.sinks.partitioned import day_folders, parallel_listing
+from lakeweir.sinks.partitioned import day_folders, parallel_listing, read_tree
 from lakeweir.sources.objects import list_folder
 from lakeweir.sources.parquet import parquet_objects, value_counts
 
 
 def with_silver_rows(entries: DataFrame, ingestion: UploadIngestion) -> DataFrame:
     """Add to ledger entries ``silver_rows``, the rows of their version that are found in silver."""
-    root = ingestion.lake.silver_root
-    return _with_rows_under(entries, [f"{root}/{day}" for day in day_folders(root)], "silver_rows")
+    spark, root = ingestion.lake.spark, ingestion.lake.silver_root
+    days = [f"{root}/{day}" for day in day_folders(root)]
+    with parallel_listing(spark):
+        rows = spark.read.schema(f"{UPLOAD_ID} string").parquet(*days, recursiveFileLookup=True)
+    return _with_counts(entries, rows.groupBy(UPLOAD_ID).count(), "silver_rows")
 
 
 def with_table_rows(entries: DataFrame, ingestion: UploadIngestion) -> DataFrame:
-    """Add to ledger entries ``table_rows``, the rows of their version that are found in the files of any table."""
-    tables = ingestion.tables.locations().select("table_location")
-    return _with_rows_under(entries, [location for (location,) in tables.toLocalIterator()], "table_rows")
+    """Add to ledger entries ``table_rows``, the rows of their version that one scan finds in the files of any table."""
+    warehouse = ingestion.lake.catalog.location
+    counts = read_tree(ingestion.lake.spark, warehouse, f"{UPLOAD_ID} string").groupBy(UPLOAD_ID, "path").count()
+    if ingestion.tables.align is Alignment.EVOLVE:
+        # The folders of a table's earlier generations are still there.
+        location = under(warehouse, F.element_at(F.split("path", "/"), -len(DAY_PARTS) - 2))
+        counts = counts.withColumn("table_location", location)
+        counts = having_keys(counts, ingestion.tables.locations(), ["table_location"])
+    return _with_counts(entries, counts.groupBy(UPLOAD_ID).agg(F.sum("count").alias("count")), "table_rows")
 
 
 def column_census(ingestion: UploadIngestion) -> DataFrame:
@@ -48,13 +60,10 @@ def column_census(ingestion: UploadIngestion) -> DataFrame:
     )
 
 
-def _with_rows_under(entries: DataFrame, folders: list[str], name: str) -> DataFrame:
-    spark = entries.sparkSession
-    with parallel_listing(spark):
-        rows = spark.read.schema(f"{UPLOAD_ID} string").parquet(*folders, recursiveFileLookup=True)
+def _with_counts(entries: DataFrame, counts: DataFrame, name: str) -> DataFrame:
     return (
         entries.withColumn(UPLOAD_ID, version_id(F.col("object_key"), F.col("last_modified")))
-        .join(rows.groupBy(UPLOAD_ID).agg(F.count("*").alias(name)), UPLOAD_ID, "left")
+        .join(counts.withColumnRenamed("count", name), UPLOAD_ID, "left")
         .fillna(0, name)
         .drop(UPLOAD_ID)
     )

@@ -11,11 +11,18 @@ from lakeweir import schemas
 from lakeweir.functions import keys
 from lakeweir.lake import Lake
 from lakeweir.schemas import OBJECT_VERSION, combined, schema_of
-from lakeweir.scratch import materialize_and_measure, scratch_scope
-from lakeweir.session import many_tasks
+from lakeweir.scratch import scratch_scope
 from lakeweir.sinks.catalog import Catalog, quote
 from lakeweir.sinks.silver import SilverTable
-from lakeweir.sources.uploads import READERS, Readers, data_rows, decode_uploads, read_declared, rejections
+from lakeweir.sources.uploads import (
+    READERS,
+    Readers,
+    data_rows,
+    decode_uploads,
+    read_declared,
+    rejections,
+    store_decoded,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -79,13 +86,14 @@ def load_feed(lake: Lake, feed: Feed, objects: DataFrame, readers: Readers = REA
     """
     key, table, ledger = F.col("object_key"), feed_table(lake, feed), lake.state(f"feeds/{feed.table}")
     pending = ledger.unseen(objects.where(feed.matches(key)), OBJECT_VERSION)
-    declared = read_declared(decode_uploads(pending, readers), feed.schema, feed.required_column)
-    with many_tasks(objects.sparkSession):
-        decoded, (rows, rejected) = materialize_and_measure(declared, F.struct(F.count("row_no"), F.count("reason")))
+    quarantine = lake.quarantine(feed.table)
+    blocks = decode_uploads(pending, readers, quarantine=quarantine.root)
+    declared = read_declared(blocks, feed.schema, feed.required_column)
+    decoded, (rows, rejected) = store_decoded(declared, F.count("row_no"), F.count("reason"))
     logger.info("feed %s read %d new rows and rejected %d uploads", feed.table, rows, rejected)
     table.append_missing(data_rows(decoded, *feed.name_parts(key)), [*OBJECT_VERSION, "row_no"], are_distinct=True)
     feed.create_view(lake.catalog)
     if rejected:
-        lake.quarantine(feed.table).append_missing(rejections(decoded), OBJECT_VERSION)
+        quarantine.append_missing(rejections(decoded), OBJECT_VERSION)
     ledger.append(decoded.select(*OBJECT_VERSION).distinct())
     return table

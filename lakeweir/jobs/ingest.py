@@ -13,13 +13,12 @@ from lakeweir.models.project import Project
 from lakeweir.operators.alignment import APPENDED, CREATED, Alignment
 from lakeweir.operators.profiling import PROFILE, profile_versions, readable, summarize
 from lakeweir.schemas import OBJECT_VERSION
-from lakeweir.scratch import materialize_and_measure, scratch_scope
-from lakeweir.session import many_tasks
+from lakeweir.scratch import scratch_scope
 from lakeweir.sinks.moves import MoveJournal, Run, moves_of
 from lakeweir.sinks.upload_files import RECEIPT, stage_uploads
 from lakeweir.sinks.upload_tables import UploadTables
 from lakeweir.sources.objects import list_folder
-from lakeweir.sources.uploads import READERS, Readers, decode_uploads, rejections
+from lakeweir.sources.uploads import READERS, Readers, decode_uploads, rejections, store_decoded
 
 # The outcomes of a version that no table gave a verdict on.
 QUARANTINED, SILVER_ONLY = "quarantined", "silver_only"
@@ -72,10 +71,10 @@ class UploadIngestion:
     def write_silver(self, objects: DataFrame) -> Run | None:
         """The first half of a run: put the versions that the ledger lacks, if any, in silver or the quarantine."""
         run = self._journal.begin()
-        decoded = summarize(decode_uploads(self._ledger.unseen(objects, OBJECT_VERSION), self.readers))
-        totals = F.struct(F.count_if(F.col("first_row") == 1), F.count("reason"), F.sum("row_count"))
-        with many_tasks(objects.sparkSession):
-            blocks, (versions, rejected, rows) = materialize_and_measure(decoded, totals)
+        pending = self._ledger.unseen(objects, OBJECT_VERSION)
+        decoded = summarize(decode_uploads(pending, self.readers, quarantine=self.quarantine.root))
+        totals = F.count_if(F.col("first_row") == 1), F.count("reason"), F.sum("row_count")
+        blocks, (versions, rejected, rows) = store_decoded(decoded, *totals)
         if not versions:
             return None
         logger.info("run %s read %d rows from %d new uploads and rejected %d", run.name, rows, versions, rejected)

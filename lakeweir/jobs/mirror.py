@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from lakeweir.functions.headers import UPLOAD_ID
 from lakeweir.functions.keys import version_id
-from lakeweir.functions.times import DAY_PARTS, MINUTE_PARTS
+from lakeweir.functions.times import CLOCK_PARTS, DAY_PARTS, day_folder
 from lakeweir.jobs.ingest import UploadIngestion
 from lakeweir.operators.alignment import APPENDED, CREATED
 from lakeweir.operators.keyed import having_keys, lacking_keys
@@ -46,8 +46,9 @@ def mirror_tables(ingestion: UploadIngestion, database: str, table_format: str =
 
 
 def _rows_of(uploads: DataFrame, table: Row) -> DataFrame:
-    """The rows that these uploads put in a table, read from their minutes alone."""
-    folders = [folder for (folder,) in uploads.select("folder").distinct().collect()]
-    schema = StructType.fromDDL(", ".join(filter(None, [table["columns_ddl"], f"{UPLOAD_ID} string"])))
-    rows = read_partitioned(uploads.sparkSession, table["table_location"], schema, MINUTE_PARTS, folders)
+    """The rows that these uploads put in a table, read from their days alone."""
+    days = [day for (day,) in uploads.select(day_folder(F.col("folder"))).distinct().collect()]
+    columns = filter(None, [table["columns_ddl"], f"{UPLOAD_ID} string", *[f"{name} bigint" for name in CLOCK_PARTS]])
+    schema = StructType.fromDDL(", ".join(columns))
+    rows = read_partitioned(uploads.sparkSession, table["table_location"], schema, DAY_PARTS, days)
     return having_keys(rows, uploads, [UPLOAD_ID])

@@ -135,7 +135,7 @@ class Organizer:
         )
         final_location = (
             F.when(~is_readable, under(self.dataset.quarantine, _quarantine_name()))
-            .when(is_loose, under(self.dataset.archive(run, "loose"), keys.portable_path(F.col("object_key"))))
+            .when(is_loose, under(self.dataset.archive(run, "loose"), _quarantine_name()))
             .otherwise(under(self.dataset.archive(run, "replaced"), "object_key"))
         )
         return (

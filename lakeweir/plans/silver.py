@@ -67,7 +67,8 @@ def register_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
     Every version adds all its rows, also those that an earlier version already had.
     """
     lake = Lake.fresh(spark)
-    return table_growth(lake, append_to_source_tables(lake, _transactions(spark, data_dir)))
+    append_to_source_tables(lake, _transactions(spark, data_dir))
+    return table_growth(lake)
 
 
 def table_as_of(spark: SparkSession, data_dir: str, time: datetime = SECOND_LOAD_FROM) -> DataFrame:

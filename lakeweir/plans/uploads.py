@@ -57,9 +57,10 @@ def xlsx_read_named_sheet(spark: SparkSession, data_dir: str, sheet: str = "regi
     This is the current state of the growing workbooks, so an older version never stands in for an unusable one.
     """
     workbooks = newest_objects(of_format(_objects(spark, data_dir), "xlsx"))
-    blocks = decode_uploads(workbooks, {"xlsx": partial(read_xlsx, sheet=sheet)})
+    quarantine = Lake.fresh(spark).quarantine("workbooks")
+    blocks = decode_uploads(workbooks, {"xlsx": partial(read_xlsx, sheet=sheet)}, quarantine=quarantine.root)
     declared = materialize(uploads.read_declared(blocks, TRANSACTION))
-    Lake.fresh(spark).quarantine("workbooks").append(uploads.rejections(declared))
+    quarantine.append(uploads.rejections(declared))
     return uploads.data_rows(declared)
 
 
@@ -92,8 +93,8 @@ def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The bytes are kept because the key may be overwritten before anyone looks into the failure.
     """
     quarantine = Lake.fresh(spark).quarantine("uploads")
-    quarantine.append(uploads.rejections(decode_uploads(_objects(spark, data_dir))))
-    return quarantine.read().drop("content")
+    quarantine.append(uploads.rejections(decode_uploads(_objects(spark, data_dir), quarantine=quarantine.root)))
+    return quarantine.read().drop("kept_at")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeweir import storage
+from lakeweir import s3a, storage
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,10 +59,15 @@ def one_row(spark: SparkSession) -> DataFrame:
 
 
 def qualify(spark: SparkSession, location: str) -> str:
-    """Spell a path as a URI on the session's default file system, so that all machines mean the same place."""
-    if storage.has_scheme(location):
-        return location.rstrip("/")
-    return _default_file_system(spark).removesuffix("/") + os.path.abspath(location)
+    """Spell a path as a URI on the session's default file system, so that all machines mean the same place.
+
+    For S3 that takes more than the URI, so tasks are also given the session's endpoint and credentials.
+    """
+    if not storage.has_scheme(location):
+        location = _default_file_system(spark).removesuffix("/") + os.path.abspath(location)
+    if location.startswith(("s3:", "s3a:", "s3n:")):
+        storage.use_s3a_settings(dict(spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix(s3a.PREFIX)))
+    return location.rstrip("/")
 
 
 @contextmanager

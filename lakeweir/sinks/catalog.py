@@ -2,6 +2,8 @@
 
 import hashlib
 import logging
+import posixpath
+import re
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -16,7 +18,7 @@ from lakeweir.session import qualify, session_settings
 
 _CONCURRENT_STATEMENTS = 8
 _PARTITIONS_PER_STATEMENT = 1000
-_DIGEST_PROPERTY = "lakeweir.definition"
+_DIGEST_PROPERTY, _VIEW_PROPERTY = "lakeweir.definition", "lakeweir.shows"
 _DDL_SETTINGS = {
     # Column names come from uploaded files and must never be expanded as ``${variables}``.
     "spark.sql.variable.substitute": "false",
@@ -42,23 +44,26 @@ def schema_ddl(schema: StructType) -> str:
 
 @dataclass(frozen=True)
 class ExternalTable:
-    """A Parquet table over a folder. Its partition columns are ``bigint`` and follow those of ``columns_ddl``."""
+    """A Parquet table over a folder. Its partition columns are ``bigint`` and follow those of ``columns_ddl``.
+
+    With ``last_columns``, the name is that of a view which shows these columns last, in that order.
+    """
 
     name: str
     location: str
     columns_ddl: str
     partitioned_by: Sequence[str] = ()
     new_folders: Sequence[str] = ()
+    last_columns: Sequence[str] = ()
 
     @property
-    def catalog_partitions(self) -> Sequence[str]:
-        """The catalog refuses a table of partition columns alone; Spark then reads them from the folder names."""
-        return self.partitioned_by if self.columns_ddl else ()
+    def stored_name(self) -> str:
+        return f"_{self.name}" if self.last_columns else self.name
 
     @property
     def definition(self) -> str:
-        columns = filter(None, [self.columns_ddl, *[f"{quote(part)} bigint" for part in self.partitioned_by]])
-        parts = ", ".join(map(quote, self.catalog_partitions))
+        columns = [self.columns_ddl, *[f"{quote(part)} bigint" for part in self.partitioned_by]]
+        parts = ", ".join(map(quote, self.partitioned_by))
         partitioning = f"PARTITIONED BY ({parts})" if parts else ""
         return f"({', '.join(columns)}) USING parquet {partitioning} LOCATION {literal(self.location)}"
 
@@ -114,10 +119,16 @@ class Catalog:
             for some in batched(tables, 8 * _CONCURRENT_STATEMENTS):
                 list(pool.map(lambda table: self._register(table, redefine), some))
 
-    def add_partition(self, name: str, folder: str, location: str) -> None:
-        """Make the files at a location, all at once, the partition that a folder name like ``day=07`` stands for."""
-        partition = f"{_partition(folder)} LOCATION {literal(location)}"
-        self.spark.sql(f"ALTER TABLE {self.full_name(name)} ADD IF NOT EXISTS {partition}")
+    def point_partitions(self, name: str, root: str, folders: Sequence[str]) -> None:
+        """Let the partitions that folders like ``day=07`` stand for show those folders of a root, each in one step."""
+
+        def point(folder: str) -> None:
+            location = literal(f"{root}/{folder}")
+            self.spark.sql(f"ALTER TABLE {self.full_name(name)} {_partition(folder)} SET LOCATION {location}")
+
+        with session_settings(self.spark, _DDL_SETTINGS), ThreadPoolExecutor(_CONCURRENT_STATEMENTS) as pool:
+            self._add_partitions(self.full_name(name), root, folders)
+            list(pool.map(point, folders))
 
     def synchronize_partitions(self, name: str) -> None:
         """Make a table's partitions match its folders, forgetting those whose folders are gone."""
@@ -128,31 +139,73 @@ class Catalog:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(self.database)} LOCATION {literal(self.location)}")
 
     def _register(self, table: ExternalTable, redefine: bool) -> None:
-        name = self.full_name(table.name)
-        if not self.has_table(table.name):
+        name = self.full_name(table.stored_name)
+        if not self.has_table(table.stored_name):
             self._create(name, table)
-            return
-        digest = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_DIGEST_PROPERTY)
-        if digest == table.digest:
-            for folders in batched(table.new_folders if table.catalog_partitions else (), _PARTITIONS_PER_STATEMENT):
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, folders))}")
+        elif (digest := self._digest_of(name)) == table.digest:
+            self._add_partitions(name, table.location, table.new_folders)
             self.spark.catalog.refreshTable(name)
         elif digest and redefine:
             self.spark.sql(f"DROP TABLE {name}")
             self._create(name, table)
         else:
-            logger.warning("%s is another table or view, so it does not show the files in %s", name, table.location)
+            _report_clash(name, table)
+            return
+        if table.last_columns:
+            self._show_in_order(table, redefine)
 
     def _create(self, name: str, table: ExternalTable) -> None:
-        properties = f"TBLPROPERTIES ('{_DIGEST_PROPERTY}' = '{table.digest}')"
+        self._create_once(f"CREATE TABLE IF NOT EXISTS {name} {table.definition} {_properties(table)}")
+        if table.partitioned_by:
+            self._add_partitions(name, table.location, partition_folders(table.location, table.partitioned_by))
+
+    def _show_in_order(self, table: ExternalTable, redefine: bool) -> None:
+        name, last = self.full_name(table.name), ", ".join(map(quote, table.last_columns))
+        query = f"SELECT * EXCEPT ({last}), {last} FROM {self.full_name(table.stored_name)}"
+        view = f"{name} {_properties(table, _VIEW_PROPERTY)} AS {query}"
+        if not self.has_table(table.name):
+            self._create_once(f"CREATE VIEW IF NOT EXISTS {view}")
+        elif not (digest := self._digest_of(name, _VIEW_PROPERTY)):
+            _report_clash(name, table)
+        elif redefine and digest != table.digest:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view}")
+
+    def _create_once(self, statement: str) -> None:
         try:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {table.definition} {properties}")
+            self.spark.sql(statement)
         except AnalysisException as error:
             # Spark checks and creates in two steps, so a concurrent run can still get in between.
             if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
                 raise
-        if table.catalog_partitions and storage.entries(table.location):
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+    def _add_partitions(self, name: str, root: str, folders: Sequence[str]) -> None:
+        for some in batched(folders, _PARTITIONS_PER_STATEMENT):
+            partitions = (f"{_partition(folder)} LOCATION {literal(f'{root}/{folder}')}" for folder in some)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+    def _digest_of(self, name: str, key: str = _DIGEST_PROPERTY) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(key)
+
+
+def partition_folders(root: str, parts: Sequence[str], suffix: str = "") -> list[str]:
+    """The folders of numbered parts under a root, like ``year=2025/month=03``, without opening the deepest.
+
+    With a suffix, those whose last number is followed by it. The calendar bounds the number of time folders.
+    """
+    folders = [""]
+    for part in parts:
+        name = re.compile(f"{part}=[0-9]+{suffix if part == parts[-1] else ''}")
+        found = ((folder, entry) for folder in folders for entry in storage.entries(f"{root}/{folder}"))
+        folders = [posixpath.join(folder, entry.base_name) for folder, entry in found if name.fullmatch(entry.base_name)]
+    return folders
+
+
+def _properties(table: ExternalTable, key: str = _DIGEST_PROPERTY) -> str:
+    return f"TBLPROPERTIES ('{key}' = '{table.digest}')"
+
+
+def _report_clash(name: str, table: ExternalTable) -> None:
+    logger.warning("%s is another table or view, so it does not show the files in %s", name, table.location)
 
 
 def _partition(folder: str) -> str:

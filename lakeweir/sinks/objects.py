@@ -1,13 +1,14 @@
 """Writing objects that come with their bytes as the files of a folder tree."""
 
+import posixpath
 from collections.abc import Iterator
-from contextlib import suppress
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeweir import storage, tasks
-from lakeweir.functions.keys import is_folder_marker, portable_path, under
+from lakeweir import paths, storage, tasks
+from lakeweir.functions.keys import is_folder_marker
 from lakeweir.schemas import LOCATED_OBJECT, OBJECT_VERSION
 from lakeweir.scratch import materialize
 from lakeweir.session import many_tasks, qualify
@@ -17,17 +18,38 @@ from lakeweir.sources.objects import share_out
 def export_objects(objects: DataFrame, root: str, path: Column | None = None) -> DataFrame:
     """Write objects as files under a root, by key or at a given relative path, and return their listing.
 
-    Files that exist are kept. Where the store allows it, a file gets its object's modification time.
+    Every key gets a file of its own, which ``list_folder`` finds under that key again. A file that is there with the
+    same bytes is kept; one with other bytes is an error. Where the store allows it, a file gets its object's time.
     """
     spark, key = objects.sparkSession, F.col("object_key")
     files = share_out(objects.where(~is_folder_marker(key)).select(*OBJECT_VERSION, "content"))
-    placed = files.withColumn("location", under(qualify(spark, root), portable_path(key if path is None else path)))
+    placed, root = files.withColumn("path", key if path is None else path), qualify(spark, root)
     with many_tasks(spark):
-        return materialize(tasks.flat_map(placed, _store, LOCATED_OBJECT))
-
-
-def _store(file: dict) -> Iterator[dict]:
-    content = file.pop("content")
-    with suppress(FileExistsError):
-        storage.write_bytes(file["location"], content, file["last_modified"])
-    yield {**file, "size_bytes": len(content)}
+        return materialize(tasks.flat_map(placed, lambda file: _store(root, file), LOCATED_OBJECT))
+
+
+def _store(root: str, file: dict) -> Iterator[dict]:
+    content, names = file.pop("content"), paths.names_of(file["path"])
+    location = posixpath.join(root, *names)
+    while True:
+        try:
+            storage.write_bytes(location, content, file["last_modified"])
+            break
+        except OSError:
+            if storage.info(location).is_file and storage.read_bytes(location) == content:
+                break
+            blocked, location = location, _around_clashes(root, names)
+            if location == blocked:
+                raise
+    yield {**file, "location": location, "size_bytes": len(content)}
+
+
+def _around_clashes(root: str, names: list[str]) -> str:
+    """The location of a path, with a detour wherever a file has the name of its folder or a folder that of its file."""
+    location = root
+    for depth, name in enumerate(names, 1):
+        obstacle = fs.FileType.Directory if depth == len(names) else fs.FileType.File
+        while storage.info(f"{location}/{name}").type == obstacle:
+            location += f"/{paths.DETOUR}"
+        location += f"/{name}"
+    return location

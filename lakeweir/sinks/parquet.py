@@ -1,10 +1,15 @@
-"""How Spark is asked to write Parquet, for every table of the library."""
+"""How Parquet is written for every table of the library: by Spark, or by a task where each file has its own schema."""
 
+import io
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from lakeweir import storage, tasks
+
 # On a mounted file system Hadoop would write a checksum file beside each file. That doubles the number of
 # files, and the checksums are left behind when files are moved. Other stores ignore these options.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -21,3 +26,19 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
         "mapreduce.job.application.attempt.id": secrets.randbits(31),
     }
     rows.write.options(**options).parquet(folder, "append" if append else "error", list(partition_by) or None)
+
+
+def write_file(location: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
+    """Write one new Snappy Parquet file, a row group at a time. It appears whole or not at all."""
+
+    def chunks() -> Iterator[bytes]:
+        sink = io.BytesIO()
+        with pq.ParquetWriter(sink, schema, compression="snappy") as writer:
+            for row_group in tasks.in_large_batches(batches):
+                writer.write_batch(row_group)
+                yield sink.getvalue()
+                sink.seek(0)
+                sink.truncate()
+        yield sink.getvalue()
+
+    storage.create_file(location, chunks())

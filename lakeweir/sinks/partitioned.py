@@ -1,6 +1,5 @@
 """Parquet data sets in zero-padded time folders."""
 
-import posixpath
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -11,6 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lakeweir import storage
 from lakeweir.functions.times import DAY_PARTS, MINUTE_PARTS, padded
 from lakeweir.session import many_tasks, no_rows, session_settings, task_count
+from lakeweir.sinks.catalog import partition_folders
 from lakeweir.sinks.parquet import write_parquet
 
 _FILE = "struct<name: string, path: string, size: bigint>"
@@ -20,12 +20,13 @@ _SERIALLY_LISTED_FOLDERS = 4
 
 
 def write_partitioned(rows: DataFrame, root: str, partition_by: Sequence[str]) -> list[str]:
-    """Add the rows as Snappy Parquet to the folders of their partition columns, and return those folders.
+    """Add the rows as Snappy Parquet to the folders of their partition columns, and return their time folders.
 
     The rebalance gathers each small partition in one task, so it gets one file, and splits a hot one over many.
     """
-    labelled = rows.withColumns(padded({name: F.col(name) for name in partition_by if name in MINUTE_PARTS}))
-    folder = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), name) for name in partition_by])
+    times = [name for name in partition_by if name in MINUTE_PARTS]
+    labelled = rows.withColumns(padded({name: F.col(name) for name in times}))
+    folder = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), name) for name in times])
     written = Observation()
     gathered = labelled.hint("rebalance", *partition_by).observe(written, F.collect_set(folder).alias("folders"))
     with many_tasks(rows.sparkSession):
@@ -33,6 +34,15 @@ def write_partitioned(rows: DataFrame, root: str, partition_by: Sequence[str]) -
     return sorted(written.get["folders"])
 
 
+def read_tree(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """Some columns of all Parquet files under a root, whatever their folders, with the ``path`` of each row's file."""
+    if not storage.exists(root):
+        return no_rows(spark, schema).withColumn("path", F.lit(""))
+    with parallel_listing(spark):
+        rows = spark.read.schema(schema).parquet(root, recursiveFileLookup=True)
+    return rows.withColumn("path", F.col("_metadata.file_path"))
+
+
 def read_partitioned(
     spark: SparkSession,
     root: str,
@@ -58,15 +68,7 @@ def read_partitioned(
 
 def day_folders(root: str) -> list[str]:
     """The days of a data set, like ``year=2025/month=03/day=07``. Given these, Spark lists the rest in one job."""
-    folders = [""]
-    for part in DAY_PARTS:
-        folders = [
-            posixpath.join(folder, entry.base_name)
-            for folder in folders
-            for entry in storage.entries(f"{root}/{folder}")
-            if entry.base_name.startswith(f"{part}=")
-        ]
-    return folders
+    return partition_folders(root, DAY_PARTS)
 
 
 def parallel_listing(spark: SparkSession) -> AbstractContextManager[None]:

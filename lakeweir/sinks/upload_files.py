@@ -2,8 +2,8 @@
 
 Spark's writer takes one schema per job, and a batch of uploads can hold any number. So Spark works out the
 names and types of every upload and brings like uploads together, and its tasks write them with Arrow, all in
-one job. Small uploads of the same table, minute and schema share a file; a hot table or a huge upload is
-spread over many tasks and files.
+one job. Small uploads of the same table, minute and schema share a file, and a hot table is spread over many
+tasks and files. No upload is cut between files, so a reader sees all of it or none.
 """
 
 import uuid
@@ -18,16 +18,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir import storage, tasks
-from lakeweir.functions.headers import UPLOAD_ID, stored_name
+from lakeweir.functions.headers import SPELLINGS, UPLOAD_ID, stored_name
 from lakeweir.functions.keys import version_id
+from lakeweir.functions.times import CLOCK_PARTS
+from lakeweir.operators.keyed import with_group_totals
 from lakeweir.schemas import ARRIVAL, OBJECT_VERSION
 from lakeweir.session import many_tasks, session_settings
-from lakeweir.sinks.parquet import write_parquet
+from lakeweir.sinks.parquet import write_file, write_parquet
 
 RECEIPT = (
     "table_name string, folder string, columns array<struct<name: string, type: string, non_null: bigint>>, file string"
 )
 
+UPLOAD_BYTES_PER_FILE = 128 * 1024 * 1024
+
 _FILE_GROUP = ["table_name", "folder", "columns"]
 _ARROW_TYPES = {
     "boolean": pa.bool_(),
@@ -54,15 +58,19 @@ def stage_uploads(blocks: DataFrame, profiles: DataFrame, stage: str, receipts:
     versions = profiles.withColumn("columns", F.transform("columns", shape)).select(
         *OBJECT_VERSION,
         *_FILE_GROUP,
+        "byte_count",
         F.sha2(F.to_json(F.struct(*_FILE_GROUP)), 256).alias("file_group"),
         F.transform("columns.name", stored_name).alias("names"),
         version_id(F.col("object_key"), F.col("last_modified")).alias(UPLOAD_ID),
     )
+    file_count = F.ceil((F.sum("byte_count") + 1) / UPLOAD_BYTES_PER_FILE).alias("file_count")
+    own_file = F.concat_ws("-", "file_group", F.pmod(F.xxhash64(UPLOAD_ID), "file_count"))
+    versions = with_group_totals(versions, ["file_group"], file_count).withColumn("file_group", own_file)
     # Every block finds its version. The outer join keeps Spark from broadcasting blocks that merely compress well.
     gathered = (
         blocks.select(*OBJECT_VERSION, "first_row", "columns.texts")
         .join(versions, OBJECT_VERSION, "left")
-        .hint("rebalance", "file_group")
+        .repartition("file_group")
         .sortWithinPartitions("file_group", *ARRIVAL, "first_row")
     )
     with many_tasks(blocks.sparkSession), session_settings(blocks.sparkSession, _FEW_BLOCKS_AT_A_TIME):
@@ -72,9 +80,10 @@ def stage_uploads(blocks: DataFrame, profiles: DataFrame, stage: str, receipts:
 def copy_aligned(copies: DataFrame) -> None:
     """Copy each ``source`` file to ``target`` with its table's ``columns``: a name, type and source index each.
 
-    A copy appears whole, and one that exists is not made again. A file that has just those columns is not decoded.
+    A string column gets the very text of its cells, and the hour and minute come from the source's ``folder``.
+    A copy appears whole, and one that exists is not made again.
     """
-    tasks.for_each(copies.select("source", "target", "columns"), _copy_aligned)
+    tasks.for_each(copies.select("source", "target", "folder", "columns"), _copy_aligned)
 
 
 def _write_groups(batches: Iterable[pa.RecordBatch], stage: str) -> Iterator[pa.RecordBatch]:
@@ -92,45 +101,54 @@ def _write_group(first: pa.RecordBatch, others: Iterable[pa.RecordBatch], stage:
     """Write the blocks of like versions to one file, and return its receipt."""
     file = f"part-{uuid.uuid4().hex}.snappy.parquet"
     schema = _file_schema(first["names"][0].as_py(), first["columns"][0].as_py())
-    _write(f"{stage}/{file}", schema, (_typed(blocks, schema) for blocks in chain([first], others)))
+    if typed := [field.name for field in schema if field.type != pa.string()]:
+        schema = schema.append(pa.field(SPELLINGS, pa.struct(dict.fromkeys(typed, pa.string()))))
+    write_file(f"{stage}/{file}", schema, (_typed(blocks, schema) for blocks in chain([first], others)))
     return first.select(_FILE_GROUP).take([0]).append_column("file", pa.array([file]))
 
 
 def _typed(blocks: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
-    """Turn columns of texts into columns of the types that Spark found to fit all their values."""
-    columns = []
-    for index, wanted in enumerate(schema.types[:-1]):
+    """Turn columns of texts into columns of the types that Spark found to fit all their values.
+
+    Texts that the values do not give back, such as ``00701`` or ``1.50``, are kept beside them.
+    """
+    columns, spellings = [], []
+    for index, wanted in enumerate(schema.types[: schema.get_field_index(UPLOAD_ID)]):
         texts = pc.list_element(blocks["texts"], index).flatten()
-        if wanted in (pa.int64(), pa.float64()):
-            texts = pc.ascii_ltrim(pc.ascii_trim_whitespace(texts), "+")
-        columns.append(texts.cast(wanted))
-    block_of_row = pc.list_element(blocks["texts"], 0).value_parent_indices()
-    return pa.record_batch([*columns, blocks[UPLOAD_ID].take(block_of_row)], schema=schema)
+        is_number = wanted in (pa.int64(), pa.float64())
+        columns.append((pc.ascii_ltrim(pc.ascii_trim_whitespace(texts), "+") if is_number else texts).cast(wanted))
+        if wanted != pa.string():
+            spellings.append(pc.if_else(pc.equal(columns[-1].cast(pa.string()), texts), None, texts))
+    columns.append(blocks[UPLOAD_ID].take(pc.list_element(blocks["texts"], 0).value_parent_indices()))
+    if spellings:
+        columns.append(pa.StructArray.from_arrays(spellings, type=schema.field(SPELLINGS).type))
+    return pa.record_batch(columns, schema=schema)
 
 
-def _copy_aligned(source: str, target: str, columns: list[dict]) -> None:
+def _copy_aligned(source: str, target: str, folder: str, columns: list[dict]) -> None:
     if storage.exists(target):
         return
+    parts = dict(part.split("=") for part in folder.split("/"))
     schema = _file_schema([column["name"] for column in columns], columns)
+    schema = pa.schema([*schema, *[(name, pa.int64()) for name in CLOCK_PARTS]])
 
     def aligned(batch: pa.RecordBatch) -> pa.RecordBatch:
-        picked = [batch[column["source"]] if column["source"] >= 0 else pa.nulls(len(batch)) for column in columns]
-        converted = [values.cast(wanted, safe=False) for values, wanted in zip(picked, schema.types)]
-        return pa.record_batch([*converted, batch[UPLOAD_ID]], schema=schema)
+        values = [_converted(batch, column["source"], wanted) for column, wanted in zip(columns, schema.types)]
+        clock = [pa.repeat(int(parts[name]), len(batch)) for name in CLOCK_PARTS]
+        return pa.record_batch([*values, batch[UPLOAD_ID], *clock], schema=schema)
 
     with storage.open_file(source) as file, suppress(FileExistsError):
-        parquet = pq.ParquetFile(file)
-        if parquet.schema_arrow == schema:
-            storage.copy(source, target)
-        else:
-            _write(target, schema, map(aligned, parquet.iter_batches(tasks.BATCH_ROWS, use_threads=False)))
+        write_file(target, schema, map(aligned, pq.ParquetFile(file).iter_batches(tasks.BATCH_ROWS, use_threads=False)))
 
 
-def _file_schema(names: list[str], columns: list[dict]) -> pa.Schema:
-    return pa.schema([*zip(names, [_ARROW_TYPES[column["type"]] for column in columns]), (UPLOAD_ID, pa.string())])
+def _converted(batch: pa.RecordBatch, index: int, wanted: pa.DataType) -> pa.Array:
+    if index < 0:
+        return pa.nulls(len(batch), wanted)
+    values = batch[index].cast(wanted, safe=False)
+    if wanted == pa.string() and batch[index].type != wanted and SPELLINGS in batch.schema.names:
+        return pc.coalesce(batch[SPELLINGS].field(batch.schema.names[index]), values)
+    return values
 
 
-def _write(location: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> None:
-    with storage.create_file(location) as stream, pq.ParquetWriter(stream, schema, compression="snappy") as writer:
-        for row_group in tasks.in_large_batches(batches):
-            writer.write_batch(row_group)
+def _file_schema(names: list[str], columns: list[dict]) -> pa.Schema:
+    return pa.schema([*zip(names, [_ARROW_TYPES[column["type"]] for column in columns]), (UPLOAD_ID, pa.string())])

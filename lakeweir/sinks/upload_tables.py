@@ -1,11 +1,15 @@
-"""The catalog tables that uploads are appended to: one for each file name."""
+"""The catalog tables that uploads are appended to: one for each file name.
+
+A table is partitioned by day. Spark puts partition columns last, so the name that users see is a view which has the
+five time parts in their natural order.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.functions.headers import columns_ddl
 from lakeweir.functions.keys import table_alias, under
-from lakeweir.functions.times import MINUTE_PARTS
+from lakeweir.functions.times import CLOCK_PARTS, DAY_PARTS, MINUTE_PARTS, day_folder
 from lakeweir.lake import Lake
 from lakeweir.operators import alignment
 from lakeweir.operators.alignment import Alignment
@@ -64,7 +68,8 @@ class UploadTables:
         copy_aligned(
             fitting.select(
                 under(self.lake.silver_root, "folder", "file").alias("source"),
-                F.concat_ws("/", "table_location", "folder", "file").alias("target"),
+                F.concat_ws("/", "table_location", day_folder(F.col("folder")), "file").alias("target"),
+                "folder",
                 alignment.stored_columns(self.align, with_sources=True).alias("columns"),
             )
         )
@@ -83,7 +88,9 @@ class UploadTables:
         return having_keys(copied, widened, ["table_name"]).drop("generation")
 
     def _register(self, files: DataFrame) -> None:
-        """A catalog takes one table at a time. Only its definition and the minutes that it gains pass through here."""
-        touched = files.groupBy("alias", "table_location", "columns_ddl").agg(F.collect_set("folder"))
-        tables = (ExternalTable(*table, MINUTE_PARTS, folders) for *table, folders in touched.toLocalIterator())
+        """A catalog takes one table at a time. Only its definition and the days that it gains pass through here."""
+        clock = [F.lit(f"{name} bigint") for name in CLOCK_PARTS]
+        stored = F.concat_ws(", ", F.nullif("columns_ddl", F.lit("")), *clock)
+        touched = files.groupBy("alias", "table_location", stored).agg(F.collect_set(day_folder(F.col("folder"))))
+        tables = (ExternalTable(*table, DAY_PARTS, days, MINUTE_PARTS) for *table, days in touched.toLocalIterator())
         self.lake.catalog.register(tables, redefine=self._evolve)

@@ -4,14 +4,14 @@ A version becomes one or more blocks of consecutive data rows. A block holds, pe
 cells, null where a value is missing, and the ``kinds`` that a workbook stored them as. Every block repeats the
 header, so it can be processed anywhere without a join, and no Spark row grows with the size of a file.
 
-A version without data rows has one empty block. An unreadable one has one block with a ``reason`` and, for
-the quarantine, its ``content``.
+A version without data rows has one empty block. An unreadable one has one block with a ``reason`` and, if its
+bytes were copied to a quarantine, the location that they are ``kept_at``.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import zip_longest
 
-from pyspark.sql.types import ArrayType, BinaryType, ByteType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import ArrayType, ByteType, LongType, StringType, TimestampNTZType
 
 from lakeweir.functions.cells import MISSING_MARKS
 from lakeweir.schemas import schema_of
@@ -25,12 +25,15 @@ MISSING_SHEET = "missing_sheet"
 NO_HEADER = "no_header"
 BAD_RECORD = "bad_record"
 
+# Not a rejection: the file was overwritten after some of its blocks were handed on, and these do not count.
+WITHDRAWN = "withdrawn"
+
 BLOCK = schema_of(
     object_key=StringType(),
     last_modified=TimestampNTZType(),
     byte_count=LongType(),
     reason=StringType(),
-    content=BinaryType(),
+    kept_at=StringType(),
     header=ArrayType(StringType()),
     first_row=LongType(),
     row_count=LongType(),
@@ -72,7 +75,7 @@ def cut_into_blocks(
 
 def weigh(block: dict) -> int:
     """Roughly the bytes of a block."""
-    return block.get("size") or len(block.get("content") or b"")
+    return block.get("size", 0)
 
 
 def _blocks(rows: Iterator[Row], width: int, block_bytes: int) -> Iterator[dict]:

@@ -6,8 +6,8 @@ brings its own delimiter and width, a broken file is rejected whole, and one job
 
 import codecs
 import csv
-import io
 import re
+import sys
 from collections import deque
 from collections.abc import Iterator
 from itertools import chain
@@ -27,9 +27,7 @@ NO_DELIMITER = "none"
 _HEADER_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 _QUOTED_PART = r'"[^"]*+"?'
 _LONE_RETURN = re.compile(r"\r(?!\n)")
-
-# No longer field is sure to fit a Spark string. In a huge file, one this long is a quote that was never closed.
-_MAX_FIELD_CHARACTERS = 2**28
+_TO_CLOSING_QUOTE = re.compile(r'(?:[^"]++|"")*+"')
 
 # Surrogates never occur in valid UTF-8. One is the delimiter of a file that has none; the other hides
 # a carriage return that ends no line from the ``csv`` module, which would take it for a line end.
@@ -61,37 +59,58 @@ def detect_dialect(files: DataFrame) -> DataFrame:
 
 
 def read_csv(stream: BinaryIO) -> Iterator[Row]:
-    """The header and the records of one file, without its empty lines."""
-    lines = io.TextIOWrapper(stream, "utf-8", newline="\n")
+    """The header and the records of one file, without its empty lines. A field may have any length."""
     try:
         try:
-            yield from _records(lines)
+            yield from _records(stream)
         except csv.Error as error:
             # A wrong encoding further on is the better explanation, so the rest is decoded too.
-            deque(lines, maxlen=0)
+            deque(map(bytes.decode, stream), maxlen=0)
             raise UnreadableUploadError(BAD_RECORD) from error
     except UnicodeDecodeError as error:
         raise UnreadableUploadError(BAD_ENCODING) from error
 
 
-def _records(lines: Iterator[str]) -> Iterator[Row]:
+def _records(stream: BinaryIO) -> Iterator[Row]:
+    lines = map(bytes.decode, stream)
     lines = chain([next(lines, "").removeprefix("\N{BYTE ORDER MARK}")], lines)
     header = next((line for line in lines if line not in ("", "\n", "\r\n")), "")
     unquoted = re.sub(_QUOTED_PART, "", header)
     delimiter = next((sign for sign in DELIMITERS.values() if sign in unquoted), _NEVER_SPLIT)
-    hides_returns = False
-
-    def hide_returns(line: str) -> str:
-        nonlocal hides_returns
-        if line.count("\r") == line.endswith("\r\n"):
-            return line
-        hides_returns = True
-        return _LONE_RETURN.sub(_HIDDEN_RETURN, line)
-
-    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
+    hides_returns = within_record = False
+
+    def prepared_lines() -> Iterator[str]:
+        nonlocal hides_returns, within_record
+        closed_by = 0
+        for line in chain([header], lines):
+            if line.count("\r") != line.endswith("\r\n"):
+                line, hides_returns = _LONE_RETURN.sub(_HIDDEN_RETURN, line), True
+            within_record = True
+            yield line
+            if within_record and stream.tell() >= closed_by:
+                closed_by = _end_of_quoted_field(stream, delimiter)
+
+    csv.field_size_limit(sys.maxsize)
     width = None
-    for record in filter(None, csv.reader(map(hide_returns, chain([header], lines)), delimiter=delimiter, strict=True)):
-        width = width or len(record)
+    for record in csv.reader(prepared_lines(), delimiter=delimiter, strict=True):
+        width, within_record = width or len(record), False
         if len(record) > width:
             raise csv.Error("a record has more fields than the header")
-        yield ([field.replace(_HIDDEN_RETURN, "\r") for field in record] if hides_returns else record), ()
+        if record:
+            yield ([field.replace(_HIDDEN_RETURN, "\r") for field in record] if hides_returns else record), ()
+
+
+def _end_of_quoted_field(stream: BinaryIO, delimiter: str) -> int:
+    """Look ahead, line by line, for the end of the line that closes an open quote.
+
+    So a quote that is never closed is found out before the rest of a huge file is gathered as one field.
+    """
+    start = stream.tell()
+    for line in map(bytes.decode, stream):
+        if closing := _TO_CLOSING_QUOTE.match(line):
+            if line[closing.end() :] not in ("", "\n", "\r\n") and line[closing.end()] != delimiter:
+                break
+            end = stream.tell()
+            stream.seek(start)
+            return end
+    raise csv.Error("a quoted field is not closed")

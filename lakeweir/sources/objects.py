@@ -8,6 +8,7 @@ import io
 from collections import deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
+from functools import partial
 from typing import BinaryIO
 
 from pyarrow import fs
@@ -15,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from lakeweir import storage, tasks
+from lakeweir import paths, storage, tasks
 from lakeweir.schemas import ARRIVAL, LOCATED_OBJECT, combined, schema_of
 from lakeweir.scratch import materialize_and_measure
 from lakeweir.session import no_rows, one_row, qualify, task_count
 
-FOLDERS_PER_TASK = 2000
+# A task that has met this many files and folders hands back the folders that it has not opened.
+ENTRIES_PER_TASK = 5000
 
 _READ_AHEAD_BYTES = 8 * 1024 * 1024
 
@@ -30,25 +32,23 @@ class ChangedObjectError(RuntimeError):
 
 
 def list_folder(
-    spark: SparkSession, root: str, prefix: str = "", folders_per_task: int = FOLDERS_PER_TASK
+    spark: SparkSession, root: str, prefix: str = "", entries_per_task: int = ENTRIES_PER_TASK
 ) -> DataFrame:
     """A fixed listing of the files under ``root/prefix``, or of the one file of that name, without reading any.
 
     Keys are relative to the root. Unlike Spark's file sources, it includes empty files and names that start
-    with a dot or an underscore. A task that has opened ``folders_per_task`` folders hands back those it has
-    not reached, and the next pass shares them out, so a deep or lopsided tree spreads over the cluster.
+    with a dot or an underscore.
     """
     root = qualify(spark, root)
-    is_unvisited = F.col("location").isNull()
-    listing = no_rows(spark, LOCATED_OBJECT)
-    folders = one_row(spark).select(F.lit(prefix).alias("object_key"))
-    remaining = storage.exists(f"{root}/{prefix}")
-    while remaining:
-        walked = tasks.flat_map(folders, lambda row: _walk(root, row["object_key"], folders_per_task), LOCATED_OBJECT)
-        found, remaining = materialize_and_measure(walked, F.count_if(is_unvisited))
-        listing = listing.union(found.where(~is_unvisited))
-        folders = tasks.spread(found.where(is_unvisited).select("object_key"))
-    return listing
+    if not storage.exists(f"{root}/{prefix}"):
+        return no_rows(spark, LOCATED_OBJECT)
+    return _list(root, one_row(spark).select(F.lit(prefix).alias("object_key")), entries_per_task, stop_at_fork=True)
+
+
+def list_folders(root: str, folders: DataFrame, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
+    """Like ``list_folder``, for all the distinct folders in a DataFrame of one column. No other folder is opened."""
+    starts = tasks.spread(folders.toDF("object_key").distinct())
+    return _list(qualify(folders.sparkSession, root), starts, entries_per_task, stop_at_fork=False)
 
 
 def share_out(objects: DataFrame, identity: Sequence[str] = ARRIVAL) -> DataFrame:
@@ -86,26 +86,45 @@ def open_version(row: dict) -> Iterator[BinaryIO]:
         raise ChangedObjectError(row["location"])
 
 
-def _walk(root: str, start: str, budget: int) -> Iterator[dict]:
-    """The files found from a starting point, then the folders that the budget did not reach, without a location."""
+def _list(root: str, folders: DataFrame, budget: int, stop_at_fork: bool) -> DataFrame:
+    """Walk in passes, each of which shares out the folders that the one before handed back.
+
+    While there are fewer folders than tasks, a walk ends where its tree first forks, so the work spreads at once.
+    """
+    spark, is_unvisited = folders.sparkSession, F.col("location").isNull()
+    listing, remaining = no_rows(spark, LOCATED_OBJECT), True
+    while remaining:
+        walked = tasks.flat_map(folders, partial(_walk, root, budget, stop_at_fork), LOCATED_OBJECT)
+        found, remaining = materialize_and_measure(walked, F.count_if(is_unvisited))
+        listing = listing.union(found.where(~is_unvisited))
+        folders = tasks.spread(found.where(is_unvisited).select("object_key"))
+        stop_at_fork &= remaining < task_count(spark)
+    return listing
+
+
+def _walk(root: str, budget: int, stop_at_fork: bool, row: dict) -> Iterator[dict]:
+    """The files found from a starting point, and the folders that are left to other tasks, without a location."""
+    start = row["object_key"]
     if (entry := storage.info(f"{root}/{start}")).is_file:
         yield _listed(root, start, entry)
         return
     folders = deque([start.removesuffix("/")])
-    while folders and budget:
-        folder, budget = folders.popleft(), budget - 1
-        for entry in storage.entries(f"{root}/{folder}"):
-            key = f"{folder}/{entry.base_name}" if folder else entry.base_name
-            if entry.type == fs.FileType.Directory:
-                folders.append(key)
-            elif entry.is_file:
-                yield _listed(root, key, entry)
+    while folders and budget > 0 and not (stop_at_fork and len(folders) > 1):
+        folder = folders.popleft()
+        for entry in storage.stream_entries(f"{root}/{folder}"):
+            path, budget = f"{folder}/{entry.base_name}" if folder else entry.base_name, budget - 1
+            if entry.is_file:
+                yield _listed(root, path, entry)
+            elif entry.type == fs.FileType.Directory and budget > 0:
+                folders.append(path)
+            elif entry.type == fs.FileType.Directory:
+                yield {"object_key": path}
     yield from ({"object_key": folder} for folder in folders)
 
 
-def _listed(root: str, key: str, entry: fs.FileInfo) -> dict:
-    modified = storage.modified_at(entry)
-    return {"object_key": key, "last_modified": modified, "size_bytes": entry.size, "location": f"{root}/{key}"}
+def _listed(root: str, path: str, entry: fs.FileInfo) -> dict:
+    key, modified = paths.key_of(path), storage.modified_at(entry)
+    return {"object_key": key, "last_modified": modified, "size_bytes": entry.size, "location": f"{root}/{path}"}
 
 
 def _fetch(row: dict) -> Iterator[dict]:

@@ -4,7 +4,7 @@ Spark has no source for workbooks or for CSV files of unknown dialect, so a task
 of its cells. Naming columns, inferring types and converting values are Spark expressions shared by all formats.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from typing import BinaryIO
 
@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeweir import tasks
+from lakeweir import storage, tasks
 from lakeweir.functions import cells, keys
 from lakeweir.functions.cells import Cell
 from lakeweir.functions.headers import column_names, lowered
+from lakeweir.operators.keyed import lacking_keys
 from lakeweir.schemas import OBJECT_VERSION
+from lakeweir.scratch import materialize_and_measure
+from lakeweir.session import many_tasks
 from lakeweir.sources.blocks import (
     BLOCK,
     BLOCK_BYTES,
     LEGACY_XLS,
     UNSUPPORTED_FORMAT,
+    WITHDRAWN,
     Row,
     UnreadableUploadError,
     cut_into_blocks,
@@ -36,24 +40,40 @@ Readers = Mapping[str, Callable[[BinaryIO], Iterator[Row]]]
 # The reader of each format; an upload of any other is rejected.
 READERS: Readers = {"csv": read_csv, "xlsx": read_xlsx}
 
-# A rejected file beyond this size is not fetched for the quarantine; it stays where it was dropped.
-_MAX_KEPT_BYTES = 256 * 1024 * 1024
+_NO_ROWS = {"first_row": 1, "row_count": 0}
 
 
 def of_format(objects: DataFrame, extension: str) -> DataFrame:
     return objects.where(keys.has_extension(F.col("object_key"), extension))
 
 
-def decode_uploads(objects: DataFrame, readers: Readers = READERS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The blocks of every distinct version that is no folder marker. A bad file gets a reason and stops nothing."""
+def decode_uploads(
+    objects: DataFrame, readers: Readers = READERS, block_bytes: int = BLOCK_BYTES, quarantine: str | None = None
+) -> DataFrame:
+    """The blocks of every distinct version that is no folder marker. A bad file gets a reason and stops nothing.
+
+    Its bytes, however many, are streamed to the folder ``quarantine`` at once, before its key can be overwritten.
+    """
     key = F.col("object_key")
-    classified = share_out(objects.where(~keys.is_folder_marker(key))).withColumn("format", keys.upload_format(key))
+    copy = keys.under(f"{quarantine}/files", keys.version_id(key, F.col("last_modified")))
+    additions = {"format": keys.upload_format(key), **({"kept_at": copy} if quarantine else {})}
+    classified = share_out(objects.where(~keys.is_folder_marker(key))).withColumns(additions)
     return tasks.flat_map(classified, lambda upload: _decode(upload, readers, block_bytes), BLOCK, weigh)
 
 
+def store_decoded(decoded: DataFrame, *totals: Column) -> tuple[DataFrame, Sequence]:
+    """Materialize blocks, or rows read from them, and total them. Withdrawn versions are left to the next poll."""
+    is_withdrawn = F.col("reason") == WITHDRAWN
+    with many_tasks(decoded.sparkSession):
+        stored, (withdrawn, *values) = materialize_and_measure(decoded, F.struct(F.count_if(is_withdrawn), *totals))
+    if not withdrawn:
+        return stored, values
+    return materialize_and_measure(lacking_keys(stored, stored.where(is_withdrawn), OBJECT_VERSION), F.struct(*totals))
+
+
 def rejections(decoded: DataFrame) -> DataFrame:
-    """The versions that could not be read, with the reason and their bytes."""
-    return decoded.where(F.col("reason").isNotNull()).select(*OBJECT_VERSION, "byte_count", "reason", "content")
+    """The versions that could not be read, with the reason and the location of their bytes in the quarantine."""
+    return decoded.where(F.col("reason").isNotNull()).select(*OBJECT_VERSION, "byte_count", "reason", "kept_at")
 
 
 def headers(blocks: DataFrame) -> DataFrame:
@@ -112,7 +132,7 @@ def read_declared(blocks: DataFrame, schema: StructType, required: str | None =
     return (
         blocks.withColumn("names", lowered(column_names(F.col("header"))))
         .select("*", F.posexplode_outer(F.when(is_wanted, F.arrays_zip(*arrays))).alias("offset", "row"))
-        .select(*OBJECT_VERSION, "byte_count", "reason", "content", _row_no(), F.struct(*values).alias("data"))
+        .select(*OBJECT_VERSION, "byte_count", "reason", "kept_at", _row_no(), F.struct(*values).alias("data"))
     )
 
 
@@ -132,19 +152,35 @@ def _decode(upload: dict, readers: Readers, block_bytes: int) -> Iterator[dict]:
         with open_version(upload) as stream:
             yield from readers[upload["format"]](stream)
 
-    def rejected(reason: str) -> dict:
-        with open_version(upload) as stream:
-            kept = stream.read() if byte_count <= _MAX_KEPT_BYTES else content
-        return {"reason": reason, "content": kept, "first_row": 1, "row_count": 0}
-
-    blocks = []
-    with suppress(ChangedObjectError):
+    def blocks() -> Iterator[dict]:
         try:
-            blocks = cut_into_blocks(read_rows, block_bytes)
+            yield from cut_into_blocks(read_rows, block_bytes)
         except UnreadableUploadError as error:
-            blocks = [rejected(str(error))]
-    version = {name: upload[name] for name in OBJECT_VERSION}
-    return ({**version, "byte_count": byte_count, **block} for block in blocks)
+            _confirm_and_keep(upload)
+            yield {**_NO_ROWS, "reason": str(error), "kept_at": upload.get("kept_at")}
+
+    version, has_begun = {"byte_count": byte_count, **{name: upload[name] for name in OBJECT_VERSION}}, False
+    try:
+        for block in blocks():
+            has_begun = True
+            yield {**version, **block}
+    except ChangedObjectError:
+        if has_begun:
+            yield {**version, **_NO_ROWS, "reason": WITHDRAWN}
+
+
+def _confirm_and_keep(upload: dict) -> None:
+    """Make sure that a bad file is still the listed version, not a later one, and copy it to its quarantine if any."""
+
+    def chunks() -> Iterator[bytes]:
+        with open_version(upload) as stream:
+            yield from storage.chunks_of(stream)
+
+    if "kept_at" not in upload:
+        with open_version(upload):
+            return
+    with suppress(FileExistsError):
+        storage.create_file(upload["kept_at"], chunks())
 
 
 def _row_no() -> Column:

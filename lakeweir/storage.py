@@ -8,20 +8,35 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime, timedelta
+from itertools import chain
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 
+from lakeweir import s3a
+
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P<path>/.*|)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = {"s3", "gcs"}
 _EPOCH = datetime(1970, 1, 1)
-_COMPARED_BYTES = 8 * 1024 * 1024
+_CHUNK_BYTES = 8 * 1024 * 1024
+_SINGLE_PUT_BYTES = 128 * 1024 * 1024
 
+# Both travel to the tasks with the functions of this module.
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
+_s3a_settings: dict[str, str] = {}
+
+
+def use_s3a_settings(settings: dict[str, str]) -> None:
+    """Reach S3 stores as these ``fs.s3a.*`` settings of the session say."""
+    if settings != _s3a_settings:
+        _s3a_settings.clear()
+        _s3a_settings.update(settings)
+        _connections.clear()
 
 
 def has_scheme(location: str) -> bool:
@@ -35,7 +50,7 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), uri["path"] if uri else location
     store = f"{_ARROW_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['authority'] or ''}/"
     if store not in _connections:
-        _connections[store] = fs.FileSystem.from_uri(store)
+        _connections[store] = _open_bucket(uri["authority"]) if store.startswith("s3:") else fs.FileSystem.from_uri(store)
     filesystem, base = _connections[store]
     return filesystem, base.rstrip("/") + uri["path"]
 
@@ -65,6 +80,16 @@ def entries(folder: str, recursive: bool = False) -> list[fs.FileInfo]:
     return filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
 
 
+def stream_entries(folder: str) -> Iterator[fs.FileInfo]:
+    """Like ``entries``. A mounted file system is read entry by entry; Arrow lists other stores a folder at a time."""
+    filesystem, path = resolve(folder)
+    if not isinstance(filesystem, fs.LocalFileSystem):
+        yield from entries(folder)
+        return
+    with suppress(FileNotFoundError), os.scandir(path) as found:
+        yield from (filesystem.get_file_info(entry.path) for entry in found)
+
+
 def files_at(location: str) -> list[str]:
     """What follows the location in the names of all files under it, or just the empty text if it is a file."""
     if info(location).is_file:
@@ -87,26 +112,56 @@ def read_bytes(location: str) -> bytes:
         return file.read()
 
 
-@contextmanager
-def create_file(location: str, modified: datetime | None = None) -> Iterator[pa.NativeFile]:
-    """Write a new file that appears only once it is complete. Only a mounted file system takes over ``modified``."""
-    with _draft_of(location) as (filesystem, path):
-        with filesystem.open_output_stream(path, compression=None) as stream:
-            yield stream
-        if modified is not None and isinstance(filesystem, fs.LocalFileSystem):
-            nanoseconds = (modified - _EPOCH) // timedelta(microseconds=1) * 1000
-            os.utime(path, ns=(nanoseconds, nanoseconds))
+def create_file(location: str, chunks: Iterable[bytes], modified: datetime | None = None) -> None:
+    """Write a new file that appears only once it is complete. Only a mounted file system takes over ``modified``.
+
+    An object store shows a single upload whole, so it gets a file directly if that can be held in memory until its
+    last chunk is made. Arrow cannot abandon an upload that has begun, so any other file goes through a draft.
+    """
+    chunks, held, size = iter(chunks), [], 0
+    if is_object_store(location):
+        while size <= _SINGLE_PUT_BYTES and (chunk := next(chunks, None)) is not None:
+            held.append(chunk)
+            size += len(chunk)
+        if size <= _SINGLE_PUT_BYTES:
+            if exists(location):
+                raise FileExistsError(location)
+            _write(location, held, modified)
+            return
+    draft = f"{posixpath.dirname(location)}/.{uuid.uuid4().hex}.draft"
+    try:
+        _write(draft, chain(held, chunks), modified)
+        move(draft, location)
+    except Exception:
+        filesystem, path = resolve(draft)
+        with suppress(OSError):
+            filesystem.delete_file(path)
+        raise
 
 
 def write_bytes(location: str, content: bytes, modified: datetime | None = None) -> None:
-    with create_file(location, modified) as stream:
-        stream.write(content)
+    create_file(location, [content], modified)
 
 
 def copy(source: str, target: str) -> None:
-    """Copy a file within one store, which an object store does without handing out the bytes."""
-    with _draft_of(target) as (filesystem, path):
-        filesystem.copy_file(resolve(source)[1], path)
+    """Give a file that never changes a second name in its store, unless that is taken. No bytes are handed out."""
+    if exists(target):
+        return
+    (filesystem, source_path), (_, target_path) = resolve(source), resolve(target)
+    _create_parent(filesystem, target_path)
+    if filesystem.type_name in _OBJECT_STORES:
+        filesystem.copy_file(source_path, target_path)
+        return
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with suppress(OSError):
+            os.link(source_path, target_path)
+            return
+    with open_file(source) as file:
+        create_file(target, chunks_of(file))
+
+
+def chunks_of(stream: BinaryIO) -> Iterator[bytes]:
+    return iter(lambda: stream.read(_CHUNK_BYTES), b"")
 
 
 def move(source: str, target: str) -> None:
@@ -119,25 +174,27 @@ def move(source: str, target: str) -> None:
     filesystem.move(resolve(source)[1], target_path)
 
 
-@contextmanager
-def _draft_of(location: str) -> Iterator[tuple[fs.FileSystem, str]]:
-    """A new hidden path beside a location. What the block writes there is then given the location's name."""
-    draft = f"{posixpath.dirname(location)}/.{uuid.uuid4().hex}.draft"
-    filesystem, draft_path = resolve(draft)
-    _create_parent(filesystem, draft_path)
-    try:
-        yield filesystem, draft_path
-        move(draft, location)
-    except Exception:
-        with suppress(OSError):
-            filesystem.delete_file(draft_path)
-        raise
+def _open_bucket(bucket: str) -> tuple[fs.FileSystem, str]:
+    options = s3a.arrow_options(_s3a_settings, bucket)
+    if "region" not in options and "endpoint_override" not in options:
+        options["region"] = fs.resolve_s3_region(bucket)
+    return fs.S3FileSystem(**options), bucket
+
+
+def _write(location: str, chunks: Iterable[bytes], modified: datetime | None) -> None:
+    filesystem, path = resolve(location)
+    _create_parent(filesystem, path)
+    with filesystem.open_output_stream(path, compression=None) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
+    if modified is not None and isinstance(filesystem, fs.LocalFileSystem):
+        nanoseconds = (modified - _EPOCH) // timedelta(microseconds=1) * 1000
+        os.utime(path, ns=(nanoseconds, nanoseconds))
 
 
 def _have_same_bytes(first: str, second: str) -> bool:
     with open_file(first) as one, open_file(second) as other:
-        chunks = iter(lambda: one.read(_COMPARED_BYTES), b"")
-        return one.size() == other.size() and all(chunk == other.read(len(chunk)) for chunk in chunks)
+        return one.size() == other.size() and all(chunk == other.read(len(chunk)) for chunk in chunks_of(one))
 
 
 def _create_parent(filesystem: fs.FileSystem, path: str) -> None:

@@ -3,11 +3,14 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from lakeweir import storage
-from lakeweir.scratch import materialize, new_folder, scratch_scope
-from lakeweir.session import one_row
+from lakeweir import s3a, storage, tasks
+from lakeweir.schemas import schema_of
+from lakeweir.scratch import materialize, materialize_steps, new_folder, scratch_scope
+from lakeweir.session import one_row, qualify, session_settings
 from lakeweir.sinks.moves import MoveJournal, carry_out, moves_of
 from lakeweir.sinks.objects import export_objects
 from lakeweir.sources.objects import list_folder, with_content
@@ -33,7 +36,12 @@ def test_listing_has_every_file_that_sparks_sources_would_skip(lake):
 def test_a_tree_beyond_one_tasks_budget_is_listed_whole(lake):
     keys = [f"ingest/{top}/{'deep/' * depth}f" for top in range(4) for depth in range(top + 2)]
     drop(lake, *[(key, at(0), b"") for key in keys])
-    assert_rows(listed(lake, "ingest", folders_per_task=2), [(key, at(0), 0) for key in keys])
+    assert_rows(listed(lake, "ingest", entries_per_task=2), [(key, at(0), 0) for key in keys])
+
+
+def test_even_a_small_tree_is_shared_out_where_it_first_forks(lake):
+    drop(lake, *[(f"landing/parquet/{folder}/f", at(0), b"") for folder in range(20)])
+    assert listed(lake, "").select(F.input_file_name()).distinct().count() > 1
 
 
 def test_a_file_that_changes_after_it_was_listed_is_left_to_the_next_poll(spark, lake):
@@ -52,6 +60,60 @@ def test_exported_objects_stay_under_their_root(spark, tmp_path):
     assert_rows(with_content(listing).select("object_key", "content"), [("../outside", b"1"), ("a//b", b"2")])
 
 
+@pytest.mark.parametrize("loads", [[[0, 1, 2]], [[0], [1, 2], [0]], [[2], [1], [0, 2]]])
+def test_a_key_that_names_the_folder_of_another_keeps_its_own_file(spark, lake, loads):
+    objects = [(key, at(0), key.encode()) for key in ("x.parquet", "x.parquet/p.parquet", "x.parquet/p.parquet/q")]
+    for load in loads:
+        export_objects(objects_frame(spark, *[objects[index] for index in load]), lake.root)
+    assert_rows(with_content(list_folder(spark, lake.root)).select("object_key", "last_modified", "content"), objects)
+
+
+def test_an_export_does_not_pass_off_another_file_as_its_own(spark, lake):
+    drop(lake, ("a", at(0), b"theirs"))
+    with pytest.raises(PythonException, match="FileExistsError"):
+        export_objects(objects_frame(spark, ("a", at(0), b"ours")), lake.root)
+
+
+def test_an_object_store_gets_a_file_without_a_draft_and_never_a_part_of_one(tmp_path, monkeypatch):
+    def failing():
+        yield b"half"
+        raise ConnectionError
+
+    monkeypatch.setattr(storage, "is_object_store", lambda location: True)
+    monkeypatch.setattr(storage, "move", Mock())
+    storage.write_bytes(f"{tmp_path}/a", b"whole")
+    with pytest.raises(ConnectionError):
+        storage.create_file(f"{tmp_path}/b", failing())
+    assert list(file_states(str(tmp_path))) == ["a"] and not storage.move.called
+
+
+def test_tasks_reach_s3_as_the_session_does(spark):
+    def describe(row):
+        filesystem, path = storage.resolve(row["location"])
+        yield {"path": path, **filesystem.__reduce__()[1][0]}
+
+    # The host and the credentials are made up, and nothing connects to them.
+    settings = {
+        "fs.s3a.endpoint": "store.invalid:9000",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.access.key": "everyone",
+        "fs.s3a.secret.key": "made-up",
+        "fs.s3a.bucket.lake.access.key": "ours",
+        "fs.s3a.endpoint.region": "us-east-1",
+    }
+    with session_settings(spark, settings):
+        location = one_row(spark).select(F.lit(qualify(spark, "s3a://lake/a/")).alias("location"))
+    names = ["path", "scheme", "endpoint_override", "access_key", "secret_key"]
+    found = tasks.flat_map(location, describe, schema_of(**dict.fromkeys(names, StringType())))
+    assert_rows(found, [("lake/a", "http", "store.invalid:9000", "ours", "made-up")])
+    assert s3a.arrow_options({"endpoint": "http://h/", "path.style.access": "true"}, "b") == {
+        "scheme": "http",
+        "endpoint_override": "h",
+        "force_virtual_addressing": False,
+    }
+    assert s3a.arrow_options({}, "b") == {"scheme": "https"}
+
+
 def test_nothing_is_overwritten(tmp_path):
     storage.write_bytes(f"{tmp_path}/a", b"first")
     with pytest.raises(FileExistsError):
@@ -98,3 +160,5 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_their_own_scope_remove
         assert materialize(kept).count() == 3
         assert set(shared.iterdir()) > before
     assert set(shared.iterdir()) == before
+    result = materialize_steps(spark, lambda: materialize(kept).repartition(2))
+    assert result.count() == 3 and len(set(shared.iterdir()) - before) == 1

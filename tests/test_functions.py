@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lakeweir import paths
 from lakeweir.functions import cells, headers, keys, times
 
 
@@ -50,11 +51,14 @@ def test_format_goes_by_the_very_end_of_the_key(evaluate):
     assert evaluate(keys.upload_format, expected) == list(expected.values())
 
 
-def test_portable_path_never_leaves_its_root(evaluate):
-    plain, *changed = evaluate(keys.portable_path, ["a/50% [x].csv", "../../x", "/a//./b", "ñ" * 200 + ".parquet"])
-    assert plain == "a/50% [x].csv"
-    assert all(os.path.normpath(f"root/{path}") == f"root/{path}" for path in changed)
-    assert changed[-1].endswith(".parquet") and len(changed[-1]) < 100
+def test_the_path_of_a_key_never_leaves_its_root_and_gives_the_key_back():
+    assert paths.names_of("a/50% [x].csv") == ["a", "50% [x].csv"]
+    for key in ["../../x", "/a//./b", "ñ" * 200 + ".parquet", "a\0b/\ufdd0/\ufdd00", "\0" * 300]:
+        names = paths.names_of(key)
+        path = "/".join(names)
+        assert os.path.normpath(f"root/{path}") == f"root/{path}" and "\0" not in path
+        assert paths.key_of(path) == key and all(len(name.encode()) <= 255 for name in names)
+        assert names[-1].endswith(".parquet") == key.endswith(".parquet")
 
 
 @pytest.mark.parametrize("zone", ["Europe/Madrid", "Asia/Kathmandu"])

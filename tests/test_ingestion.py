@@ -1,11 +1,14 @@
 """The ingestion jobs: what they store, and that stops and failing tasks change nothing. All files are made up."""
 
+import os
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from lakeweir import storage
 from lakeweir.jobs import audit
 from lakeweir.jobs.declared import BATCH_FEED, load_feed
 from lakeweir.jobs.ingest import UploadIngestion
@@ -14,6 +17,9 @@ from lakeweir.models.project import Model, Project
 from lakeweir.operators.alignment import Alignment
 from lakeweir.session import session_settings
 from lakeweir.sinks import upload_files
+from lakeweir.sources import uploads
+from lakeweir.sources.blocks import cut_into_blocks
+from lakeweir.sources.objects import list_folder
 from tests.support.compare import assert_rows, file_states, local
 from tests.support.files import at, drop, objects_frame, workbook
 from tests.support.stops import stopped_at
@@ -36,7 +42,8 @@ def assert_all_uploads_are_in_once(ingestion):
     found = audit.with_table_rows(audit.with_silver_rows(entries, ingestion), ingestion)
     assert_rows(found, [(key, modified, *outcome) for (key, modified, _), outcome in zip(UPLOADS, OUTCOMES)])
     assert_rows(ingestion.lake.catalog.table("a").select("n"), [(1,), (1,), (2,)])
-    assert_rows(ingestion.quarantine.read().select("reason", "content"), [("bad_record", b'n\n"open')])
+    ((reason, kept_at),) = ingestion.quarantine.read().select("reason", "kept_at").collect()
+    assert (reason, storage.read_bytes(kept_at)) == ("bad_record", b'n\n"open')
 
 
 def test_values_arrive_typed_under_their_local_minute(lake):
@@ -93,6 +100,59 @@ def test_an_evolving_table_keeps_its_rows_as_it_gains_and_widens_columns(spark,
         UploadIngestion(lake, Alignment.NAME)
 
 
+@pytest.mark.parametrize(
+    ("align", "words_first"),
+    [(Alignment.POSITION, True), (Alignment.NAME, True), (Alignment.EVOLVE, True), (Alignment.EVOLVE, False)],
+)
+def test_string_columns_get_the_very_text_of_cells_that_look_like_values(spark, lake, align, words_first):
+    rows = [("00701", "1.50", "TRUE", "12345678901234567890123"), (" +8", "1e3", "false", "12345678901234567890124")]
+    loads = [[("w", "x", "y", "z")], rows]
+    for minute, load in enumerate(loads if words_first else loads[::-1]):
+        content = "\n".join(map(",".join, ["abcd", *load])).encode()
+        UploadIngestion(lake, align).run(objects_frame(spark, ("t.csv", at(minute), content)))
+    assert_rows(lake.catalog.table("t").select(*"abcd"), loads[0] + rows)
+    ingestion = UploadIngestion(lake)
+    assert_rows(audit.with_table_rows(ingestion.ledger(), ingestion).select("table_rows"), [(1,), (2,)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_reader_sees_all_or_none_of_a_large_upload(spark, lake, monkeypatch):
+    monkeypatch.setattr(upload_files, "UPLOAD_BYTES_PER_FILE", 1000)
+    UploadIngestion(lake).run(objects_frame(spark, ("t.csv", at(0), b"n\n0\n")))
+    large = [(f"{n}/t.csv", at(0), b"n\n" + b"%d\n" % n * 150_000) for n in (1, 2)]
+    with stopped_at("files", 2):
+        UploadIngestion(lake).run(objects_frame(spark, *large))
+    spark.catalog.refreshTable(lake.catalog.full_name("_t"))
+    assert_rows(lake.catalog.table("t").groupBy("n").count().select("count"), [(1,), (150_000,)])
+    assert_rows(lake.catalog.sql("SHOW PARTITIONS _t"), [("year=2025/month=10/day=20",)])
+
+
+def test_a_rejected_file_of_any_size_keeps_its_bytes(spark, lake):
+    drop(lake, ("ingest/huge.bin", at(0), b"first"))
+    ingestion = UploadIngestion(lake)
+    ingestion.run(list_folder(spark, lake.root, "ingest").withColumn("size_bytes", F.lit(2**40)))
+    drop(lake, ("ingest/huge.bin", at(1), b"second"))
+    assert storage.read_bytes(ingestion.quarantine.read().first()["kept_at"]) == b"first"
+
+
+def test_a_large_upload_that_is_overwritten_while_it_is_read_is_left_to_the_next_poll(lake, monkeypatch):
+    drop(lake, ("ingest/t.csv", at(0), b"n\n" + b"1\n" * 100))
+    path = str(local(lake.path("ingest/t.csv")))
+
+    def overwritten_between_its_two_reads(read_rows, block_bytes):
+        blocks = cut_into_blocks(read_rows, block_bytes=100, held_bytes=100)
+        os.utime(path, (0, 0))
+        return blocks
+
+    ingestion = UploadIngestion(lake)
+    with monkeypatch.context() as patched:
+        patched.setattr(uploads, "cut_into_blocks", overwritten_between_its_two_reads)
+        ingestion.run_folder()
+    assert ingestion.ledger().isEmpty()
+    ingestion.run_folder()
+    assert lake.catalog.table("t").count() == 100
+
+
 @pytest.mark.parametrize("stop", STOPS)
 def test_a_restart_after_a_stop_neither_loses_nor_doubles_a_row(spark, lake, stop):
     with stopped_at(*stop):
@@ -118,7 +178,8 @@ def test_the_files_of_a_task_that_fails_after_writing_are_never_published(spark,
     assert_all_uploads_are_in_once(ingestion)
 
 
-def test_a_hot_table_is_written_by_several_tasks(spark, lake):
+def test_a_hot_table_is_written_by_several_tasks(spark, lake, monkeypatch):
+    monkeypatch.setattr(upload_files, "UPLOAD_BYTES_PER_FILE", 4000)
     objects = objects_frame(spark, *[(f"{n}/t.csv", at(0), b"n\n" + b"%d\n" % n * 50) for n in range(200)])
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}):
         UploadIngestion(lake).run(objects)

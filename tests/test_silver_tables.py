@@ -84,10 +84,13 @@ def test_creating_a_table_from_several_runs_at_once_changes_nothing(spark, lake)
     assert spark.conf.get("spark.sql.variable.substitute") == "true"
 
 
-def test_source_tables_grow_with_every_append(spark, lake):
+def test_source_tables_grow_with_every_append_but_not_with_a_repeated_one(spark, lake):
     first = [("x/Order.xlsx", at(0), 1), ("x/Order.xlsx", at(0), 2)]
     second = [("order.csv", at(2000), 1), ("y/", at(0), 1)]
-    for rows in (first, second):
-        assert append_to_source_tables(lake, frame(spark, rows, BATCH_ROW)) == ["order"]
-    growth = table_growth(lake, ["order"]).select("inserted_rows", "rows_after", "created_table")
-    assert_rows(growth, [(2, 2, True), (1, 3, False)])
+    with stopped_at("register"):
+        append_to_source_tables(lake, frame(spark, first, BATCH_ROW))
+    for rows in (first, second, first + second):
+        append_to_source_tables(lake, frame(spark, rows, BATCH_ROW))
+    assert lake.catalog.table("order").count() == 3
+    growth = table_growth(lake).select("table_name", "inserted_rows", "rows_after", "created_table")
+    assert_rows(growth, [("order", 2, 2, True), ("order", 1, 3, False)])

@@ -52,7 +52,7 @@ def test_each_upload_is_ingested_once(lake, deliver, awkward_dir):
     ingestion = UploadIngestion(lake)
     found = with_silver_rows(ingestion.ledger().select(*OBJECT_VERSION, "table_name", "reason", "folder"), ingestion)
     assert_rows(found, plain_uploads.stream_ingest_files(awkward_dir))
-    assert_rows(ingestion.quarantine.read().drop("content"), plain_uploads.quarantine_files(awkward_dir))
+    assert_rows(ingestion.quarantine.read().drop("kept_at"), plain_uploads.quarantine_files(awkward_dir))
 
 
 def test_each_version_is_requested_once(spark, lake, deliver, awkward_dir):

@@ -1,7 +1,9 @@
 """Decoding CSV files and workbooks. The damaged and random files here are made up for the tests."""
 
+import csv
 import io
 import random
+import tracemalloc
 from contextlib import suppress
 from datetime import datetime
 
@@ -58,6 +60,19 @@ def test_damage_at_the_end_of_a_large_file_rejects_it_before_any_block():
         cut_into_blocks(lambda: read_csv(io.BytesIO(b"a,b\n" + b"1,2\n" * 500 + b'"')), 100, held_bytes=100)
 
 
+def test_an_unclosed_quote_is_found_without_holding_the_rest_and_no_field_is_too_long():
+    lines = (b"x" * 99 + b"\n") * 50_000
+    stream = io.BytesIO(b'a,b\n1,"' + lines)
+    tracemalloc.start()
+    with pytest.raises(UnreadableUploadError, match="bad_record"):
+        list(read_csv(stream))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < len(lines) / 20
+    assert texts_of(read_csv, b'a,b\n1,"' + lines + b'"') == [["a", "b"], ["1", lines.decode()]]
+    assert csv.field_size_limit() > 2**40
+
+
 def test_rows_are_numbered_and_typed_across_blocks(spark):
     content = b"n,late_decimal,late_word,late_value\n" + b"".join(b"%d,1,1,\n" % n for n in range(1, 300))
     objects = objects_frame(spark, ("ingest/a.csv", at(0), content + b"300,1.5,x,true\n"))
