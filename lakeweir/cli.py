@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakeweir.functions import keys
 from lakeweir.functions.times import DEFAULT_ZONE
@@ -22,9 +23,9 @@ from lakeweir.lake import Lake
 from lakeweir.models.build import build_nodes, build_project, loaded_part, run_sql
 from lakeweir.models.project import Project, sales_project
 from lakeweir.operators.alignment import Alignment
-from lakeweir.operators.backlog import FILES_PER_RUN
 from lakeweir.operators.quality import DataTestError
 from lakeweir.plans import ready_made_queries
+from lakeweir.schemas import CHANNEL_TRANSACTION
 from lakeweir.scratch import scratch_scope
 from lakeweir.session import build_session
 from lakeweir.sinks.hourly import HourlyDataset
@@ -107,6 +108,13 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return dataset.recent_runs()
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Make hours that other tools wrote readable through the catalog, rewriting only those that need it."""
+    dataset = _dataset(spark, options)
+    Organizer(dataset, options.files_per_partition or None).adopt()
+    return dataset.recent_runs()
+
+
 def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Discard or promote the hour=HH_tmp folders that another tool's compaction left behind."""
     dataset = _dataset(spark, options)
@@ -151,7 +159,8 @@ def _open_lake(spark: SparkSession, options: argparse.Namespace, with_tables: bo
 
 
 def _dataset(spark: SparkSession, options: argparse.Namespace) -> HourlyDataset:
-    return HourlyDataset(_open_lake(spark, options), options.dataset)
+    declared = StructType.fromDDL(options.columns) if options.columns else CHANNEL_TRANSACTION
+    return HourlyDataset(_open_lake(spark, options), options.dataset, declared)
 
 
 def _project(options: argparse.Namespace) -> Project | None:
@@ -187,11 +196,12 @@ def _parser() -> argparse.ArgumentParser:
     add(_load, _lake_options, _drop_options).add_argument("feed", choices=FEEDS)
     add(_poll, _lake_options, _drop_options)
     organize = add(_organize, _lake_options, _dataset_options, _landing_options, _compaction_options)
-    organize.add_argument("--max-files", type=int, default=FILES_PER_RUN, help="per run, 0 for all (%(default)s)")
+    organize.add_argument("--max-files", type=int, help="leave all but this many to later runs (default: take all)")
     organize.add_argument("--watch", nargs="?", const=ORGANIZE_INTERVAL, metavar="INTERVAL", help="repeat (%(const)s)")
     add(_relocate, _lake_options, _dataset_options, _landing_options)
     compact = add(_compact, _lake_options, _dataset_options, _compaction_options)
     compact.add_argument("--every-hour", action="store_true", help="also rewrite the hours that are compact")
+    add(_adopt, _lake_options, _dataset_options, _compaction_options)
     add(_repair, _lake_options, _dataset_options)
     build = add(_build, _lake_options)
     build.add_argument("project", help=project_help)
@@ -225,10 +235,11 @@ def _landing_options(parser: argparse.ArgumentParser) -> None:
 
 def _dataset_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--dataset", default=keys.HOURLY_PREFIX, help="the folder of the hours (%(default)s)")
+    parser.add_argument("--columns", help="the types of new columns, like 'id bigint' (default: those of transactions)")
 
 
 def _compaction_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--files-per-partition", type=int, default=1, help="per hour, 0 to go by size (%(default)s)")
+    parser.add_argument("--files-per-partition", type=int, help="at most this many per hour (default: by size)")
 
 
 def _session_options(parser: argparse.ArgumentParser) -> None:

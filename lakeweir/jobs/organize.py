@@ -1,20 +1,19 @@
 """The hourly job: fold loose Parquet files into their UTC hours, and keep the hours compact."""
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeweir.functions import keys
 from lakeweir.functions.keys import under
 from lakeweir.functions.times import HOUR_PARTS
-from lakeweir.operators.backlog import FILES_PER_RUN, next_run
-from lakeweir.operators.keyed import having_keys, lookup, with_group_totals
+from lakeweir.operators.backlog import next_run
+from lakeweir.operators.keyed import lookup, with_group_totals
 from lakeweir.operators.usage import TARGET_FILE_BYTES
-from lakeweir.schemas import OBJECT_VERSION
+from lakeweir.schemas import OBJECT_VERSION, type_names
 from lakeweir.scratch import materialize_and_measure, scratch_scope
 from lakeweir.session import task_count
 from lakeweir.sinks import hourly
@@ -25,9 +24,7 @@ from lakeweir.sinks.parquet import write_parquet
 from lakeweir.sinks.partitioned import read_partitioned
 from lakeweir.sinks.silver import SilverTable
 from lakeweir.sources.objects import list_folder
-from lakeweir.sources.parquet import column_types, inspect_files, merged_schema, parquet_objects, read_files
-
-MAX_FILE_BYTES = 2 * 1024**3
+from lakeweir.sources.parquet import column_types, inspect_files, parquet_objects, splits, with_conflicts
 
 _BYTES_PER_WRITER = 512 * 1024**2
 
@@ -43,18 +40,16 @@ class Organizer:
     """Rewrites all the hours of a run in one Spark job, counts their rows, and only then swaps them in.
 
     An hour gets one file per ``target_file_bytes`` of its input, but ``files_per_partition`` at most, or any
-    number if that is ``None``. One task writes each file, so an hour that would put more than ``max_file_bytes``
-    into a file gets as many as it needs whatever the limit.
+    number if that is ``None``. One task writes each file, so only ``None`` spreads a hot hour over the cluster.
     """
 
     dataset: HourlyDataset
     files_per_partition: int | None = 1
     target_file_bytes: int = TARGET_FILE_BYTES
-    max_file_bytes: int = MAX_FILE_BYTES
 
     @scratch_scope()
-    def run_folder(self, prefix: str = keys.LANDING_PREFIX, max_files: int | None = FILES_PER_RUN) -> None:
-        """Absorb the loose files under a prefix of the lake: the first ``max_files`` by key, or all."""
+    def run_folder(self, prefix: str = keys.LANDING_PREFIX, max_files: int | None = None) -> None:
+        """Absorb the loose files under a prefix of the lake: all of them, or the first ``max_files`` by key."""
         lake = self.dataset.lake
         self.absorb(list_folder(lake.spark, lake.root, prefix), max_files)
 
@@ -62,15 +57,15 @@ class Organizer:
     def absorb(self, objects: DataFrame, max_files: int | None = None) -> None:
         """Rewrite each hour that gets a loose file with its old and new rows, leaving other hours untouched.
 
-        Originals go to the archive once their rows are in place, and unreadable files to the quarantine.
-        A version that the ledger knows is not absorbed again.
+        Originals go to the archive once their rows are in place. Files that are unreadable or do not fit the
+        types of the data set go to the quarantine. A version that the ledger knows is not absorbed again.
         """
         run = self.dataset.journal.begin()
         loose = self.dataset.ledger.unseen(parquet_objects(objects), OBJECT_VERSION)
         if max_files is not None:
             loose = next_run(loose, max_files)
         loose = loose.withColumns({"folder": hourly.hour_folder(F.col("last_modified")), "is_loose": F.lit(True)})
-        resident = having_keys(self._resident_files(), loose, ["folder"])
+        resident = self._resident_files(loose.select("folder"))
         self._rewrite(run, loose.unionByName(resident, allowMissingColumns=True), touches=F.col("is_loose"))
 
     @scratch_scope()
@@ -83,6 +78,17 @@ class Organizer:
             files = lookup(files, hours.where("has_too_many"), ["folder"], "left_semi")
         self._rewrite(run, files, touches=F.lit(True))
 
+    @scratch_scope()
+    def adopt(self) -> None:
+        """Make hours that other tools wrote fit for the catalog table, rewriting only those that Spark cannot read.
+
+        Such an hour has a damaged file, a hidden file name, nanosecond times, or a column of another type or name.
+        Files that are not Parquet stay, under hidden names.
+        """
+        self._rewrite(self.dataset.journal.begin(), self._resident_files(), touches=None)
+        self.dataset.hide_strays()
+        self.dataset.register()
+
     @scratch_scope()
     def fold_minutes(self, silver: SilverTable) -> None:
         """Make the data set a copy of a silver table by UTC hour of upload. The minute folders stay as they are."""
@@ -93,33 +99,38 @@ class Organizer:
         rows = lookup(minutes.select("folder", F.struct(*silver.schema.names).alias("data")), hours, ["folder"])
         _stage_rows(run, rows.withColumn("salt", F.xxhash64("data")), writers)
         _check_row_counts(run, hours)
-        outdated = having_keys(self._resident_files(), hours, ["folder"])
+        outdated = self._resident_files(hours.select("folder"))
+        self.dataset.extend_schema(type_names(silver.schema))
         self.dataset.plan(run, outdated.withColumn("fate", F.lit(hourly.REWRITTEN)))
-        self.dataset.journal.commit(run, [self.dataset.swaps(run, hours, under(run.stage, "folder"))])
+        self.dataset.journal.commit(run, [self.dataset.swaps(run, hours)])
 
-    def _rewrite(self, run: Run, files: DataFrame, touches: Column) -> None:
-        """Rewrite the hours in which a readable one of the files ``touches`` its hour."""
+    def _rewrite(self, run: Run, files: DataFrame, touches: Column | None) -> None:
+        """Rewrite the hours that a fitting one of the files ``touches``; by default, one that Spark cannot read."""
         totals = F.struct(F.count("*"), F.count("reason"))
         inspected, (found, damaged) = materialize_and_measure(inspect_files(files), totals)
         logger.info("run %s opened %d files, of which %d are unreadable", run.name, found, damaged)
         if not found:
             return
-        fate, plan = F.col("fate"), self.dataset.plan(run, self._with_fates(run, inspected, touches))
+        schema = self.dataset.extend_schema(column_types(inspected))
+        touches = _is_foreign(schema) if touches is None else touches
+        fates = self._with_fates(run, with_conflicts(inspected, schema), touches)
+        fate, plan = F.col("fate"), self.dataset.plan(run, fates)
         inputs, unreadable = plan.where(fate != hourly.QUARANTINED), plan.where(fate == hourly.QUARANTINED)
 
-        hours, writers = self._size_hours(inputs)
-        for some, schema in _grouped_by_schema(inputs):
-            sized = lookup(some, hours, ["folder"]).withColumn("seed", F.hash("object_key"))
-            rows = read_files(_with_content_of(sized, files), schema, ["folder", "file_count", "seed"])
-            _stage_rows(run, rows.withColumn("salt", F.xxhash64("seed", "row_no")), writers)
+        names = F.array_distinct(F.flatten(F.collect_set("columns.name"))).alias("names")
+        hours, writers = self._size_hours(inputs, names)
+        parts = splits(inputs.where("row_count > 0").select(*OBJECT_VERSION, "size_bytes", "location", "folder"))
+        turn = F.row_number().over(Window.partitionBy("folder").orderBy("size_bytes", *OBJECT_VERSION, "split_no"))
+        dealt = lookup(parts, hours, ["folder"]).withColumn("file_no", turn % F.col("file_count"))
+        hourly.stage_hours(run, _with_content_of(dealt, files), schema, writers)
         _check_row_counts(run, hours)
 
-        if damaged and "content" in files.columns:
+        if "content" in files.columns and not unreadable.isEmpty():
             never_stored = _with_content_of(unreadable.where(F.col("location").isNull()), files)
-            export_objects(never_stored, self.dataset.quarantine, _quarantine_name())
+            export_objects(never_stored, self.dataset.quarantine, _name_of_version())
         steps = [
             self.dataset.departures(run, unreadable),
-            self.dataset.swaps(run, hours, under(run.stage, "folder")),
+            self.dataset.swaps(run, hours),
             self.dataset.departures(run, plan.where(fate == hourly.ABSORBED)),
         ]
         self.dataset.journal.commit(run, steps)
@@ -134,8 +145,8 @@ class Organizer:
             .when(F.col("is_touched") & (F.col("hour_rows") > 0), hourly.REWRITTEN)
         )
         final_location = (
-            F.when(~is_readable, under(self.dataset.quarantine, _quarantine_name()))
-            .when(is_loose, under(self.dataset.archive(run, "loose"), _quarantine_name()))
+            F.when(~is_readable, under(self.dataset.quarantine, _name_of_version()))
+            .when(is_loose, under(self.dataset.archive(run, "loose"), _name_of_version()))
             .otherwise(under(self.dataset.archive(run, "replaced"), "object_key"))
         )
         return (
@@ -144,12 +155,13 @@ class Organizer:
             .where(F.col("fate").isNotNull())
         )
 
-    def _size_hours(self, files: DataFrame) -> tuple[DataFrame, int]:
+    def _size_hours(self, files: DataFrame, *others: Column) -> tuple[DataFrame, int]:
         """The hours that get rows, with ``expected_rows`` and ``file_count``, and how many tasks write them."""
         hours = files.groupBy("folder").agg(
             F.sum("row_count").alias("expected_rows"),
             F.sum("size_bytes").alias("hour_bytes"),
             self._file_count().alias("file_count"),
+            *others,
         )
         by_size = F.ceil(F.sum("hour_bytes") / _BYTES_PER_WRITER)
         writers = F.greatest(by_size, F.max("file_count"), F.lit(task_count(files.sparkSession)))
@@ -157,32 +169,23 @@ class Organizer:
 
     def _file_count(self) -> Column:
         """How many files an hour is to have, as an aggregate of the files that it is made from."""
-        size = F.sum("size_bytes")
         limit = None if self.files_per_partition is None else max(1, self.files_per_partition)
-        wanted = F.least(F.ceil(size / self.target_file_bytes), F.lit(limit))
-        return F.greatest(wanted, F.ceil(size / self.max_file_bytes), F.lit(1))
+        return F.greatest(F.least(F.ceil(F.sum("size_bytes") / self.target_file_bytes), F.lit(limit)), F.lit(1))
 
-    def _resident_files(self) -> DataFrame:
-        return self.dataset.parquet_files().drop("is_staged").withColumn("is_loose", F.lit(False))
+    def _resident_files(self, folders: DataFrame | None = None) -> DataFrame:
+        return self.dataset.parquet_files(folders).withColumn("is_loose", F.lit(False))
 
 
-def _grouped_by_schema(files: DataFrame) -> Iterator[tuple[DataFrame, StructType]]:
-    """The inspected files with their merged schema, normally all in one group.
+def _is_foreign(schema: StructType) -> Column:
+    """Whether Spark's own source would skip an inspected file, or fail to read it in the schema."""
+    own = F.lit(list(map(" ".join, type_names(schema).items()))).cast("array<string>")
 
-    If a column has several types, hours are grouped by the types that they hold, so that an odd file changes
-    a column's type in its own hour alone.
-    """
-    types = column_types(files)
-    mixed = [name for name in types if len(types[name]) > 1]
-    if mixed:
-        held = F.collect_set(F.when(F.col("name").isin(mixed), F.struct("name", "read_as")))
-        hours = files.select("folder", F.inline("columns")).groupBy("folder")
-        variants = hours.agg(F.to_json(F.sort_array(held)).alias("variant"))
-        for (variant,) in variants.select("variant").distinct().collect():
-            alike = having_keys(files, variants.where(F.col("variant") == variant), ["folder"])
-            yield alike, merged_schema(column_types(alike), reserved=HOUR_PARTS)
-    elif types:
-        yield files, merged_schema(types, reserved=HOUR_PARTS)
+    def is_odd(column: Column) -> Column:
+        is_known = F.array_contains(own, F.concat_ws(" ", column["name"], column["read_as"]))
+        return ~is_known | column["stored_type"].isin("timestamp_ns", "other")
+
+    is_hidden = keys.file_name(F.col("object_key")).rlike(r"\A[._]")
+    return F.col("reason").isNotNull() | (~F.col("is_trusted") & (is_hidden | F.exists("columns", is_odd)))
 
 
 def _stage_rows(run: Run, rows: DataFrame, writers: int) -> None:
@@ -206,8 +209,8 @@ def _with_content_of(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Give entries back the bytes of those files that came with them instead of with a location."""
     if "content" not in files.columns:
         return entries
-    return lookup(files.select(*OBJECT_VERSION, "content"), entries, OBJECT_VERSION)
+    return lookup(files.select(*OBJECT_VERSION, "content").dropDuplicates(OBJECT_VERSION), entries, OBJECT_VERSION)
 
 
-def _quarantine_name() -> Column:
+def _name_of_version() -> Column:
     return F.concat(keys.version_id(F.col("object_key"), F.col("last_modified")), F.lit(".parquet"))

@@ -28,7 +28,7 @@ def relocate(dataset: HourlyDataset, listing: DataFrame) -> None:
     loose = dataset.ledger.unseen(parquet_objects(listing), OBJECT_VERSION).withColumns(
         {"folder": hourly.hour_folder(F.col("last_modified")), "file_name": keys.file_name(F.col("location"))}
     )
-    resident = dataset.parquet_files().select("folder", keys.file_name(key).alias("file_name"))
+    resident = dataset.parquet_files(loose.select("folder")).select("folder", keys.file_name(key).alias("file_name"))
     claims = loose.select(*place).union(resident).groupBy(*place).agg(F.count("*").alias("claims"))
     short_stem = F.left(keys.stem(F.col("file_name")), F.lit(_KEPT_STEM_LENGTH))
     unique_name = F.format_string("%s-%s.parquet", short_stem, keys.version_id(key, F.col("last_modified")))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from lakeweir.functions import keys
 from lakeweir.functions.keys import under
+from lakeweir.functions.times import HOUR_PARTS
 from lakeweir.operators.keyed import with_group_totals
 from lakeweir.schemas import OBJECT_VERSION
 from lakeweir.scratch import materialize, scratch_scope
 from lakeweir.sinks import hourly
+from lakeweir.sinks.catalog import partition_folders
 from lakeweir.sinks.hourly import HourlyDataset
 from lakeweir.sinks.moves import moves_of
 from lakeweir.sources.parquet import inspect_files, parquet_objects
@@ -18,11 +20,14 @@ from lakeweir.sources.parquet import inspect_files, parquet_objects
 def resolve_staging_folders(dataset: HourlyDataset) -> None:
     """Discard a staging folder if its hour still has data files, and promote it otherwise.
 
-    A discarded folder goes to the archive. No file is merged or changed; unreadable ones are reported in the
-    data set's ledger. The decisions are stored before the first move, so the repair itself may be stopped.
+    A discarded folder goes to the archive. Only hours with a staging folder are opened. No file is merged or
+    changed; unreadable ones are reported in the data set's ledger. The decisions are stored before the first move,
+    so the repair itself may be stopped.
     """
     run = dataset.journal.begin()
-    files = materialize(inspect_files(parquet_objects(dataset.listing()).where(F.col("folder").isNotNull())))
+    staged = partition_folders(dataset.root, HOUR_PARTS, keys.STAGING_SUFFIX)
+    listing = dataset.listing(staged + [folder.removesuffix(keys.STAGING_SUFFIX) for folder in staged])
+    files = materialize(inspect_files(parquet_objects(listing).where(F.col("folder").isNotNull())))
     is_data, is_staged, fate = F.col("reason").isNull(), F.col("is_staged"), F.col("fate")
     discarded = dataset.archive(run, "discarded")
     verdict = F.when(F.col("hour_has_data"), hourly.DISCARDED).otherwise(hourly.PROMOTED)

@@ -13,9 +13,9 @@ from lakeweir.jobs.relocate import relocate
 from lakeweir.jobs.repair import resolve_staging_folders
 from lakeweir.lake import Lake
 from lakeweir.operators.census import column_census
-from lakeweir.operators.keyed import lookup, with_group_totals
+from lakeweir.operators.keyed import lookup
 from lakeweir.operators.versions import delivered_once
-from lakeweir.schemas import CHANNEL_TRANSACTION, OBJECT_VERSION
+from lakeweir.schemas import CHANNEL_TRANSACTION, OBJECT_VERSION, type_names
 from lakeweir.scratch import materialize
 from lakeweir.sinks import hourly
 from lakeweir.sinks.hourly import HourlyDataset
@@ -30,14 +30,14 @@ from lakeweir.sources.tables import read_table
 def parquet_read_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions in all loose Parquet files as one table, whatever columns and widths each writer used.
 
-    Columns match by name, integers widen, and nanoseconds are cut to microseconds. Unreadable files go to the
-    quarantine.
+    Columns match by name, integers widen, and nanoseconds are cut to microseconds. Files that are unreadable,
+    or have a value that its column's type cannot hold, go to the quarantine.
     """
     files = parquet.parquet_objects(read_table(spark, data_dir, "landing_objects"))
     inspected = materialize(parquet.inspect_files(files))
-    unreadable = inspected.where(F.col("reason").isNotNull()).select(*OBJECT_VERSION, "reason")
-    Lake.fresh(spark).quarantine("parquet").append(lookup(files, unreadable, OBJECT_VERSION))
     schema = parquet.merged_schema(parquet.column_types(inspected), declared=CHANNEL_TRANSACTION)
+    unreadable = parquet.with_conflicts(inspected, schema).where("reason IS NOT NULL").select(*OBJECT_VERSION, "reason")
+    Lake.fresh(spark).quarantine("parquet").append(lookup(files, unreadable, OBJECT_VERSION))
     rows = parquet.read_files(lookup(files, unreadable, OBJECT_VERSION, "left_anti"), schema)
     return rows.select("object_key", "row_no", *[f"data.{name}" for name in CHANNEL_TRANSACTION.names])
 
@@ -82,9 +82,10 @@ def compact_hour_partitions(spark: SparkSession, data_dir: str, files_per_partit
     """All rows of the hourly data set after each hour was rewritten, with the number of files that it has now."""
     dataset = _laid_out(spark, data_dir)
     Organizer(dataset, files_per_partition).compact(every_hour=True)
-    files = with_group_totals(dataset.parquet_files(), ["folder"], F.count("*").alias("data_files"))
-    rows = parquet.read_files(files, CHANNEL_TRANSACTION, ["folder", "data_files"])
-    return rows.select(*hourly.folder_parts(F.col("folder")), "data.*", "data_files")
+    dataset.extend_schema(type_names(CHANNEL_TRANSACTION))
+    dataset.register()
+    files = dataset.parquet_files().groupBy(*hourly.folder_parts(F.col("folder"))).agg(F.count("*").alias("data_files"))
+    return lookup(dataset.table().select(*times.HOUR_PARTS, *CHANNEL_TRANSACTION.names), files, times.HOUR_PARTS)
 
 
 def relocate_loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +132,8 @@ def compact_minutes_to_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_totals(dataset: HourlyDataset) -> DataFrame:
     """For each hour with a data file, as read back: its files, rows, units, last sale and rows with a channel."""
-    files = materialize(dataset.data_files().drop("columns"))
     needed = StructType([CHANNEL_TRANSACTION[name] for name in ("cantidad", "fecha_evento", "canal")])
+    files = materialize(dataset.data_files(needed).drop("columns"))
     totals = (
         parquet.read_files(files, needed, ["folder"])
         .select("folder", "data.*")

@@ -21,6 +21,10 @@ def combined(*schemas: StructType) -> StructType:
     return StructType([field for schema in schemas for field in schema])
 
 
+def type_names(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 # A version is one upload of an object. Sheet rows name the version that they were read from.
 OBJECT_VERSION = ["object_key", "last_modified"]
 SOURCE_VERSION = ["source_key", "source_modified"]

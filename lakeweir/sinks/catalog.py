@@ -46,7 +46,8 @@ def schema_ddl(schema: StructType) -> str:
 class ExternalTable:
     """A Parquet table over a folder. Its partition columns are ``bigint`` and follow those of ``columns_ddl``.
 
-    With ``last_columns``, the name is that of a view which shows these columns last, in that order.
+    With ``last_columns``, the name is that of a view which shows these columns last, in that order. A table that
+    ``gains_columns`` stays the same table when it is registered with more of them.
     """
 
     name: str
@@ -55,6 +56,7 @@ class ExternalTable:
     partitioned_by: Sequence[str] = ()
     new_folders: Sequence[str] = ()
     last_columns: Sequence[str] = ()
+    gains_columns: bool = False
 
     @property
     def stored_name(self) -> str:
@@ -69,7 +71,7 @@ class ExternalTable:
 
     @property
     def digest(self) -> str:
-        return hashlib.sha256(self.definition.encode()).hexdigest()
+        return hashlib.sha256((self.location if self.gains_columns else self.definition).encode()).hexdigest()
 
 
 class Catalog:
@@ -143,6 +145,8 @@ class Catalog:
         if not self.has_table(table.stored_name):
             self._create(name, table)
         elif (digest := self._digest_of(name)) == table.digest:
+            if table.gains_columns:
+                self._add_columns(name, StructType.fromDDL(table.columns_ddl))
             self._add_partitions(name, table.location, table.new_folders)
             self.spark.catalog.refreshTable(name)
         elif digest and redefine:
@@ -178,6 +182,11 @@ class Catalog:
             if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
                 raise
 
+    def _add_columns(self, name: str, schema: StructType) -> None:
+        known = self.spark.table(name).columns
+        if added := [column for column in schema if column.name not in known]:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({schema_ddl(StructType(added))})")
+
     def _add_partitions(self, name: str, root: str, folders: Sequence[str]) -> None:
         for some in batched(folders, _PARTITIONS_PER_STATEMENT):
             partitions = (f"{_partition(folder)} LOCATION {literal(f'{root}/{folder}')}" for folder in some)

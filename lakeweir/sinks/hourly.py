@@ -1,20 +1,30 @@
 """The hourly data set: Parquet files in UTC hour folders, replaced a whole folder at a time."""
 
+import json
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeweir import tasks
+from lakeweir import storage, tasks
 from lakeweir.functions import keys
 from lakeweir.functions.keys import under
 from lakeweir.functions.times import HOUR_PARTS, hour_parts, partition_folder, utc_literal
 from lakeweir.lake import Lake
 from lakeweir.operators.keyed import lacking_keys
+from lakeweir.schemas import CHANNEL_TRANSACTION, OBJECT_VERSION
+from lakeweir.sinks.catalog import ExternalTable, partition_folders, schema_ddl
 from lakeweir.sinks.moves import MoveJournal, Run, carry_out, moves_of
-from lakeweir.sources.objects import list_folder
-from lakeweir.sources.parquet import inspect_files, parquet_objects, read_files
+from lakeweir.sinks.parquet import write_file
+from lakeweir.sinks.partitioned import day_folders
+from lakeweir.sources import parquet
+from lakeweir.sources.objects import list_folders
 
 # What a run did with a file.
 ABSORBED, REWRITTEN, RELOCATED, QUARANTINED = "absorbed", "rewritten", "relocated", "quarantined"
@@ -26,6 +36,7 @@ LEDGER = (
 )
 
 _HOUR_FOLDER = "year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2}/hour=[0-9]{2}"
+_OWN_FILE = r"/compacted-[0-9T]{21}-[0-9a-f]{8}-[0-9]+\.snappy\.parquet\z"
 _WRITER_MARKS = r"/(?:_SUCCESS|\.[^/]*\.crc)\z"
 
 
@@ -43,43 +54,103 @@ def folder_parts(folder: Column) -> list[Column]:
     return [label.cast("bigint").alias(name) for name, label in folder_labels(folder).items()]
 
 
+def stage_hours(run: Run, splits: DataFrame, schema: StructType, writers: int) -> None:
+    """Join splits into the files of their hours, by ``folder`` and ``file_no``, with the columns of their ``names``.
+
+    Tasks read the rows straight from the old files, so only the list of splits is shuffled.
+    """
+    fields = parquet.fields_by_stored_name(schema)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (target, names), parts in groupby(tasks.rows_of(batches), itemgetter("target", "names")):
+            wanted = {fields[name].name for name in names}
+            reader = parquet.SplitReader(StructType([field for field in schema if field.name in wanted]))
+            with suppress(FileExistsError):
+                write_file(target, reader.schema, (batch for part in parts for _, batch in reader.read(part)))
+        return iter(())
+
+    name = F.format_string(f"compacted-{run.name}-%d.snappy.parquet", "file_no")
+    # The files of an hour go to consecutive tasks, so a hot hour keeps all of them busy.
+    writer = F.pmod(F.hash("folder") + F.col("file_no"), F.lit(writers)).cast("int")
+    placed = splits.withColumn("target", under(run.stage, "folder", name)).repartitionById(writers, writer)
+    in_order = placed.sortWithinPartitions("target", *OBJECT_VERSION, "split_no")
+    in_order.mapInArrow(write, "done boolean").write.format("noop").mode("append").save()
+
+
 class HourlyDataset:
-    """New content is staged outside the data set and renamed in, so no reader sees an hour half-written or doubled.
+    """Hour folders with one type per column, and the catalog table ``name`` over them.
+
+    New content is staged outside the data set. While an hour's folder is being replaced, its partition points to the
+    stage, so the table shows each hour either old or new, on any store. The ``ledger`` says what each run did with
+    each file. One job at a time may change the data set.
 
-    The ``ledger`` says what each run did with each file. One job at a time may change the data set.
+    A column that is ``declared`` gets that type when it first appears, and any other the type that most files fit.
     """
 
-    def __init__(self, lake: Lake, prefix: str = keys.HOURLY_PREFIX):
+    def __init__(self, lake: Lake, prefix: str = keys.HOURLY_PREFIX, declared: StructType = CHANNEL_TRANSACTION):
         self.lake = lake
+        self.declared = declared
         self.root = lake.path(prefix)
-        self.name = prefix.strip("/").rpartition("/")[2]
+        self.name = re.sub("[^a-z0-9_]", "_", prefix.strip("/").rpartition("/")[2].lower())
         self.quarantine = lake.path("quarantine", self.name)
         self.ledger = lake.state(f"{self.name}/ledger")
-        self.journal = MoveJournal(lake.spark, lake.path("state", self.name), self._settle)
+        self.journal = MoveJournal(lake.spark, lake.path("state", self.name), self._settle, self._divert)
+        self._schemas = lake.path("state", self.name, "schemas")
+
+    def schema(self) -> StructType:
+        """The columns that the jobs have met so far. They only grow, so the widest stored schema is the newest."""
+        names = [entry.base_name for entry in storage.entries(self._schemas) if entry.extension == "json"]
+        if not names:
+            return StructType()
+        return StructType.fromJson(json.loads(storage.read_bytes(f"{self._schemas}/{max(names)}")))
+
+    def extend_schema(self, types: dict[str, str]) -> StructType:
+        """Add the columns that are new, and return the whole schema."""
+        declared = {field.name: field.dataType.simpleString() for field in self.declared if field.name in types}
+        known = self.schema()
+        schema = parquet.merged_schema(types | declared, known, reserved=HOUR_PARTS)
+        if len(schema) > len(known):
+            storage.write_bytes(f"{self._schemas}/{len(schema):06d}.json", schema.json().encode())
+        return schema
+
+    def register(self) -> None:
+        """Create the catalog table if it is absent and the data set has columns, also in the middle of a run."""
+        self._register()
+        for run in self.journal.open_runs():
+            self._divert(run)
+
+    def table(self) -> DataFrame:
+        return self.lake.catalog.table(self.name)
 
-    def listing(self) -> DataFrame:
-        """Every file under the data set, with the ``folder`` of its hour and whether it ``is_staged`` by another tool.
+    def listing(self, folders: DataFrame | list[str] | None = None) -> DataFrame:
+        """The files in some folders or in all, with the ``folder`` of their hour and whether it ``is_staged``.
 
         ``folder`` is null for a file that lies directly in neither an hour's folder nor its ``_tmp`` sibling.
         """
-        return _with_folders(list_folder(self.lake.spark, self.root))
+        return _listing(self.lake, self.root, folders)
 
-    def parquet_files(self) -> DataFrame:
-        """The Parquet files of the hour folders. A run that is still moving files counts as if it had finished."""
-        listing = self.listing()
+    def parquet_files(self, folders: DataFrame | None = None) -> DataFrame:
+        """The Parquet files of some hours or of all. A run that is still moving files counts as if it had finished."""
+        listing = self.listing(folders)
         for run in self.journal.open_runs():
             outdated = run.stored("files", LEDGER).where(F.col("fate") == REWRITTEN)
-            staged = _with_folders(list_folder(self.lake.spark, run.stage))
+            staged = _listing(self.lake, run.stage, folders)
             listing = lacking_keys(listing, outdated, ["object_key"]).union(staged).dropDuplicates(["object_key"])
-        return parquet_objects(listing).where(F.col("folder").isNotNull() & ~F.col("is_staged"))
+        files = parquet.parquet_objects(listing).where(F.col("folder").isNotNull() & ~F.col("is_staged"))
+        return files.drop("is_staged").withColumn("is_trusted", F.col("object_key").rlike(_OWN_FILE))
 
-    def data_files(self) -> DataFrame:
-        """The readable ones of the ``parquet_files``, inspected."""
-        return inspect_files(self.parquet_files()).where(F.col("reason").isNull())
+    def data_files(self, schema: StructType) -> DataFrame:
+        """Those of the ``parquet_files`` that can be read in a schema, inspected."""
+        return parquet.with_conflicts(parquet.inspect_files(self.parquet_files()), schema).where("reason IS NULL")
 
     def read(self, schema: StructType) -> DataFrame:
-        """The rows of all ``data_files``, with the ``folder`` of their hour."""
-        return read_files(self.data_files(), schema, ["folder"]).select("folder", "data.*")
+        """The rows of all ``data_files`` with their ``folder``, also those of files that Spark itself cannot read."""
+        return parquet.read_files(self.data_files(schema), schema, ["folder"]).select("folder", "data.*")
+
+    def hide_strays(self) -> None:
+        """Put an underscore before the name of each file in an hour that is not Parquet, so that readers skip it."""
+        moves = self.listing().select("location", _out_of_sight(F.col("location")).alias("target"))
+        tasks.for_each(moves.where("location != target"), _move_if_free)
 
     def history(self) -> DataFrame:
         """The rows of the ledger."""
@@ -95,9 +166,14 @@ class HourlyDataset:
     def archive(self, run: Run, kind: str) -> str:
         return self.lake.path("archive", self.name, run.name, kind)
 
-    def swaps(self, run: Run, hours: DataFrame, replacement: Column) -> DataFrame:
-        """The moves that put a replacement in place of each hour's ``folder``, which goes to the archive."""
-        return moves_of(hours, replacement, under(self.root, "folder"), under(self.archive(run, "replaced"), "folder"))
+    def swaps(self, run: Run, hours: DataFrame, replacement: Column | None = None) -> DataFrame:
+        """The moves that put a replacement in place of each hour's ``folder``, which goes to the archive.
+
+        By default that is a copy of the hour's staged folder, which the table reads in the meantime.
+        """
+        source = under(run.stage, "folder") if replacement is None else replacement
+        displaced = under(self.archive(run, "replaced"), "folder")
+        return moves_of(hours, source, under(self.root, "folder"), displaced, keeps_source=replacement is None)
 
     def departures(self, run: Run, entries: DataFrame) -> DataFrame:
         """The moves that take planned files to their ``final_location``, unless they are overwritten meanwhile."""
@@ -109,20 +185,39 @@ class HourlyDataset:
         """Store with the run what it is going to do with each file, and return the stored rows."""
         return run.store("files", files.withColumn("run", F.lit(run.name)))
 
+    def _register(self, new_folders: Iterable[str] = ()) -> None:
+        if columns := schema_ddl(self.schema()):
+            table = ExternalTable(self.name, self.root, columns, HOUR_PARTS, list(new_folders), gains_columns=True)
+            self.lake.catalog.register([table])
+
+    def _divert(self, run: Run) -> None:
+        self._point_staged_hours(run, run.stage)
+
+    def _point_staged_hours(self, run: Run, root: str) -> None:
+        if self.lake.catalog.has_table(self.name):
+            self._register()
+            self.lake.catalog.point_partitions(self.name, root, partition_folders(run.stage, HOUR_PARTS))
+
     def _settle(self, run: Run) -> None:
         """Put back what went to the archive with a replaced hour without being rewritten, and record the run."""
         files, key = run.stored("files", LEDGER), F.col("object_key")
-        displaced = list_folder(self.lake.spark, self.archive(run, "replaced"))
-        bystanders = displaced.where(key.rlike(rf"\A{_HOUR_FOLDER}/") & ~key.rlike(_WRITER_MARKS)).join(
-            files.where(F.col("fate") == REWRITTEN), "object_key", "left_anti"
-        )
-        tasks.for_each(bystanders.select("location", under(self.root, key).alias("former_location")), _put_back)
+        if storage.exists(replaced := self.archive(run, "replaced")):
+            displaced = _listing(self.lake, replaced).where(~key.rlike(_WRITER_MARKS))
+            bystanders = displaced.join(files.where(F.col("fate") == REWRITTEN), "object_key", "left_anti")
+            former = under(self.root, F.substr("location", F.lit(len(replaced) + 2)))
+            tasks.for_each(bystanders.select("location", _out_of_sight(former).alias("target")), _move_if_free)
+        self._point_staged_hours(run, self.root)
+        filled = files.where(F.col("fate").isin(RELOCATED, PROMOTED)).select("folder").distinct()
+        self._register([] if storage.exists(run.stage) else [folder for (folder,) in filled.collect()])
         self.ledger.append_once(files, run.name)
 
 
-def _with_folders(listing: DataFrame) -> DataFrame:
+def _listing(lake: Lake, root: str, folders: DataFrame | list[str] | None = None) -> DataFrame:
+    if not isinstance(folders, DataFrame):
+        names = pa.array(day_folders(root) if folders is None else folders, pa.string())
+        folders = lake.spark.createDataFrame(pa.table({"folder": names}))
     place = rf"\A({_HOUR_FOLDER})({keys.STAGING_SUFFIX})?/[^/]*\z"
-    return listing.withColumns(
+    return list_folders(root, folders).withColumns(
         {
             "folder": F.nullif(F.regexp_extract("object_key", place, 1), F.lit("")),
             "is_staged": F.regexp_extract("object_key", place, 2) != "",
@@ -130,6 +225,13 @@ def _with_folders(listing: DataFrame) -> DataFrame:
     )
 
 
-def _put_back(location: str, former_location: str) -> None:
+def _out_of_sight(location: Column) -> Column:
+    """The location for a listed file, under a hidden name if the table would mistake it for data."""
+    name = keys.file_name(location)
+    is_stray = F.col("folder").isNotNull() & ~keys.has_extension(name, "parquet") & ~name.rlike(r"\A[._]")
+    return F.when(is_stray, F.concat(keys.parent_folder(location), F.lit("_"), name)).otherwise(location)
+
+
+def _move_if_free(location: str, target: str) -> None:
     with suppress(FileExistsError):
-        carry_out(location, former_location)
+        carry_out(location, target)

@@ -15,13 +15,19 @@ from functools import reduce
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructType, TimestampNTZType
 
 from lakeweir import storage, tasks
 from lakeweir.schemas import combined, schema_of
 from lakeweir.sinks.parquet import write_parquet
 
-_MOVE = schema_of(source=StringType(), target=StringType(), displaced=StringType(), written_by=TimestampNTZType())
+_MOVE = schema_of(
+    source=StringType(),
+    target=StringType(),
+    displaced=StringType(),
+    written_by=TimestampNTZType(),
+    keeps_source=BooleanType(),
+)
 _PLAN = combined(_MOVE, schema_of(step=IntegerType()))
 _START_FORMAT = "%Y%m%dT%H%M%S%f"
 
@@ -29,14 +35,20 @@ logger = logging.getLogger(__name__)
 
 
 def moves_of(
-    rows: DataFrame, source: Column, target: Column, displaced: Column | None = None, written_by: Column | None = None
+    rows: DataFrame,
+    source: Column,
+    target: Column,
+    displaced: Column | None = None,
+    written_by: Column | None = None,
+    keeps_source: bool = False,
 ) -> DataFrame:
     """One move per row.
 
     With ``displaced``, whatever lies at the target first goes there. With ``written_by``, a file that was written
-    again after that time stays where it is, because it is not the one that the run dealt with.
+    again after that time stays where it is, because it is not the one that the run dealt with. A move that
+    ``keeps_source`` copies instead; the names of its files must be new to the target.
     """
-    values = [F.lit(None) if value is None else value for value in (source, target, displaced, written_by)]
+    values = map(F.lit, (source, target, displaced, written_by, keeps_source))
     return rows.select([value.cast(field.dataType).alias(field.name) for value, field in zip(values, _MOVE)])
 
 
@@ -70,12 +82,19 @@ class Run:
 
 
 class MoveJournal:
-    """The runs of one job. ``after`` is a last, repeatable step of each run."""
-
-    def __init__(self, spark: SparkSession, root: str, after: Callable[[Run], None] = lambda run: None):
+    """The runs of one job. ``before`` and ``after`` are repeatable steps around the moves of each run."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        after: Callable[[Run], None] = lambda run: None,
+        before: Callable[[Run], None] = lambda run: None,
+    ):
         self.spark = spark
         self.root = root
         self.after = after
+        self.before = before
 
     def begin(self) -> Run:
         """Finish any stopped run, then name a new one. Until that is published, it has no effect."""
@@ -109,6 +128,7 @@ class MoveJournal:
         return [self._run(name) for name in names if not name.startswith(".")]
 
     def _move(self, run: Run) -> None:
+        self.before(run)
         for step in json.loads(storage.read_bytes(self._marker(run)))["steps"]:
             if not storage.exists(done := run.location(f"step-{step}.done")):
                 tasks.for_each(run.stored("plan", _PLAN).where(F.col("step") == step).drop("step"), carry_out)
@@ -121,11 +141,26 @@ class MoveJournal:
         return Run(self.spark, name, f"{self.root}/runs/{name}")
 
 
-def carry_out(source: str, target: str, displaced: str | None = None, written_by: datetime | None = None) -> None:
+def carry_out(
+    source: str,
+    target: str,
+    displaced: str | None = None,
+    written_by: datetime | None = None,
+    keeps_source: bool = False,
+) -> None:
     """Make one move, or the rest of it."""
     entry = storage.info(source)
     if entry.type == fs.FileType.NotFound or (written_by and storage.modified_at(entry) > written_by):
         return
+    if keeps_source:
+        endings, copy = storage.files_at(source), target if entry.is_file else f"{source}.copy"
+        if all(storage.exists(target + ending) for ending in endings):
+            return
+        for ending in endings:
+            storage.copy(source + ending, copy + ending)
+        if entry.is_file:
+            return
+        source = copy
     if displaced and storage.exists(target):
         storage.move(target, displaced)
     storage.move(source, target)
@@ -139,4 +174,4 @@ def _file_by_file(moves: DataFrame) -> list[DataFrame]:
 
 def _moves_of_files(move: dict) -> Iterator[dict]:
     for ending in storage.files_at(move["source"]):
-        yield {"source": move["source"] + ending, "target": move["target"] + ending, "written_by": move["written_by"]}
+        yield {**move, "source": move["source"] + ending, "target": move["target"] + ending, "displaced": None}

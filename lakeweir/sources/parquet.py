@@ -3,8 +3,11 @@
 Spark's own source skips names that start with an underscore, fails on nanosecond times and on columns whose
 width differs between files, and cannot say which files are damaged. So tasks open these files with Arrow.
 As in Spark's source, the row groups of a large file are shared out between several tasks.
+
+A column has one type, and no value is ever changed to fit it: a file that does not fit is set aside.
 """
 
+import io
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
@@ -13,22 +16,37 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.errors import PySparkTypeError
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema, to_arrow_type
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from lakeweir import storage, tasks
 from lakeweir.functions.keys import has_extension
-from lakeweir.operators.keyed import greatest_per_key
 from lakeweir.schemas import OBJECT_VERSION, combined, schema_of
 from lakeweir.sources.objects import share_out
 
-# The reasons for which a file is unreadable.
+# The reasons for which a file is set aside.
 EMPTY_FILE, NOT_PARQUET, DAMAGED_PARQUET = "empty_file", "not_parquet", "damaged_parquet"
+TYPE_CONFLICT = "type_conflict"
 
 SPLIT_BYTES = 128 * 1024 * 1024
 
+# A column's latitude: which types hold all its values unchanged.
+_NO_TYPE, _OWN_TYPE, _EITHER_NUMBER, _ANY_TYPE = range(4)
+_NUMBERS = ["bigint", "double"]
+
 _DAMAGE = (pa.ArrowException, OSError, ValueError)
 _MAGIC = b"PAR1"
 
@@ -41,7 +59,7 @@ _STORED_TYPES = {
     "string_view": "string",
     "bool": "boolean",
 }
-_COLUMN = schema_of(name=StringType(), stored_type=StringType(), read_as=StringType())
+_COLUMN = schema_of(name=StringType(), stored_type=StringType(), read_as=StringType(), latitude=IntegerType())
 _FINDINGS = schema_of(reason=StringType(), row_count=LongType(), columns=ArrayType(_COLUMN))
 _VALUE_COUNTS = schema_of(object_key=StringType(), index=IntegerType(), row_count=LongType(), non_null=LongType())
 
@@ -53,72 +71,127 @@ def parquet_objects(objects: DataFrame) -> DataFrame:
 def inspect_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Decode every file, and add its ``row_count`` and ``columns`` or the ``reason`` why it is unreadable.
 
-    The result has one row per version, no ``content``, and no row for a file that is gone since it was listed.
+    Of a file that an optional column says ``is_trusted``, only the footer is read. The result has one row per version,
+    no ``content``, and no row for a file that is gone since it was listed. A failing store fails the task.
     """
-    findings = tasks.flat_map(_splits(files, split_bytes), _inspect, combined(files.drop("content").schema, _FINDINGS))
-    return greatest_per_key(findings, OBJECT_VERSION, ["reason"]) if "location" in files.columns else findings
+    own = files.drop("content")
+    findings = tasks.flat_map(_shared_splits(files, split_bytes), _inspect, combined(own.schema, _FINDINGS))
+    if "location" not in files.columns:
+        return findings
+    of_splits = F.collect_list("columns")
+    narrowest = F.aggregate(of_splits, F.get(of_splits, 0), lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y)))
+    is_readable = F.max("reason").isNull()
+    return findings.groupBy(own.columns).agg(
+        F.max("reason").alias("reason"),
+        F.when(is_readable, F.max("row_count")).alias("row_count"),
+        F.when(is_readable, narrowest).alias("columns"),
+    )
 
 
-def column_types(inspected: DataFrame) -> dict[str, list[str]]:
-    """Every column name of the inspected files, the most frequent first, with the types that it reads as."""
+def column_types(inspected: DataFrame) -> dict[str, str]:
+    """Every column name of the inspected files, the most frequent first, with the type that most of them fit.
+
+    Where types tie, the one that more files store wins, and then the first by name.
+    """
+    latitude, own = F.col("latitude"), F.col("read_as")
+    fitting = F.when(latitude == _EITHER_NUMBER, F.lit(_NUMBERS)).otherwise(F.array(own))
+    is_own = F.col("type").eqNullSafe(own)
+    merit = F.struct(F.isnull("type"), -F.count_if(latitude < _ANY_TYPE), -F.count_if(is_own), "type")
     columns = (
         inspected.select(F.posexplode("columns").alias("position", "column"))
-        .groupBy("column.name")
-        .agg(F.collect_set("column.read_as").alias("types"), F.struct(-F.count("*"), F.avg("position")).alias("rank"))
+        .select("position", "column.*")
+        .withColumn("type", F.explode(fitting))
+        .groupBy("name", "type")
+        .agg(merit.alias("merit"), F.count_if(is_own).alias("files"), F.avg("position").alias("position"))
+        .groupBy("name")
+        .agg(-F.sum("files"), F.min("position"), F.min("merit")["type"])
         .collect()
     )
-    return {name: types for name, types, _ in sorted(columns, key=lambda column: (column["rank"], column["name"]))}
+    return {name: best or "string" for name, *_, best in sorted(columns, key=lambda row: (*row[1:3], row[0]))}
 
 
 def merged_schema(
-    types: Mapping[str, list[str]], declared: Iterable[StructField] = (), reserved: Sequence[str] = ()
+    types: Mapping[str, str], declared: Iterable[StructField] = (), reserved: Sequence[str] = ()
 ) -> StructType:
     """The declared columns, followed by all other ``column_types``.
 
-    Integers read as ``bigint``, mixed numbers as ``double`` and any other mix as ``string``. Names that differ
-    only in case stay apart: all but the first gain underscores, as do the ``reserved`` names.
+    Names that differ only in case stay apart: all but the first gain underscores, as do the ``reserved`` names.
     """
     schema = StructType(list(declared))
-    taken = {name.lower() for name in (*reserved, *schema.names)}
-    for stored_name in [name for name in types if name not in schema.names]:
+    known = fields_by_stored_name(schema)
+    taken, wanted = {name.lower() for name in (*reserved, *schema.names)}, set(map(str.lower, types))
+    for stored_name in [name for name in types if name not in known]:
         name = stored_name
-        while name.lower() in taken:
+        while name.lower() in taken or (name != stored_name and name.lower() in wanted):
             name += "_"
         taken.add(name.lower())
         renamed = {} if name == stored_name else {"stored_as": stored_name}
-        schema.add(name, _common_type(types[stored_name]), metadata=renamed)
+        schema.add(name, DataType.fromDDL(types[stored_name]), metadata=renamed)
     return schema
 
 
+def fields_by_stored_name(schema: StructType) -> dict[str, StructField]:
+    """The column that each name in a file feeds. One that was renamed takes both its names."""
+    return {name: field for field in schema for name in (field.name, field.metadata.get("stored_as", field.name))}
+
+
+def with_conflicts(inspected: DataFrame, schema: StructType) -> DataFrame:
+    """Give a ``reason`` to each file that cannot enter the schema's columns without a value being changed or lost."""
+    targets = {name: [field.name, field.dataType.simpleString()] for name, field in fields_by_stored_name(schema).items()}
+    target_of = F.from_json(F.lit(json.dumps(targets)), "map<string, array<string>>")
+
+    def misfits(column: Column) -> Column:
+        wanted, latitude = target_of[column["name"]][1], column["latitude"]
+        needed = F.when(wanted == column["read_as"], _OWN_TYPE).when(wanted.isin(_NUMBERS), _EITHER_NUMBER)
+        return wanted.isNotNull() & (latitude < needed.otherwise(_ANY_TYPE))
+
+    fed = F.array_compact(F.transform("columns", lambda column: target_of[column["name"]][0]))
+    conflicts = F.exists("columns", misfits) | (F.size(F.array_distinct(fed)) < F.size(fed))
+    return inspected.withColumn("reason", F.coalesce("reason", F.when(conflicts, TYPE_CONFLICT)))
+
+
 def read_files(
     files: DataFrame, schema: StructType, carried: Sequence[str] = ("object_key",), split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
-    """The rows of files that were found readable: the carried columns of their file, ``row_no`` and ``data``.
+    """The rows of files that were found to fit: the carried columns of their file, ``row_no`` and ``data``.
 
     ``data`` is a struct of the schema's columns, matched by name, so that no name can clash with the others.
     Columns outside the schema are not decoded.
     """
     result = combined(files.select(*carried).schema, schema_of(row_no=LongType(), data=schema))
     arrow_schema = to_arrow_schema(result)
-    data_type = arrow_schema.field("data").type
-    types = {field.metadata.get("stored_as", field.name): wanted.type for field, wanted in zip(schema, data_type)}
+    reader = SplitReader(schema)
 
     def rows_of(split: dict) -> Iterator[pa.RecordBatch]:
-        parquet = pq.ParquetFile(_open(split))
-        groups = _row_groups(parquet, split)
-        first_row = 1 + sum(parquet.metadata.row_group(earlier).num_rows for earlier in range(groups.start))
         origin = [pa.scalar(split[name], arrow_schema.field(name).type) for name in carried]
-        for batch in _batches(parquet, groups, list(types)):
-            data = pa.StructArray.from_arrays([_conform(batch, *column) for column in types.items()], type=data_type)
-            numbers = pa.array(np.arange(first_row, first_row + len(batch)))
-            yield pa.record_batch([*[pa.repeat(value, len(batch)) for value in origin], numbers, data], arrow_schema)
-            first_row += len(batch)
+        for first_row, batch in reader.read(split):
+            values = [pa.array(np.arange(first_row, first_row + len(batch))), batch.to_struct_array()]
+            yield pa.record_batch([*[pa.repeat(value, len(batch)) for value in origin], *values], arrow_schema)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tasks.in_large_batches(rows for split in tasks.rows_of(batches) for rows in rows_of(split))
 
     unused = set(files.columns) - {*OBJECT_VERSION, *carried, "size_bytes", "location", "content"}
-    return _splits(files.drop(*unused), split_bytes).mapInArrow(read, result)
+    return _shared_splits(files.drop(*unused), split_bytes).mapInArrow(read, result)
+
+
+class SplitReader:
+    """Reads, inside a task, the rows of a split in the columns and types of a schema."""
+
+    def __init__(self, schema: StructType):
+        self.schema = pa.schema([(field.name, to_arrow_type(field.dataType)) for field in schema])
+        self._targets = {name: field.name for name, field in fields_by_stored_name(schema).items()}
+
+    def read(self, split: dict) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """Batches, each with the number of its first row in the file."""
+        parquet = pq.ParquetFile(_open(split))
+        groups = _row_groups(parquet, split)
+        first_row = 1 + sum(parquet.metadata.row_group(earlier).num_rows for earlier in range(groups.start))
+        for batch in _batches(parquet, groups, list(self._targets)):
+            found = {self._targets.get(name): values for name, values in zip(batch.schema.names, batch.columns)}
+            columns = [_conform(found.get(field.name, pa.nulls(len(batch))), field.type) for field in self.schema]
+            yield first_row, pa.record_batch(columns, self.schema)
+            first_row += len(batch)
 
 
 def value_counts(files: DataFrame) -> DataFrame:
@@ -126,21 +199,45 @@ def value_counts(files: DataFrame) -> DataFrame:
     return tasks.flat_map(tasks.spread(files.select("object_key", "location")), _count_values, _VALUE_COUNTS)
 
 
-def _splits(files: DataFrame, split_bytes: int) -> DataFrame:
-    """One row for each ``split_no`` of each version. A file that comes with its content is a single split."""
+def splits(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """One row for each ``split_no`` of each file. A file that comes with its content is a single split."""
     count = F.lit(1)
     if "location" in files.columns:
         count = F.greatest(count, F.when(F.col("location").isNotNull(), F.ceil(F.col("size_bytes") / split_bytes)))
-    split_no = F.explode(F.sequence(F.lit(0), count - 1)).alias("split_no")
-    return share_out(files.select("*", count.alias("split_count"), split_no), [*OBJECT_VERSION, "split_no"])
+    return files.select("*", count.alias("split_count"), F.explode(F.sequence(F.lit(0), count - 1)).alias("split_no"))
+
+
+def _shared_splits(files: DataFrame, split_bytes: int) -> DataFrame:
+    return share_out(splits(files, split_bytes), [*OBJECT_VERSION, "split_no"])
 
 
 def _open(split: dict) -> pa.NativeFile:
-    """A small file is fetched before it is decoded, so a failing store fails the task instead of condemning it."""
+    """A file that one task reads whole is fetched in a single request."""
     if split.get("content") is not None:
         return pa.BufferReader(split["content"])
     source = storage.open_file(split["location"])
-    return pa.BufferReader(source.read_buffer()) if split["split_count"] == 1 else source
+    is_read_whole = split["split_count"] == 1 and not split.get("is_trusted")
+    return pa.BufferReader(source.read_buffer()) if is_read_whole else source
+
+
+class _WatchedFile(io.IOBase):
+    """Notes a failure of the store, which Arrow's decoder would report like damage to the file."""
+
+    def __init__(self, source: pa.NativeFile):
+        self.source, self.failure = source, None
+
+    def readable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self.source.seek(offset, whence)
+
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self.source.read(size)
+        except Exception as error:
+            self.failure = error
+            raise
 
 
 def _row_groups(parquet: pq.ParquetFile, split: dict) -> range:
@@ -157,18 +254,27 @@ def _inspect(split: dict) -> Iterator[dict]:
         source = _open(split)
     except FileNotFoundError:
         return
-    split = {**split, "content": None, "size_bytes": source.size()}
+    split, watched = {**split, "content": None, "size_bytes": source.size()}, _WatchedFile(source)
     try:
-        parquet = pq.ParquetFile(source)
-        for batch in _batches(parquet, _row_groups(parquet, split)):
+        parquet = pq.ParquetFile(watched)
+        types = [_read_as(field.type) for field in parquet.schema_arrow]
+        latitudes = [_OWN_TYPE if split.get("is_trusted") else _ANY_TYPE] * len(types)
+        for batch in () if split.get("is_trusted") else _batches(parquet, _row_groups(parquet, split)):
             batch.validate()
+            latitudes = list(map(min, latitudes, map(_latitude, batch.columns, types)))
     except MemoryError:
         raise
     except _DAMAGE:
+        if watched.failure:
+            raise watched.failure from None
         is_parquet = source.read_at(len(_MAGIC), 0) == _MAGIC
         yield {**split, "reason": DAMAGED_PARQUET if is_parquet else NOT_PARQUET if source.size() else EMPTY_FILE}
     else:
-        yield {**split, "row_count": parquet.metadata.num_rows, "columns": list(map(_describe, parquet.schema_arrow))}
+        columns = [
+            (field.name, _stored_type(field.type), own and own.simpleString(), latitude)
+            for field, own, latitude in zip(parquet.schema_arrow, types, latitudes)
+        ]
+        yield {**split, "row_count": parquet.metadata.num_rows, "columns": columns}
 
 
 def _count_values(file: dict) -> Iterator[dict]:
@@ -180,49 +286,50 @@ def _count_values(file: dict) -> Iterator[dict]:
         yield {**file, "index": index, "row_count": footer.num_rows, "non_null": footer.num_rows - nulls}
 
 
-def _conform(batch: pa.RecordBatch, name: str, wanted: pa.DataType) -> pa.Array:
-    indexes = batch.schema.get_all_field_indices(name)
-    if not indexes:
-        return pa.nulls(len(batch), wanted)
-    values = batch.column(indexes[0])
+def _latitude(values: pa.Array, own: DataType | None) -> int:
+    def fits(wanted: pa.DataType) -> bool:
+        try:
+            _conform(values, wanted)
+        except (pa.ArrowNotImplementedError, pa.ArrowInvalid):
+            return False
+        return True
+
+    if values.null_count == len(values):
+        return _ANY_TYPE
+    if own in (LongType(), DoubleType()):
+        return _EITHER_NUMBER if fits(pa.int64()) and fits(pa.float64()) else _OWN_TYPE
+    return _OWN_TYPE if fits(to_arrow_type(own)) else _NO_TYPE
+
+
+def _conform(values: pa.Array, wanted: pa.DataType) -> pa.Array:
+    """Nanoseconds are cut to microseconds. Any other cast fails rather than change a value."""
     if values.type == wanted:
         return values
+    if values.null_count == len(values):
+        return pa.nulls(len(values), wanted)
     if pa.types.is_timestamp(values.type) and values.type.unit == "ns":
         values = pc.floor_temporal(values.cast(pa.timestamp("ns")), unit="microsecond")
-    try:
-        return values.cast(wanted, safe=not pa.types.is_floating(wanted))
-    except (pa.ArrowNotImplementedError, pa.ArrowInvalid):
-        if wanted != pa.string():
-            raise
-        return pa.array([_as_json(value) for value in values.to_pylist()], wanted)
-
+    return values.cast(wanted)
 
-def _as_json(value: object) -> str | None:
-    """The text of a nested or binary value in a column that other files store as something else."""
-    return None if value is None else json.dumps(value, default=str, ensure_ascii=False)
 
-
-def _describe(field: pa.Field) -> tuple[str, str, str | None]:
-    stored = field.type.value_type if pa.types.is_dictionary(field.type) else field.type
-    if pa.types.is_timestamp(stored):
-        return field.name, f"timestamp_{stored.unit}", "timestamp_ntz"
-    return field.name, _STORED_TYPES.get(str(stored), "other"), _read_as(stored)
+def _stored_type(stored: pa.DataType) -> str:
+    if pa.types.is_dictionary(stored):
+        return _stored_type(stored.value_type)
+    return f"timestamp_{stored.unit}" if pa.types.is_timestamp(stored) else _STORED_TYPES.get(str(stored), "other")
 
 
-def _read_as(stored: pa.DataType) -> str | None:
+def _read_as(stored: pa.DataType) -> DataType | None:
+    if pa.types.is_dictionary(stored):
+        return _read_as(stored.value_type)
     if pa.types.is_null(stored):
         return None
+    if pa.types.is_timestamp(stored):
+        return TimestampNTZType()
     if pa.types.is_integer(stored):
-        return "decimal(20,0)" if pa.types.is_uint64(stored) else "bigint"
+        return DecimalType(20, 0) if pa.types.is_uint64(stored) else LongType()
     if pa.types.is_floating(stored):
-        return "double"
+        return DoubleType()
     try:
-        return from_arrow_type(stored, prefer_timestamp_ntz=True).simpleString()
+        return from_arrow_type(stored, prefer_timestamp_ntz=True)
     except PySparkTypeError:
-        return "string"
-
-
-def _common_type(types: list[str]) -> DataType:
-    if len(types) == 1:
-        return DataType.fromDDL(types[0])
-    return DataType.fromDDL("double" if set(types) == {"bigint", "double"} else "string")
+        return StringType()

@@ -17,7 +17,6 @@ from lakeweir.jobs.ingest import UploadIngestion
 from lakeweir.jobs.merge import replace_sources, upsert_newest
 from lakeweir.jobs.organize import Organizer
 from lakeweir.models.incremental import IncrementalModel
-from lakeweir.operators.backlog import FILES_PER_SCHEDULED_RUN
 from lakeweir.operators.discovery import objects_under, run_tags
 from lakeweir.schemas import OBJECT_VERSION, SOURCE_ROW
 from lakeweir.scratch import materialize, scratch_scope
@@ -53,7 +52,7 @@ def watch_landing_folder(
     organizer: Organizer,
     checkpoint: str,
     prefix: str = LANDING_PREFIX,
-    max_files: int | None = FILES_PER_SCHEDULED_RUN,
+    max_files: int | None = None,
     every: str = ORGANIZE_INTERVAL,
 ) -> StreamingQuery:
     """Run the hourly job on the landing folder on every tick, for a lake without a scheduler."""

@@ -12,12 +12,14 @@ from lakeweir.jobs import organize
 from lakeweir.jobs.organize import Organizer, RowCountError
 from lakeweir.jobs.relocate import relocate
 from lakeweir.jobs.repair import resolve_staging_folders
+from lakeweir.lake import Lake
 from lakeweir.plans.hourly import relocate_loose_files
 from lakeweir.schemas import schema_of
 from lakeweir.sinks.hourly import HourlyDataset
+from lakeweir.sinks.objects import export_objects
 from lakeweir.sources.objects import list_folder
 from tests.support.compare import assert_rows, file_states, rows_of
-from tests.support.files import at, drop, parquet_file
+from tests.support.files import at, drop, objects_frame, parquet_file
 from tests.support.stops import stopped_at
 
 DAY = "year=2025/month=10/day=20"
@@ -68,7 +70,7 @@ def test_only_touched_hours_are_rewritten_and_a_second_run_changes_no_file(spark
     assert hours_of(dataset) == AFTER
     assert files_per_hour(dataset) == {"08": 1, "09": 1, "12": 1}
     assert file_states(f"{dataset.root}/{DAY}/hour=12") == untouched
-    assert f"{DAY}/hour=08/notes.txt" in file_states(dataset.root)
+    assert f"{DAY}/hour=08/_notes.txt" in file_states(dataset.root)
     assert_rows(spark.read.parquet(f"{dataset.root}/{DAY}/hour=08/*.parquet"), [(1, None), (3, "x"), (3, "x")])
     assert still_loose(dataset) == ["e/p.parquet.tmp"]
     assert len(file_states(dataset.quarantine)) == 1
@@ -104,14 +106,73 @@ def test_readers_see_whole_hours_while_an_object_store_swaps_them(dataset, monke
     assert hours_of(dataset) == AFTER
     Organizer(dataset).run_folder()
     assert hours_of(dataset) == AFTER
-    assert f"{DAY}/hour=08/notes.txt" in file_states(dataset.root)
+    assert f"{DAY}/hour=08/_notes.txt" in file_states(dataset.root)
 
 
-def test_a_file_with_another_type_changes_the_column_in_its_own_hour_alone(spark, dataset):
-    drop(dataset.lake, loose("f/odd.parquet", 60, parquet_file(n=[["ñ"], None])))
+@pytest.mark.parametrize(
+    ("on_object_store", "stop"),
+    [(False, ("files", 2)), (True, ("publish", 1)), *[(True, ("files", step)) for step in (2, 3)], (True, ("close", 1))],
+)
+def test_the_catalog_table_shows_every_hour_old_or_new_at_any_stop(spark, dataset, monkeypatch, on_object_store, stop):
+    def shown(dataset):
+        return rows_of(dataset.table().selectExpr("lpad(hour, 2, '0')", "n"))
+
+    Organizer(dataset).adopt()
+    assert shown(dataset) == BEFORE
+    monkeypatch.setattr(storage, "is_object_store", lambda location: on_object_store)
+    with stopped_at(*stop):
+        Organizer(dataset).run_folder()
+    in_new_session = HourlyDataset(Lake(spark, dataset.lake.root, f"{dataset.lake.catalog.database}_new"))
+    in_new_session.register()
+    assert shown(dataset) == shown(in_new_session) == (BEFORE if stop[0] == "publish" else AFTER)
+    Organizer(dataset).run_folder()
+    assert shown(dataset) == AFTER
+    assert dataset.table().where("extra = 'x' AND _metadata.file_path LIKE '%/silver/parquet_by_hour/%'").count() == 2
+
+
+def test_no_value_changes_and_plain_spark_reads_all_hours_afterwards(spark, lake):
+    dataset, large = HourlyDataset(lake), 9007199254740993
+    drop(
+        lake,
+        loose("a.parquet", 0, parquet_file(id_cliente=[large], hour=[1])),
+        loose("doubles.parquet", 0, parquet_file(id_cliente=[7.0])),
+        loose("fraction.parquet", 0, parquet_file(cantidad=[2.5])),
+        loose("b.parquet", 60, parquet_file(id_cliente=[8.0], cantidad=[2], note=["n"])),
+    )
+    Organizer(dataset).run_folder()
+    drop(lake, loose("c.parquet", 1, parquet_file(hour=[2])), loose("list.parquet", 120, parquet_file(note=[["ñ"]])))
+    Organizer(dataset).run_folder()
+    expected = [(large, None, 1), (7, None, None), (8, 2, None), (None, None, 2)]
+    for rows in (spark.read.parquet(dataset.root, mergeSchema=True), dataset.table()):
+        assert_rows(rows.select("id_cliente", "cantidad", "hour_"), expected)
+    assert spark.read.parquet(f"{dataset.root}/{DAY}/hour=08").columns == ["id_cliente", "hour_"]
+    set_aside = dataset.history().where("reason = 'type_conflict'").selectExpr("substring_index(object_key, '/', -1)")
+    assert_rows(set_aside, [("fraction.parquet",), ("list.parquet",)])
+    assert len(file_states(dataset.quarantine)) == 2
+
+
+def test_organizing_and_repairing_open_no_other_hour(dataset, monkeypatch):
+    resolve = storage.resolve
+
+    def guarded(location):
+        if "hour=12" in location:
+            raise PermissionError(location)
+        return resolve(location)
+
+    drop(dataset.lake, resident("10_tmp/p.parquet", parquet_file(n=[5])))
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "resolve", guarded)
+        Organizer(dataset).run_folder()
+        resolve_staging_folders(dataset)
+    assert rows_of(dataset.table().selectExpr("lpad(hour, 2, '0')", "n")) == sorted([*AFTER, ("10", 5)])
+
+
+def test_a_run_without_a_limit_drains_any_backlog_and_keys_that_clash_as_paths(spark, lake):
+    names = [f"{number}.parquet" for number in range(1100)] + ["0.parquet/part-0.parquet"]
+    content, dataset = parquet_file(n=[1]), HourlyDataset(lake)
+    export_objects(objects_frame(spark, *[loose(name, 0, content) for name in names]), lake.root)
     Organizer(dataset).run_folder()
-    assert_rows(spark.read.parquet(f"{dataset.root}/{DAY}/hour=08/*.parquet").select("n"), [(1,), (3,), (3,)])
-    assert_rows(spark.read.parquet(f"{dataset.root}/{DAY}/hour=09"), [("4",), ('["ñ"]',), (None,)])
+    assert dataset.table().count() == len(names) and still_loose(dataset) == []
 
 
 def test_compaction_leaves_compact_hours_alone(dataset):
@@ -133,8 +194,8 @@ def test_a_loose_file_that_is_overwritten_during_a_run_is_absorbed_by_the_next(d
 
 
 def test_a_rewrite_that_loses_rows_replaces_nothing(dataset, monkeypatch):
-    read_files = organize.read_files
-    monkeypatch.setattr(organize, "read_files", lambda *arguments: read_files(*arguments).where("data.n != 4"))
+    splits = organize.splits
+    monkeypatch.setattr(organize, "splits", lambda files: splits(files).where("object_key NOT LIKE '%b/p.parquet'"))
     with pytest.raises(RowCountError):
         Organizer(dataset).run_folder()
     assert hours_of(dataset) == BEFORE
@@ -146,9 +207,9 @@ def test_a_rewrite_that_loses_rows_replaces_nothing(dataset, monkeypatch):
     [
         ({"files_per_partition": 0, "target_file_bytes": 1}, {1}),
         ({"files_per_partition": 3, "target_file_bytes": 1}, {3}),
-        ({"files_per_partition": 1, "max_file_bytes": 1000}, range(2, 100)),
+        ({"files_per_partition": None, "target_file_bytes": 1000}, range(2, 100)),
     ],
-    ids=["at least one", "the limit", "an hour too large for one task"],
+    ids=["at least one", "the limit", "by size"],
 )
 def test_files_per_hour(lake, options, allowed):
     drop(lake, *[resident(f"08/{name}.parquet", parquet_file(n=range(60))) for name in "abcde"])

@@ -1,11 +1,23 @@
 """Reading the Parquet files of foreign writers. The damaged files are made up for the tests."""
 
+import io
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PythonException
 
+from lakeweir import storage
 from lakeweir.sources.objects import list_folder
-from lakeweir.sources.parquet import column_types, inspect_files, merged_schema, read_files, value_counts
-from tests.support.compare import assert_rows
+from lakeweir.sources.parquet import (
+    column_types,
+    inspect_files,
+    merged_schema,
+    read_files,
+    value_counts,
+    with_conflicts,
+)
+from tests.support.compare import assert_rows, local
 from tests.support.files import at, drop, objects_frame, parquet_file
 
 SPLIT_BYTES = 1000
@@ -30,15 +42,35 @@ def test_damage_that_only_one_split_meets_condemns_the_whole_file(spark, lake):
     assert_rows(reasons, expected.items())
 
 
-def test_the_merged_schema_keeps_every_column_and_value(spark):
+def test_a_failing_store_condemns_no_file(spark, lake, monkeypatch):
+    class TimingOut(io.FileIO):
+        def read(self, size=-1):
+            raise TimeoutError("the store is slow")
+
+    drop(lake, ("large.parquet", at(0), parquet_file(n=range(200))))
+    listing = list_folder(spark, lake.root)
+    path = str(local(lake.path("large.parquet")))
+    monkeypatch.setattr(storage, "open_file", lambda location: pa.PythonFile(TimingOut(path), "r"))
+    with pytest.raises(PythonException, match="the store is slow"):
+        inspect_files(listing, SPLIT_BYTES).collect()
+
+
+def test_the_merged_schema_keeps_every_column_and_value_and_misfits_are_named(spark):
     files = objects_frame(
         spark,
-        ("a", at(0), parquet_file(n=pa.array([1], pa.int8()), x=[1], mixed=[1], hour=[True], tags=[["p"]])),
-        ("b", at(0), parquet_file(n=[2], x=[0.5], mixed=["w"], N=["other"], blank=pa.nulls(1))),
+        ("a", at(0), parquet_file(n=pa.array([1], pa.int8()), x=[1], id=[2**53 + 1], hour=[True], tags=[["p"]])),
+        ("b", at(0), parquet_file(n=[2], x=[0.5], id=[7.0], N=["other"], blank=pa.nulls(1), tags=pa.nulls(1))),
+        ("word", at(0), parquet_file(n=["w"])),
+        ("fraction", at(0), parquet_file(id=[0.5])),
+        ("c", at(0), parquet_file(id=[2**53 + 3])),
     )
     schema = merged_schema(column_types(inspect_files(files)), reserved=["hour"])
-    rows = read_files(files, schema).select("data.*").select("n", "x", "mixed", "hour_", "tags", "N_", "blank")
-    assert_rows(rows, [(1, 1.0, "1", True, ["p"], None, None), (2, 0.5, "w", None, None, "other", None)])
+    misfits = with_conflicts(inspect_files(files), schema).where("reason = 'type_conflict'").select("object_key")
+    assert_rows(misfits, [("word",), ("fraction",)])
+    rows = read_files(files.where("length(object_key) = 1"), schema).select("data.*")
+    expected = [(1, 1.0, 2**53 + 1, True, ["p"], None, None), (2, 0.5, 7, None, None, "other", None)]
+    expected.append((None, None, 2**53 + 3, None, None, None, None))
+    assert_rows(rows.select("n", "x", "id", "hour_", "tags", "N_", "blank"), expected)
 
 
 def test_value_counts_come_from_all_row_groups(spark, lake):
