@@ -4,7 +4,8 @@ Two sets that are similar enough share one of their first few elements under any
 therefore pass that prefix filter under every order (Rong et al., "Efficient and Scalable Processing of String
 Similarity Join", 2013). The filters are applied from the cheapest to the sharpest:
 
-1. Longest shingles first, which needs no statistics. Documents whose prefix meets no other are done.
+1. Longest shingles first, which needs no statistics. These prefixes are half as long again as they must be, so a link
+   needs about a third of one to be shared. A document that only has a phrase or a licence in common with others is done.
 2. Rarest first, by exact counts over all shingles of all remaining texts. Texts whose prefixes meet form a block.
 3. Within a block, the filters of three orders are intersected pair by pair, and what passes is verified.
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeweir.llm.arrays import mix
-from lakeweir.llm.corpus import having_ids, id_and_text, lacking_ids, text_bytes
+from lakeweir.llm.corpus import having_ids, id_and_text, lacking_ids
 from lakeweir.llm.postings import shared_postings
 from lakeweir.llm.shingles import ShingleSets, spanning_links
 from lakeweir.llm.texts import PIECE_BYTES, pieces, whole_groups
@@ -31,7 +32,6 @@ from lakeweir.scratch import materialize, materialize_and_measure, materialize_s
 
 TILE_SHINGLES = 150_000
 _LEAST_TEXT_WEIGHT = 100
-_WORD_BYTES = 5
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -45,17 +45,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, threshold: float = 0.8)
     an id links with nothing and has no component. Rows with the same id are one document, which links through any of
     its texts. An empty table gives no rows, and other columns are ignored.
     """
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            yield pa.record_batch({"doc_id": piece["doc_id"], "n_shingles": ShingleSets(piece["text"], words).sizes})
-
-    return (
-        id_and_text(docs)
-        .mapInArrow(count, "doc_id long, n_shingles long")
-        .join(near_duplicates(docs, words, threshold), "doc_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    )
+    sizes = _set_sizes(docs, words)
+    groups = sizes.join(_near_duplicates(docs, sizes, words, threshold), "doc_id", "left")
+    return groups.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -63,26 +55,37 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
 
     Of rows with the same id, the one with the least text stays. Rows without an id or without words all stay.
     """
-    kept = lacking_ids(docs, near_duplicates(docs, words, threshold))
-    repeated = materialize(id_and_text(docs).groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"))
+    sizes = _set_sizes(docs, words)
+    kept = lacking_ids(docs, _near_duplicates(docs, sizes, words, threshold))
+    repeated = materialize(sizes.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"))
     if repeated.isEmpty():
         return kept
     row = F.min_by(F.struct("*"), F.struct("text")).alias("row")
     return lacking_ids(kept, repeated).union(having_ids(kept, repeated).groupBy("doc_id").agg(row).select("row.*"))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+def _set_sizes(docs: DataFrame, words: int) -> DataFrame:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            yield pa.record_batch({"doc_id": piece["doc_id"], "n_shingles": ShingleSets(piece["text"], words).sizes})
+
+    if words < 1:
+        raise ValueError("words must be positive")
+    return materialize(id_and_text(docs).mapInArrow(count, "doc_id long, n_shingles long"))
+
+
+def _near_duplicates(docs: DataFrame, sizes: DataFrame, words: int, threshold: float) -> DataFrame:
     """A stored table with the ``doc_id`` and ``component_id`` of every document but the first of its group."""
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("words must be positive, and threshold above 0 and at most 1")
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    roots = materialize_steps(docs.sparkSession, lambda: _roots(id_and_text(docs), words, exact))
+    roots = materialize_steps(docs.sparkSession, lambda: _roots(id_and_text(docs), sizes, words, exact))
     return roots.toDF("doc_id", "component_id")
 
 
-def _roots(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+def _roots(docs: DataFrame, sizes: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     spark = docs.sparkSession
-    remaining = materialize_steps(spark, lambda: _meeting_by_length(docs, words, threshold))
+    remaining = materialize_steps(spark, lambda: _meeting_by_length(docs, sizes, words, threshold))
     texts = materialize(
         remaining.withColumn("rank", F.row_number().over(Window.partitionBy("digest").orderBy("doc_id")))
         .where("rank = 1")
@@ -105,20 +108,30 @@ def _roots(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     return component_roots(materialize(links.unionByName(roots).distinct()))
 
 
-def _meeting_by_length(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+def _meeting_by_length(docs: DataFrame, sizes: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """The documents that pass the first filter, with their set's ``size`` and their text's ``digest``."""
+    extension = (1 - threshold) / 2
 
     def prefix_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sets = ShingleSets(texts, words)
-        prefixes = sets.prefixes(threshold)
+        prefixes = sets.prefixes(threshold, 1 + sets.sizes * extension.numerator // extension.denominator)
         return mix(sets.keys[prefixes]), sets.rows[prefixes]
 
     def with_sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             yield piece.append_column("size", pa.array(ShingleSets(piece["text"], words).sizes))
 
-    expected = text_bytes(docs) / _WORD_BYTES * float(1 - threshold) + docs.count()
-    meeting = materialize(shared_postings(docs, prefix_keys, expected).select("doc_id").distinct())
+    expected = sizes.agg(F.sum(1 + F.col("n_shingles") * float(3 * extension))).first()[0] or 0
+    # Two linked sets share at least as many prefix shingles as the smaller one's prefix is made to hold.
+    least_partner = f"(n_shingles * {threshold.numerator} DIV {threshold.denominator})"
+    meeting = materialize(
+        shared_postings(docs, prefix_keys, expected)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("shared"))
+        .join(sizes, "doc_id")
+        .where(f"shared > {least_partner} * {extension.numerator} DIV {extension.denominator}")
+        .select("doc_id")
+    )
     sized = having_ids(docs, meeting).mapInArrow(with_sizes, "doc_id long, text string, size long")
     return sized.where("size > 0").withColumn("digest", F.unhex(F.sha2("text", 256)))
 

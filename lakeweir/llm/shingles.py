@@ -40,10 +40,10 @@ class ShingleSets:
         self.offsets = np.searchsorted(self.rows, np.arange(len(texts) + 1))
         self.sizes = np.diff(self.offsets)
 
-    def prefixes(self, threshold: Fraction) -> np.ndarray:
-        """The places of each set's first elements: so many that similar sets, ordered alike, share one of them."""
+    def prefixes(self, threshold: Fraction, shared: np.ndarray | int = 1) -> np.ndarray:
+        """The places of each set's first elements: enough to hold the first ``shared`` that a similar set has too."""
         needed = -(-self.sizes * threshold.numerator // threshold.denominator)
-        return ranges(self.offsets[:-1], np.minimum(self.sizes, self.sizes - needed + 1))
+        return ranges(self.offsets[:-1], np.minimum(self.sizes, self.sizes - needed + shared))
 
 
 def spanning_links(sets: ShingleSets, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
