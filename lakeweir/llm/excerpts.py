@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.arrays import merge_owned_spans, mix, owners_of, ranges, run_heads, runs
-from lakeweir.llm.corpus import SPANS, attach, having_ids, id_and_text, text_bytes
+from lakeweir.llm.corpus import SPANS, attach, having_ids, id_and_text, lacking_ids, text_bytes
 from lakeweir.llm.postings import shared_postings
 from lakeweir.llm.texts import Bytes, pieces, span_lists, whole_groups
 from lakeweir.operators.keyed import with_group_totals
@@ -30,6 +30,7 @@ BLOCK_BYTES = 1 << 20
 _SLICE_WINDOWS = 1 << 15
 _BATCH_EXCERPTS = 4096
 _POSITION = np.uint64((1 << 24) - 1)
+_TO_THE_END = 0xFFFFFFFF
 _EXCERPT = "key long, doc_id long, checksum int, start long, text binary"
 
 
@@ -76,7 +77,8 @@ def remove_repeats(docs: DataFrame, windows: Windows, search: BlockSearch) -> Da
         for piece in pieces(batches):
             units, found = windows.units(piece["text"]), piece["spans"].flatten().to_numpy()
             rows = owners_of(piece["spans"].value_lengths().fill_null(0).to_numpy())
-            rows, starts, ends = merge_owned_spans(rows, found >> 32, found & 0xFFFFFFFF)
+            starts, ends = found >> 32, np.minimum(found & _TO_THE_END, units.lengths[rows])
+            rows, starts, ends = merge_owned_spans(*np.stack([rows, starts, ends])[:, ends - starts >= windows.length])
             columns = [units.lengths, span_lists(rows, len(piece), starts, ends), units.without(rows, starts, ends)]
             yield pa.record_batch([piece["doc_id"], *columns], ["doc_id", "n_units", "spans", "kept"])
 
@@ -87,14 +89,15 @@ def remove_repeats(docs: DataFrame, windows: Windows, search: BlockSearch) -> Da
 def _repeated_spans(texts: DataFrame, windows: Windows, search: BlockSearch) -> DataFrame:
     """For each text with repeats, their spans, each as ``start << 32 | end``."""
     spark = texts.sparkSession
-    excerpts = materialize_steps(spark, lambda: _shared_excerpts(texts, windows))
+    copies = materialize_steps(spark, lambda: _later_copies(texts))
+    excerpts = materialize_steps(spark, lambda: _shared_excerpts(lacking_ids(texts, copies), windows))
 
     # A crowded anchor would overfill its block. Of its equal excerpts only the first document's go on, since the
     # others repeat it whole, and these go window by window, each to the block of its own hash.
     crowded = excerpts.where("crowded").withColumn("digest", F.unhex(F.sha2("text", 256)))
     crowded = with_group_totals(crowded, ["digest"], F.min("doc_id").alias("first_holder"))
-    is_first = F.col("doc_id") == F.col("first_holder")
-    crowded = materialize(crowded.select("doc_id", "checksum", "start", "end", F.when(is_first, F.col("text")).alias("text")))
+    if_first = F.when(F.col("doc_id") == F.col("first_holder"), F.col("text")).alias("text")
+    crowded = materialize(crowded.select("doc_id", "checksum", "start", "end", if_first))
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -124,7 +127,19 @@ def _repeated_spans(texts: DataFrame, windows: Windows, search: BlockSearch) ->
     )
     whole = (F.shiftleft("start", 32) + F.col("end")).alias("span")
     found = searched.unionByName(crowded.where("text IS NULL").select("doc_id", "checksum", whole))
-    return found.groupBy("doc_id", "checksum").agg(F.collect_list("span").alias("spans"))
+    return found.unionByName(copies).groupBy("doc_id", "checksum").agg(F.collect_list("span").alias("spans"))
+
+
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """The documents whose whole text an earlier one has. They share all its windows, so only that one is searched."""
+    digests = materialize(texts.dropna().select("doc_id", "checksum", F.unhex(F.sha2("text", 256)).alias("digest")))
+    return (
+        with_group_totals(digests, ["digest"], F.min("doc_id").alias("first_holder"))
+        .groupBy("doc_id")
+        .agg(F.max("first_holder").alias("first_holder"), F.collect_set("checksum").alias("checksums"))
+        .where("first_holder < doc_id")
+        .select("doc_id", F.explode("checksums").alias("checksum"), F.lit(_TO_THE_END).alias("span"))
+    )
 
 
 def _shared_excerpts(texts: DataFrame, windows: Windows) -> DataFrame:

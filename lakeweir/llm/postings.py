@@ -30,8 +30,9 @@ _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("weight", "<i8")])
 
 
 def shared_postings(docs: DataFrame, keys_of: KeysOf, expected: float) -> DataFrame:
-    """The postings of every key that has several: ``key``, ``doc_id``, ``holders`` (their number), ``first_holder``.
+    """The postings of shared keys: ``key``, ``doc_id``, the key's number of postings as ``holders``, ``first_holder``.
 
+    Every key of several documents is there; one that a single document repeats very often may be there too.
     ``keys_of`` maps an array of texts to uniform unsigned 64-bit keys and the row that holds each. ``expected`` is
     the rough number of all postings and only sizes the work. Rows without an id are left out.
     """
@@ -125,7 +126,8 @@ def _shared(postings: np.ndarray) -> pa.RecordBatch:
     starts, lengths = runs(run_heads(postings["key"]))
     holders = np.repeat(np.add.reduceat(postings["weight"], starts), lengths)
     first_holder = np.repeat(np.minimum.reduceat(postings["doc_id"], starts), lengths)
-    wanted = (postings["weight"] == 1) & (holders > 1)
+    elsewhere = (postings["doc_id"] != first_holder) | (postings["weight"] > 1)
+    wanted = (postings["weight"] == 1) & np.repeat(np.logical_or.reduceat(elsewhere, starts), lengths)
     counts = np.flatnonzero(postings["weight"] > 1)
     wanted[counts] = run_heads(postings["key"][counts])
     return _rows(postings.compress(wanted), holders[wanted], first_holder[wanted])
