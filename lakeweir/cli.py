@@ -12,10 +12,13 @@ from pyspark.sql.types import StructType
 
 from lakeweir.functions import keys
 from lakeweir.functions.times import DEFAULT_ZONE
-from lakeweir.jobs.declared import FEEDS, feed_table, load_feed
+from lakeweir.jobs.declared import FEEDS, load_feed
 from lakeweir.jobs.ingest import UploadIngestion
+from lakeweir.jobs.launch import RunLauncher
+from lakeweir.jobs.merge import MERGED_TABLES
 from lakeweir.jobs.mirror import mirror_tables
 from lakeweir.jobs.organize import Organizer, RowCountError
+from lakeweir.jobs.registry import register_stored_tables
 from lakeweir.jobs.relocate import relocate
 from lakeweir.jobs.repair import resolve_staging_folders
 from lakeweir.jobs.sensor import Sensor
@@ -29,7 +32,6 @@ from lakeweir.schemas import CHANNEL_TRANSACTION
 from lakeweir.scratch import scratch_scope
 from lakeweir.session import build_session
 from lakeweir.sinks.hourly import HourlyDataset
-from lakeweir.sinks.upload_tables import UploadTables
 from lakeweir.sources.objects import list_folder
 from lakeweir.streaming.jobs import ORGANIZE_INTERVAL, POLL_INTERVAL, watch_drop_folder, watch_landing_folder
 
@@ -59,14 +61,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Write new uploads to silver, append them to the tables named after them, and show every table's rows."""
+    """Write new uploads to silver, append them to their tables, record their runs, and show every table's rows."""
     lake = _open_lake(spark, options, with_tables=options.project is not None)
     ingestion = UploadIngestion(lake, options.align, _project(options), silver_only=options.silver_only)
     if options.watch:
         checkpoint = lake.path("state", "ingestion", "watch")
-        watch_drop_folder(ingestion, checkpoint, options.prefix, options.watch).awaitTermination()
+        watch_drop_folder(RunLauncher(ingestion), checkpoint, options.prefix, options.watch).awaitTermination()
     else:
-        ingestion.run_folder(options.prefix)
+        RunLauncher(ingestion).run_folder(options.prefix)
     return ingestion.table_totals().orderBy("table_name")
 
 
@@ -77,6 +79,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return table.read().groupBy().count()
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge what a feed has newly loaded into its table of current rows, and show that table's rows."""
+    lake = _open_lake(spark, options)
+    MERGED_TABLES[options.table].merge_feed(lake)
+    return lake.catalog.table(options.table).groupBy().count()
+
+
 def _poll(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Request a run for each upload that is newer than the stored cursor, and show the new requests."""
     return Sensor(_open_lake(spark, options), options.prefix).poll_folder().orderBy("position")
@@ -129,7 +138,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run SQL over the lake's tables and a project's models."""
+    """Run SQL over all that the lake stores, and over a project's models."""
     lake = _open_lake(spark, options, with_tables=True)
     if project := _project(options):
         build_nodes(loaded_part(project, lake), lake, update_snapshots=False)
@@ -150,11 +159,7 @@ def _open_lake(spark: SparkSession, options: argparse.Namespace, with_tables: bo
     """The lake that the options name. ``with_tables`` refills a catalog that, lacking a metastore, starts empty."""
     lake = Lake(spark, options.root, options.database, options.zone, options.silver_prefix)
     if with_tables:
-        UploadTables(lake).register()
-        for feed in FEEDS.values():
-            if (table := feed_table(lake, feed)).has_files():
-                table.register()
-                feed.create_view(lake.catalog)
+        register_stored_tables(lake, options.dataset)
     return lake
 
 
@@ -194,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--project", help=f"built after the load: {project_help}")
     ingest.add_argument("--watch", nargs="?", const=POLL_INTERVAL, metavar="INTERVAL", help="repeat (%(const)s)")
     add(_load, _lake_options, _drop_options).add_argument("feed", choices=FEEDS)
+    add(_merge, _lake_options).add_argument("table", choices=MERGED_TABLES)
     add(_poll, _lake_options, _drop_options)
     organize = add(_organize, _lake_options, _dataset_options, _landing_options, _compaction_options)
     organize.add_argument("--max-files", type=int, help="leave all but this many to later runs (default: take all)")
@@ -223,6 +229,7 @@ def _lake_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--database", default="silver", help="the catalog database of its tables (%(default)s)")
     parser.add_argument("--zone", default=DEFAULT_ZONE, help="the time zone of its minute folders (%(default)s)")
     parser.add_argument("--silver-prefix", default=keys.SILVER_PREFIX, help="where those folders lie (%(default)s)")
+    parser.add_argument("--dataset", default=keys.HOURLY_PREFIX, help="its hourly data set (%(default)s)")
 
 
 def _drop_options(parser: argparse.ArgumentParser) -> None:
@@ -234,7 +241,6 @@ def _landing_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _dataset_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--dataset", default=keys.HOURLY_PREFIX, help="the folder of the hours (%(default)s)")
     parser.add_argument("--columns", help="the types of new columns, like 'id bigint' (default: those of transactions)")
 
 

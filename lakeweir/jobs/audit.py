@@ -7,9 +7,11 @@ from lakeweir.functions.headers import UPLOAD_ID
 from lakeweir.functions.keys import under, version_id
 from lakeweir.functions.times import DAY_PARTS
 from lakeweir.jobs.ingest import UploadIngestion
+from lakeweir.jobs.launch import RunLauncher
 from lakeweir.operators.alignment import Alignment
 from lakeweir.operators.keyed import having_keys
 from lakeweir.operators.profiling import column_profiles
+from lakeweir.operators.runs import with_version
 from lakeweir.sinks.partitioned import day_folders, parallel_listing, read_tree
 from lakeweir.sources.objects import list_folder
 from lakeweir.sources.parquet import parquet_objects, value_counts
@@ -36,6 +38,13 @@ def with_table_rows(entries: DataFrame, ingestion: UploadIngestion) -> DataFrame
     return _with_counts(entries, counts.groupBy(UPLOAD_ID).agg(F.sum("count").alias("count")), "table_rows")
 
 
+def audited_runs(launcher: RunLauncher) -> DataFrame:
+    """Every recorded run with its outcome, and the rows of its version that are found in silver and in its table."""
+    runs = with_table_rows(with_silver_rows(with_version(launcher.history()), launcher.ingestion), launcher.ingestion)
+    described = ["run_key", "poll_no", "s3_key", "s3_last_modified", "table_name", "status", "reason"]
+    return runs.select(*described, "silver_rows", "table_rows")
+
+
 def column_census(ingestion: UploadIngestion) -> DataFrame:
     """Per column of each evolving table: its type, the versions that have it, and its values in the table's files."""
     warehouse = ingestion.lake.catalog.location

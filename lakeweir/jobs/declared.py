@@ -13,6 +13,7 @@ from lakeweir.lake import Lake
 from lakeweir.schemas import OBJECT_VERSION, combined, schema_of
 from lakeweir.scratch import scratch_scope
 from lakeweir.sinks.catalog import Catalog, quote
+from lakeweir.sinks.committed import AppendTable
 from lakeweir.sinks.silver import SilverTable
 from lakeweir.sources.uploads import (
     READERS,
@@ -78,13 +79,18 @@ def feed_table(lake: Lake, feed: Feed) -> SilverTable:
     return SilverTable(lake, feed.table, combined(origin, name_parts, feed.schema), upload_time="last_modified")
 
 
+def feed_ledger(lake: Lake, feed: Feed) -> AppendTable:
+    """The versions that the feed has dealt with."""
+    return lake.state(f"feeds/{feed.table}")
+
+
 @scratch_scope()
 def load_feed(lake: Lake, feed: Feed, objects: DataFrame, readers: Readers = READERS) -> SilverTable:
     """Append the rows of the feed's new versions to its table, and quarantine the unreadable ones.
 
     Versions are recorded last and only missing rows are added, so a stopped load can simply be run again.
     """
-    key, table, ledger = F.col("object_key"), feed_table(lake, feed), lake.state(f"feeds/{feed.table}")
+    key, table, ledger = F.col("object_key"), feed_table(lake, feed), feed_ledger(lake, feed)
     pending = ledger.unseen(objects.where(feed.matches(key)), OBJECT_VERSION)
     quarantine = lake.quarantine(feed.table)
     blocks = decode_uploads(pending, readers, quarantine=quarantine.root)

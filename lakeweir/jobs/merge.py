@@ -3,14 +3,17 @@
 Each merge is one commit that writes only the keys it changes, and repeating it changes no row.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir.jobs.declared import BATCH_FEED, TRANSACTION_FEED, Feed, feed_ledger, feed_table
 from lakeweir.lake import Lake
 from lakeweir.models.incremental import IncrementalModel
 from lakeweir.operators.keyed import greatest_per_key, having_keys, lookup
 from lakeweir.operators.versions import current_rows, delivered_once, newest_versions
-from lakeweir.schemas import RECENCY, SOURCE_ROW, SOURCE_VERSION
+from lakeweir.schemas import OBJECT_VERSION, RECENCY, SOURCE_ROW, SOURCE_VERSION, TRANSACTION_ID
 from lakeweir.scratch import materialize, scratch_scope
 from lakeweir.sinks.committed import AppendTable, KeyedTable
 
@@ -121,3 +124,43 @@ class CorrectedRows:
             .withColumns({"action": action, "shown": F.coalesce(new, old)})
             .select(self.key, "action", "shown.*")
         )
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table with one current row per ``key`` of a feed's sheet rows, which the catalog shows as ``name``.
+
+    A key stays for good, unless the table ``follows_deletes``: then it goes once no current file holds it.
+    """
+
+    name: str
+    feed: Feed
+    key: str
+    follows_deletes: bool = False
+
+    def merge(self, lake: Lake, rows: DataFrame) -> None:
+        if self.follows_deletes:
+            CorrectedRows(lake, self.name, self.key).merge(rows)
+        else:
+            upsert_newest(lake.keyed_table(self.name, [self.key]), rows, lake.quarantine(self.name))
+        self.register(lake)
+
+    @scratch_scope()
+    def merge_feed(self, lake: Lake) -> None:
+        """Merge the versions that the feed has loaded since the last time, reading only the folders that hold them."""
+        merged = lake.state(f"merges/{self.name}")
+        versions = materialize(merged.unseen(feed_ledger(lake, self.feed).read(), OBJECT_VERSION))
+        rows = having_keys(feed_table(lake, self.feed).read_around(versions), versions, OBJECT_VERSION)
+        sheet_rows = rows.withColumnsRenamed(dict(zip(OBJECT_VERSION, SOURCE_VERSION)))
+        self.merge(lake, sheet_rows.select(*SOURCE_VERSION, "row_no", *self.feed.schema.names))
+        merged.append(versions)
+
+    def register(self, lake: Lake) -> None:
+        """Point the catalog's view at the latest commit, if there is one."""
+        if (table := lake.keyed_table(self.name, [self.key])).commit().number:
+            lake.catalog.create_view(self.name, table.as_sql())
+
+
+MERGED_TRANSACTIONS = MergedTable("merged_transactions", TRANSACTION_FEED, TRANSACTION_ID)
+MERGED_BATCHES = MergedTable("merged_batches", BATCH_FEED, "id", follows_deletes=True)
+MERGED_TABLES = {table.name: table for table in (MERGED_TRANSACTIONS, MERGED_BATCHES)}

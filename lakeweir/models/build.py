@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lakeweir.lake import Lake
 from lakeweir.models.project import Model, Project, ProjectError, Snapshot, resolve_refs
 from lakeweir.operators.history import changed_periods
+from lakeweir.operators.keyed import having_keys
 from lakeweir.operators.quality import rule_report
-from lakeweir.scratch import scratch_scope
+from lakeweir.scratch import materialize_and_measure, scratch_scope
 from lakeweir.session import no_rows
 from lakeweir.sinks.committed import KeyedTable
 
@@ -69,7 +70,7 @@ def build_nodes(project: Project, lake: Lake, update_snapshots: bool = True) ->
     for node in project.build_order():
         if isinstance(node, Snapshot):
             if update_snapshots or not snapshot_table(node, lake).commit().number:
-                update_snapshot(node, lake, lake.spark.sql(f"SELECT * FROM {relations[node.source]}"))
+                catch_up_snapshot(node, lake, lake.spark.sql(f"SELECT * FROM {relations[node.source]}"))
             query = snapshot_table(node, lake).as_sql()
         else:
             query = resolve_refs(node.sql, relations.__getitem__)
@@ -94,6 +95,24 @@ def update_snapshot(snapshot: Snapshot, lake: Lake, rows: DataFrame) -> KeyedTab
     return table
 
 
+@scratch_scope()
+def catch_up_snapshot(snapshot: Snapshot, lake: Lake, source: DataFrame) -> None:
+    """Give a snapshot the loads that its source has gained since the last build, also those that came late.
+
+    A load is known by its time of observation and its row count, which that one column tells. Other columns are read
+    only from the files that reach into the new times.
+    """
+    time, seen = snapshot.tracking.observed_at, lake.state(f"snapshots/{snapshot.name}")
+    unseen = seen.unseen(source.dropna(subset=[time]).groupBy(time).count(), [time, "count"])
+    loads, count = materialize_and_measure(unseen, F.count("*"))
+    if seen.commit().number:
+        if not count:
+            return
+        source = having_keys(source.where(F.col(time) >= loads.agg(F.min(time)).scalar()), loads, [time])
+    update_snapshot(snapshot, lake, source)
+    seen.append(loads)
+
+
 def run_sql(lake: Lake, text: str) -> DataFrame:
     """Run any SQL text over the lake's tables and views, named plainly or as ``{{ ref('name') }}``."""
     return lake.catalog.sql(resolve_refs(text, lake.catalog.full_name))

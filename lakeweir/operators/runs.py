@@ -7,7 +7,7 @@ from lakeweir.functions import keys, times
 from lakeweir.operators.keyed import lacking_keys, with_group_totals
 from lakeweir.schemas import OBJECT_VERSION
 
-SUCCESS = "SUCCESS"
+SUCCESS, FAILURE, CANCELED = "SUCCESS", "FAILURE", "CANCELED"
 
 # A run's file suffix is the last five digits of its start in seconds since 1970.
 _SUFFIX_DIGITS = 5

@@ -4,7 +4,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeweir.jobs.merge import upsert_newest
+from lakeweir.jobs.declared import TRANSACTION_FEED, load_feed
+from lakeweir.jobs.merge import MERGED_BATCHES, MERGED_TRANSACTIONS, upsert_newest
+from lakeweir.jobs.organize import Organizer
 from lakeweir.jobs.tables import CheckedRows
 from lakeweir.lake import Lake
 from lakeweir.models.build import build_nodes, build_project, run_sql, update_snapshot
@@ -13,6 +15,9 @@ from lakeweir.models.project import sales_project
 from lakeweir.operators.quality import Relationship, Tables, relationship_report, rule_report
 from lakeweir.operators.versions import current_rows
 from lakeweir.plans.loads import lake_with_tables, two_loads
+from lakeweir.schemas import CHANNEL_TRANSACTION, type_names
+from lakeweir.sinks.hourly import HourlyDataset
+from lakeweir.sinks.objects import export_objects
 from lakeweir.sinks.parquet import write_parquet
 from lakeweir.sources.tables import read_table
 
@@ -90,6 +95,30 @@ TOP_PRODUCTS = """
     WHERE place <= 10
 """
 
+STORED_TABLES_BY_DAY = r"""
+    WITH sales AS (
+        SELECT 'upload' AS origin, fecha_evento, id_cliente, cantidad FROM transaction_files
+        UNION ALL
+        SELECT 'hourly', fecha_evento, id_cliente, cantidad FROM parquet_by_hour
+        UNION ALL
+        SELECT 'merged', fecha_evento, id_cliente, cantidad FROM merged_transactions
+    ),
+    dated AS (
+        SELECT origin, CAST(fecha_evento AS date) AS event_date, id_cliente, cantidad, NULL AS valor FROM sales
+        UNION ALL
+        SELECT 'batch',
+               if(fecha RLIKE r'\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z', try_cast(trim(fecha) AS date), NULL),
+               NULL, NULL, if(abs(valor) < double('inf'), valor, NULL)
+        FROM merged_batches
+    )
+    SELECT event_date,
+           count_if(origin = 'upload') AS upload_rows, count_if(origin = 'hourly') AS hourly_rows,
+           count_if(origin = 'merged') AS merged_rows, count_if(origin = 'batch') AS merged_batch_rows,
+           count(DISTINCT id_cliente) AS customers, sum(cantidad) AS units, sum(valor) AS valor_sum
+    FROM dated
+    GROUP BY event_date
+"""
+
 
 def build_models_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sheet rows into catalog tables, build the whole sales project on them, and return its report.
@@ -185,6 +214,26 @@ def sql_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sql(_lake_with_view(spark, data_dir, "model_clean_transactions"), TOP_PRODUCTS)
 
 
+def sql_across_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded, the hourly and both merged tables side by side for each day, as one statement over their names.
+
+    Each table is first stored by its own job. A day on which their row counts drift apart shows where a load is
+    missing or was delivered twice.
+    """
+    lake = Lake.fresh(spark)
+    load_feed(lake, TRANSACTION_FEED, read_table(spark, data_dir, "ingest_objects"))
+
+    organizer = Organizer(HourlyDataset(lake))
+    organizer.dataset.extend_schema(type_names(CHANNEL_TRANSACTION))
+    export_objects(read_table(spark, data_dir, "hourly_objects"), lake.root)
+    organizer.absorb(export_objects(read_table(spark, data_dir, "landing_objects"), lake.root))
+    organizer.adopt()
+
+    MERGED_TRANSACTIONS.merge(lake, read_table(spark, data_dir, "transaction_rows"))
+    MERGED_BATCHES.merge(lake, read_table(spark, data_dir, "batch_rows"))
+    return run_sql(lake, STORED_TABLES_BY_DAY)
+
+
 def _lake_with_view(spark: SparkSession, data_dir: str, model: str) -> Lake:
     project = sales_project().select(model)
     lake = lake_with_tables(spark, data_dir, *project.sources)

@@ -197,15 +197,15 @@ class Catalog:
 
 
 def partition_folders(root: str, parts: Sequence[str], suffix: str = "") -> list[str]:
-    """The folders of numbered parts under a root, like ``year=2025/month=03``, without opening the deepest.
+    """The zero-padded time folders under a root, like ``year=2025/month=03``, without opening the deepest.
 
-    With a suffix, those whose last number is followed by it. The calendar bounds the number of time folders.
+    With a suffix, those whose last number is followed by it. The calendar bounds the number of folders.
     """
     folders = [""]
     for part in parts:
-        name = re.compile(f"{part}=[0-9]+{suffix if part == parts[-1] else ''}")
-        found = ((folder, entry) for folder in folders for entry in storage.entries(f"{root}/{folder}"))
-        folders = [posixpath.join(folder, entry.base_name) for folder, entry in found if name.fullmatch(entry.base_name)]
+        pattern = f"{part}=" + "[0-9]" * (4 if part == "year" else 2) + (suffix if part == parts[-1] else "")
+        found = ((folder, entry.base_name) for folder in folders for entry in storage.entries(f"{root}/{folder}"))
+        folders = [posixpath.join(folder, name) for folder, name in found if re.fullmatch(pattern, name)]
     return folders
 
 

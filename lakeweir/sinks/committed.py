@@ -1,18 +1,18 @@
 """Parquet tables that change all at once or not at all, on storage without transactions.
 
 Every load is written to a folder of its own, and counts only once a small numbered commit file names it.
-A stopped load leaves an unnamed folder that no reader sees. No file is ever changed or removed, so earlier
+A stopped load leaves an unnamed folder that no reader sees. No committed file is changed or removed, so earlier
 states stay readable. A table has one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,9 @@ MAX_LOADS = 16
 SMALL_TABLE_ROWS = 5_000_000
 _SMALL_LOAD_SHARE = 0.1
 
+# A keyed table lays a load of more rows than a small table has out in buckets of about this many, by its first key.
+BUCKET_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -69,17 +72,23 @@ class CommittedTable:
             raise FileNotFoundError(f"no table has been committed at {self.root}")
         return no_rows(self.spark, if_absent)
 
-    def read_matching(self, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def read_matching(self, load: DataFrame, keys: Sequence[str], as_of: int | None = None) -> DataFrame:
         """The stored rows that share their keys with a load's, and possibly others.
 
         The keys of a small load are written down, so that Spark knows their size and sends them to the scan of
         the table. Merging a little into a huge table then shuffles only the rows concerned.
         """
-        stored, row_count = self.read(if_absent=load.schema), self.commit().row_count
+        row_count = self.commit(as_of).row_count
         if row_count <= SMALL_TABLE_ROWS:
-            return stored
+            return self.read(as_of, if_absent=load.schema)
         wanted, key_count = materialize_and_measure(load.select(*keys).distinct(), F.count("*"))
-        return lookup(stored, wanted, keys, "left_semi") if key_count <= row_count * _SMALL_LOAD_SHARE else stored
+        if key_count > row_count * _SMALL_LOAD_SHARE:
+            return self.read(as_of)
+        return lookup(self._read_near(wanted, as_of), wanted, keys, "left_semi")
+
+    def _read_near(self, wanted: DataFrame, as_of: int | None) -> DataFrame:
+        """At least the rows of the wanted keys."""
+        return self.read(as_of)
 
     def _add_load(self, rows: DataFrame, note: int | str | None) -> None:
         before = self.commit()
@@ -113,7 +122,8 @@ class CommittedTable:
         schema = StructType.fromJson(commit.schema)
         if not loads:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{name}" for name in loads])
+        folders = [f"{self.root}/{name}" for name in loads]
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _combine(self, commit: Commit, loads: Sequence[str]) -> DataFrame:
         return self._scan(commit, loads)
@@ -153,6 +163,11 @@ class AppendTable(CommittedTable):
         with scratch_scope():
             self.append(one_per_key(self.unseen(rows, identity), identity))
 
+    def as_sql(self) -> str:
+        """The rows of a table that has some, as a query over its folders."""
+        folders = (quote(f"{self.root}/{name}") for name in self.commit().loads)
+        return " UNION ALL ".join(f"SELECT * FROM parquet.{folder}" for folder in folders)
+
     def unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Those of the rows whose identity is not stored."""
         if not self.commit().loads:
@@ -164,7 +179,7 @@ class KeyedTable(CommittedTable):
     """A table in which a load replaces all rows of the keys that it holds.
 
     A load writes only the keys that change, however large the table is. Reading hides the older rows of
-    those keys with one join.
+    those keys with one join. A large load is stored in buckets, so that a small one opens only those of its keys.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], max_loads: int = MAX_LOADS):
@@ -182,7 +197,7 @@ class KeyedTable(CommittedTable):
         """The rows that left or joined the table after a commit. After loads were merged, it may hold others too."""
         latest, earlier = self.commit(), self.commit(number)
         added = self._scan(latest, [name for name in latest.loads if name not in earlier.loads])
-        replaced = having_keys(self.read(number), added, self.keys)
+        replaced = having_keys(self.read_matching(added, self.keys, number), added, self.keys)
         return self._visible(added).unionByName(replaced, allowMissingColumns=True)
 
     def as_sql(self) -> str:
@@ -202,10 +217,42 @@ class KeyedTable(CommittedTable):
             WHERE NOT _removed
         """
 
-    def _combine(self, commit: Commit, loads: Sequence[str]) -> DataFrame:
-        if len(loads) < 2:
-            return self._scan(commit, loads)
-        numbered = [self._scan(commit, [name]).withColumn("_load", F.lit(index)) for index, name in enumerate(loads)]
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        written = super()._write(rows)
+        if (row_count := sum(written.values())) <= max(SMALL_TABLE_ROWS, BUCKET_ROWS):
+            return written
+        (name,), buckets = written, -(-row_count // BUCKET_ROWS)
+        flat = self.spark.read.schema(rows.schema).parquet(f"{self.root}/{name}")
+        bucketed = flat.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+        write_parquet(bucketed, f"{self.root}/{name}.{buckets}", ["_bucket"])
+        filesystem, unpublished = storage.resolve(f"{self.root}/{name}")
+        filesystem.delete_dir(unpublished)
+        return {f"{name}.{buckets}": row_count}
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast("string")), F.lit(buckets))
+
+    def _read_near(self, wanted: DataFrame, as_of: int | None) -> DataFrame:
+        @cache
+        def touched(buckets: str) -> list[int]:
+            return [bucket for (bucket,) in wanted.select(self._bucket(int(buckets))).distinct().collect()]
+
+        def folders_of(load: str) -> list[str]:
+            if not (buckets := load.partition(".")[2]) or self.keys[0] not in wanted.columns:
+                return [load]
+            filled = {entry.base_name for entry in storage.entries(f"{self.root}/{load}")}
+            return [f"{load}/_bucket={bucket}" for bucket in touched(buckets) if f"_bucket={bucket}" in filled]
+
+        commit = self.commit(as_of)
+        return self._visible(self._combine(commit, list(commit.loads), folders_of))
+
+    def _combine(
+        self, commit: Commit, loads: Sequence[str], folders_of: Callable[[str], list[str]] = lambda load: [load]
+    ) -> DataFrame:
+        scans = [self._scan(commit, folders_of(load)) for load in loads] or [self._scan(commit, [])]
+        if len(scans) == 1:
+            return scans[0]
+        numbered = [scan.withColumn("_load", F.lit(index)) for index, scan in enumerate(scans)]
         last_touch = reduce(DataFrame.union, numbered[1:]).groupBy(*self.keys).agg(F.max("_load").alias("_last"))
         earlier = lookup(reduce(DataFrame.union, numbered[:-1]), last_touch, self.keys, "left")
         survivors = earlier.where(F.col("_last").isNull() | (F.col("_last") == F.col("_load"))).drop("_last")

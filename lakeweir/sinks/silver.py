@@ -37,6 +37,12 @@ class SilverTable:
         """The rows in the table's folders, with their time parts."""
         return read_partitioned(self.lake.spark, self.root, self.schema, MINUTE_PARTS, with_files=with_files)
 
+    def read_around(self, uploads: DataFrame) -> DataFrame:
+        """The rows of just those minutes that some uploads fall in."""
+        folder = partition_folder(minute_parts(F.col(self.upload_time), self.lake.zone))
+        folders = [row[0] for row in uploads.select(folder).distinct().collect()]
+        return read_partitioned(self.lake.spark, self.root, self.schema, MINUTE_PARTS, folders)
+
     def table(self) -> DataFrame:
         """The rows as the catalog shows them."""
         return self.lake.catalog.table(self.name)

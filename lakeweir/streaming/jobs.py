@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeweir.functions.keys import DROP_PREFIX, LANDING_PREFIX
 from lakeweir.jobs.ingest import UploadIngestion
+from lakeweir.jobs.launch import RunLauncher
 from lakeweir.jobs.merge import replace_sources, upsert_newest
 from lakeweir.jobs.organize import Organizer
 from lakeweir.models.incremental import IncrementalModel
@@ -39,7 +40,7 @@ def ingest_uploads(
 
 
 def watch_drop_folder(
-    ingestion: UploadIngestion, checkpoint: str, prefix: str = DROP_PREFIX, every: str = POLL_INTERVAL
+    ingestion: UploadIngestion | RunLauncher, checkpoint: str, prefix: str = DROP_PREFIX, every: str = POLL_INTERVAL
 ) -> StreamingQuery:
     """List the drop folder on every tick and ingest what is new.
 

@@ -29,6 +29,18 @@ def test_from_a_dropped_file_to_an_answer(lake, run):
     assert_rows(warnings, [("customer_not_null",), ("event_not_null",)])
     question = "SELECT amount, hour FROM model_clean_transactions JOIN ventas USING (id_transaccion)"
     assert_rows(run("sql", question, "--project", "sales"), [(20.0, 10)])
+    assert_rows(run("sql", "SELECT status FROM ingestion_runs"), [("SUCCESS",)])
+
+
+def test_later_sessions_see_later_merges_and_compactions_under_the_same_names(lake, run):
+    question = "SELECT (SELECT sum(cantidad) FROM merged_transactions) AS merged, sum(n) AS hourly FROM parquet_by_hour"
+    for version, totals in [(1, (1, 1)), (2, (2, 3))]:
+        drop(lake, ("ingest/ventas.csv", at(version), b"id_transaccion,cantidad\nt1,%d\n" % version))
+        drop(lake, (f"landing/parquet/{version}.parquet", at(version), parquet_file(n=[version])))
+        run("load", "transaction_files")
+        assert_rows(run("merge", "merged_transactions"), [(1,)])
+        run("organize")
+        assert_rows(run("sql", question), [totals])
 
 
 def test_the_commands_of_the_hourly_data_set(lake, run):

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from lakeweir.jobs.merge import upsert_newest
 from lakeweir.jobs.tables import CheckedRows
+from lakeweir.models import build
 from lakeweir.models.build import build_project, run_sql
 from lakeweir.models.incremental import daily_revenue
-from lakeweir.models.project import Model, Project, ProjectError, sales_project
+from lakeweir.models.project import Model, Project, ProjectError, Snapshot, sales_project
+from lakeweir.operators.history import Tracking
 from lakeweir.operators.quality import DataTestError, NotNull
 from lakeweir.operators.versions import current_rows
 from lakeweir.plans import analytics, analytics_sql
@@ -86,6 +88,22 @@ def test_a_project_in_a_folder_follows_its_table(spark, lake, tmp_path):
         build_project(project, lake, strict=True)
 
 
+def test_a_later_build_gives_its_snapshot_only_the_new_loads_however_late(spark, lake, monkeypatch):
+    project = Project(["prices"], snapshots=[Snapshot("history", "prices", Tracking("id", ["valor"]))])
+    prices, update, given = SilverTable(lake, "prices", BATCH_ROW), build.update_snapshot, []
+
+    def recording(snapshot, lake, rows):
+        given.append(rows_of(rows.select("id", "valor")))
+        return update(snapshot, lake, rows)
+
+    monkeypatch.setattr(build, "update_snapshot", recording)
+    for load in ([(5, 7, 1.0)], [(0, 8, 2.0), (9, 7, 3.0)], []):
+        prices.append(frame(spark, [("a", at(minute), 1, key, None, valor) for minute, key, valor in load], BATCH_ROW))
+        build_project(project, lake)
+    assert given == [[(7, 1.0)], [(7, 3.0), (8, 2.0)]]
+    assert_rows(lake.catalog.table("history").select("id", "valid_to"), [(7, at(9)), (7, None), (8, None)])
+
+
 def test_strict_data_tests_fail(spark, awkward_dir):
     with pytest.raises(DataTestError, match="id_not_null"):
         analytics.data_tests(spark, awkward_dir, strict=True)

@@ -11,6 +11,7 @@ from lakeweir.jobs.tables import VersionedSources
 from lakeweir.plans import silver_sql
 from lakeweir.plans.loads import SECOND_LOAD_FROM, two_loads
 from lakeweir.schemas import BATCH_ROW, SOURCE_VERSION, TRANSACTION, TRANSACTION_ID
+from lakeweir.sinks import committed
 from lakeweir.sinks.committed import KeyedTable
 from lakeweir.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
@@ -75,6 +76,20 @@ def test_a_small_load_meets_only_its_own_keys_of_a_large_table(spark, lake):
     assert table.read_matching(spark.range(60), ["id"]).count() == 100
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_merge_opens_only_the_buckets_of_its_own_keys(spark, lake, monkeypatch):
+    monkeypatch.setattr(committed, "BUCKET_ROWS", 10)
+    table = lake.keyed_table("t", ["id"])
+    upsert_newest(table, frame(spark, [("a", at(0), number, number, "old") for number in range(100)], BATCH_ROW))
+    correction = frame(spark, [("a", at(1), 1, 7, "new")], BATCH_ROW)
+    assert len(table.read().inputFiles()) == 10
+    assert len(table.read_matching(correction, ["id"]).inputFiles()) == 2, "one bucket and the list of keys"
+    upsert_newest(table, correction)
+    for rows in (table.read(), spark.sql(table.as_sql())):
+        assert_rows(rows.groupBy("fecha", "first_seen").count(), [("old", at(0), 99), ("new", at(0), 1)])
+    assert_rows(table.rows_changed_since(1).select("id", "fecha"), [(7, "old"), (7, "new")])
+
+
 def test_replacing_sources_does_not_depend_on_the_loads(lake, loads, awkward_dir):
     table = lake.keyed_table("t", ["source_key"])
     for load in loads:
