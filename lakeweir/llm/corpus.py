@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeweir.llm.texts import pieces
 
-MAX_BROADCAST_IDS = 4_000_000
+MAX_BROADCAST_IDS = 2_000_000
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -61,4 +61,5 @@ def _is_small(listed: DataFrame) -> bool:
 
 def _by_ids(docs: DataFrame, listed: DataFrame, how: str, broadcast: bool) -> DataFrame:
     ids = listed.select(F.col("doc_id").alias("listed_id"))
-    return docs.join(F.broadcast(ids) if broadcast else ids, docs["doc_id"] == ids["listed_id"], how)
+    # Either join gives the rows in a fixed order, so a task that is run again cuts them into the same batches.
+    return docs.join(ids.hint("broadcast" if broadcast else "merge"), docs["doc_id"] == ids["listed_id"], how)

@@ -5,15 +5,15 @@ therefore pass that prefix filter under every order (Rong et al., "Efficient and
 Similarity Join", 2013). The filters are applied from the cheapest to the sharpest:
 
 1. Longest shingles first, which needs no statistics. These prefixes are half as long again as they must be, so a link
-   needs about a third of one to be shared. A document that only has a phrase or a licence in common with others is done.
+   needs about a third of one to be shared. A document that only shares a phrase or a licence with others is done.
 2. Rarest first, by exact counts over all shingles of all remaining texts. Texts whose prefixes meet form a block.
 3. Within a block, the filters of three orders are intersected pair by pair, and what passes is verified.
 
-Pairs never become rows. A large block is first searched in overlapping tiles, which connects a group of near copies at
-linear cost; only its members outside the largest group are then held against all the others.
+To find groups, pairs never become rows. A large block is first searched in overlapping tiles, which connects a group of
+near copies at linear cost; only its members outside the largest group are then held against all the others.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeweir import tasks
 from lakeweir.llm.arrays import mix
 from lakeweir.llm.corpus import having_ids, id_and_text, lacking_ids
 from lakeweir.llm.postings import shared_postings
-from lakeweir.llm.shingles import ShingleSets, spanning_links
+from lakeweir.llm.shingles import LocalJoin, ShingleSets
 from lakeweir.llm.texts import PIECE_BYTES, pieces, whole_groups
 from lakeweir.operators.components import component_roots
 from lakeweir.operators.keyed import lookup, with_group_totals
@@ -50,6 +51,30 @@ def jaccard_components(docs: DataFrame, words: int = 5, threshold: float = 0.8)
     return groups.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
+def jaccard_pairs(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The links themselves: ``doc_id``, a smaller ``other_id`` and their ``similarity``.
+
+    Copies of a text link only with the first of them, which stands for them all in its links with every other similar
+    text. Sets and odd rows are those of ``jaccard_components``. Where near copies abound, that is far cheaper.
+    """
+    exact = _exact(threshold)
+
+    def all_links(join: LocalJoin, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for row, high in enumerate(ids):
+            others, similarities = join.links_of(row, ids < high)
+            yield pa.record_batch({"high": np.full(len(others), high), "low": ids[others], "similarity": similarities})
+
+    def build() -> DataFrame:
+        texts, copies, members = _candidates(id_and_text(docs), _set_sizes(docs, words), words, exact)
+        parts = _parts(F.col("block_weight"))
+        tiles = _tiles_of_parts(members, F.pmod(F.xxhash64("text_id"), parts), parts)
+        links = _search(tiles, texts, words, exact, all_links, "high long, low long, similarity double")
+        pairs = links.unionByName(copies.withColumn("similarity", F.lit(1.0))).groupBy("high", "low").max("similarity")
+        return pairs.toDF("doc_id", "other_id", "similarity")
+
+    return materialize_steps(docs.sparkSession, build)
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the least id of each group that ``jaccard_components`` finds, with all its columns.
 
@@ -76,14 +101,37 @@ def _set_sizes(docs: DataFrame, words: int) -> DataFrame:
 
 def _near_duplicates(docs: DataFrame, sizes: DataFrame, words: int, threshold: float) -> DataFrame:
     """A stored table with the ``doc_id`` and ``component_id`` of every document but the first of its group."""
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(1_000_000)
+    exact = _exact(threshold)
     roots = materialize_steps(docs.sparkSession, lambda: _roots(id_and_text(docs), sizes, words, exact))
     return roots.toDF("doc_id", "component_id")
 
 
+def _exact(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
 def _roots(docs: DataFrame, sizes: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    texts, copies, members = _candidates(docs, sizes, words, threshold)
+
+    def spanning_links(join: LocalJoin, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"high": ids, "low": ids[join.first_rows()]})
+
+    def joined_up(tiles: DataFrame, known: DataFrame) -> DataFrame:
+        links = _search(tiles, texts, words, threshold, spanning_links, "high long, low long")
+        return component_roots(materialize(links.where("high > low").unionByName(known)))
+
+    # Each member of a large block enters two of its tiles, so that what they find joins up.
+    count = _parts(F.when(F.col("block_weight") > TILE_SHINGLES, 2 * F.col("block_weight")).otherwise(1))
+    overlapping = F.array_distinct(F.array(*[F.pmod(F.xxhash64("text_id", F.lit(seed)), count) for seed in (1, 2)]))
+    roots = joined_up(members.withColumn("tile", F.explode(overlapping)), copies)
+    rest, is_unsettled = materialize_and_measure(_unsettled_tiles(members, roots), F.count("*"))
+    return joined_up(rest, roots) if is_unsettled else roots
+
+
+def _candidates(docs: DataFrame, sizes: DataFrame, words: int, threshold: Fraction) -> tuple[DataFrame, ...]:
+    """The distinct texts that may have links, the links ``high > low`` of their copies, and the members of blocks."""
     spark = docs.sparkSession
     remaining = materialize_steps(spark, lambda: _meeting_by_length(docs, sizes, words, threshold))
     texts = materialize(
@@ -94,18 +142,7 @@ def _roots(docs: DataFrame, sizes: DataFrame, words: int, threshold: Fraction) -
     originals = texts.select("digest", F.col("doc_id").alias("low"))
     copies = remaining.select("digest", F.col("doc_id").alias("high")).join(originals, "digest").drop("digest")
     members = materialize_steps(spark, lambda: _blocks_by_rarity(texts, words, threshold))
-
-    # Each member of a large block enters two of its tiles, so that what they find joins up.
-    tiles = _parts(F.when(F.col("block_weight") > TILE_SHINGLES, 2 * F.col("block_weight")).otherwise(1))
-    overlapping = F.array_distinct(F.array(*[F.pmod(F.xxhash64("text_id", F.lit(seed)), tiles) for seed in (1, 2)]))
-    links = _links(members.withColumn("tile", F.explode(overlapping)), texts, words, threshold)
-    roots = component_roots(materialize(links.unionByName(copies).where("high > low")))
-
-    rest, count = materialize_and_measure(_unsettled_tiles(members, roots), F.count("*"))
-    if not count:
-        return roots
-    links = _links(rest, texts, words, threshold).where("high > low")
-    return component_roots(materialize(links.unionByName(roots).distinct()))
+    return texts, copies.where("high > low"), members
 
 
 def _meeting_by_length(docs: DataFrame, sizes: DataFrame, words: int, threshold: Fraction) -> DataFrame:
@@ -161,24 +198,28 @@ def _blocks_by_rarity(texts: DataFrame, words: int, threshold: Fraction) -> Data
     return with_group_totals(members, ["block"], *totals).where("members > 1").drop("members")
 
 
-def _links(placed: DataFrame, texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Search tiles, several small ones at a time, for links ``high >= low`` that span their groups."""
+def _search(
+    tiles: DataFrame,
+    texts: DataFrame,
+    words: int,
+    threshold: Fraction,
+    report: Callable[[LocalJoin, np.ndarray], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Join the texts of each tile, or of several small ones at a time. ``report`` also gets their ascending ids."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_groups(batches, "tile", PIECE_BYTES):
-            distinct = tiles.take(np.unique(tiles["text_id"].to_numpy(), return_index=True)[1]).sort_by("doc_id")
-            ids = distinct["doc_id"].to_numpy()
-            firsts = ids.copy()
-            for first, others in spanning_links(ShingleSets(distinct["text"], words), threshold):
-                firsts[others] = ids[first]
-            yield pa.record_batch({"high": ids, "low": firsts})
+        for some in whole_groups(batches, "tile", PIECE_BYTES):
+            distinct = some.take(np.unique(some["text_id"].to_numpy(), return_index=True)[1]).sort_by("doc_id")
+            join = LocalJoin(ShingleSets(distinct["text"], words), threshold)
+            yield from tasks.in_large_batches(report(join, distinct["doc_id"].to_numpy()))
 
     return (
-        placed.select(F.xxhash64("block", "tile").alias("tile"), "text_id")
+        tiles.select(F.xxhash64("block", "tile").alias("tile"), "text_id")
         .join(texts.select("text_id", "doc_id", "text"), "text_id")
         .repartition("tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(search, "high long, low long")
+        .mapInArrow(search, schema)
     )
 
 
@@ -197,15 +238,17 @@ def _unsettled_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
         .where("groups > 1")
     )
     settled = F.col("root") == F.col("largest.root")
-    loose_parts, settled_parts = _parts(F.col("block_weight") - F.col("largest.weight")), _parts(F.col("largest.weight"))
-    spot = F.xxhash64("text_id")
+    settled_parts = _parts(F.col("largest.weight"))
+    loose_parts, spot = _parts(F.col("block_weight") - F.col("largest.weight")), F.xxhash64("text_id")
     part = F.when(settled, loose_parts + F.pmod(spot, settled_parts)).otherwise(F.pmod(spot, loose_parts))
-    partners = F.sequence(F.lit(0), F.when(settled, loose_parts).otherwise(loose_parts + settled_parts) - 1)
-    return (
-        lookup(labelled, largest, ["block"])
-        .select("block", "text_id", part.alias("part"), F.explode(partners).alias("partner"))
-        .select("block", "text_id", F.sort_array(F.array("part", "partner")).alias("tile"))
-    )
+    partners = F.when(settled, loose_parts).otherwise(loose_parts + settled_parts)
+    return _tiles_of_parts(lookup(labelled, largest, ["block"]), part, partners)
+
+
+def _tiles_of_parts(members: DataFrame, part: Column, partners: Column) -> DataFrame:
+    """A tile for the ``part`` of each member and each of the first so many parts of its block."""
+    paired = members.select("block", "text_id", part.alias("part"), F.explode(F.sequence(F.lit(0), partners - 1)))
+    return paired.select("block", "text_id", F.sort_array(F.array("part", "col")).alias("tile"))
 
 
 def _parts(weight: Column) -> Column:

@@ -64,7 +64,8 @@ def train_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageMod
         totals = defaultdict(lambda: np.zeros(1 << bits, np.int64))
         for piece in pieces(batches):
             for language in piece["lang"].unique():
-                _, buckets, counts = ngram_counts(strings(piece["text"].filter(pc.equal(piece["lang"], language))), bits)
+                texts = strings(piece["text"].filter(pc.equal(piece["lang"], language)))
+                _, buckets, counts = ngram_counts(texts, bits)
                 np.add.at(totals[language.as_py()], buckets, counts)
         for language, counts in totals.items():
             seen = np.flatnonzero(counts)

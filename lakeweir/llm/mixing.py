@@ -56,10 +56,10 @@ class Mix:
         ``epoch`` numbers the repeats from 0 and replaces any column of that name.
         """
         plan = materialize_steps(docs.sparkSession, lambda: self._plan(materialize(self._sizes(docs))))
-        name = unused_name(docs, "plan")
+        source, name = unused_name(docs, "source"), unused_name(docs, "plan")
         copies = self._copies(F.col(name))
-        planned = lookup(docs, plan.withColumnRenamed("plan", name), ["source"]).where(copies > 0)
-        return planned.withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1))).drop(name)
+        planned = docs.join(plan.toDF(source, name), F.col("source").eqNullSafe(F.col(source))).where(copies > 0)
+        return planned.withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1))).drop(source, name)
 
     def _sizes(self, docs: DataFrame) -> DataFrame:
         words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))

@@ -100,9 +100,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """A model of three grades read from ``labels``: harmless, toxic, and toxic without any quality to make up for it."""
-    worthless = F.col("quality").eqNullSafe(0).cast("int")
-    grades = read_table(spark, data_dir, "labels").select("doc_id", (F.col("toxic") * (1 + worthless)).alias("grade"))
+    """A model of three grades read from ``labels``: harmless, toxic, and both toxic and of low quality."""
+    is_poor = F.col("quality").eqNullSafe(0).cast("int")
+    grades = read_table(spark, data_dir, "labels").select("doc_id", (F.col("toxic") * (1 + is_poor)).alias("grade"))
     return train_toxicity_model(read_table(spark, data_dir, "documents"), grades)
 
 

@@ -1,6 +1,5 @@
 """Sets of word shingles, and the similarity join of the few thousand that one task holds at a time."""
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -46,37 +45,44 @@ class ShingleSets:
         return ranges(self.offsets[:-1], np.minimum(self.sizes, self.sizes - needed + shared))
 
 
-def spanning_links(sets: ShingleSets, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-    """Each group of sets that links connect, as its first row and its other rows.
+class LocalJoin:
+    """The links among some sets. Only pairs that pass the size filter and every prefix filter are verified."""
 
-    Only pairs that pass every prefix filter are verified, and no pair whose sets are connected already.
-    """
-    _, tokens, holders = np.unique(sets.keys, return_inverse=True, return_counts=True)
-    candidates = candidate_bits(sets, tokens, holders, threshold)
-    unseen, held = np.ones(len(sets.sizes), bool), np.zeros(len(holders), bool)
+    def __init__(self, sets: ShingleSets, threshold: Fraction):
+        self.sets, self.threshold, self.count = sets, threshold, len(sets.sizes)
+        _, self._tokens, holders = np.unique(sets.keys, return_inverse=True, return_counts=True)
+        self._candidates = candidate_bits(sets, self._tokens, holders, threshold)
+        self._held = np.zeros(len(holders), bool)
 
-    def similar_unseen(row: int) -> np.ndarray:
-        others = np.flatnonzero(np.unpackbits(candidates[row], count=len(unseen), bitorder="little") & unseen)
+    def links_of(self, row: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of a mask that link with a row, and their similarities to it."""
+        sets, (above, below) = self.sets, self.threshold.as_integer_ratio()
+        others = np.flatnonzero(np.unpackbits(self._candidates[row], count=self.count, bitorder="little") & among)
         if not len(others):
-            return others
-        size, own = sets.sizes[row], tokens[sets.offsets[row] : sets.offsets[row + 1]]
-        smaller, larger = np.minimum(sets.sizes[others], size), np.maximum(sets.sizes[others], size)
-        others = others[smaller * threshold.denominator >= larger * threshold.numerator]
+            return others, np.empty(0)
+        size, own = sets.sizes[row], self._tokens[sets.offsets[row] : sets.offsets[row + 1]]
+        others = others[np.minimum(sets.sizes[others], size) * below >= np.maximum(sets.sizes[others], size) * above]
         sizes = sets.sizes[others]
-        held[own] = True
-        common = np.add.reduceat(held[tokens[ranges(sets.offsets[others], sizes)]], offsets_of(sizes)[:-1], dtype=int)
-        held[own] = False
-        return others[common * threshold.denominator >= (size + sizes - common) * threshold.numerator]
-
-    for first in range(len(unseen)):
-        if unseen[first]:
-            unseen[first], group = False, [first]
-            for row in group:
-                reached = similar_unseen(row)
-                unseen[reached] = False
-                group.extend(reached.tolist())
-            if len(group) > 1:
-                yield first, np.array(group[1:])
+        self._held[own] = True
+        is_common = self._held[self._tokens[ranges(sets.offsets[others], sizes)]]
+        self._held[own] = False
+        common = np.add.reduceat(is_common, offsets_of(sizes)[:-1], dtype=np.int64)
+        union = size + sizes - common
+        links = common * below >= union * above
+        return others[links], common[links] / union[links]
+
+    def first_rows(self) -> np.ndarray:
+        """For each row, the first that its links reach. No pair is verified whose sets are connected already."""
+        firsts, unseen = np.arange(self.count), np.ones(self.count, bool)
+        for first in range(self.count):
+            if unseen[first]:
+                unseen[first], group = False, [first]
+                for row in group:
+                    reached, _ = self.links_of(row, unseen)
+                    unseen[reached] = False
+                    group.extend(reached.tolist())
+                firsts[group] = first
+        return firsts
 
 
 def candidate_bits(sets: ShingleSets, tokens: np.ndarray, holders: np.ndarray, threshold: Fraction) -> np.ndarray:

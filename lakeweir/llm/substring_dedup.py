@@ -27,8 +27,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive")
     windows = Windows(Words, min_words, gram=max(1, min(12, min_words // 2)), unit_bytes=4)
-    kept = F.rtrim(F.col("kept").cast("string")).alias("kept")
-    return remove_repeats(docs, windows, long_factors).select("doc_id", F.col("n_units").alias("n_words"), "spans", kept)
+    found = remove_repeats(docs, windows, long_factors).withColumnRenamed("n_units", "n_words")
+    return found.withColumn("kept", F.rtrim(F.col("kept").cast("string")))
 
 
 def long_factors(block: Words, doc_ids: np.ndarray, anchors: np.ndarray, length: int) -> tuple[np.ndarray, ...]:

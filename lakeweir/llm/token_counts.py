@@ -1,7 +1,7 @@
 """Exact token counts, and what one histogram of them tells about every context limit.
 
-A corpus of N tokens has fewer than sqrt(2 N) + 1 distinct lengths, so its histogram is small. It is computed once; totals,
-quantiles and truncated totals are then sums over its tail, and never touch a text again.
+A corpus of N tokens has fewer than sqrt(2 N) + 1 distinct lengths, so its histogram is small. It is computed once;
+totals, quantiles and truncated totals are then sums over its tail, and never touch a text again.
 """
 
 import base64

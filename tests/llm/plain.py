@@ -87,13 +87,15 @@ def least_reachable(ids, links):
     return {node: find(node) for node in ids}
 
 
+def jaccard_links(rows, width, threshold):
+    """The greater id, the smaller id and the similarity of every pair of rows that links."""
+    sets = [(doc_id, shingle_set(text, width)) for doc_id, text in rows if doc_id is not None]
+    for (one, ours), (other, theirs) in combinations(sets, 2):
+        if (common := len(ours & theirs)) and common >= Fraction(str(threshold)) * (len(ours) + len(theirs) - common):
+            yield max(one, other), min(one, other), common / len(ours | theirs)
+
+
 def jaccard_groups(rows, width, threshold):
-    sets, threshold = [(doc_id, shingle_set(text, width)) for doc_id, text in rows], Fraction(str(threshold))
-    linkable = [(doc_id, shingles) for doc_id, shingles in sets if shingles and doc_id is not None]
-    links = [
-        (one, other)
-        for (one, ours), (other, theirs) in combinations(linkable, 2)
-        if (common := len(ours & theirs)) and common >= threshold * (len(ours) + len(theirs) - common)
-    ]
+    links = [link[:2] for link in jaccard_links(rows, width, threshold)]
     groups = least_reachable({doc_id for doc_id, _ in rows}, links)
-    return [(doc_id, len(shingles), groups[doc_id]) for doc_id, shingles in sets]
+    return [(doc_id, len(shingle_set(text, width)), groups[doc_id]) for doc_id, text in rows]

@@ -44,7 +44,8 @@ def test_odd_rows_and_items_match_brute_force(spark, monkeypatch, shard_bytes):
 
 
 def test_clean_rows_stay_with_all_their_columns(spark):
-    docs = plain.corpus(spark, [(1, "x A b y"), (2, "a x b"), (2, "a x b"), (None, None)]).withColumnRenamed("key", "hits")
+    docs = plain.corpus(spark, [(1, "x A b y"), (2, "a x b"), (2, "a x b"), (None, None)])
+    docs = docs.withColumnRenamed("key", "hits")
     kept = drop_contaminated(docs, plain.corpus(spark, [(1, "a b")], ITEMS))
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "hits"), [(2, "extra"), (2, "extra"), (None, "extra")])

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from lakeweir.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from lakeweir.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
 from tests.llm import plain
 from tests.support.compare import assert_rows
 
@@ -33,6 +33,14 @@ def test_groups_match_all_pairs(spark, any_room, words, threshold):
     assert_rows(found, plain.jaccard_groups(rows, words, threshold))
 
 
+def test_pairs_hold_every_link_between_different_texts_and_tie_copies_to_their_first(spark, cramped):
+    rows = sorted(row for row in families(1) if (row[0] or 0) >= 1000)
+    firsts = {text: doc_id for doc_id, text in reversed(rows)}
+    expected = [(doc_id, firsts[text], 1.0) for doc_id, text in rows if doc_id != firsts[text]]
+    expected += plain.jaccard_links([(doc_id, text) for text, doc_id in firsts.items()], 3, 0.8)
+    assert_rows(jaccard_pairs(plain.corpus(spark, rows), 3, 0.8), expected)
+
+
 def test_ties_with_the_threshold_link_and_very_long_texts_count_whole(spark):
     long = plain.prose(random.Random(2), 200_000, vocabulary=10**9)
     rows = [(1, " ".join(long)), (2, " ".join(long[:180_000])), (3, " ".join(long[20_050:]))]

@@ -21,7 +21,8 @@ def ngrams(text):
 
 def test_held_out_documents_get_their_language(spark, sample_root):
     folder = str(sample_root / "sf0.01")
-    held_out = document_languages(spark, folder).where("held_out").join(read_table(spark, folder, "documents"), "doc_id")
+    docs = read_table(spark, folder, "documents")
+    held_out = document_languages(spark, folder).where("held_out").join(docs, "doc_id")
     right = [row.lang_pred == row.lang for row in held_out.collect()]
     assert len(right) > 150 and sum(right) >= 0.97 * len(right)
 

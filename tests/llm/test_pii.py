@@ -17,7 +17,6 @@ from lakeweir.llm.pii_training import SPANS, train_pii_tagger
 from lakeweir.llm.tagger import WINDOW, Tagger, splice_points
 from lakeweir.sources.tables import read_table
 from tests.llm import plain
-from tests.support.compare import assert_rows
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -81,7 +80,8 @@ def test_a_span_is_found_wherever_the_windows_cut_it(tagger):
 def test_the_tagger_alone_finds_held_out_spans_and_adds_none_to_clean_texts(spark, sample_root, tagger):
     rows = [row for row in plain.sample_texts(sample_root / "sf0.1") if row[0] < 1500]
     texts = [text for _, text in rows]
-    wanted = {(row, KINDS.index(span.kind), *span[1:]) for row, text in enumerate(texts) for span in pattern_spans(text)}
+    by_pattern = enumerate(map(pattern_spans, texts))
+    wanted = {(row, KINDS.index(kind), start, end) for row, spans in by_pattern for kind, start, end in spans}
     assert len(wanted) > 50 and len(wanted & set(tagger.spans(texts))) >= 0.95 * len(wanted)
     clean = [row for row in rows if not re.search(r"@|[0-9]{2}", row[1])]
     assert find_pii(plain.corpus(spark, clean), tagger).where("size(spans) > 0").count() == 0
