@@ -10,7 +10,7 @@ from lakeweir.sinks.hourly import HourlyDataset
 
 
 def register_stored_tables(lake: Lake, hourly_prefix: str = HOURLY_PREFIX) -> None:
-    """Enter the upload tables, the run history, the feeds, the merged tables and the hourly data set. No row is read."""
+    """Enter the upload tables, run history, feeds, merged tables and hourly data set, without loading any again."""
     ingestion = UploadIngestion(lake)
     ingestion.tables.register()
     RunLauncher(ingestion).register()

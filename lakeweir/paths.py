@@ -1,7 +1,7 @@
 """Object keys as paths of a file system, and back.
 
 A key may have parts that are empty, dots or too long for a file's name, and one key may name the folder of another.
-Such keys are spelled with an escape character that Unicode reserves for a program's own use. All others stay as they are.
+Only such keys are spelled differently, with an escape character that Unicode reserves for a program's own use.
 """
 
 import re

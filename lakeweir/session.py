@@ -66,7 +66,8 @@ def qualify(spark: SparkSession, location: str) -> str:
     if not storage.has_scheme(location):
         location = _default_file_system(spark).removesuffix("/") + os.path.abspath(location)
     if location.startswith(("s3:", "s3a:", "s3n:")):
-        storage.use_s3a_settings(dict(spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix(s3a.PREFIX)))
+        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+        storage.use_s3a_settings(dict(hadoop.getPropsWithPrefix(s3a.PREFIX)))
     return location.rstrip("/")
 
 

@@ -137,7 +137,8 @@ def fields_by_stored_name(schema: StructType) -> dict[str, StructField]:
 
 def with_conflicts(inspected: DataFrame, schema: StructType) -> DataFrame:
     """Give a ``reason`` to each file that cannot enter the schema's columns without a value being changed or lost."""
-    targets = {name: [field.name, field.dataType.simpleString()] for name, field in fields_by_stored_name(schema).items()}
+    fields = fields_by_stored_name(schema)
+    targets = {name: [field.name, field.dataType.simpleString()] for name, field in fields.items()}
     target_of = F.from_json(F.lit(json.dumps(targets)), "map<string, array<string>>")
 
     def misfits(column: Column) -> Column:

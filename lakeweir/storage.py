@@ -50,7 +50,8 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
         return fs.LocalFileSystem(), uri["path"] if uri else location
     store = f"{_ARROW_SCHEMES.get(uri['scheme'], uri['scheme'])}://{uri['authority'] or ''}/"
     if store not in _connections:
-        _connections[store] = _open_bucket(uri["authority"]) if store.startswith("s3:") else fs.FileSystem.from_uri(store)
+        is_s3 = store.startswith("s3:")
+        _connections[store] = _open_bucket(uri["authority"]) if is_s3 else fs.FileSystem.from_uri(store)
     filesystem, base = _connections[store]
     return filesystem, base.rstrip("/") + uri["path"]
 

@@ -111,7 +111,7 @@ def test_readers_see_whole_hours_while_an_object_store_swaps_them(dataset, monke
 
 @pytest.mark.parametrize(
     ("on_object_store", "stop"),
-    [(False, ("files", 2)), (True, ("publish", 1)), *[(True, ("files", step)) for step in (2, 3)], (True, ("close", 1))],
+    [(False, ("files", 2)), (True, ("publish", 1)), (True, ("files", 2)), (True, ("files", 3)), (True, ("close", 1))],
 )
 def test_the_catalog_table_shows_every_hour_old_or_new_at_any_stop(spark, dataset, monkeypatch, on_object_store, stop):
     def shown(dataset):
