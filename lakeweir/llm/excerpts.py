@@ -4,6 +4,9 @@ The anchor of a window is its gram with the least hash (winnowing; Schleimer, Wi
 have equal anchors, and consecutive windows mostly share theirs. An excerpt is the text of such consecutive windows.
 One whose anchor occurs nowhere else repeats nothing; all others go to the block of their anchor. Hashes thus decide
 only where text goes. Whether windows are equal is for the operator to find out from the text of a block.
+
+Hot groups never reach a block. Of whole copies only the first is searched, and the excerpts of an anchor with more
+holders than a block should take are aggregated by their SHA-256 digests.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -31,7 +34,7 @@ _SLICE_WINDOWS = 1 << 15
 _BATCH_EXCERPTS = 4096
 _POSITION = np.uint64((1 << 24) - 1)
 _TO_THE_END = 0xFFFFFFFF
-_EXCERPT = "key long, doc_id long, checksum int, start long, text binary"
+_EXCERPT = "doc_id long, checksum int, start long, end long, text binary"
 
 
 @dataclass(frozen=True)
@@ -92,22 +95,6 @@ def _repeated_spans(texts: DataFrame, windows: Windows, search: BlockSearch) ->
     copies = materialize_steps(spark, lambda: _later_copies(texts))
     excerpts = materialize_steps(spark, lambda: _shared_excerpts(lacking_ids(texts, copies), windows))
 
-    # A crowded anchor would overfill its block. Of its equal excerpts only the first document's go on, since the
-    # others repeat it whole, and these go window by window, each to the block of its own hash.
-    crowded = excerpts.where("crowded").withColumn("digest", F.unhex(F.sha2("text", 256)))
-    crowded = with_group_totals(crowded, ["digest"], F.min("doc_id").alias("first_holder"))
-    if_first = F.when(F.col("doc_id") == F.col("first_holder"), F.col("text")).alias("text")
-    crowded = materialize(crowded.select("doc_id", "checksum", "start", "end", if_first))
-
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            units = windows.units(piece["text"])
-            counts = units.lengths - windows.length + 1
-            for rows, starts in _in_batches(owners_of(counts), ranges(units.offsets[:-1], counts)):
-                ends = starts + windows.length
-                origin = piece["start"].to_numpy()[rows] + starts - units.offsets[rows]
-                yield _excerpt_batch(piece, rows, units.hashes(starts, ends), origin, units.cut(starts, ends))
-
     def search_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "key", BLOCK_BYTES):
             units = windows.units(block["text"])
@@ -120,14 +107,39 @@ def _repeated_spans(texts: DataFrame, windows: Windows, search: BlockSearch) ->
     searched = (
         excerpts.where("NOT crowded")
         .drop("crowded", "end")
-        .unionByName(crowded.where("text IS NOT NULL").mapInArrow(split, _EXCERPT))
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(search_blocks, "doc_id long, checksum int, span long")
     )
-    whole = (F.shiftleft("start", 32) + F.col("end")).alias("span")
-    found = searched.unionByName(crowded.where("text IS NULL").select("doc_id", "checksum", whole))
-    return found.unionByName(copies).groupBy("doc_id", "checksum").agg(F.collect_list("span").alias("spans"))
+    crowded = materialize_steps(spark, lambda: _crowded_spans(excerpts.where("crowded"), windows))
+    found = searched.unionByName(crowded).unionByName(copies)
+    return found.groupBy("doc_id", "checksum").agg(F.collect_list("span").alias("spans"))
+
+
+def _crowded_spans(excerpts: DataFrame, windows: Windows) -> DataFrame:
+    """The repeats around anchors that would overfill a block, by aggregates and joins that no hot text can skew.
+
+    An excerpt that an earlier document has too repeats whole. The others are judged the same way, window by window.
+    """
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            units = windows.units(piece["text"])
+            counts = units.lengths - windows.length + 1
+            for rows, starts in _in_batches(owners_of(counts), ranges(units.offsets[:-1], counts)):
+                origins = piece["start"].to_numpy()[rows]
+                yield _excerpt_batch(piece, units, rows, starts, starts + windows.length, origins)
+
+    def judged(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        rows = with_group_totals(rows, ["digest"], F.min("doc_id").alias("first_holder"))
+        if_first = F.when(F.col("doc_id") == F.col("first_holder"), F.col("text"))
+        return rows.select("doc_id", "checksum", "start", "end", "first_holder", if_first.alias("text"))
+
+    whole = materialize(judged(excerpts))
+    single = judged(materialize(whole.where("doc_id = first_holder").mapInArrow(split, _EXCERPT)))
+    span = (F.shiftleft("start", 32) + F.col("end")).alias("span")
+    return whole.union(single).where("doc_id > first_holder").select("doc_id", "checksum", span)
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
@@ -155,8 +167,8 @@ def _shared_excerpts(texts: DataFrame, windows: Windows) -> DataFrame:
             anchors = windows.anchors(units)
             wanted = np.isin(anchors[0], shared)
             for keys, rows, starts, ends in _in_batches(*(column[wanted] for column in anchors)):
-                batch = _excerpt_batch(piece, rows, keys, starts - units.offsets[rows], units.cut(starts, ends))
-                batch = batch.append_column("end", pa.array(ends - units.offsets[rows]))
+                batch = _excerpt_batch(piece, units, rows, starts, ends)
+                batch = batch.append_column("key", pa.array(keys.view(np.int64)))
                 yield batch.append_column("crowded", pa.array(np.isin(keys, crowded)))
 
     expected = 2 * text_bytes(texts) / windows.unit_bytes / (windows.length - windows.gram + 2)
@@ -168,7 +180,7 @@ def _shared_excerpts(texts: DataFrame, windows: Windows) -> DataFrame:
         .agg(F.collect_list("key").alias("shared"), F.collect_set(crowded_key).alias("crowded"))
     )
     concerned = having_ids(texts, per_document).join(per_document, "doc_id")
-    return concerned.mapInArrow(extract, f"{_EXCERPT}, end long, crowded boolean")
+    return concerned.mapInArrow(extract, f"{_EXCERPT}, key long, crowded boolean")
 
 
 def _in_batches(*columns: np.ndarray) -> Iterator[list[np.ndarray]]:
@@ -177,7 +189,14 @@ def _in_batches(*columns: np.ndarray) -> Iterator[list[np.ndarray]]:
 
 
 def _excerpt_batch(
-    piece: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, starts: np.ndarray, texts: pa.Array
+    piece: pa.RecordBatch,
+    units: Bytes,
+    rows: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    origins: np.ndarray | int = 0,
 ) -> pa.RecordBatch:
-    columns = [keys.view(np.int64), piece["doc_id"].take(rows), piece["checksum"].take(rows), starts, texts]
-    return pa.record_batch(columns, ["key", "doc_id", "checksum", "start", "text"])
+    """Ranges of a piece's units as excerpts. ``origins`` tells where in its document each row's text begins."""
+    shift = origins - units.offsets[rows]
+    columns = [piece["doc_id"].take(rows), piece["checksum"].take(rows), starts + shift, ends + shift]
+    return pa.record_batch([*columns, units.cut(starts, ends)], ["doc_id", "checksum", "start", "end", "text"])

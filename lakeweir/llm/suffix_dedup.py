@@ -19,8 +19,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` UTF-8 bytes which a document with a smaller id has too.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` and the ``kept`` bytes, which
-    are binary because a span may begin or end inside a character. Strings are judged on the input, never cross
-    documents, and are compared byte by byte.
+    are binary because a span may begin or end inside a character. Strings are judged on the input and never
+    cross documents.
 
     A null text is empty, and a text of any length is searched whole. A row without an id loses nothing and costs
     others nothing. Rows with the same id are judged separately and never against each other. An empty table gives no

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakeweir.llm.excerpts import CROWDED_HOLDERS, Windows, remove_repeats
 from lakeweir.llm.substring_dedup import ReferenceIndex, remove_repeated_passages
 from lakeweir.llm.suffix_dedup import deep_shallow_sort, remove_repeated_bytes
 from lakeweir.llm.texts import Bytes, Words
@@ -49,6 +50,16 @@ def test_an_empty_table_gives_no_rows(spark, operator):
     assert operator(plain.corpus(spark, [])).collect() == []
 
 
+def test_a_text_that_repeats_one_window_all_along_overfills_no_block(spark):
+    def search(block, doc_ids, anchors, length):
+        assert np.unique(anchors, return_counts=True)[1].max() <= CROWDED_HOLDERS
+        return np.empty((3, 0), np.int64)
+
+    rows = [(1, "a" * 100_000), (2, "b" + "a" * 50_000), *[(n, f"{n}{'-' * 55}x") for n in range(3, 1200)]]
+    found = remove_repeats(plain.corpus(spark, rows), Windows(Bytes, 50, 24, 1), search)
+    assert_rows(found.where("doc_id < 3").select("doc_id", "kept"), [(1, b"a" * 100_000), (2, b"b")])
+
+
 def test_a_match_that_straddles_two_short_factors_is_found(spark):
     rows = [(1, "a b c x"), (2, "b c d e"), (3, "a b c d e f")]
     assert_rows(remove_repeated_passages(plain.corpus(spark, rows), 4).where("doc_id = 3").select("kept"), [("a f",)])
