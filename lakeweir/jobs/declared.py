@@ -93,7 +93,7 @@ def load_feed(lake: Lake, feed: Feed, objects: DataFrame, readers: Readers = REA
     key, table, ledger = F.col("object_key"), feed_table(lake, feed), feed_ledger(lake, feed)
     pending = ledger.unseen(objects.where(feed.matches(key)), OBJECT_VERSION)
     quarantine = lake.quarantine(feed.table)
-    blocks = decode_uploads(pending, readers, quarantine=quarantine.root)
+    blocks = decode_uploads(pending, readers, quarantine=quarantine.root, required=feed.required_column)
     declared = read_declared(blocks, feed.schema, feed.required_column)
     decoded, (rows, rejected) = store_decoded(declared, F.count("row_no"), F.count("reason"))
     logger.info("feed %s read %d new rows and rejected %d uploads", feed.table, rows, rejected)

@@ -3,6 +3,7 @@
 A written table cuts lineage, outlives any executor and tells the optimizer its true size.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -23,13 +24,18 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused location under ``spark.checkpoint.dir``, which only a local session may leave unset."""
+    """An unused location under ``spark.checkpoint.dir``, which only a local session may leave unset.
+
+    Such a session gets a temporary folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeweir-"))
+        own = tempfile.TemporaryDirectory(prefix="lakeweir-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        context.setCheckpointDir(own.name)
         shared = context.getCheckpointDir()
     return f"{qualify(spark, shared)}/{purpose}-{uuid.uuid4().hex}"
 

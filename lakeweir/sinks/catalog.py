@@ -4,6 +4,7 @@ import hashlib
 import logging
 import posixpath
 import re
+import threading
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -27,6 +28,9 @@ _DDL_SETTINGS = {
     "spark.sql.hive.gatherFastStats": "false",
 }
 
+# A session has one current database, which the streams of different lakes must not change under each other.
+_current_database_lock = threading.Lock()
+
 logger = logging.getLogger(__name__)
 
 
@@ -88,18 +92,23 @@ class Catalog:
     def has_table(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.full_name(name))
 
+    def has_registered(self, table: ExternalTable) -> bool:
+        """Whether the catalog has this very table, rather than none or another of the same name."""
+        return self.has_table(table.stored_name) and self._digest_of(self.full_name(table.stored_name)) == table.digest
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.full_name(name))
 
     def sql(self, text: str) -> DataFrame:
         """Run any SQL text, in which the tables and views of this database need no prefix."""
         self._create_database()
-        before = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(quote(self.database))
-        try:
-            return self.spark.sql(text)
-        finally:
-            self.spark.catalog.setCurrentDatabase(before)
+        with _current_database_lock:
+            before = self.spark.catalog.currentDatabase()
+            self.spark.catalog.setCurrentDatabase(quote(self.database))
+            try:
+                return self.spark.sql(text)
+            finally:
+                self.spark.catalog.setCurrentDatabase(before)
 
     def create_view(self, name: str, query: str) -> None:
         self._create_database()

@@ -186,15 +186,18 @@ class HourlyDataset:
         return run.store("files", files.withColumn("run", F.lit(run.name)))
 
     def _register(self, new_folders: Iterable[str] = ()) -> None:
-        if columns := schema_ddl(self.schema()):
-            table = ExternalTable(self.name, self.root, columns, HOUR_PARTS, list(new_folders), gains_columns=True)
+        if (table := self._definition(new_folders)).columns_ddl:
             self.lake.catalog.register([table])
 
+    def _definition(self, new_folders: Iterable[str] = ()) -> ExternalTable:
+        columns = schema_ddl(self.schema())
+        return ExternalTable(self.name, self.root, columns, HOUR_PARTS, list(new_folders), gains_columns=True)
+
     def _divert(self, run: Run) -> None:
         self._point_staged_hours(run, run.stage)
 
     def _point_staged_hours(self, run: Run, root: str) -> None:
-        if self.lake.catalog.has_table(self.name):
+        if self.lake.catalog.has_registered(self._definition()):
             self._register()
             self.lake.catalog.point_partitions(self.name, root, partition_folders(run.stage, HOUR_PARTS))
 

@@ -48,17 +48,28 @@ def of_format(objects: DataFrame, extension: str) -> DataFrame:
 
 
 def decode_uploads(
-    objects: DataFrame, readers: Readers = READERS, block_bytes: int = BLOCK_BYTES, quarantine: str | None = None
+    objects: DataFrame,
+    readers: Readers = READERS,
+    block_bytes: int = BLOCK_BYTES,
+    quarantine: str | None = None,
+    required: str | None = None,
 ) -> DataFrame:
     """The blocks of every distinct version that is no folder marker. A bad file gets a reason and stops nothing.
 
     Its bytes, however many, are streamed to the folder ``quarantine`` at once, before its key can be overwritten.
+    A file whose header does not even mention the ``required`` column is checked, but its cells stay in the task.
     """
+
+    def decode(upload: dict) -> Iterator[dict]:
+        for block in _decode(upload, readers, block_bytes):
+            is_wanted = not required or any(required.lower() in field.lower() for field in block.get("header", ()))
+            yield block if is_wanted else {**block, "columns": None, "size": 0}
+
     key = F.col("object_key")
     copy = keys.under(f"{quarantine}/files", keys.version_id(key, F.col("last_modified")))
     additions = {"format": keys.upload_format(key), **({"kept_at": copy} if quarantine else {})}
     classified = share_out(objects.where(~keys.is_folder_marker(key))).withColumns(additions)
-    return tasks.flat_map(classified, lambda upload: _decode(upload, readers, block_bytes), BLOCK, weigh)
+    return tasks.flat_map(classified, decode, BLOCK, weigh)
 
 
 def store_decoded(decoded: DataFrame, *totals: Column) -> tuple[DataFrame, Sequence]:
