@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,16 @@ def attach(docs: DataFrame, findings: DataFrame, keys: list[str]) -> DataFrame:
     return concerned.unionByName(_by_ids(docs, findings, "left_anti", broadcast=True), allowMissingColumns=True)
 
 
+def broadcast_model(docs: DataFrame, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, so that executors need no copy of the package."""
+
+    class Travelling:
+        def __reduce__(self) -> tuple:
+            return cloudpickle.loads, (cloudpickle.dumps(model),)
+
+    return docs.sparkSession.sparkContext.broadcast(Travelling())
+
+
 def _is_small(listed: DataFrame) -> bool:
     return listed.count() <= MAX_BROADCAST_IDS
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.arrays import merge_spans, ranges
-from lakeweir.llm.corpus import id_and_text, per_text, text_bytes, unused_name
+from lakeweir.llm.corpus import broadcast_model, id_and_text, per_text, text_bytes, unused_name
 from lakeweir.llm.texts import ALPHANUMERIC_LOWERED, Words, list_array
 from lakeweir.llm.wu_manber import Patterns
 from lakeweir.scratch import materialize
@@ -71,7 +71,7 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, window: int, name: str) ->
 
     def search(shard: int) -> Column:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard).distinct()
-        searcher = docs.sparkSession.sparkContext.broadcast(_Searcher(own.toArrow(), window))
+        searcher = broadcast_model(docs, _Searcher(own.toArrow(), window))
         return per_text(lambda texts: searcher.value.hits(texts), _HITS)
 
     docs, hits = docs.withColumn(name, search(0)), F.col(name)

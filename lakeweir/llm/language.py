@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.arrays import run_heads, runs, weighted_slices
-from lakeweir.llm.corpus import id_and_text, per_text
+from lakeweir.llm.corpus import broadcast_model, id_and_text, per_text
 from lakeweir.llm.texts import code_points, pieces, strings
 
 UNDETERMINED = "und"
@@ -89,7 +89,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that is null or has no letter is ``und`` with score 0, as is every text for a model that learned nothing. A tie
     goes to the first language in code point order. An empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs, model)
     prediction = per_text(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
     return id_and_text(docs).select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*")
 

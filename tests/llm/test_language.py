@@ -1,10 +1,13 @@
 """Language identification: held-out accuracy, and the posterior against unhashed naive Bayes."""
 
 import math
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
 
+from lakeweir.llm.corpus import broadcast_model
 from lakeweir.llm.language import identify_languages, train_language_model
 from lakeweir.llm.queries import document_languages
 from lakeweir.sources.tables import read_table
@@ -51,3 +54,11 @@ def test_odd_rows(spark):
 def test_a_model_of_an_empty_table_determines_nothing(spark):
     model = train_language_model(plain.corpus(spark, [], SCHEMA))
     assert_rows(identify_languages(plain.corpus(spark, [(1, "the")]), model), [(1, "und", 0.0)])
+
+
+def test_a_broadcast_model_works_in_a_process_without_the_package(spark, tmp_path):
+    docs = plain.corpus(spark, LESSONS, SCHEMA)
+    shared = broadcast_model(docs, train_language_model(docs))
+    script = "import pickle, sys, pyarrow; print(pickle.load(sys.stdin.buffer).predict(pyarrow.array(['été']))[0][0])"
+    with open(shared._path, "rb") as pickled:
+        assert subprocess.check_output([sys.executable, "-E", "-c", script], stdin=pickled, cwd=tmp_path) == b"fr\n"
