@@ -1,13 +1,15 @@
 """Selecting documents by id and adding columns to them, while moving as little text as possible."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeweir.llm.texts import pieces
+from lakeweir.llm.texts import PIECE_BYTES, pieces
+from lakeweir.session import session_settings
 
 MAX_BROADCAST_IDS = 2_000_000
 SPANS = "array<struct<start: long, end: long>>"
@@ -27,6 +29,11 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
     return F.arrow_udf(in_pieces, result_type)(F.col("text").cast("string"))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, tasks get their rows in batches little larger than the pieces that they work on."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * PIECE_BYTES})
+
+
 def unused_name(docs: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     while name in map(str.lower, docs.columns):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.arrays import merge_owned_spans, mix, owners_of, ranges, run_heads, runs
-from lakeweir.llm.corpus import SPANS, attach, having_ids, id_and_text, lacking_ids, text_bytes
+from lakeweir.llm.corpus import SPANS, attach, having_ids, id_and_text, lacking_ids, small_batches, text_bytes
 from lakeweir.llm.postings import shared_postings
 from lakeweir.llm.texts import Bytes, pieces, span_lists, whole_groups
 from lakeweir.operators.keyed import with_group_totals
@@ -74,7 +74,8 @@ def remove_repeats(docs: DataFrame, windows: Windows, search: BlockSearch) -> Da
     """For each row: ``doc_id``, ``n_units``, the maximal ``spans`` of units that repeat, and the ``kept`` bytes."""
     # The checksum tells apart different texts that were given the same id.
     texts = id_and_text(docs).withColumn("checksum", F.hash("text"))
-    spans = materialize_steps(docs.sparkSession, lambda: _repeated_spans(texts, windows, search))
+    with small_batches(docs.sparkSession):
+        spans = materialize_steps(docs.sparkSession, lambda: _repeated_spans(texts, windows, search))
 
     def cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeweir import tasks
 from lakeweir.llm.arrays import mix
-from lakeweir.llm.corpus import having_ids, id_and_text, lacking_ids
+from lakeweir.llm.corpus import having_ids, id_and_text, lacking_ids, small_batches
 from lakeweir.llm.postings import shared_postings
 from lakeweir.llm.shingles import LocalJoin, ShingleSets
 from lakeweir.llm.texts import PIECE_BYTES, pieces, whole_groups
@@ -72,7 +72,8 @@ def jaccard_pairs(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> Da
         pairs = links.unionByName(copies.withColumn("similarity", F.lit(1.0))).groupBy("high", "low").max("similarity")
         return pairs.toDF("doc_id", "other_id", "similarity")
 
-    return materialize_steps(docs.sparkSession, build)
+    with small_batches(docs.sparkSession):
+        return materialize_steps(docs.sparkSession, build)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -96,13 +97,15 @@ def _set_sizes(docs: DataFrame, words: int) -> DataFrame:
 
     if words < 1:
         raise ValueError("words must be positive")
-    return materialize(id_and_text(docs).mapInArrow(count, "doc_id long, n_shingles long"))
+    with small_batches(docs.sparkSession):
+        return materialize(id_and_text(docs).mapInArrow(count, "doc_id long, n_shingles long"))
 
 
 def _near_duplicates(docs: DataFrame, sizes: DataFrame, words: int, threshold: float) -> DataFrame:
     """A stored table with the ``doc_id`` and ``component_id`` of every document but the first of its group."""
     exact = _exact(threshold)
-    roots = materialize_steps(docs.sparkSession, lambda: _roots(id_and_text(docs), sizes, words, exact))
+    with small_batches(docs.sparkSession):
+        roots = materialize_steps(docs.sparkSession, lambda: _roots(id_and_text(docs), sizes, words, exact))
     return roots.toDF("doc_id", "component_id")
 
 
