@@ -8,7 +8,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.corpus import id_and_text
@@ -49,9 +49,11 @@ def train_pii_tagger(docs: DataFrame, spans: str | None = None, max_snippets: in
                 yield pa.record_batch({"sort": sorts, "text": snippets, "spans": pa.array(inside, ARROW_SPANS)})
 
     labelled = docs.select("text", F.col(spans).cast(SPANS).alias("spans")) if spans else id_and_text(docs)
-    rank = F.row_number().over(Window.partitionBy("sort").orderBy(F.xxhash64("text"), "spans"))
-    snippets = labelled.mapInArrow(cut, f"sort string, text string, spans {SPANS}").distinct()
-    sample = sorted(snippets.withColumn("rank", rank).where(F.col("rank") <= max_snippets).collect())
+    snippets = labelled.mapInArrow(cut, f"sort string, text string, spans {SPANS}")
+    # Each slot keeps its snippet with the least hash, so a task hands on one per slot, however many copies it meets.
+    slots = snippets.groupBy("sort", F.pmod(F.xxhash64("text"), F.lit(max_snippets)))
+    least = F.min(F.struct(F.xxhash64("text"), "text", "spans")).alias("least")
+    sample = sorted(slots.agg(least).select("sort", "least.text", "least.spans").collect())
     by_sort: dict[str, list[_Parts]] = {}
     for row in sample:
         by_sort.setdefault(row["sort"], []).append(_parts(row["text"], row["spans"]))
