@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeweir import storage, tasks
 from lakeweir.functions import keys
 from lakeweir.functions.keys import under
 from lakeweir.functions.times import HOUR_PARTS
@@ -44,10 +45,14 @@ def resolve_staging_folders(dataset: HourlyDataset) -> None:
         .join(reported, [*OBJECT_VERSION, "fate"], "left_anti"),
     )
 
-    def hours(wanted: str) -> DataFrame:
-        return plan.where(fate == wanted).select("folder").distinct()
+    def hours(*fates: str) -> DataFrame:
+        return plan.where(fate.isin(*fates)).select("folder").distinct()
 
+    # Promoted files are published like a rewritten hour, so the catalog table shows all of them at once.
+    in_stage = under(run.stage, "folder", keys.file_name(F.col("location")))
+    copies = plan.where(fate == hourly.PROMOTED).select(F.col("location").alias("source"), in_stage.alias("target"))
+    tasks.for_each(copies, storage.copy)
     staging = F.concat("folder", F.lit(keys.STAGING_SUFFIX))
-    discards = moves_of(hours(hourly.DISCARDED), under(dataset.root, staging), under(discarded, staging))
-    promotions = dataset.swaps(run, hours(hourly.PROMOTED), under(dataset.root, staging))
-    dataset.journal.commit(run, [discards.union(promotions)])
+    resolved = hours(hourly.DISCARDED, hourly.PROMOTED)
+    leftovers = moves_of(resolved, under(dataset.root, staging), under(discarded, staging))
+    dataset.journal.commit(run, [dataset.swaps(run, hours(hourly.PROMOTED)).union(leftovers)])

@@ -166,14 +166,10 @@ class HourlyDataset:
     def archive(self, run: Run, kind: str) -> str:
         return self.lake.path("archive", self.name, run.name, kind)
 
-    def swaps(self, run: Run, hours: DataFrame, replacement: Column | None = None) -> DataFrame:
-        """The moves that put a replacement in place of each hour's ``folder``, which goes to the archive.
-
-        By default that is a copy of the hour's staged folder, which the table reads in the meantime.
-        """
-        source = under(run.stage, "folder") if replacement is None else replacement
-        displaced = under(self.archive(run, "replaced"), "folder")
-        return moves_of(hours, source, under(self.root, "folder"), displaced, keeps_source=replacement is None)
+    def swaps(self, run: Run, hours: DataFrame) -> DataFrame:
+        """The moves that put a copy of its staged folder in place of each hour's ``folder``, which is archived."""
+        places = (under(root, "folder") for root in (run.stage, self.root, self.archive(run, "replaced")))
+        return moves_of(hours, *places, keeps_source=True)
 
     def departures(self, run: Run, entries: DataFrame) -> DataFrame:
         """The moves that take planned files to their ``final_location``, unless they are overwritten meanwhile."""
@@ -210,7 +206,7 @@ class HourlyDataset:
             former = under(self.root, F.substr("location", F.lit(len(replaced) + 2)))
             tasks.for_each(bystanders.select("location", _out_of_sight(former).alias("target")), _move_if_free)
         self._point_staged_hours(run, self.root)
-        filled = files.where(F.col("fate").isin(RELOCATED, PROMOTED)).select("folder").distinct()
+        filled = files.where(F.col("fate") == RELOCATED).select("folder").distinct()
         self._register([] if storage.exists(run.stage) else [folder for (folder,) in filled.collect()])
         self.ledger.append_once(files, run.name)
 

@@ -46,7 +46,7 @@ def moves_of(
 
     With ``displaced``, whatever lies at the target first goes there. With ``written_by``, a file that was written
     again after that time stays where it is, because it is not the one that the run dealt with. A move that
-    ``keeps_source`` copies instead; the names of its files must be new to the target.
+    ``keeps_source`` puts a copy at the target.
     """
     values = map(F.lit, (source, target, displaced, written_by, keeps_source))
     return rows.select([value.cast(field.dataType).alias(field.name) for value, field in zip(values, _MOVE)])
@@ -152,15 +152,15 @@ def carry_out(
     entry = storage.info(source)
     if entry.type == fs.FileType.NotFound or (written_by and storage.modified_at(entry) > written_by):
         return
+    if keeps_source and entry.is_file:
+        storage.copy(source, target)
+        return
     if keeps_source:
-        endings, copy = storage.files_at(source), target if entry.is_file else f"{source}.copy"
-        if all(storage.exists(target + ending) for ending in endings):
-            return
-        for ending in endings:
-            storage.copy(source + ending, copy + ending)
-        if entry.is_file:
+        if storage.exists(displaced or target) and storage.exists(target):
             return
-        source = copy
+        for ending in storage.files_at(source):
+            storage.copy(source + ending, f"{source}.copy{ending}")
+        source += ".copy"
     if displaced and storage.exists(target):
         storage.move(target, displaced)
     storage.move(source, target)

@@ -1,4 +1,4 @@
-"""What the workbook formats have in common: sparse rows, number formats and the two date systems."""
+"""The cells of a workbook: sparse rows, number formats and the two date systems."""
 
 import re
 from collections.abc import Iterable, Iterator

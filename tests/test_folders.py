@@ -136,6 +136,15 @@ def test_an_object_store_swaps_folders_file_by_file_even_after_a_stop(spark, tmp
     assert found == {"live/a": "staged/a", "live/deep/b": "staged/deep/b", "archive/a": "live/a", "archive/c": "live/c"}
 
 
+def test_a_swap_that_keeps_its_source_can_be_repeated(tmp_path):
+    for name in ("staged/a", "live/a"):
+        storage.write_bytes(f"{tmp_path}/{name}", name.encode())
+    for _ in range(2):
+        carry_out(f"{tmp_path}/staged", f"{tmp_path}/live", f"{tmp_path}/archive", keeps_source=True)
+    found = {name: (tmp_path / name).read_text() for name in file_states(str(tmp_path))}
+    assert found == {"staged/a": "staged/a", "live/a": "staged/a", "archive/a": "live/a"}
+
+
 def test_a_swap_that_stopped_between_its_two_renames_can_be_finished(tmp_path):
     for name in ("staged/new", "archive/old"):
         storage.write_bytes(f"{tmp_path}/{name}", b"")
