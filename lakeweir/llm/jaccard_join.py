@@ -33,6 +33,7 @@ from lakeweir.scratch import materialize, materialize_and_measure, materialize_s
 
 TILE_SHINGLES = 150_000
 _LEAST_TEXT_WEIGHT = 100
+_OVERLAPPING_TILE_TEXTS = 100
 
 
 def jaccard_components(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -126,7 +127,8 @@ def _roots(docs: DataFrame, sizes: DataFrame, words: int, threshold: Fraction) -
         return component_roots(materialize(links.where("high > low").unionByName(known)))
 
     # Each member of a large block enters two of its tiles, so that what they find joins up.
-    count = _parts(F.when(F.col("block_weight") > TILE_SHINGLES, 2 * F.col("block_weight")).otherwise(1))
+    count = F.greatest(_parts(2 * F.col("block_weight")), F.ceil(2 * F.col("members") / _OVERLAPPING_TILE_TEXTS))
+    count = F.when(F.col("is_large"), count).otherwise(1)
     overlapping = F.array_distinct(F.array(*[F.pmod(F.xxhash64("text_id", F.lit(seed)), count) for seed in (1, 2)]))
     roots = joined_up(members.withColumn("tile", F.explode(overlapping)), copies)
     rest, is_unsettled = materialize_and_measure(_unsettled_tiles(members, roots), F.count("*"))
@@ -145,7 +147,7 @@ def _candidates(docs: DataFrame, sizes: DataFrame, words: int, threshold: Fracti
     originals = texts.select("digest", F.col("doc_id").alias("low"))
     copies = remaining.select("digest", F.col("doc_id").alias("high")).join(originals, "digest").drop("digest")
     members = materialize_steps(spark, lambda: _blocks_by_rarity(texts, words, threshold))
-    return texts, copies.where("high > low"), members
+    return texts, materialize(copies.where("high > low")), members
 
 
 def _meeting_by_length(docs: DataFrame, sizes: DataFrame, words: int, threshold: Fraction) -> DataFrame:
@@ -198,7 +200,8 @@ def _blocks_by_rarity(texts: DataFrame, words: int, threshold: Fraction) -> Data
         .distinct()
     )
     totals = F.sum("weight").alias("block_weight"), F.count("*").alias("members")
-    return with_group_totals(members, ["block"], *totals).where("members > 1").drop("members")
+    is_large = (F.col("block_weight") > TILE_SHINGLES) | (F.col("members") > _OVERLAPPING_TILE_TEXTS)
+    return with_group_totals(members, ["block"], *totals).where("members > 1").withColumn("is_large", is_large)
 
 
 def _search(
@@ -229,7 +232,7 @@ def _search(
 def _unsettled_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Tiles that hold every pair of a large block, but for those within the block's largest group."""
     labelled = (
-        members.where(F.col("block_weight") > TILE_SHINGLES)
+        members.where("is_large")
         .join(roots.toDF("doc_id", "root"), "doc_id", "left")
         .withColumn("root", F.coalesce("root", "doc_id"))
     )
