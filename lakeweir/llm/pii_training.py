@@ -1,7 +1,6 @@
 """Training the personal data tagger from labelled spans, and labelling spans where nobody has."""
 
 import random
-import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import islice
@@ -21,7 +20,7 @@ ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),
 
 _WINDOW, _BATCH = 80, 32
 _CONTEXT = 64
-_LOOKALIKE = re.compile("[0-9@]")
+_LOOKALIKES = "0123456789@"
 _UNSURE = "unsure"
 
 # A snippet as its consecutive parts: each a text with its kind, or with none outside a span.
@@ -75,8 +74,8 @@ def _snippets(text: str, spans: list[Span]) -> Iterator[tuple[str, str, list[Spa
     centres = {span.kind: (span.start + span.end) // 2 for span in reversed(spans) if span.kind in KINDS}
     if text and not spans:
         centres["plain"] = zlib.crc32(text[:_WINDOW].encode()) % len(text)
-        if number := _LOOKALIKE.search(text):
-            centres["number"] = number.start()
+        if places := set(map(text.find, _LOOKALIKES)) - {-1}:
+            centres["number"] = min(places)
     for sort, centre in centres.items():
         start, end = max(0, centre - _CONTEXT), min(len(text), centre + _CONTEXT)
         inside = [span for span in spans if span.start < end and span.end > start]

@@ -83,15 +83,31 @@ class Tagger:
         return zip(rows.tolist(), (kinds[starts] - 1).tolist(), within.tolist(), (within + lengths).tolist())
 
     def decode(self, symbols: np.ndarray) -> np.ndarray:
-        """The best tag sequence of each window, by the Viterbi algorithm."""
+        """The best tag sequence of each window."""
         scores = np.zeros((len(symbols), len(self.transitions), symbols.shape[1]), self.gates.dtype)
         for step, (_, _, _, states) in enumerate(self._unroll(symbols)):
             forward, backward = self.emissions @ states
             scores[step] += forward
             scores[~step] += backward
+        tags, open_windows = np.zeros(symbols.shape, np.int8), self._may_hold_span(scores)
+        if open_windows.any():
+            tags[:, open_windows] = self._viterbi(scores.compress(open_windows, axis=2))
+        return tags
+
+    def _may_hold_span(self, scores: np.ndarray) -> np.ndarray:
+        """False for the windows whose best path provably stays outside: no run of the best other tags beats it."""
+        moves = self.transitions - self.transitions[0, 0]
+        enter, stay, leave = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
+        gains = scores[:, 1:].max(axis=1) - scores[:, 0]
+        for step in range(1, len(gains)):
+            gains[step] += np.maximum(gains[step - 1] + stay, enter)
+        gains[:-1] += leave
+        return gains.max(axis=0) >= 0
+
+    def _viterbi(self, scores: np.ndarray) -> np.ndarray:
         for step in range(1, len(scores)):
             scores[step] += (scores[step - 1][:, None] + self.transitions[:, :, None]).max(axis=0)
-        tags = np.empty(symbols.shape, np.int8)
+        tags = np.empty(scores[:, 0].shape, np.int8)
         tags[-1] = scores[-1].argmax(axis=0)
         for step in reversed(range(len(scores) - 1)):
             tags[step] = (scores[step] + self.transitions.take(tags[step + 1], axis=1)).argmax(axis=0)

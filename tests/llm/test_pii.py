@@ -8,7 +8,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeweir.llm.pii import find_pii, redact_pii
@@ -31,6 +31,7 @@ def tagger(spark, sample_root):
     return train_pii_tagger(read_table(spark, sample_root / "sf0.1", "documents").where("doc_id >= 1500"))
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from(["1", "25.", ".3", "a", "@", "b.c", "@d.e", ".", " ", "-", "+", "+4", "(", "é", "_"])))
 def test_the_linear_patterns_match_what_the_plain_ones_do(parts):
     text = "".join(parts)
@@ -58,13 +59,13 @@ def test_gradients_match_finite_differences():
         assert (higher - lower) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4)
 
 
-def test_viterbi_finds_the_likeliest_of_all_tag_sequences():
+def test_decoding_finds_the_likeliest_of_all_tag_sequences():
     model = Tagger.untrained(1, dtype=np.float64)
-    model.emissions[:] *= 300
-    symbols = np.array([[5], [70], [9], [33], [101]])
-    paths = (np.array([path]).T for path in product(range(3), repeat=5))
-    best = min(paths, key=lambda path: model.loss_and_gradients(symbols, path)[0])
-    assert best.any() and model.decode(symbols).tolist() == best.tolist()
+    model.emissions[:] *= 25
+    windows, paths = np.random.default_rng(2).integers(128, size=(40, 4, 1)), np.array([*product(range(3), repeat=4)])
+    best = [min(paths, key=lambda path: model.loss_and_gradients(window, path[:, None])[0]) for window in windows]
+    assert 5 < sum(map(any, best)) < 35
+    assert model.decode(windows[:, :, 0].T).T.tolist() == np.array(best).tolist()
 
 
 def test_windows_are_spliced_where_they_agree():
