@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeweir.llm.corpus import on_every_core
 from lakeweir.llm.decontamination import drop_contaminated
 from lakeweir.llm.jaccard_join import drop_near_duplicates
 from lakeweir.llm.pii import redact_pii
@@ -57,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the stored mix."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = on_every_core(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
         docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs

@@ -34,6 +34,12 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * PIECE_BYTES})
 
 
+def on_every_core(docs: DataFrame) -> DataFrame:
+    """Deal out a stored table that is too small to give each core a partition, before work that costs much per byte."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+
+
 def unused_name(docs: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     while name in map(str.lower, docs.columns):

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeweir.llm.corpus import on_every_core
 from lakeweir.llm.decontamination import find_contamination
 from lakeweir.llm.embedding_dedup import cosine_components
 from lakeweir.llm.jaccard_join import jaccard_components
@@ -73,7 +74,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = read_table(spark, data_dir, "documents")
     digest = F.sha2(listed("pattern_spans"), 256).alias("base_sha256")
-    found = find_pii(docs, train_pii_tagger(docs))
+    found = find_pii(on_every_core(docs), train_pii_tagger(docs))
     return found.select("doc_id", *map(count, KINDS), digest, listed("spans").alias("spans"))
 
 
@@ -84,7 +85,7 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of each length in tokens, and what a context limit of that length leaves of the corpus."""
-    return length_histogram(count_tokens(read_table(spark, data_dir, "documents")))
+    return length_histogram(count_tokens(on_every_core(read_table(spark, data_dir, "documents"))))
 
 
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
