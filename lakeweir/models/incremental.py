@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from lakeweir.lake import Lake
 from lakeweir.models.project import sales_project
-from lakeweir.operators.keyed import lookup
+from lakeweir.operators.keyed import having_keys, lookup
 from lakeweir.schemas import TRANSACTION_ID
 from lakeweir.scratch import materialize, scratch_scope
 from lakeweir.sinks.committed import KeyedTable
@@ -19,6 +19,7 @@ Transformation = Callable[[DataFrame], DataFrame]
 class IncrementalModel:
     """``target = aggregate(prepare(source))``, where ``prepare`` works row by row and ``aggregate`` per target key.
 
+    ``prepare`` keeps the source's keys and adds those of the target.
     The target notes which commit of the source it reflects. A refresh therefore catches up on any number of
     loads, repeats harmlessly, and repairs a stop between the two tables' commits.
     """
@@ -33,14 +34,31 @@ class IncrementalModel:
         reflected, latest = self.target.commit().note or 0, self.source.commit().number
         if reflected == latest:
             return
-        rows, affected = self.prepare(self.source.read(latest)), None
-        if reflected:
-            # A changed row affects the group that it left as well as the one that it joined.
-            changed = self.prepare(self.source.rows_changed_since(reflected))
-            affected = materialize(changed.select(*self.target.keys).distinct())
-            rows = lookup(rows, affected, self.target.keys, "left_semi")
+        if not reflected:
+            self.target.replace(self.aggregate(self.prepare(self.source.read(latest))), note=latest)
+            return
+        # A changed row affects the group that it left as well as the one that it joined.
+        changed = self.prepare(self.source.rows_changed_since(reflected))
+        affected = materialize(changed.select(*self.target.keys).distinct())
+        if self.source.is_small():
+            rows = self.prepare(self.source.read(latest))
+        else:
+            rows = self._rows_by_group(latest).read_matching(affected, self.target.keys)
+        rows = lookup(rows, affected, self.target.keys, "left_semi")
         self.target.replace(self.aggregate(rows), removed=affected, note=latest)
 
+    def _rows_by_group(self, latest: int) -> KeyedTable:
+        """The prepared rows of a large source, laid out by group, so that a few groups are read without the others."""
+        keys = list(dict.fromkeys([*self.target.keys, *self.source.keys]))
+        by_group = KeyedTable(self.target.spark, f"{self.target.root}/rows_by_group", keys)
+        if not (reflected := by_group.commit().note):
+            by_group.replace(self.prepare(self.source.read(latest)), note=latest)
+        elif reflected < latest:
+            changed = materialize(self.source.rows_changed_since(reflected))
+            current = having_keys(self.source.read_matching(changed, self.source.keys), changed, self.source.keys)
+            by_group.replace(self.prepare(current), removed=self.prepare(changed), note=latest)
+        return by_group
+
 
 def daily_revenue(lake: Lake) -> IncrementalModel:
     """Revenue per day and region, over a table with the newest row of each transaction."""

@@ -72,17 +72,19 @@ class CommittedTable:
             raise FileNotFoundError(f"no table has been committed at {self.root}")
         return no_rows(self.spark, if_absent)
 
+    def is_small(self, as_of: int | None = None) -> bool:
+        return self.commit(as_of).row_count <= SMALL_TABLE_ROWS
+
     def read_matching(self, load: DataFrame, keys: Sequence[str], as_of: int | None = None) -> DataFrame:
         """The stored rows that share their keys with a load's, and possibly others.
 
         The keys of a small load are written down, so that Spark knows their size and sends them to the scan of
         the table. Merging a little into a huge table then shuffles only the rows concerned.
         """
-        row_count = self.commit(as_of).row_count
-        if row_count <= SMALL_TABLE_ROWS:
+        if self.is_small(as_of):
             return self.read(as_of, if_absent=load.schema)
         wanted, key_count = materialize_and_measure(load.select(*keys).distinct(), F.count("*"))
-        if key_count > row_count * _SMALL_LOAD_SHARE:
+        if key_count > self.commit(as_of).row_count * _SMALL_LOAD_SHARE:
             return self.read(as_of)
         return lookup(self._read_near(wanted, as_of), wanted, keys, "left_semi")
 

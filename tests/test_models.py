@@ -1,5 +1,7 @@
 """Projects of SQL models, their tests and snapshots, and models that are kept up to date incrementally."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from lakeweir.operators.versions import current_rows
 from lakeweir.plans import analytics, analytics_sql
 from lakeweir.plans.loads import two_loads
 from lakeweir.schemas import BATCH_ROW, TRANSACTION_ROW
+from lakeweir.sinks import committed
 from lakeweir.sinks.silver import SilverTable
 from lakeweir.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
@@ -143,3 +146,22 @@ def test_a_correction_rewrites_only_the_groups_that_it_leaves_and_joins(spark, l
         model.refresh()
     assert_rows(model.target.rows_changed_since(1).select("region"), [("sur",), ("este",)])
     assert_rows(model.target.read().select("region", "revenue"), [("norte", 10.0), ("este", 10.0)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_refreshing_a_large_model_never_reads_a_table_whole_after_the_first_times(spark, lake, monkeypatch):
+    def sales(minutes, days):
+        return [("a", at(minutes), 1, f"t{n}", 1, 1, at(1440 * day), 1, 1.0, 0.0, 0.0, "Sur") for n, day in days]
+
+    def load(rows):
+        upsert_newest(model.source, frame(spark, rows, TRANSACTION_ROW))
+        model.refresh()
+
+    monkeypatch.setattr(committed, "BUCKET_ROWS", 20)
+    model = daily_revenue(lake)
+    load(sales(0, [(n, n // 2) for n in range(100)]))
+    load(sales(1, [(0, 1)]))
+    with patch.object(committed.CommittedTable, "read", side_effect=AssertionError("read whole")):
+        load(sales(2, [(1, 2)]))
+    revenues = [row.revenue for row in model.target.read().orderBy("event_date").collect()]
+    assert revenues == [3.0, 3.0] + [2.0] * 47
