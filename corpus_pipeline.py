@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeweir.llm.corpus import on_every_core
+from lakeweir.llm.corpus import SMALL_BATCHES, on_every_core
 from lakeweir.llm.decontamination import drop_contaminated
 from lakeweir.llm.jaccard_join import drop_near_duplicates
 from lakeweir.llm.pii import redact_pii
@@ -24,6 +24,7 @@ from lakeweir.sources.tables import read_table
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents calls toxic. A null or empty text has no toxic word."""
+    _prefer_small_batches(spark)
     return drop_toxic(docs, labelled_toxicity_model(spark, sf_dir))
 
 
@@ -34,11 +35,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with an item of the folder's benchmark. Null texts stay."""
+    _prefer_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks and update ``n_chars``. All rows stay, and those without any stay unchanged."""
+    _prefer_small_batches(spark)
     return redact_pii(docs, train_pii_tagger(docs), length_column="n_chars")
 
 
@@ -62,3 +65,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Save memory outside the heap, unless the session chose a batch size. It must last until a result is written."""
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

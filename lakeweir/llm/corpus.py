@@ -12,6 +12,7 @@ from lakeweir.llm.texts import PIECE_BYTES, pieces
 from lakeweir.session import session_settings
 
 MAX_BROADCAST_IDS = 2_000_000
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * PIECE_BYTES}
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -31,7 +32,7 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
 
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, tasks get their rows in batches little larger than the pieces that they work on."""
-    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * PIECE_BYTES})
+    return session_settings(spark, SMALL_BATCHES)
 
 
 def on_every_core(docs: DataFrame) -> DataFrame:
