@@ -2,8 +2,8 @@
 
 The anchor of a window is its gram with the least hash (winnowing; Schleimer, Wilkerson and Aiken, 2003). Equal windows
 have equal anchors, and consecutive windows mostly share theirs. An excerpt is the text of such consecutive windows.
-One whose anchor occurs nowhere else repeats nothing; all others go to the block of their anchor. Hashes thus decide
-only where text goes. Whether windows are equal is for the operator to find out from the text of a block.
+One whose anchor no other document has repeats nothing; all others go to the block of their anchor. Hashes thus
+decide only where text goes. Whether windows are equal is for the operator to find out from the text of a block.
 
 Hot groups never reach a block. Of whole copies only the first is searched, and the excerpts of an anchor with more
 holders than a block should take are aggregated by their SHA-256 digests.
@@ -156,7 +156,7 @@ def _later_copies(texts: DataFrame) -> DataFrame:
 
 
 def _shared_excerpts(texts: DataFrame, windows: Windows) -> DataFrame:
-    """The excerpts whose anchor occurs more than once, with their ``end`` and whether that anchor is ``crowded``."""
+    """The excerpts whose anchor several documents have, with their ``end`` and whether that anchor is ``crowded``."""
 
     def anchor_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return windows.anchors(windows.units(column))[:2]

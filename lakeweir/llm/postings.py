@@ -1,4 +1,4 @@
-"""Finding the hash keys that occur more than once in a corpus, when nearly all occur just once.
+"""Finding the hash keys that several documents share, when nearly all keys occur just once.
 
 A posting says that a document holds a key. Postings cross the shuffle in packed parcels, one per range of keys, at
 about eight bytes each; only those of shared keys ever become rows. A key that is frequent among the postings at
@@ -32,7 +32,6 @@ _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("weight", "<i8")])
 def shared_postings(docs: DataFrame, keys_of: KeysOf, expected: float) -> DataFrame:
     """The postings of shared keys: ``key``, ``doc_id``, the key's number of postings as ``holders``, ``first_holder``.
 
-    Every key of several documents is there; one that a single document repeats very often may be there too.
     ``keys_of`` maps an array of texts to uniform unsigned 64-bit keys and the row that holds each. ``expected`` is
     the rough number of all postings and only sizes the work. Rows without an id are left out.
     """
@@ -75,19 +74,24 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _condense(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort by key and put one count in the place of each frequent key. Also returns the postings so replaced."""
+    """Sort by key and put counts in the place of each frequent key. Also returns the postings so replaced.
+
+    There are two counts, under the key's first and last holder, which still tell whether it has more than one.
+    """
     postings = postings.take(np.argsort(postings["key"]))
-    heads = run_heads(postings["key"])
-    starts, lengths = runs(heads)
+    starts, lengths = runs(run_heads(postings["key"]))
     frequent = lengths > _FREQUENT
     if not frequent.any():
         return postings, postings[:0]
     replaced = np.repeat(frequent, lengths)
     counted = postings.compress(replaced & (postings["weight"] == 1))
     counted["weight"] = 0
-    postings["doc_id"][starts[frequent]] = np.minimum.reduceat(postings["doc_id"], starts)[frequent]
-    postings["weight"][starts[frequent]] = np.add.reduceat(postings["weight"], starts)[frequent]
-    return postings.compress(heads | ~replaced), counted
+    holders, weights = postings["doc_id"], postings["weight"]
+    places = np.stack([starts[frequent], starts[frequent] + 1])
+    holders[places] = [extreme.reduceat(holders, starts)[frequent] for extreme in (np.minimum, np.maximum)]
+    totals = np.add.reduceat(weights, starts)[frequent]
+    weights[places], replaced[places] = [totals // 2, totals - totals // 2], False
+    return postings.compress(~replaced), counted
 
 
 def _parcels(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -126,10 +130,9 @@ def _shared(postings: np.ndarray) -> pa.RecordBatch:
     starts, lengths = runs(run_heads(postings["key"]))
     holders = np.repeat(np.add.reduceat(postings["weight"], starts), lengths)
     first_holder = np.repeat(np.minimum.reduceat(postings["doc_id"], starts), lengths)
-    elsewhere = (postings["doc_id"] != first_holder) | (postings["weight"] > 1)
-    wanted = (postings["weight"] == 1) & np.repeat(np.logical_or.reduceat(elsewhere, starts), lengths)
+    wanted = np.repeat(np.maximum.reduceat(postings["doc_id"], starts), lengths) > first_holder
     counts = np.flatnonzero(postings["weight"] > 1)
-    wanted[counts] = run_heads(postings["key"][counts])
+    wanted[counts] &= run_heads(postings["key"][counts])
     return _rows(postings.compress(wanted), holders[wanted], first_holder[wanted])
 
 
