@@ -94,7 +94,7 @@ def _repeated_spans(texts: DataFrame, windows: Windows, search: BlockSearch) ->
     """For each text with repeats, their spans, each as ``start << 32 | end``."""
     spark = texts.sparkSession
     copies = materialize_steps(spark, lambda: _later_copies(texts))
-    excerpts = materialize_steps(spark, lambda: _shared_excerpts(lacking_ids(texts, copies), windows))
+    excerpts = materialize_steps(spark, lambda: _shared_excerpts(texts, copies, windows))
 
     def search_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "key", BLOCK_BYTES):
@@ -155,7 +155,7 @@ def _later_copies(texts: DataFrame) -> DataFrame:
     )
 
 
-def _shared_excerpts(texts: DataFrame, windows: Windows) -> DataFrame:
+def _shared_excerpts(texts: DataFrame, skipped: DataFrame, windows: Windows) -> DataFrame:
     """The excerpts whose anchor several documents have, with their ``end`` and whether that anchor is ``crowded``."""
 
     def anchor_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +175,7 @@ def _shared_excerpts(texts: DataFrame, windows: Windows) -> DataFrame:
     expected = 2 * text_bytes(texts) / windows.unit_bytes / (windows.length - windows.gram + 2)
     crowded_key = F.when(F.col("holders") > CROWDED_HOLDERS, F.col("key"))
     per_document = materialize(
-        shared_postings(texts.drop("checksum"), anchor_keys, expected)
+        shared_postings(lacking_ids(texts, skipped).drop("checksum"), anchor_keys, expected)
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("key").alias("shared"), F.collect_set(crowded_key).alias("crowded"))
