@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lakeweir.llm.texts import PIECE_BYTES, pieces
 from lakeweir.session import session_settings
 
-MAX_BROADCAST_IDS = 2_000_000
+# Sets of ids travel as masks of 64 consecutive ids: enough for any subset of 128 million documents numbered in a row.
+MAX_BROADCAST_MASKS = 2_000_000
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * PIECE_BYTES}
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -63,7 +64,7 @@ def lacking_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join a stored table of findings. While these are few, documents without any are not shuffled."""
+    """Left-join a stored table of findings. While their ids fit a broadcast, other documents are not shuffled."""
     if not _is_small(findings):
         return docs.join(findings, keys, "left")
     concerned = _by_ids(docs, findings, "left_semi", broadcast=True).join(findings, keys, "left")
@@ -81,10 +82,25 @@ def broadcast_model(docs: DataFrame, model: object) -> Broadcast:
 
 
 def _is_small(listed: DataFrame) -> bool:
-    return listed.count() <= MAX_BROADCAST_IDS
+    return listed.count() <= MAX_BROADCAST_MASKS or _masks(listed).count() <= MAX_BROADCAST_MASKS
 
 
 def _by_ids(docs: DataFrame, listed: DataFrame, how: str, broadcast: bool) -> DataFrame:
-    ids = listed.select(F.col("doc_id").alias("listed_id"))
-    # Either join gives the rows in a fixed order, so a task that is run again cuts them into the same batches.
-    return docs.join(ids.hint("broadcast" if broadcast else "merge"), docs["doc_id"] == ids["listed_id"], how)
+    """Either join gives the rows in a fixed order, so a task that is run again cuts them into the same batches."""
+    if not broadcast:
+        ids = listed.select(F.col("doc_id").alias("listed_id"))
+        return docs.join(ids.hint("merge"), docs["doc_id"] == ids["listed_id"], how)
+    masks, (stretch, bit) = _masks(listed), _place_in_masks(docs["doc_id"])
+    return docs.join(F.broadcast(masks), (stretch == masks["stretch"]) & (bit.bitwiseAND(masks["mask"]) != 0), how)
+
+
+def _masks(listed: DataFrame) -> DataFrame:
+    stretch, bit = _place_in_masks(F.col("doc_id"))
+    return listed.groupBy(stretch.alias("stretch")).agg(F.bit_or(bit).alias("mask"))
+
+
+def _place_in_masks(doc_id: Column) -> tuple[Column, Column]:
+    """The stretch of 64 ids in which an id lies, and the bit that stands for it there."""
+    doc_id = doc_id.cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), doc_id.bitwiseAND(63).cast("int"))
+    return F.shiftright(doc_id, 6), bit
