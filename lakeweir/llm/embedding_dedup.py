@@ -33,9 +33,9 @@ def cosine_components(embeddings: DataFrame, threshold: float = 0.95) -> DataFra
 
     Two values of ``embedding`` link when their cosine in double precision is ``threshold`` or more; equal ones always
     do. A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and vectors of
-    different lengths never link. Rows with the same id are one vector, the greatest usable one. Rows without an id
-    give one row that links with nothing and has no component. An empty table gives no rows, and other columns are
-    ignored.
+    different lengths never link. The axes are those of the most common length, so a stray long vector costs only its
+    own size. Rows with the same id are one vector, the greatest usable one. Rows without an id give one row that links
+    with nothing and has no component. An empty table gives no rows, and other columns are ignored.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     linked = materialize_steps(embeddings.sparkSession, lambda: _linked(rows, threshold))
@@ -55,7 +55,7 @@ def _linked(rows: DataFrame, threshold: float) -> DataFrame:
     usable = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     grouped = with_group_totals(usable, ["vector"], F.min("vec_id").alias("original"), F.count("*").alias("copies"))
     once = F.when(F.col("vec_id") == F.col("original"), F.col("vector"))
-    members, width = materialize_and_measure(grouped.withColumn("vector", once), F.max(F.array_size("vector")))
+    members, width = materialize_and_measure(grouped.withColumn("vector", once), F.mode(F.array_size("vector")))
 
     found = materialize(_compare_tiles(members.dropna().select("vec_id", "copies", "vector"), width or 1, threshold))
     ends = F.greatest("vec_id", "reaches").alias("high"), F.least("vec_id", "reaches").alias("low")
@@ -74,7 +74,7 @@ def _linked(rows: DataFrame, threshold: float) -> DataFrame:
 
 def _compare_tiles(vectors: DataFrame, width: int, threshold: float) -> DataFrame:
     """For each pair of tiles and each vector with links in it: their number, and a vector that they reach."""
-    axes = _principal_axes(vectors, width)
+    axes = _principal_axes(vectors.where(F.array_size("vector") == width), width)
 
     def compare(tiles: pa.Table) -> pa.Table:
         tiles = tiles.sort_by("home").combine_chunks().to_batches()[0]
@@ -93,7 +93,8 @@ def _compare_tiles(vectors: DataFrame, width: int, threshold: float) -> DataFram
         .withColumn("partner", F.explode(F.sequence("first", "last")))
         .withColumns({"low": F.least("home", "partner"), "high": F.greatest("home", "partner")})
         .drop("first", "last", "partner")
-        .groupBy("low", "high")
+        .withColumn("length", F.array_size("vector"))
+        .groupBy("low", "high", "length")
         .applyInArrow(compare, "vec_id long, links long, reaches long")
     )
 
@@ -101,10 +102,14 @@ def _compare_tiles(vectors: DataFrame, width: int, threshold: float) -> DataFram
 def similar_pairs(
     vectors: pa.Array, axes: np.ndarray, threshold: float, split: int | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of linked rows: all pairs, or those of a row before ``split`` with a row from there on."""
-    exact, lengths, width = _scaled(vectors, len(axes)), vectors.value_lengths().to_numpy(), len(axes)
+    """Batches of linked rows: all pairs, or those of a row before ``split`` with a row from there on.
+
+    All vectors have one length. Unless it is that of the axes, their coordinates are taken in the given order.
+    """
+    width = len(vectors[0])
+    exact = _scaled(vectors, width)
     norms = np.linalg.norm(exact, axis=1)
-    rotated = (exact @ axes / norms[:, None]).astype(np.float32)
+    rotated = ((exact @ axes if width == len(axes) else exact) / norms[:, None]).astype(np.float32)
     # One product per step adds the next coordinates and swaps the bound on the former rest for that on the new rest.
     steps, done, rest = [], 0, np.zeros((len(exact), 1), np.float32)
     for cut in sorted({-(-width // 4), -(-width // 2), -(-3 * width // 4)}):
@@ -119,8 +124,7 @@ def similar_pairs(
             rows, columns = _survivors(steps, rows, np.arange(left, min(len(exact), left + _BLOCK_COLUMNS)), threshold)
             if len(rows):
                 cosines = exact[rows] @ exact[columns].T / np.outer(norms[rows], norms[columns])
-                comparable = (rows[:, None] < columns) & (lengths[rows, None] == lengths[columns])
-                ours, theirs = np.nonzero((cosines >= threshold) & comparable)
+                ours, theirs = np.nonzero((cosines >= threshold) & (rows[:, None] < columns))
                 yield rows[ours], columns[theirs]
 
 
@@ -167,20 +171,22 @@ def _principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
 def _place(vectors: DataFrame, axis: np.ndarray, threshold: float) -> DataFrame:
     """Add each vector's ``home`` tile, and the ``first`` and ``last`` tile that can hold a link of it.
 
-    The axis is cut into narrow slabs. A vector takes a random rank within its slab, so tiles are evenly filled even
-    if all vectors crowd into one.
+    The axis is cut into narrow slabs. A vector takes a random rank among the values of its slab, so tiles are evenly
+    filled even if all vectors crowd into one. Those of another length than the axis all meet in its middle.
     """
 
     def slabs_of(batch: pa.RecordBatch) -> np.ndarray:
-        return np.clip((_unit(batch["vector"], len(axis)) @ axis + 1) * _SLABS / 2, 0, _SLABS - 1).astype(np.int64)
+        fits, positions = batch["vector"].value_lengths().to_numpy() == len(axis), np.zeros(len(batch))
+        positions[fits] = _unit(batch["vector"].filter(fits), len(axis)) @ axis
+        return np.clip((positions + 1) * _SLABS / 2, 0, _SLABS - 1).astype(np.int64)
 
     def with_slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.append_column("slab", pa.array(slabs_of(batch))) for batch in batches)
 
     columns = "vec_id long, copies long, vector array<double>"
     vectors = materialize(vectors.mapInArrow(with_slabs, f"{columns}, slab long"))
-    counts = _summed(vectors.select(F.col("slab").alias("cell"), F.lit(1).alias("value")), _SLABS).astype(np.int64)
-    ranks, tile_rows = offsets_of(counts), max(1, TILE_VALUES // len(axis))
+    counts = _summed(vectors.select("slab", F.array_size("vector")).toDF("cell", "value"), _SLABS).astype(np.int64)
+    ranks, tile_values = offsets_of(counts), TILE_VALUES
     reach = int(math.sqrt(max(0, 2 - 2 * threshold)) * _SLABS / 2) + 2
 
     def with_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +194,7 @@ def _place(vectors: DataFrame, axis: np.ndarray, threshold: float) -> DataFrame:
             slabs = batch["slab"].to_numpy()
             spots = (mix(batch["vec_id"].to_numpy().view(np.uint64)) >> 1).astype(np.int64) % counts[slabs]
             first, last = ranks.take(slabs - reach, mode="clip"), ranks.take(slabs + reach + 1, mode="clip") - 1
-            tiles = [rank // tile_rows for rank in (ranks[slabs] + spots, first, last)]
+            tiles = [rank // tile_values for rank in (ranks[slabs] + spots, first, last)]
             yield pa.record_batch([*batch.columns[:3], *tiles], [*batch.schema.names[:3], "home", "first", "last"])
 
     return vectors.mapInArrow(with_tiles, f"{columns}, home long, first long, last long")
@@ -201,9 +207,8 @@ def _summed(cells: DataFrame, size: int) -> np.ndarray:
 
 
 def _scaled(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows padded with zeros. Each is scaled by a power of two, which is exact and prevents overflow."""
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+    """Vectors as rows in double precision. Each is scaled by a power of two, which is exact and prevents overflow."""
+    matrix = vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), width)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 

@@ -36,5 +36,14 @@ def test_odd_vectors(spark):
     assert_rows(cosine_components(plain.corpus(spark, rows, SCHEMA), threshold=0.8), expected)
 
 
+@pytest.mark.parametrize("tile_values", [embedding_dedup.TILE_VALUES, 50_000])
+def test_a_few_very_long_vectors_link_among_themselves_and_widen_no_others(spark, monkeypatch, tile_values):
+    monkeypatch.setattr(embedding_dedup, "TILE_VALUES", tile_values)
+    long = np.random.default_rng(0).normal(size=100_000)
+    vectors = [[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [-1.0, 0.0], long.tolist(), (long + 0.1).tolist(), (-long).tolist()]
+    found = cosine_components(plain.corpus(spark, list(enumerate(vectors)), SCHEMA)).drop("kept")
+    assert_rows(found, [(0, 1, 0), (1, 1, 0), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cosine_components(plain.corpus(spark, [], SCHEMA)).collect() == []
