@@ -3,7 +3,7 @@
 import os
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,8 @@ _SETTINGS = {
 }
 
 _settings_lock = threading.Lock()
-_replaced_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+# For each setting that open blocks hold: the session's own value under ``None``, then that of each block.
+_held_values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -73,17 +74,14 @@ def qualify(spark: SparkSession, location: str) -> str:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block. The last of the threads that hold one restores the caller's own."""
-    with _settings_lock:
+    """Apply SQL settings for the length of a block.
+
+    Blocks of several threads may end in any order: the newest open one holds, and the last restores the session's own.
+    """
+    with ExitStack() as held:
         for name, value in settings.items():
-            _replaced_values.setdefault((spark, name), []).append(spark.conf.get(name, None))
-            spark.conf.set(name, str(value))
-    try:
+            held.enter_context(_setting(spark, name, str(value)))
         yield
-    finally:
-        with _settings_lock:
-            for name in settings:
-                _restore(spark, name)
 
 
 def many_tasks(spark: SparkSession) -> AbstractContextManager[None]:
@@ -91,14 +89,25 @@ def many_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
 
 
-def _restore(spark: SparkSession, name: str) -> None:
-    *earlier, value = _replaced_values.pop((spark, name))
-    if earlier:
-        _replaced_values[spark, name] = earlier
-    if value is None:
-        spark.conf.unset(name)
-    else:
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    block = object()
+    with _settings_lock:
+        values = _held_values.get((spark, name)) or {None: spark.conf.get(name, None)}
         spark.conf.set(name, value)
+        _held_values[spark, name], values[block] = values, value
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            del values[block]
+            *earlier, newest = values.values()
+            if not earlier:
+                del _held_values[spark, name]
+            if newest is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, newest)
 
 
 @lru_cache(maxsize=1)
