@@ -1,6 +1,8 @@
 """Keeping a copy of the ingested tables in another catalog, such as one of Iceberg tables."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,11 +22,12 @@ logger = logging.getLogger(__name__)
 
 
 @scratch_scope()
-def mirror_tables(ingestion: UploadIngestion, database: str, table_format: str = "iceberg") -> None:
+def mirror_tables(ingestion: UploadIngestion, database: str, table_format: str = "iceberg", at_once: int = 8) -> None:
     """Append to the tables of a database, like ``iceberg.silver``, the uploads that they lack.
 
     The session must have the format's library and catalog. Each table gets one append, which a transactional
     format makes visible whole. Rows carry the id of their upload, so a stopped run can simply be repeated.
+    Most tables are too small to fill a cluster, so ``at_once`` of them are written side by side.
     """
     lake = ingestion.lake
     mirrored = lake.state(f"mirrors/{database}")
@@ -35,13 +38,20 @@ def mirror_tables(ingestion: UploadIngestion, database: str, table_format: str =
     )
     pending = materialize(mirrored.unseen(taken, [UPLOAD_ID]))
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table in having_keys(ingestion.tables.definitions(), pending, ["table_name"]).toLocalIterator():
+
+    @scratch_scope()
+    def append(table: Row) -> None:
         target = f"{database}.{quote(table['alias'])}"
         uploads = pending.where(F.col("table_name") == table["table_name"])
         if lake.spark.catalog.tableExists(target):
             uploads = materialize(lacking_keys(uploads, lake.spark.table(target), [UPLOAD_ID]))
         _rows_of(uploads, table).write.saveAsTable(target, table_format, "append", partitionBy=DAY_PARTS)
         logger.info("%s is up to date", target)
+
+    tables = having_keys(ingestion.tables.definitions(), pending, ["table_name"])
+    with ThreadPoolExecutor(at_once) as pool:
+        for some in batched(tables.toLocalIterator(), 8 * at_once):
+            list(pool.map(append, some))
     mirrored.append(pending.select(UPLOAD_ID))
 
 

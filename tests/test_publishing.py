@@ -16,3 +16,11 @@ def test_a_mirror_gets_each_accepted_upload_once_even_after_a_stop(spark, lake):
     for _ in range(2):
         mirror_tables(ingestion, database, "parquet")
     assert_rows(spark.table(f"{database}.t").select("n", "hour"), [(1, 10), (1, 10), (2, 10)])
+
+
+def test_tables_that_are_mirrored_side_by_side_each_get_their_own_rows(spark, lake):
+    ingestion, database = UploadIngestion(lake), f"spark_catalog.{lake.catalog.database}_mirror"
+    ingestion.run(objects_frame(spark, *[(f"t{n}.csv", at(0), f"c{n}\n{n}\n".encode()) for n in range(5)]))
+    mirror_tables(ingestion, database, "parquet", at_once=3)
+    for n in range(5):
+        assert_rows(spark.table(f"{database}.t{n}").select(f"c{n}"), [(n,)])
