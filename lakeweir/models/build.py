@@ -1,6 +1,7 @@
 """Building a project in a lake: views and snapshots in dependency order, then the data tests."""
 
 import logging
+from contextlib import ExitStack
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame
@@ -28,8 +29,11 @@ def build_project(project: Project, lake: Lake, strict: bool = False, load: str
     """
     reports = lake.state(_REPORTS)
     build_no = reports.commit().number + 1
-    with scratch_scope():
+    with scratch_scope(), ExitStack() as held:
         relations = build_nodes(project, lake)
+        for node in project.build_order():
+            if isinstance(node, Model) and node.cached and not node.inline:
+                held.callback(lake.catalog.table(node.name).cache().unpersist)
 
         @cache
         def read(name: str) -> DataFrame:

@@ -40,11 +40,15 @@ def resolve_refs(sql: str, resolve: Callable[[str], str]) -> str:
 
 @dataclass(frozen=True)
 class Model:
-    """A query that is built as a view or, if ``inline``, only expanded inside the nodes that read it."""
+    """A query that is built as a view or, if ``inline``, only expanded inside the nodes that read it.
+
+    A ``cached`` view is computed once per build, however many models and tests read it.
+    """
 
     name: str
     sql: str
     inline: bool = False
+    cached: bool = False
 
     def over(self, **inputs: DataFrame) -> DataFrame:
         """The model's rows when DataFrames stand in for the nodes that it reads."""
@@ -87,9 +91,10 @@ class Project:
         """Read a folder with one ``<model>.sql`` per model and a ``project.toml`` that declares the rest."""
         declared = tomllib.loads((folder / "project.toml").read_text("utf-8"))
         texts = {file.name[:-4]: file.read_text("utf-8") for file in folder.iterdir() if file.name.endswith(".sql")}
+        inline, cached = declared.get("inline", ()), declared.get("cached", ())
         return cls(
             sources=declared["sources"],
-            models=[Model(name, texts[name], name in declared.get("inline", ())) for name in sorted(texts)],
+            models=[Model(name, texts[name], name in inline, name in cached) for name in sorted(texts)],
             snapshots=[_snapshot(name, **options) for name, options in declared.get("snapshots", {}).items()],
             rules=[_rule(name, **options) for name, options in declared.get("tests", {}).items()],
         )

@@ -90,15 +90,8 @@ def rule_report(rules: Sequence[Rule], tables: Tables, strict: bool = False) ->
 
     All rules of a table share one pass over it. In strict mode they run at once, and a failure raises.
     """
-    reports = []
-    for table in dict.fromkeys(rule.table for rule in rules):
-        own = [rule for rule in rules if rule.table == table]
-        flagged, flags = _flag_all(own, tables)
-        counts = [
-            F.struct(F.lit(name).alias("rule"), F.count("*").alias("checked"), F.count_if(flag).alias("failures"))
-            for name, flag in flags.items()
-        ]
-        reports.append(flagged.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
+    names = dict.fromkeys(rule.table for rule in rules)
+    reports = [_count_failures(name, [rule for rule in rules if rule.table == name], tables) for name in names]
     report = reduce(DataFrame.union, reports).withColumn("passed", F.col("failures") == 0)
     if strict:
         report = materialize(report)
@@ -109,7 +102,8 @@ def rule_report(rules: Sequence[Rule], tables: Tables, strict: bool = False) ->
 
 def with_failed_rules(rules: Sequence[Rule], tables: Tables) -> DataFrame:
     """The rows of the rules' one table with ``failed_rules``: the sorted names that each fails, or null."""
-    flagged, flags = _flag_all(rules, tables)
+    (table,) = {rule.table for rule in rules}
+    flagged, flags = _flag_all(table, rules, tables)
     names = F.concat_ws(",", *[F.when(F.col(flags[name]), name) for name in sorted(flags)])
     return flagged.withColumn("failed_rules", F.nullif(names, F.lit(""))).drop(*flags.values())
 
@@ -131,8 +125,21 @@ def relationship_report(rules: Sequence[Relationship], tables: Tables) -> DataFr
     return reduce(DataFrame.union, map(report, rules)).withColumn("passed", F.col("failures") == 0)
 
 
-def _flag_all(rules: Sequence[Rule], tables: Tables) -> tuple[DataFrame, dict[str, str]]:
-    """The rules' one table with a flag column per rule, and the names of those columns by rule."""
-    (table,) = {rule.table for rule in rules}
+def _count_failures(table: str, rules: Sequence[Rule], tables: Tables) -> DataFrame:
+    """Counts are first taken per value of a column that must be unique, which tests it without a second scan."""
+    unique = [rule for rule in rules if isinstance(rule, Unique)][:1]
+    flagged, flags = _flag_all(table, [rule for rule in rules if rule not in unique], tables)
+    partial_counts = flagged.groupBy(*[F.col(rule.column).alias("_value") for rule in unique]).agg(
+        F.count("*").alias("_rows"), *[F.count_if(flag).alias(flag) for flag in flags.values()]
+    )
+    repeated = F.when(F.col("_value").isNotNull() & (F.col("_rows") > 1), F.col("_rows"))
+    checked = F.zeroifnull(F.sum("_rows")).alias("checked")
+    failures = {rule.name: F.zeroifnull(F.sum(flags.get(rule.name, repeated))) for rule in rules}
+    counts = [F.struct(F.lit(name).alias("rule"), checked, count.alias("failures")) for name, count in failures.items()]
+    return partial_counts.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+
+def _flag_all(table: str, rules: Sequence[Rule], tables: Tables) -> tuple[DataFrame, dict[str, str]]:
+    """A table with a flag column for each of its rules, and the names of those columns by rule."""
     flags = {rule.name: f"_fails_{index}" for index, rule in enumerate(rules)}
     return reduce(lambda rows, rule: rule.flag(rows, flags[rule.name], tables), rules, tables(table)), flags

@@ -12,7 +12,7 @@ from lakeweir.models.build import build_project, run_sql
 from lakeweir.models.incremental import daily_revenue
 from lakeweir.models.project import Model, Project, ProjectError, Snapshot, sales_project
 from lakeweir.operators.history import Tracking
-from lakeweir.operators.quality import DataTestError, NotNull
+from lakeweir.operators.quality import DataTestError, NotNull, Unique, rule_report
 from lakeweir.operators.versions import current_rows
 from lakeweir.plans import analytics, analytics_sql
 from lakeweir.plans.loads import two_loads
@@ -20,7 +20,7 @@ from lakeweir.schemas import BATCH_ROW, TRANSACTION_ROW
 from lakeweir.sinks import committed
 from lakeweir.sinks.silver import SilverTable
 from lakeweir.sources.tables import read_table
-from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.support.files import at, frame
 from tests.support.stops import stopped_at
 
@@ -107,6 +107,34 @@ def test_a_later_build_gives_its_snapshot_only_the_new_loads_however_late(spark,
     assert_rows(lake.catalog.table("history").select("id", "valid_to"), [(7, at(9)), (7, None), (8, None)])
 
 
+def test_a_cached_view_is_computed_once_per_build_and_follows_its_table_afterwards(spark, lake, monkeypatch):
+    def recording(rules, read, strict):
+        plans.extend(plan_of(read(name)) for name in ("staged", "parities"))
+        return rule_report(rules, read, strict)
+
+    plans = []
+    monkeypatch.setattr(build, "rule_report", recording)
+    staged = Model("staged", "WITH ids AS (SELECT id FROM {{ ref('prices') }}) SELECT DISTINCT * FROM ids", cached=True)
+    parities = Model("parities", "SELECT DISTINCT id % 2 AS parity FROM {{ ref('staged') }} WHERE id > 0")
+    project = Project(["prices"], [staged, parities], rules=[NotNull("filled", "staged", "id")])
+    prices = SilverTable(lake, "prices", BATCH_ROW)
+    prices.append(frame(spark, [("a", at(0), key, key, None, 1.0) for key in range(5)], BATCH_ROW))
+    report = build_project(project, lake).select("node", "row_count")
+    assert_rows(report, [("staged", 5), ("parities", 2), ("filled", 0)])
+    assert ["InMemoryRelation" in plan for plan in plans] == [True, True]
+    assert not spark.catalog.isCached(lake.catalog.full_name("staged"))
+    prices.append(frame(spark, [("a", at(1), 1, 9, None, 1.0)], BATCH_ROW))
+    assert lake.catalog.table("staged").count() == 6
+
+
+def test_several_unique_columns_are_counted_beside_other_rules(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "b"), (None, "b"), (2, None)], "id long, code string")
+    rules = [Unique("ids", "t", "id"), Unique("codes", "t", "code"), NotNull("filled", "t", "code")]
+    report = rule_report(rules, lambda _: rows).drop("passed")
+    assert_rows(report, [("ids", 5, 2), ("codes", 5, 3), ("filled", 5, 1)])
+    assert_rows(rule_report(rules[:1], lambda _: rows.limit(0)), [("ids", 0, 0, True)])
+
+
 def test_strict_data_tests_fail(spark, awkward_dir):
     with pytest.raises(DataTestError, match="id_not_null"):
         analytics.data_tests(spark, awkward_dir, strict=True)

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from lakeweir.models.project import sales_project
+from lakeweir.operators.quality import rule_report
 from lakeweir.plans import analytics, bucket, runs, silver, uploads
+from lakeweir.sources.tables import read_table
 from tests.support.compare import plan_of
 
 
@@ -29,6 +32,11 @@ def test_sql_over_a_view_reads_only_the_columns_that_it_needs(spark, awkward_dir
     assert not {"region", "metodo_pago", "id_cliente"} & set(columns)
 
 
+def test_all_data_tests_of_a_table_take_one_scan_and_no_join(spark, awkward_dir):
+    plan = plan_of(rule_report(sales_project().rules, lambda _: read_table(spark, awkward_dir, "transaction_rows")))
+    assert len(scans_of(plan)) == 1 and "Join" not in plan
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "query",
