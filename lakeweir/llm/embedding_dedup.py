@@ -20,8 +20,10 @@ from lakeweir.llm.arrays import mix, offsets_of
 from lakeweir.operators.components import component_roots
 from lakeweir.operators.keyed import with_group_totals
 from lakeweir.scratch import materialize, materialize_and_measure, materialize_steps
+from lakeweir.session import task_count
 
-TILE_VALUES = 1 << 19
+TILE_VALUES = 1 << 21
+_LEAST_TILE_VALUES = 1 << 19
 _SLABS = 4096
 _BLOCK_ROWS, _BLOCK_COLUMNS = 256, 1024
 # Bounds are computed in single precision; this margin keeps their rounding from losing a link.
@@ -37,7 +39,10 @@ def cosine_components(embeddings: DataFrame, threshold: float = 0.95) -> DataFra
     own size. Rows with the same id are one vector, the greatest usable one. Rows without an id give one row that links
     with nothing and has no component. An empty table gives no rows, and other columns are ignored.
     """
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
+    # Single precision halves every shuffle, and tasks widen it without loss.
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     linked = materialize_steps(embeddings.sparkSession, lambda: _linked(rows, threshold))
     component = F.coalesce("component_id", "vec_id")
     return (
@@ -183,10 +188,13 @@ def _place(vectors: DataFrame, axis: np.ndarray, threshold: float) -> DataFrame:
     def with_slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.append_column("slab", pa.array(slabs_of(batch))) for batch in batches)
 
-    columns = "vec_id long, copies long, vector array<double>"
+    columns = f"vec_id long, copies long, vector {dict(vectors.dtypes)['vector']}"
     vectors = materialize(vectors.mapInArrow(with_slabs, f"{columns}, slab long"))
     counts = _summed(vectors.select("slab", F.array_size("vector")).toDF("cell", "value"), _SLABS).astype(np.int64)
-    ranks, tile_values = offsets_of(counts), TILE_VALUES
+    ranks = offsets_of(counts)
+    # A vector is shuffled once per tile, so tiles are as large as still leaves about two pairs of them for each task.
+    tile_count = math.isqrt(4 * task_count(vectors.sparkSession))
+    tile_values = min(TILE_VALUES, max(_LEAST_TILE_VALUES, math.ceil(ranks[-1] / tile_count)))
     reach = int(math.sqrt(max(0, 2 - 2 * threshold)) * _SLABS / 2) + 2
 
     def with_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,5 +45,12 @@ def test_a_few_very_long_vectors_link_among_themselves_and_widen_no_others(spark
     assert_rows(found, [(0, 1, 0), (1, 1, 0), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6)])
 
 
+@pytest.mark.parametrize(("threshold", "links"), [(0.96 - 1e-12, 1), (0.96 + 1e-12, 0)])
+def test_single_precision_vectors_are_compared_in_double_precision(spark, threshold, links):
+    rows = [(0, [3.0, 4.0]), (1, [4.0, 3.0]), (2, [math.inf, 1.0]), (3, [math.nan, 1.0])]
+    found = cosine_components(plain.corpus(spark, rows, "vec_id long, embedding array<float>"), threshold)
+    assert_rows(found.select("vec_id", "n_links"), [(0, links), (1, links), (2, 0), (3, 0)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cosine_components(plain.corpus(spark, [], SCHEMA)).collect() == []
