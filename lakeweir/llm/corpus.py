@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lakeweir.llm.texts import PIECE_BYTES, pieces
 from lakeweir.session import session_settings
 
-# Sets of ids travel as masks of 64 consecutive ids: enough for any subset of 128 million documents numbered in a row.
-MAX_BROADCAST_MASKS = 2_000_000
+# More ids than this travel as masks of 64: enough for any subset of 128 million documents that are numbered in a row.
+MAX_BROADCAST_ROWS = 2_000_000
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 * PIECE_BYTES}
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -82,14 +82,18 @@ def broadcast_model(docs: DataFrame, model: object) -> Broadcast:
 
 
 def _is_small(listed: DataFrame) -> bool:
-    return listed.count() <= MAX_BROADCAST_MASKS or _masks(listed).count() <= MAX_BROADCAST_MASKS
+    return _fits(listed) or _fits(_masks(listed))
+
+
+def _fits(rows: DataFrame) -> bool:
+    return rows.count() <= MAX_BROADCAST_ROWS
 
 
 def _by_ids(docs: DataFrame, listed: DataFrame, how: str, broadcast: bool) -> DataFrame:
     """Either join gives the rows in a fixed order, so a task that is run again cuts them into the same batches."""
-    if not broadcast:
+    if not broadcast or _fits(listed):
         ids = listed.select(F.col("doc_id").alias("listed_id"))
-        return docs.join(ids.hint("merge"), docs["doc_id"] == ids["listed_id"], how)
+        return docs.join(ids.hint("broadcast" if broadcast else "merge"), docs["doc_id"] == ids["listed_id"], how)
     masks, (stretch, bit) = _masks(listed), _place_in_masks(docs["doc_id"])
     return docs.join(F.broadcast(masks), (stretch == masks["stretch"]) & (bit.bitwiseAND(masks["mask"]) != 0), how)
 

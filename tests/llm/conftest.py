@@ -6,7 +6,7 @@ from lakeweir.llm import corpus, excerpts, jaccard_join, postings
 @pytest.fixture
 def cramped(monkeypatch, as_if_large):
     """Make a small corpus take the paths of a huge one: crowded keys, many tiles and blocks, and no broadcast."""
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_MASKS", -1)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", -1)
     monkeypatch.setattr(postings, "HELD_POSTINGS", 200)
     monkeypatch.setattr(excerpts, "CROWDED_HOLDERS", 6)
     monkeypatch.setattr(excerpts, "BLOCK_BYTES", 8000)

@@ -10,9 +10,11 @@ from tests.support.compare import assert_rows, plan_of
 IDS = [None, -(2**63), -65, -64, -1, 0, 1, 1, 31, 32, 63, 64, 127, 2**32, 2**32 + 1, 2**63 - 1]
 
 
-@pytest.mark.usefixtures("any_room")
-@pytest.mark.parametrize("listed", [IDS[0::2], IDS[1::2], []])
-def test_each_row_either_has_or_lacks_a_listed_id(spark, listed):
+@pytest.mark.parametrize("limit", [100, 20, -1], ids=["ids", "masks", "shuffle"])
+@pytest.mark.parametrize("listed", [IDS[0::2], IDS[1::2]])
+def test_each_row_either_has_or_lacks_a_listed_id(spark, monkeypatch, listed, limit):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", limit)
+    listed = [*listed, *range(1000, 1040)]
     docs = spark.createDataFrame([(own, "a", "b") for own in IDS], "doc_id long, stretch string, mask string")
     docs = materialize(docs)
     findings = materialize(spark.createDataFrame([(own, True) for own in listed], "doc_id long, found boolean"))
@@ -25,6 +27,6 @@ def test_each_row_either_has_or_lacks_a_listed_id(spark, listed):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("step", "join"), [(2, "BroadcastHashJoin"), (64, "SortMergeJoin")])
 def test_documents_are_shuffled_only_if_the_masks_of_the_ids_are_too_many(spark, monkeypatch, step, join):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_MASKS", 10)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 10)
     chosen = having_ids(spark.range(100_000).toDF("doc_id"), spark.range(0, 320 * step, step).toDF("doc_id"))
     assert join in plan_of(chosen) and chosen.count() == 320
