@@ -89,6 +89,19 @@ def many_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on Python tasks get their rows 4 MB at a time, not 64, unless the session has a size of its own.
+
+    This is no block, because a DataFrame runs under the settings that hold when its caller computes it.
+    """
+    name, value = "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * 1024 * 1024)
+    with _settings_lock:
+        if values := _held_values.get((spark, name)):
+            values[None] = values[None] or value
+        elif spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     block = object()

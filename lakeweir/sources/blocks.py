@@ -74,8 +74,9 @@ def cut_into_blocks(
 
 
 def weigh(block: dict) -> int:
-    """Roughly the bytes of a block."""
-    return block.get("size", 0)
+    """Roughly the bytes of a block, with its header."""
+    header = block.get("header", ())
+    return block.get("size", 0) + _size((header, ()), len(header))
 
 
 def _blocks(rows: Iterator[Row], width: int, block_bytes: int) -> Iterator[dict]:

@@ -19,7 +19,7 @@ from lakeweir.functions.headers import column_names, lowered
 from lakeweir.operators.keyed import lacking_keys
 from lakeweir.schemas import OBJECT_VERSION
 from lakeweir.scratch import materialize_and_measure
-from lakeweir.session import many_tasks
+from lakeweir.session import many_tasks, prefer_small_batches
 from lakeweir.sources.blocks import (
     BLOCK,
     BLOCK_BYTES,
@@ -58,7 +58,9 @@ def decode_uploads(
 
     Its bytes, however many, are streamed to the folder ``quarantine`` at once, before its key can be overwritten.
     A file whose header does not even mention the ``required`` column is checked, but its cells stay in the task.
+    Rows here are whole files or blocks, so the session is left with ``prefer_small_batches``.
     """
+    prefer_small_batches(objects.sparkSession)
 
     def decode(upload: dict) -> Iterator[dict]:
         for block in _decode(upload, readers, block_bytes):

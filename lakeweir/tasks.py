@@ -12,6 +12,12 @@ from lakeweir.session import task_count
 BATCH_ROWS = 10_000
 BATCH_BYTES = 16 * 1024 * 1024
 
+# As Python objects, values take several times their size, so only about this many bytes of them are unpacked at once.
+UNPACKED_BYTES = 1024 * 1024
+
+# Even a batch of one row takes kilobytes that its buffers do not show.
+_MAX_HELD_BATCHES = 256
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly, for work that costs far more than their size suggests."""
@@ -32,7 +38,7 @@ def flat_map(
         for result in (result for row in rows_of(batches) for result in work(row)):
             results.append(result)
             weight += weigh(result)
-            if len(results) >= BATCH_ROWS or weight >= BATCH_BYTES:
+            if len(results) >= BATCH_ROWS or weight >= UNPACKED_BYTES:
                 yield pa.RecordBatch.from_pylist(results, arrow_schema)
                 results, weight = [], 0
         yield pa.RecordBatch.from_pylist(results, arrow_schema)
@@ -60,9 +66,15 @@ def in_large_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if size >= BATCH_BYTES:
             yield pa.concat_batches(held)
             held, size = [], 0
+        elif len(held) >= _MAX_HELD_BATCHES:
+            held = [pa.concat_batches(held)]
     if held:
         yield pa.concat_batches(held)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+    """The rows as Python objects, unpacked a slice at a time, since each may hold a whole file."""
+    for batch in batches:
+        step = max(1, len(batch) * UNPACKED_BYTES // max(1, batch.nbytes))
+        for start in range(0, len(batch), step):
+            yield from batch.slice(start, step).to_pylist()
