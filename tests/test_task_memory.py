@@ -100,3 +100,9 @@ def test_small_batches_outlast_an_open_block_and_yield_to_the_sessions_own_size(
 def test_uploads_are_appended_a_few_at_a_time(one_task, many_workbooks):
     verdicts = ingestion.append_by_position(one_task, many_workbooks).select("verdict", "inserted_rows")
     assert_rows(verdicts, [("created", ROWS), *[("appended", ROWS)] * (FILES - 1)])
+
+
+@pytest.mark.usefixtures("limited_batches")
+def test_tables_are_defined_from_a_few_uploads_at_a_time(one_task, many_workbooks):
+    tables = ingestion.table_definitions(one_task, many_workbooks).select("table_name", "object_key", "column_count")
+    assert_rows(tables, [("notes", "ingest/0/notes.xlsx", 7)])
