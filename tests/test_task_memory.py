@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from lakeweir import tasks
-from lakeweir.plans import ingestion
+from lakeweir.plans import ingestion, uploads
 from lakeweir.session import prefer_small_batches, session_settings
 from lakeweir.sources.tables import table_location
 from lakeweir.sources.uploads import decode_uploads, headers
@@ -106,3 +106,10 @@ def test_uploads_are_appended_a_few_at_a_time(one_task, many_workbooks):
 def test_tables_are_defined_from_a_few_uploads_at_a_time(one_task, many_workbooks):
     tables = ingestion.table_definitions(one_task, many_workbooks).select("table_name", "object_key", "column_count")
     assert_rows(tables, [("notes", "ingest/0/notes.xlsx", 7)])
+
+
+@pytest.mark.usefixtures("limited_batches")
+def test_cells_are_read_from_a_few_workbooks_at_a_time(one_task, many_workbooks):
+    cells = uploads.xlsx_read_cells(one_task, many_workbooks).selectExpr("row_no", "kind", "length(text_value)")
+    expected = [(n + 1, *cell) for n in range(ROWS) for cell in [("number", None), ("text", TEXT_LENGTH)]]
+    assert_rows(cells, expected * FILES)
