@@ -108,6 +108,12 @@ def test_tables_are_defined_from_a_few_uploads_at_a_time(one_task, many_workbook
     assert_rows(tables, [("notes", "ingest/0/notes.xlsx", 7)])
 
 
+@pytest.mark.usefixtures("limited_batches")
+def test_uploads_are_profiled_a_few_at_a_time(one_task, many_workbooks):
+    profiles = uploads.file_profile(one_task, many_workbooks).select("row_count", "column_count", "null_cells")
+    assert_rows(profiles, [(ROWS, 2, 0)] * FILES)
+
+
 @pytest.mark.usefixtures("limited_batches")
 def test_cells_are_read_from_a_few_workbooks_at_a_time(one_task, many_workbooks):
     cells = uploads.xlsx_read_cells(one_task, many_workbooks).selectExpr("row_no", "kind", "length(text_value)")
