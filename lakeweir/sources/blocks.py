@@ -8,13 +8,15 @@ A version without data rows has one empty block. An unreadable one has one block
 bytes were copied to a quarantine, the location that they are ``kept_at``.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import zip_longest
+from itertools import chain, zip_longest
 
 from pyspark.sql.types import ArrayType, ByteType, LongType, StringType, TimestampNTZType
 
 from lakeweir.functions.cells import MISSING_MARKS
 from lakeweir.schemas import schema_of
+from lakeweir.tasks import UNPACKED_BYTES
 
 # The reasons for which an upload is rejected.
 UNSUPPORTED_FORMAT = "unsupported_format"
@@ -61,16 +63,21 @@ def cut_into_blocks(
 
     Damage in its last row must reject a file before any block is handed on. So rows are held back until the end
     or, once they outgrow ``held_bytes``, read a second time. Memory is bounded however large the file is.
+    As Python objects, short rows take ten times what they count for, so all but the latest are held packed.
     """
-    held, width, size = [], 0, 0
+    packed, latest, width, size, packed_size = [], [], 0, 0, 0
     for row in read_rows():
         width = max(width, len(row[0]))
         if size <= held_bytes:
-            held.append(row)
+            if size - packed_size >= UNPACKED_BYTES:
+                packed.append(pickle.dumps(latest))
+                latest, packed_size = [], size
+            latest.append(row)
             size += _size(row, len(row[0]))
-    if not held:
+    if not latest:
         raise UnreadableUploadError(NO_HEADER)
-    return _blocks(iter(held) if size <= held_bytes else read_rows(), width, block_bytes)
+    held = chain(chain.from_iterable(map(pickle.loads, packed)), latest)
+    return _blocks(held if size <= held_bytes else read_rows(), width, block_bytes)
 
 
 def weigh(block: dict) -> int:

@@ -1,5 +1,6 @@
-"""A task's memory must not grow with the number of files that it is dealt. The files are made up for the tests."""
+"""A task's memory must stay small, whether it is dealt many files or long ones. The files are made up for the tests."""
 
+import io
 import random
 import tracemalloc
 
@@ -9,6 +10,8 @@ import pytest
 from lakeweir import tasks
 from lakeweir.plans import ingestion, uploads
 from lakeweir.session import prefer_small_batches, session_settings
+from lakeweir.sources.blocks import cut_into_blocks
+from lakeweir.sources.csv import read_csv
 from lakeweir.sources.tables import table_location
 from lakeweir.sources.uploads import decode_uploads, headers
 from tests.support.compare import assert_rows
@@ -66,6 +69,17 @@ def test_a_large_batch_is_unpacked_a_slice_at_a_time():
     assert peak < batch.nbytes / 5
 
 
+def test_the_rows_of_a_long_file_are_held_in_little_memory_while_it_is_checked():
+    values = [str(number) for number in range(500_000)]
+    rows = read_csv(io.BytesIO("\n".join(["n", *values]).encode()))
+    tracemalloc.start()
+    blocks = cut_into_blocks(lambda: rows)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [text for block in blocks for texts, _ in block["columns"] for text in texts] == values
+    assert peak < 32 * MB
+
+
 def test_tiny_batches_do_not_pile_up_while_they_are_joined():
     before, taken = pa.total_allocated_bytes(), []
 
