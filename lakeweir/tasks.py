@@ -73,8 +73,9 @@ def in_large_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows as Python objects, unpacked a slice at a time, since each may hold a whole file."""
+    """The rows as Python objects, unpacked a slice at a time, since each may hold a whole file of any size."""
     for batch in batches:
-        step = max(1, len(batch) * UNPACKED_BYTES // max(1, batch.nbytes))
-        for start in range(0, len(batch), step):
-            yield from batch.slice(start, step).to_pylist()
+        if batch.nbytes > UNPACKED_BYTES and (half := len(batch) // 2):
+            yield from rows_of([batch[:half], batch[half:]])
+        else:
+            yield from batch.to_pylist()

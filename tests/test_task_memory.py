@@ -69,6 +69,17 @@ def test_a_large_batch_is_unpacked_a_slice_at_a_time():
     assert peak < batch.nbytes / 5
 
 
+def test_large_files_among_many_small_ones_are_not_unpacked_together():
+    sizes = [10] * 1000 + [2 * MB] * 15 + [10] * 1000
+    batch = pa.record_batch({"n": range(len(sizes)), "content": [bytes(size) for size in sizes]})
+    tracemalloc.start()
+    found = [(row["n"], len(row["content"])) for row in tasks.rows_of([batch])]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == list(enumerate(sizes))
+    assert peak < batch.nbytes / 5
+
+
 def test_the_rows_of_a_long_file_are_held_in_little_memory_while_it_is_checked():
     values = [str(number) for number in range(500_000)]
     rows = read_csv(io.BytesIO("\n".join(["n", *values]).encode()))
