Decode only the windows that can hold personal data

Symptom: personal_data (op6) took 1,425 CPU seconds a GB on 0.51 GB of documents: 1,389 in Python, 27 in the JVM and 2 in GC.
Evidence: The tagging stage took 702 of 724 task seconds, and a profile put four fifths of that in the LSTM. It ran over every window, though a span without a digit or a spelling of the at sign is always thrown away afterwards.
Fix: The tagger decodes the windows with such a clue, and then any that a span runs on into, so it accepts the same spans at any length. The model, its training and the patterns are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 574 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4191 -> 910 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 89 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 274 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -1,7 +1,8 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
 
-Patterns find the standard spellings. A character-level tagger reads every whole text as well and adds what they miss:
-disguised addresses, national phone numbers, or two numbers that stand so close that a pattern takes them for one.
+Patterns find the standard spellings. A character-level tagger is given every whole text too and adds what they miss:
+disguised addresses, national phone numbers, or two numbers that stand so close that a pattern takes them for one. It
+decodes all stretches with a digit or a spelling of the at sign, since no span without one passes its check.
 """
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeweir.llm.corpus import id_and_text, per_text, unused_name
-from lakeweir.llm.pii_patterns import KINDS, Span, in_order, is_valid, pattern_spans
+from lakeweir.llm.pii_patterns import CLUES, KINDS, Span, in_order, is_valid, pattern_spans
 from lakeweir.llm.pii_training import ARROW_SPANS, SPANS
 from lakeweir.llm.tagger import Tagger
 from lakeweir.llm.texts import strings
@@ -53,7 +54,7 @@ def redact_pii(docs: DataFrame, tagger: Tagger, length_column: str | None = None
 
 def _spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
     tagged: list[list[Span]] = [[] for _ in texts]
-    for row, kind, start, end in tagger.spans(texts):
+    for row, kind, start, end in tagger.spans(texts, CLUES):
         tagged[row].append(Span(KINDS[kind], start, end))
     results = []
     for text, proposed in zip(texts, tagged):

@@ -18,6 +18,9 @@ _NEEDED_CHARACTERS = {"email": "@", "ip": "0123456789", "card": "0123456789", "p
 _NUMBER = re.compile("[0-9]+")
 _ANY_ADDRESS = re.compile(r"[\w.%+-]+ ?(@|[(\[]at[)\]]) ?[\w-]+( ?(\.|[(\[]dot[)\]]) ?[\w-]+)+", re.IGNORECASE)
 
+# Whatever passes ``is_valid`` holds one of these, where 0 stands for any digit and case does not matter.
+CLUES = ("0", "@", "(at)", "(at]", "[at)", "[at]")
+
 
 class Span(NamedTuple):
     """Code points ``start`` to ``end``, the end left out."""

@@ -4,7 +4,7 @@ Tag 0 is outside any span; kind k begins with tag 2k + 1 and goes on with tag 2k
 batch are the last axis and the two directions come before the features, so one time step is a few wide operations.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -69,10 +69,14 @@ class Tagger:
             norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
             optimizer.update([gradient / max(1, norm / _MAX_GRADIENT) for gradient in gradients])
 
-    def spans(self, texts: list[str]) -> Iterator[tuple[int, int, int, int]]:
-        """The row, kind, start and end of every span in whole texts."""
+    def spans(self, texts: list[str], clues: Sequence[str] = ()) -> Iterator[tuple[int, int, int, int]]:
+        """The row, kind, start and end of every span in whole texts.
+
+        Given ``clues``, spans that hold none of them may be left out, which saves decoding their windows. The others
+        are the same, however long they are. Clues are compared as symbols, so any digit stands for all.
+        """
         symbols, offsets = symbols_of(texts)
-        tags = self._tag_texts(symbols, offsets)
+        tags = self._tag_texts(symbols, offsets, clues)
         kinds = (tags + 1) // 2
         heads = run_heads(kinds) | (tags % 2 == 1)
         heads[offsets[offsets < len(tags)]] = True
@@ -164,25 +168,53 @@ class Tagger:
             states *= gates[:, 2 * hidden : 3 * hidden]
             yield inputs, gates, cells, states
 
-    def _tag_texts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Decode overlapping windows of every text, and splice them into one tag per symbol."""
+    def _tag_texts(self, symbols: np.ndarray, offsets: np.ndarray, clues: Sequence[str]) -> np.ndarray:
+        """Decode overlapping windows of the texts, and splice them into one tag per symbol.
+
+        Windows do not depend on each other. Those with a clue come first, then those that a span reaches into.
+        """
         lengths, stride = np.diff(offsets), WINDOW - OVERLAP
         counts = np.where(lengths > 0, np.maximum(1, -(-(lengths - OVERLAP) // stride)), 0)
         rows = owners_of(counts)
         starts = offsets[rows] + stride * ranges(np.zeros_like(counts), counts)
-        sizes, places = np.minimum(WINDOW, offsets[rows + 1] - starts), np.arange(WINDOW)
-        windows = np.lib.stride_tricks.sliding_window_view(np.pad(symbols, (0, WINDOW)), WINDOW)[starts]
-        windows[places >= sizes[:, None]] = PADDING
-        batches = np.array_split(windows, 1 + len(windows) // _BATCH_WINDOWS)
-        tags = np.concatenate([self.decode(np.ascontiguousarray(batch.T)).T for batch in batches])
+        sizes, followed = np.minimum(WINDOW, offsets[rows + 1] - starts), np.flatnonzero(rows[:-1] == rows[1:])
+
+        tags, is_decoded = np.zeros((len(starts), WINDOW), np.int8), np.zeros(len(starts), bool)
+        due, reach = _windows_with(clues, symbols, starts, starts + sizes) if clues else np.arange(len(starts)), 1
+        while len(due):
+            for batch in np.array_split(due, 1 + len(due) // _BATCH_WINDOWS):
+                tags[batch] = self.decode(_windows(symbols, starts[batch], sizes[batch])).T
+            is_decoded[due] = True
+            edges = followed[is_decoded[followed] != is_decoded[followed + 1]]
+            crossed = edges[tags[edges, stride:].any(axis=1) | tags[edges + 1, :OVERLAP].any(axis=1)]
+            # The reach doubles, so even a span of many windows takes few passes.
+            near = crossed[:, None] + np.arange(1 - reach, 1 + reach)
+            due, reach = np.intersect1d(near, np.flatnonzero(~is_decoded)), 2 * reach
 
-        followed = np.flatnonzero(rows[:-1] == rows[1:])
         seams = splice_points(tags[followed, stride:], tags[followed + 1, :OVERLAP])
-        firsts = np.zeros_like(sizes)
+        firsts, places = np.zeros_like(sizes), np.arange(WINDOW)
         sizes[followed], firsts[followed + 1] = stride + seams, seams
         return tags[(places >= firsts[:, None]) & (places < sizes[:, None])]
 
 
+def _windows(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A batch of windows, each padded from its size on."""
+    places = np.arange(WINDOW)[:, None]
+    return np.where(places < sizes, symbols.take(starts + places, mode="clip"), PADDING)
+
+
+def _windows_with(clues: Sequence[str], symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of the windows in which a clue begins."""
+    has_clue = np.zeros(len(starts), bool)
+    for clue in clues:
+        first, *others = symbols_of([clue])[0]
+        found = np.flatnonzero(symbols == first)
+        for shift, symbol in enumerate(others, 1):
+            found = found[symbols.take(found + shift, mode="clip") == symbol]
+        has_clue |= np.searchsorted(found, starts) < np.searchsorted(found, ends)
+    return np.flatnonzero(has_clue)
+
+
 def splice_points(endings: np.ndarray, beginnings: np.ndarray) -> np.ndarray:
     """Where in each overlap the later window takes over: nearest the middle among the places where both agree.
 

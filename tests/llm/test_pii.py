@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lakeweir.llm import pii
 from lakeweir.llm.pii import find_pii, redact_pii
-from lakeweir.llm.pii_patterns import KINDS, pattern_matches, pattern_spans
+from lakeweir.llm.pii_patterns import CLUES, KINDS, is_valid, pattern_matches, pattern_spans
 from lakeweir.llm.pii_training import SPANS, train_pii_tagger
 from lakeweir.llm.tagger import WINDOW, Tagger, splice_points
 from lakeweir.sources.tables import read_table
@@ -31,6 +32,19 @@ def tagger(spark, sample_root):
     return train_pii_tagger(read_table(spark, sample_root / "sf0.1", "documents").where("doc_id >= 1500"))
 
 
+@pytest.fixture
+def decoded(monkeypatch):
+    """The number of windows in each batch that a tagger decodes in this process."""
+    counts, decode = [], Tagger.decode
+
+    def counting(model, symbols):
+        counts.append(symbols.shape[1])
+        return decode(model, symbols)
+
+    monkeypatch.setattr(Tagger, "decode", counting)
+    return counts
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(["1", "25.", ".3", "a", "@", "b.c", "@d.e", ".", " ", "-", "+", "+4", "(", "é", "_"])))
 def test_the_linear_patterns_match_what_the_plain_ones_do(parts):
@@ -78,6 +92,53 @@ def test_a_span_is_found_wherever_the_windows_cut_it(tagger):
     assert list(tagger.spans(texts)) == [(row, KINDS.index("phone"), row + 1, row + 18) for row in range(len(texts))]
 
 
+def test_only_the_windows_that_can_hold_personal_data_are_decoded(tagger, decoded):
+    prose = "and (as ever) the rest of it " * 2000
+    assert pii._spans([prose, ""], tagger) == [([], []), ([], [])] and not decoded
+    ((_, spans),) = pii._spans([f"{prose}call on (202) 555-0143 or {prose}"], tagger)
+    assert spans == [("phone", len(prose) + 8, len(prose) + 22)] and sum(decoded) <= 2
+
+
+def test_whatever_passes_a_check_holds_a_clue():
+    signs = ["@", "＠", *map("".join, product(["", *"([{< "], ["at", "AT", "ät"], ["", *")]}> "]))]
+    numbers = [shape.replace("0", digit) for shape in ("0.0.0.0", "0" * 10, "0" * 16) for digit in "01٣３o"]
+    values = [*[f"kim{sign}example(dot)com" for sign in signs], *numbers]
+    passing = [(kind, re.sub("[0-9]", "0", text.lower())) for kind in KINDS for text in values if is_valid(kind, text)]
+    assert {kind for kind, _ in passing} == set(KINDS)
+    assert all(any(clue in value for clue in CLUES) for _, value in passing)
+
+
+@pytest.mark.parametrize("persistence", [1.0, 1.8, 2.2])
+def test_a_span_with_a_clue_is_the_same_as_when_every_window_is_decoded(persistence):
+    model, chance = Tagger.untrained(2, dtype=np.float64), np.random.default_rng(3)
+    model.emissions[:] *= 12
+    model.transitions[[2, 4], [2, 4]] = persistence
+    parts = [*"abcdefghijklmnopqrsuvwxyz .,-([é"] * 100 + ["7", "@", "(AT]"]
+    texts = ["".join(chance.choice(parts, size)) for size in [0, 1, WINDOW, *chance.integers(4000, size=150), 0]]
+    everywhere = set(model.spans(texts))
+    wanted = {span for span in everywhere if re.search(r"7|@|\(AT]", texts[span[0]][span[2] : span[3]])}
+    assert len(wanted) > 10 and wanted <= set(model.spans(texts, CLUES)) < everywhere
+
+
+def test_a_span_of_many_windows_is_followed_from_one_clue_in_few_passes(decoded):
+    model, text = Tagger.untrained(1), "@".join(["a" * 100 * WINDOW] * 2)
+    model.transitions[2, 2] = 5
+    assert list(model.spans([text], CLUES)) == [(0, 0, 0, len(text))]
+    assert len(decoded) < 10
+
+
+def test_clues_change_nothing_for_null_empty_and_repeated_rows(spark, tagger, monkeypatch):
+    values = ["kim.lee(at)mail.example.com", "kim.lee @ mail.example.com", "(202) 555-0143", "10.20.30.40"]
+    leads = range(WINDOW - 80, WINDOW + 10)
+    texts = [f"{('and the rest of it ' * 50)[-lead:]}{value} and so on" for value in values for lead in leads]
+    rows = [(None, None), (1, ""), (1, "(a"), (1, "t)"), (None, "7"), *enumerate(texts), *enumerate(texts)]
+    found = find_pii(plain.corpus(spark, rows), tagger).collect()
+    monkeypatch.setattr(pii, "CLUES", ())
+    expected = pii._spans([text or "" for _, text in rows], tagger)
+    assert sum(spans != base for base, spans in expected) > len(texts)
+    assert [tuple(row) for row in found] == [(doc_id, *spans) for (doc_id, _), spans in zip(rows, expected)]
+
+
 def test_the_tagger_alone_finds_held_out_spans_and_adds_none_to_clean_texts(spark, sample_root, tagger):
     rows = [row for row in plain.sample_texts(sample_root / "sf0.1") if row[0] < 1500]
     texts = [text for _, text in rows]
