@@ -4,6 +4,7 @@ import logging
 from contextlib import ExitStack
 from functools import cache, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def build_project(project: Project, lake: Lake, strict: bool = False, load: str
         relations = build_nodes(project, lake)
         for node in project.build_order():
             if isinstance(node, Model) and node.cached and not node.inline:
-                held.callback(lake.catalog.table(node.name).cache().unpersist)
+                held.callback(lake.catalog.table(node.name).persist(StorageLevel.DISK_ONLY).unpersist)
 
         @cache
         def read(name: str) -> DataFrame:

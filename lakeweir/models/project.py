@@ -42,7 +42,8 @@ def resolve_refs(sql: str, resolve: Callable[[str], str]) -> str:
 class Model:
     """A query that is built as a view or, if ``inline``, only expanded inside the nodes that read it.
 
-    A ``cached`` view is computed once per build, however many models and tests read it.
+    A ``cached`` view is computed once per build, however many models and tests read it, and waits on the executors'
+    disks. It should use subqueries instead of ``WITH``, whose clauses Spark numbers anew in each query that reads it.
     """
 
     name: str

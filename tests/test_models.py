@@ -1,5 +1,6 @@
 """Projects of SQL models, their tests and snapshots, and models that are kept up to date incrementally."""
 
+import re
 from unittest.mock import patch
 
 import pytest
@@ -127,6 +128,39 @@ def test_a_cached_view_is_computed_once_per_build_and_follows_its_table_afterwar
     assert lake.catalog.table("staged").count() == 6
 
 
+def test_all_readers_of_the_staging_view_share_one_copy_on_disk(spark, awkward_dir, monkeypatch):
+    def recording(table, rows, note=None):
+        plans.append(plan_of(rows))
+        append(table, rows, note)
+
+    plans, append = [], committed.AppendTable.append
+    monkeypatch.setattr(committed.AppendTable, "append", recording)
+    assert_matches_sql(analytics.build_models_after_load(spark, awkward_dir), analytics_sql.BUILD_REPORT, awkward_dir)
+    assert len(re.findall(r"\) InMemoryTableScan", plans[-1])) == 3
+    # One scan feeds the staging view, and two the data tests.
+    assert len(re.findall(r"\) Scan parquet \S+transaction_rows", plans[-1])) == 3
+    assert set(re.findall(r"StorageLevel\((.*?)\)", plans[-1])) == {"disk, 1 replicas"}
+
+
+def test_a_build_bears_null_ids_copies_and_an_empty_source(spark, lake):
+    sale = ("a", at(0), 1, "t1", 1, 7, at(0), 2, 5.0, 0.0, 0.0, "Sur")
+    rows = [sale, sale, ("a", at(0), 2, None), ("b", at(1), 1, "t1"), ("b", at(1), 2, "", 1, 7)]
+    SilverTable(lake, "transaction_rows", TRANSACTION_ROW).append(frame(spark, rows, TRANSACTION_ROW))
+    SilverTable(lake, "batch_rows", BATCH_ROW).append(frame(spark, [], BATCH_ROW))
+    report = build_project(sales_project(), lake).collect()
+    assert len(report) == 13
+    assert {row.node: row.row_count for row in report if row.row_count} == {
+        "model_clean_transactions": 2,
+        "model_customer_summary": 1,
+        "model_incremental_daily": 1,
+        "snapshot_history": 3,
+        "id_not_null": 1,
+        "id_unique": 2,
+        "customer_not_null": 2,
+        "event_not_null": 3,
+    }
+
+
 def test_several_unique_columns_are_counted_beside_other_rules(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "b"), (None, "b"), (2, None)], "id long, code string")
     rules = [Unique("ids", "t", "id"), Unique("codes", "t", "code"), NotNull("filled", "t", "code")]
