@@ -2,6 +2,7 @@
 
 import logging
 from contextlib import ExitStack
+from dataclasses import replace
 from functools import cache, reduce
 
 from pyspark import StorageLevel
@@ -114,7 +115,7 @@ def catch_up_snapshot(snapshot: Snapshot, lake: Lake, source: DataFrame) -> None
         if not count:
             return
         source = having_keys(source.where(F.col(time) >= loads.agg(F.min(time)).scalar()), loads, [time])
-    update_snapshot(snapshot, lake, source)
+    update_snapshot(replace(snapshot, tracking=replace(snapshot.tracking, time_count=count)), lake, source)
     seen.append(loads)
 
 

@@ -14,13 +14,15 @@ from lakeweir.operators.ordered import MAX_WINDOW_ROWS, OrderedGroups, following
 class Tracking:
     """Which values of a ``key`` have a history, and the column that tells when a row's values were observed.
 
-    Of several rows of one key and time, the one that is greatest in ``tie_break`` counts.
+    Of several rows of one key and time, the one that is greatest in ``tie_break`` counts. ``time_count`` is the
+    number of distinct times in the rows, if it is known already; it saves a scan and changes no result.
     """
 
     key: str
     tracked: Sequence[str]
     observed_at: str = "source_modified"
     tie_break: Sequence[str] = ("source_key", "row_no")
+    time_count: int | None = None
 
 
 def changed_periods(
@@ -35,7 +37,7 @@ def changed_periods(
     timed = rows.withColumn("valid_from", F.col(tracking.observed_at)).dropna(subset=[key, "valid_from"])
     newest = greatest_per_key(timed, [key, "valid_from"], tracking.tie_break or tracking.tracked)
     observed = newest.select(key, values, valid_from, F.lit(None).cast("bigint").alias("stored_no"))
-    timeline = OrderedGroups.sized_for(timed, [key], ["valid_from"], max_window_rows)
+    timeline = OrderedGroups.sized_for(timed, [key], ["valid_from"], max_window_rows, tracking.time_count)
     if stored is not None:
         open_periods = stored.where(F.col("valid_to").isNull()).select(key, values, valid_from, "version_no")
         observed = _from_open_periods_on(observed.union(open_periods), timeline)

@@ -81,11 +81,21 @@ class OrderedGroups:
 
     @classmethod
     def sized_for(
-        cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], max_window_rows: int = MAX_WINDOW_ROWS
+        cls,
+        rows: DataFrame,
+        group: Sequence[str],
+        order: Sequence[str],
+        max_window_rows: int = MAX_WINDOW_ROWS,
+        order_values: int | None = None,
     ) -> Self:
-        """Measure the groups now, so that only those beyond ``max_window_rows`` need more than a plain window."""
+        """Measure the groups now, so that only those beyond ``max_window_rows`` need more than a plain window.
+
+        A caller that knows how many distinct ``order_values`` there are at most saves a scan of the rows.
+        """
         # No group has more places than there are values of the order, and those are cheap to estimate.
-        if rows.agg(F.approx_count_distinct(F.xxhash64(*order))).first()[0] <= max_window_rows:
+        if order_values is None or order_values > max_window_rows:
+            order_values = rows.agg(F.approx_count_distinct(F.xxhash64(*order))).first()[0]
+        if order_values <= max_window_rows:
             return cls(group, order, are_small=True)
         crowded = rows.groupBy(*group).count().where(F.col("count") > max_window_rows).select(*group)
         large, count = materialize_and_measure(crowded, F.count("*"))

@@ -60,6 +60,11 @@ def test_ordered_scans_match_a_plain_loop(spark, max_window_rows):
     assert_rows(timeline.scan(frame, folds), expected)
 
 
+def test_groups_are_still_measured_when_the_known_order_values_exceed_a_window(skewed):
+    timeline = OrderedGroups.sized_for(skewed, ["key"], ["v"], max_window_rows=1000, order_values=60_000)
+    assert_rows(timeline.large, [(0,)])
+
+
 def test_history_is_the_same_when_keys_are_too_hot_for_a_window(spark, lake, awkward_dir):
     tracking = Tracking(TRANSACTION_ID, TRANSACTION_VALUES)
     table = lake.keyed_table("t", [TRANSACTION_ID, "valid_from"])

@@ -108,6 +108,17 @@ def test_a_later_build_gives_its_snapshot_only_the_new_loads_however_late(spark,
     assert_rows(lake.catalog.table("history").select("id", "valid_to"), [(7, at(9)), (7, None), (8, None)])
 
 
+def test_a_build_does_not_count_the_times_of_its_loads_again_for_the_snapshot(spark, lake):
+    project = Project(["prices"], snapshots=[Snapshot("history", "prices", Tracking("id", ["valor"]))])
+    prices = [(at(0), 7, 1.0), (at(0), 7, 1.0), (at(1), 7, None), (at(2), None, 2.0), (None, 8, 3.0)]
+    rows = frame(spark, [("a", time, 1, key, None, valor) for time, key, valor in prices], BATCH_ROW)
+    rows.write.parquet(lake.path("prices"))
+    lake.catalog.register_files("prices", lake.path("prices"))
+    with patch.object(F, "approx_count_distinct", side_effect=AssertionError("counted again")):
+        build_project(project, lake)
+    assert_rows(lake.catalog.table("history"), [(7, 1.0, at(0), at(1), 1), (7, None, at(1), None, 2)])
+
+
 def test_a_cached_view_is_computed_once_per_build_and_follows_its_table_afterwards(spark, lake, monkeypatch):
     def recording(rules, read, strict):
         plans.extend(plan_of(read(name)) for name in ("staged", "parities"))
