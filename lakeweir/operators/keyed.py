Drop redeliveries in the shuffle that fills the silver folders

Symptom: silver_read_day wrote and read 281 MB of shuffle for 0.04 GB of input.
Evidence: Every whole row was shuffled twice: 129 MB by row identity to drop redeliveries, then 148 MB by folder, with five folder labels attached. The day's own aggregation took only 4 MB.
Fix: One shuffle by ranges of upload time, source and row serves both, and so does one sort; the labels are added after it. The writers grow with the input and share a huge upload. If the copies of one row would fill a task, they are still dropped before any shuffle.
Effect: at 1 GB of input CPU 506 -> 458 s, shuffle 2.89 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.92 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 2226 -> 1452 s, shuffle 17.74 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 5.48 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 591 -> 486 s, shuffle 2.87 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.92 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_COUNTED_BUCKETS = 1024
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a side with one row per key, where null keys match each other.
@@ -45,3 +47,13 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of each set of copies. For wide rows with text, this is a third faster than ``dropDuplicates``."""
     return greatest_per_key(rows, keys, keys[:1])
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str], tasks: int) -> bool:
+    """Whether one key holds about a task's even share of the rows, or more.
+
+    Rows are counted in a fixed number of hash buckets, among which that of a hot key stands out. No key is shuffled.
+    """
+    counts = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_COUNTED_BUCKETS))).count()
+    excess = F.max("count") - F.sum("count") / _COUNTED_BUCKETS
+    return bool(counts.agg(excess > F.sum("count") / tasks).first()[0])

@@ -22,9 +22,9 @@ _ID_BUCKET_BITS = 16
 _SKETCH_BITS = 14
 
 
-def delivered_once(rows: DataFrame) -> DataFrame:
-    """The rows without redeliveries."""
-    return one_per_key(rows, SOURCE_ROW)
+def delivered_once(rows: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """The rows without redeliveries. Each task hands on its rows ``sorted_by`` columns in which all copies agree."""
+    return one_per_key(rows, [*sorted_by, *SOURCE_ROW])
 
 
 def newest_versions(rows: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def silver_write_minutes(spark: SparkSession, data_dir: str, zone: str = DEFAULT
 def silver_read_day(spark: SparkSession, data_dir: str, day: date = LONGEST_DAY) -> DataFrame:
     """The uploads of each minute of one local day, read from that day's folders alone."""
     return (
-        _in_silver(versions.delivered_once(_transactions(spark, data_dir)))
+        _in_silver(_transactions(spark, data_dir), drop_redeliveries=True)
         .read_day(day)
         .groupBy("hour", "minute")
         .agg(
@@ -160,7 +160,10 @@ def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transaction_rows")
 
 
-def _in_silver(rows: DataFrame, zone: str = DEFAULT_ZONE) -> SilverTable:
+def _in_silver(rows: DataFrame, zone: str = DEFAULT_ZONE, drop_redeliveries: bool = False) -> SilverTable:
     silver = SilverTable(Lake.fresh(rows.sparkSession, zone), "transactions", rows.schema)
-    silver.append(rows)
+    if drop_redeliveries:
+        silver.append_delivered_once(rows)
+    else:
+        silver.append(rows)
     return silver

@@ -1,6 +1,6 @@
 """Parquet data sets in zero-padded time folders."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,17 +18,26 @@ _FILE = "struct<name: string, path: string, size: bigint>"
 # More sibling folders than this are listed by tasks. It is low because a day alone can hold 1,440 minutes.
 _SERIALLY_LISTED_FOLDERS = 4
 
+Gather = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-def write_partitioned(rows: DataFrame, root: str, partition_by: Sequence[str]) -> list[str]:
+
+def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather each small partition in one task, so it gets one file, and split a hot one over many."""
+    return rows.hint("rebalance", *partition_by)
+
+
+def write_partitioned(
+    rows: DataFrame, root: str, partition_by: Sequence[str], gather: Gather = rebalanced
+) -> list[str]:
     """Add the rows as Snappy Parquet to the folders of their partition columns, and return their time folders.
 
-    The rebalance gathers each small partition in one task, so it gets one file, and splits a hot one over many.
+    ``gather`` is the last step before the write. It gets the partition columns as they stand in the folder names.
     """
     times = [name for name in partition_by if name in MINUTE_PARTS]
     labelled = rows.withColumns(padded({name: F.col(name) for name in times}))
     folder = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), name) for name in times])
     written = Observation()
-    gathered = labelled.hint("rebalance", *partition_by).observe(written, F.collect_set(folder).alias("folders"))
+    gathered = gather(labelled, partition_by).observe(written, F.collect_set(folder).alias("folders"))
     with many_tasks(rows.sparkSession):
         write_parquet(gathered, root, partition_by, append=True)
     return sorted(written.get["folders"])

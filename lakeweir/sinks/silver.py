@@ -10,11 +10,16 @@ from pyspark.sql.types import StructType
 
 from lakeweir.functions.times import MINUTE_PARTS, falls_on, minute_parts, partition_folder
 from lakeweir.lake import Lake
-from lakeweir.operators.keyed import one_per_key
+from lakeweir.operators.keyed import has_hot_key, one_per_key
+from lakeweir.operators.versions import delivered_once
+from lakeweir.schemas import RECENCY, SOURCE_ROW
 from lakeweir.session import one_row
 from lakeweir.sinks.catalog import ExternalTable, schema_ddl
 from lakeweir.sinks.moves import MoveJournal, Run, moves_of
-from lakeweir.sinks.partitioned import day_folders, read_partitioned, write_partitioned
+from lakeweir.sinks.partitioned import Gather, day_folders, read_partitioned, rebalanced, write_partitioned
+
+# A writer sorts its rows, which then take several times the bytes that they had in Parquet.
+_WRITERS_PER_INPUT_TASK = 4
 
 
 class SilverTable:
@@ -56,9 +61,21 @@ class SilverTable:
         table = ExternalTable(self.name, self.root, schema_ddl(self.schema), MINUTE_PARTS, new_folders)
         self.lake.catalog.register([table])
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, gather: Gather = rebalanced) -> None:
         """Add rows, leaving the files that are there as they are."""
-        self.register(write_partitioned(self._with_parts(rows), self.root, MINUTE_PARTS))
+        self.register(write_partitioned(self._with_parts(rows), self.root, MINUTE_PARTS, gather))
+
+    def append_delivered_once(self, rows: DataFrame) -> None:
+        """Add the sheet rows of a stored table without their redeliveries, in one shuffle and one sort.
+
+        Ranges of upload time, source and row bring copies together, keep all but a few small folders whole and split
+        a hot one. They cannot split the copies of one row, so if those would fill a task, they are dropped beforehand.
+        """
+        writers = _WRITERS_PER_INPUT_TASK * max(1, rows.rdd.getNumPartitions())
+        if has_hot_key(rows, SOURCE_ROW, writers):
+            self.append(delivered_once(rows))
+        else:
+            self.append(rows.repartitionByRange(writers, *RECENCY), gather=delivered_once)
 
     def append_missing(self, rows: DataFrame, identity: Sequence[str], are_distinct: bool = False) -> None:
         """Add the rows whose identity is not stored yet, once each, even after a write that stopped half-way.

@@ -1,5 +1,6 @@
 """Silver tables in minute folders, and their entries in the catalog."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
@@ -7,10 +8,13 @@ import pytest
 
 from lakeweir.jobs.tables import append_to_source_tables, table_growth
 from lakeweir.lake import Lake
+from lakeweir.operators.versions import delivered_once
+from lakeweir.plans.silver import silver_read_day
 from lakeweir.schemas import BATCH_ROW, SOURCE_ROW
+from lakeweir.sinks import partitioned
 from lakeweir.sinks.catalog import ExternalTable
 from lakeweir.sinks.silver import SilverTable
-from tests.support.compare import assert_rows, file_states, local
+from tests.support.compare import assert_rows, file_states, local, plan_of, rows_of
 from tests.support.files import at, frame
 from tests.support.stops import stopped_at
 
@@ -30,6 +34,52 @@ def silver(spark, lake):
     return table
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plan of each partitioned write, with the sort by folder that Spark adds to it."""
+    plans, write = [], partitioned.write_parquet
+
+    def recording(rows, root, partition_by, append):
+        plans.append(plan_of(rows.sortWithinPartitions(*partition_by)))
+        write(rows, root, partition_by, append)
+
+    monkeypatch.setattr(partitioned, "write_parquet", recording)
+    return plans
+
+
+def test_the_rows_of_a_day_query_reach_silver_in_one_shuffle_and_one_sort(spark, sample_root, write_plans):
+    silver_read_day(spark, str(sample_root / "sf0.001"))
+    (plan,) = write_plans
+    assert re.findall(r"\) (Exchange|Sort)\b", plan) == ["Exchange", "Sort"]
+
+
+@pytest.mark.parametrize("deliveries", [0, 1, 3])
+def test_dropping_redeliveries_in_the_write_keeps_the_same_rows_nulls_included(spark, lake, write_plans, deliveries):
+    distinct = [(key, time, n, 7) for key in ("a", "", None) for _, time, *_ in ROWS for n in [None, *range(-1, 9)]]
+    rows = frame(spark, distinct * deliveries, BATCH_ROW).repartition(2)
+    together, apart = SilverTable(lake, "together", BATCH_ROW), SilverTable(lake, "apart", BATCH_ROW)
+    together.append_delivered_once(rows)
+    apart.append(delivered_once(rows))
+    assert "REBALANCE" not in write_plans[0] and together.table().count() == len(set(distinct * deliveries))
+    assert_rows(together.table(), rows_of(apart.table()))
+
+
+def test_a_huge_upload_is_shared_by_many_writers_while_its_redeliveries_are_dropped(spark, lake):
+    distinct = [("a", at(0), n) for n in range(3000)] + [("b", at(1 + n % 30), n) for n in range(900)]
+    silver = SilverTable(lake, "t", BATCH_ROW)
+    silver.append_delivered_once(frame(spark, distinct * 2, BATCH_ROW).repartition(2))
+    sizes = [size for _, size in silver.read(with_files=True).groupBy("file.path").count().collect()]
+    assert sum(sizes) == len(distinct) and max(sizes) < 1000 and len(sizes) < 40
+
+
+def test_the_copies_of_an_endlessly_redelivered_row_are_dropped_before_any_shuffle(spark, lake, write_plans):
+    silver = SilverTable(lake, "t", BATCH_ROW)
+    rows = frame(spark, [("a", at(0), n if n % 5 else 0) for n in range(1000)], BATCH_ROW)
+    silver.append_delivered_once(rows.repartition(2))
+    assert "row_number(), 1, Partial" in write_plans[0] and "rangepartitioning" not in write_plans[0]
+    assert silver.table().count() == 801
+
+
 def test_an_append_adds_to_folders_without_touching_their_files(spark, silver):
     before = file_states(f"{silver.root}/year=2025")
     silver.append(frame(spark, [ROWS[1], ("a", datetime(2026, 1, 2, 3, 4), 1, 5)], BATCH_ROW))
